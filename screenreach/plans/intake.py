@@ -1,7 +1,6 @@
 """Jobs that check and read the CSV files delivered by district offices."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from screenreach.settings import RULES, Rules
 from screenreach.sources.tables import read_table
@@ -18,8 +17,8 @@ def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     The status is the first of ``unknown_kind``, ``empty``, ``missing_columns`` and
     ``too_many_fields`` that applies, else ``ok``. Only valid files have a record count.
     """
-    record_count = F.array_size("records").cast("long").alias("record_count")
-    return _inspected(spark, data_dir).select("upload_id", "status", "missing_count", record_count)
+    files = _inspected(spark, data_dir)
+    return files.select("upload_id", "status", "missing_count", "record_count")
 
 
 def read_exam_files(spark: SparkSession, data_dir: str) -> DataFrame:

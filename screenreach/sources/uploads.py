@@ -48,10 +48,10 @@ def _absent_columns(kind: str) -> Column:
 
 
 def inspect_uploads(uploads: DataFrame) -> DataFrame:
-    """Split and judge each file, adding ``header``, ``missing_count``, ``status`` and ``records``.
+    """Split each file into ``lines`` of fields, the first being its ``header``, and judge it.
 
-    ``records`` holds the fields of every record after the header. It is null unless the status
-    is ``ok``, so nothing can be loaded from a file that fails.
+    The verdict is a ``status``, the ``missing_count`` of required columns, and for a valid file
+    its ``record_count``.
     """
     kind, header, lines = F.col("kind"), F.col("header"), F.col("lines")
     missing_count = F.coalesce(*[F.when(kind == name, _absent_columns(name)) for name in KINDS])
@@ -67,8 +67,7 @@ def inspect_uploads(uploads: DataFrame) -> DataFrame:
         .withColumn("header", F.get(lines, 0))
         .withColumn("missing_count", missing_count)
         .withColumn("status", status)
-        .withColumn("records", F.when(F.col("status") == "ok", F.slice(lines, 2, F.size(lines))))
-        .drop("lines")
+        .withColumn("record_count", F.when(F.col("status") == "ok", F.size(lines) - 1).cast("long"))
     )
 
 
@@ -79,8 +78,10 @@ def _numbered_records(inspected: DataFrame, kind: str) -> DataFrame:
         for column, spellings in HEADERS[kind].items()
     }
     files = inspected.where(F.col("kind") == kind).withColumns(positions)
+    # A filter on the status would be pushed to the scan, and split each file many times there.
+    records = F.when(F.col("status") == "ok", F.slice("lines", 2, F.size("lines")))
     return files.select(
-        "upload_id", "header", *positions, F.posexplode("records").alias("index", "fields")
+        "upload_id", "header", *positions, F.posexplode(records).alias("index", "fields")
     ).select(
         "upload_id",
         (F.col("index") + 1).cast("long").alias("record_no"),
@@ -101,7 +102,8 @@ def invitee_cells(inspected: DataFrame, rules: Rules = RULES) -> DataFrame:
     records = _numbered_records(inspected, "invitees").withColumns(
         {"id": present(F.col("id")), "first_time": is_first_time(F.col("first_flag"), rules)}
     )
-    return records.select("*", F.posexplode("header").alias("index", "column_name")).select(
+    # A header is never empty here; the outer form only spares a filter that says so.
+    return records.select("*", F.posexplode_outer("header").alias("index", "column_name")).select(
         "upload_id",
         "record_no",
         (F.col("index") + 1).alias("column_no"),
