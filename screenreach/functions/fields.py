@@ -23,17 +23,21 @@ def date_number(date: Column) -> Column:
     return code(F.replace(F.replace(date, F.lit("/")), F.lit("-")))
 
 
+def _plausible(year: Column, rules: Rules) -> Column:
+    # Unlike a CASE, this form names the year once, so it is parsed once.
+    too_low = F.lit(rules.min_call_year - 1)
+    return F.nullif(F.greatest(year, too_low), too_low)
+
+
 def call_year(trace_time: Column, rules: Rules = RULES) -> Column:
     """The year of a call noted as a date or as a bare year; null if it is implausibly low."""
     digits = F.when(F.length(trace_time) > 5, F.substring(trace_time, 1, 3)).otherwise(trace_time)
-    year = integer(digits)
-    return F.when(year >= rules.min_call_year, year)
+    return _plausible(integer(digits), rules)
 
 
 def logged_year(trace_time: Column, rules: Rules = RULES) -> Column:
     """The year by which a raw call counts toward the span of the log, usable or not."""
-    year = leading_year(trace_time)
-    return F.when(year >= rules.min_call_year, year)
+    return _plausible(leading_year(trace_time), rules)
 
 
 def call_item(invite_items: Column, rules: Rules = RULES) -> Column:

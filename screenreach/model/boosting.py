@@ -56,7 +56,7 @@ def build_matrix(
     vectors = (
         distinct.repartition(partitions, "entries")
         .sortWithinPartitions("entries", "label")
-        .select(layout.vector(F.map_from_entries("entries")).alias("features"), "label", "weight")
+        .select(layout.vector(F.col("entries")).alias("features"), "label", "weight")
     )
     return TrainingMatrix(materialise(vectors), total_weight, layout)
 
@@ -77,8 +77,8 @@ class ReceptivenessModel:
 
     def vectorise(self, located: DataFrame) -> DataFrame:
         """Add the ``features`` vector to rows that have a ``district_no``."""
-        mapped = located.withColumn("features", self.layout.features())
-        return mapped.withColumn("features", self.layout.vector(F.col("features")))
+        entries = F.map_entries(self.layout.features())
+        return located.withColumn("features", self.layout.vector(entries))
 
     def score(self, located: DataFrame) -> DataFrame:
         """Add ``prob``, the probability of a receptive answer. Nothing is shuffled."""

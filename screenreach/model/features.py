@@ -97,14 +97,19 @@ class FeatureLayout:
             F.filter(entries, lambda entry: entry["slot"].isNotNull() & (entry["x"] != 0))
         )
 
-    def vector(self, features: Column) -> Column:
-        """A feature map as the vector that ``pyspark.ml`` expects."""
-        return array_to_vector(
-            F.transform(
-                F.sequence(F.lit(0), F.lit(self.width - 1)),
-                lambda slot: F.coalesce(F.try_element_at(features, slot), F.lit(0.0)),
-            )
+    def vector(self, entries: Column) -> Column:
+        """The entries of a feature map, in slot order, as the vector that ``pyspark.ml`` expects."""
+
+        def padded(values: Column, length: Column | int) -> Column:
+            return F.concat(values, F.array_repeat(F.lit(0.0), length - F.size(values)))
+
+        dense = F.aggregate(
+            entries,
+            F.array().cast("array<double>"),
+            lambda values, entry: F.concat(padded(values, entry["key"]), F.array(entry["value"])),
+            lambda values: padded(values, self.width),
         )
+        return array_to_vector(dense)
 
     def feature_rows(self, located: DataFrame, *carried: str) -> DataFrame:
         """The matrix in long form: ``slot``, ``feature`` and ``feature_value`` beside ``carried``."""

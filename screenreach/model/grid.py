@@ -6,6 +6,7 @@ itself and only an outlier looks far. Outliers are sparse by definition, so few
 box, and the number of pairs compared stays proportional to the number of cells.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from screenreach.operators.joins import salted_join
 from screenreach.operators.ranking import first_rows
+from screenreach.session import shuffle_partitions
 
 
 def _box(level: Column, indexes: dict[str, Column]) -> Column:
@@ -38,9 +40,11 @@ def _home_levels(cells: DataFrame, offsets: dict[str, Column], top: int, need: i
         .withColumn("box_rows", F.sum("rows").over(Window.partitionBy("box")))
         .where((F.col("box_rows") < need) & (F.col("level") < top))
     )
+    # A fixed number of partitions keeps Spark from merging them ahead of the much larger search.
     floors = cells.select("cell", F.lit(0).alias("level"))
     return (
         floors.union(sparse.select("cell", F.col("level") + 1))
+        .repartition(shuffle_partitions(cells.sparkSession), "cell")
         .groupBy("cell")
         .agg(F.max("level").alias("home_level"))
     )
@@ -61,24 +65,27 @@ def nearby_cells(cells: DataFrame, axes: Sequence[str], need: int, margin: int)
 
     # No cell of the core is farther away than the diagonal of the home box. Boxes twice as wide
     # as the search radius cover it with at most two boxes per axis.
-    radii = [int((len(axes) * (2**level - 1) ** 2 + margin) ** 0.5) for level in range(top + 1)]
+    max_gaps = [len(axes) * (2**level - 1) ** 2 + margin for level in range(top + 1)]
+    radii = [math.isqrt(max_gap) for max_gap in max_gaps]
     search_levels = [min((2 * radius - 1).bit_length(), top) for radius in radii]
     radius, level = F.col("radius"), F.col("level")
     probes = _home_levels(cells, offsets, top, need).select(
         "cell",
+        F.get(F.lit([float(max_gap) for max_gap in max_gaps]), "home_level").alias("max_gap"),
         F.get(F.lit(radii), "home_level").alias("radius"),
         F.get(F.lit(search_levels), "home_level").alias("level"),
     )
     for axis, offset in offsets.items():
         span = F.sequence(_box_index(offset - radius, level), _box_index(offset + radius, level))
         probes = probes.withColumn(axis, F.explode(span))
-    probes = probes.select("cell", _box(level, {axis: F.col(axis) for axis in axes}).alias("box"))
+    box = _box(level, {axis: F.col(axis) for axis in axes})
+    probes = probes.select("cell", "max_gap", box.alias("box"))
 
     residents = _filed(cells, offsets, F.lit(sorted(set(search_levels))))
     residents = residents.select("box", F.col("cell").alias("other"), "rows")
     gap = sum(F.pow(F.col(f"cell.{axis}") - F.col(f"other.{axis}"), 2) for axis in axes)
     pairs = salted_join(residents, probes, "box", ["other"], "inner").withColumn("gap", gap)
-    return _trimmed(pairs.drop("box"), need, margin)
+    return _trimmed(pairs.where(F.col("gap") <= F.col("max_gap")), need, margin)
 
 
 def _trimmed(pairs: DataFrame, need: int, margin: int) -> DataFrame:

@@ -11,6 +11,8 @@ and then only those further shelves that could still beat the bound. No group or
 holds more than a handful of rows, and the denser the data, the fewer shelves a point reads.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from screenreach.model.folds import ROW_KEY
 from screenreach.model.grid import nearby_cells
 from screenreach.operators.joins import salted_join
 from screenreach.operators.ranking import first_rows
-from screenreach.session import in_parallel, materialise
+from screenreach.session import in_parallel, materialise, shuffle_partitions
 
 # The most that the categories can add to a squared distance.
 CATEGORY_MARGIN = 2 * len(CATEGORIES)
@@ -58,7 +60,7 @@ def _stock_shelves(delegates: DataFrame, need: int) -> DataFrame:
 
 
 def _read_shelves(probes: DataFrame, shelves: DataFrame) -> DataFrame:
-    """The rows that each point finds, with their squared distance as ``cost``."""
+    """The rows that each point finds within its ``bound``, with their squared distance as ``cost``."""
     differences = sum(
         F.when(F.col(f"point.{name}").eqNullSafe(F.col(f"found.{name}")), 0).otherwise(bit)
         for name, bit in _BITS.items()
@@ -66,30 +68,34 @@ def _read_shelves(probes: DataFrame, shelves: DataFrame) -> DataFrame:
     costs = {name: _indicators("point", name) + _indicators("found", name) for name in CATEGORIES}
     # A row is on several shelves. It counts on the one that ignores just what differs.
     return (
-        probes.select("point", "gap", "mask", _shelf("other", "point"))
+        probes.select("point", "bound", "gap", "mask", _shelf("other", "point"))
         .join(shelves, "shelf")
-        .where(differences == F.col("mask"))
-        .select("point", (F.col("gap") + _cost_of_ignored(costs)).alias("cost"), "neighbour")
+        .withColumn("cost", F.col("gap") + _cost_of_ignored(costs))
+        .where((differences == F.col("mask")) & (F.col("cost") < F.col("bound")))
+        .select("point", "cost", "neighbour")
     )
 
 
 def _nearest_of_points(delegates: DataFrame, need: int, exact: bool) -> DataFrame:
     """The ``need`` rows nearest to each point, its own rows included."""
+    spark = delegates.sparkSession
     cells = delegates.groupBy(F.col("point.cell").alias("cell")).agg(F.count("*").alias("rows"))
     nearby, shelves = in_parallel(
-        delegates.sparkSession,
+        spark,
         lambda: materialise(nearby_cells(materialise(cells), MEASURES, need, CATEGORY_MARGIN)),
         lambda: materialise(_stock_shelves(delegates, need)),
     )
 
     def probes(points: DataFrame, core: bool) -> DataFrame:
+        # Probing multiplies the rows, so Spark must not merge partitions by their size before it.
         located = points.withColumn("cell", F.col("point.cell"))
+        located = located.repartition(shuffle_partitions(spark), "cell")
         return _each_mask(located.join(nearby.where(F.col("core") == core), "cell"))
 
     def nearest(found: DataFrame) -> DataFrame:
         return first_rows(found, "point", ["cost", "neighbour"], need)
 
-    points = delegates.where(F.col("rank") == 1).select("point")
+    points = delegates.where(F.col("rank") == 1).select("point", F.lit(math.inf).alias("bound"))
     first = materialise(nearest(_read_shelves(probes(points, core=True), shelves)))
 
     bound = F.col("bound")

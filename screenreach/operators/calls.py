@@ -12,30 +12,38 @@ CLEAN_CALL_COLUMNS = ("row_seq", "id", "area", "item", "call_year", "state")
 CALL_YEAR_COLUMNS = ("id", "call_year", "state", "item", "area", "call_count")
 
 
-def parse_calls(calls: DataFrame, rules: Rules = RULES) -> DataFrame:
-    """Type every raw call, with null for each unusable field and the whole row kept as ``raw``."""
+def identify_calls(calls: DataFrame) -> DataFrame:
+    """Each raw call's ``id`` and ``area``, null if missing, with the whole row kept as ``raw``."""
     return calls.select(
         "row_seq",
         present(F.col("id")).alias("id"),
         present(F.col("area")).alias("area"),
-        fields.call_item(F.col("invite_items"), rules).alias("item"),
-        fields.call_year(F.col("trace_time"), rules).alias("call_year"),
-        fields.call_state(F.col("state")).alias("state"),
         F.struct("*").alias("raw"),
     )
 
 
-def backfill_areas(parsed: DataFrame, homes: DataFrame) -> DataFrame:
+def parse_calls(calls: DataFrame, rules: Rules = RULES) -> DataFrame:
+    """Identify each raw call and add its ``item``, ``call_year`` and ``state``, null if unusable."""
+    typed = F.struct(
+        fields.call_item(F.col("raw.invite_items"), rules).alias("item"),
+        fields.call_year(F.col("raw.trace_time"), rules).alias("call_year"),
+        fields.call_state(F.col("raw.state")).alias("state"),
+    )
+    # Spark would push later filters below a plain projection, and so parse every field twice.
+    return identify_calls(calls).select("*", F.inline(F.array(typed)))
+
+
+def backfill_areas(identified: DataFrame, homes: DataFrame) -> DataFrame:
     """Fill missing areas with the person's home district, and say in ``area_source`` who gave it.
 
     Most calls have an area and bypass the join, so only the rest is shuffled.
     """
     area, home = F.col("area"), F.col("home")
     can_be_filled = area.isNull() & F.col("id").isNotNull()
-    looked_up = salted_join(parsed.where(can_be_filled), homes, "id", spread_by=["row_seq"])
+    looked_up = salted_join(identified.where(can_be_filled), homes, "id", spread_by=["row_seq"])
     source = F.when(area.isNotNull(), "call").when(home.isNotNull(), "exam").otherwise("none")
     return (
-        parsed.where(~can_be_filled)
+        identified.where(~can_be_filled)
         .unionByName(looked_up, allowMissingColumns=True)
         .withColumns({"area": F.coalesce(area, home), "area_source": source})
     )

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from screenreach.session import shuffle_partitions
+
 # A key is salted from about this many rows on. The rows are counted on a sample, which only
 # steers where rows go: a join returns the same rows whichever keys are salted.
 HOT_KEY_ROWS = 10_000
@@ -35,8 +37,8 @@ def salted_join(
     hot = _hot_key_hashes(rows, key)
     if not hot:
         return rows.join(lookup, key, how)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.xxhash64(key).isin(hot), max(partitions, MIN_SALTS)).otherwise(1).cast("long")
+    ways = max(shuffle_partitions(rows.sparkSession), MIN_SALTS)
+    salts = F.when(F.xxhash64(key).isin(hot), ways).otherwise(1).cast("long")
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")

@@ -14,8 +14,11 @@ from screenreach.settings import ModelSettings, Rules
 from screenreach.sources.tables import read_table, read_tables
 
 
-def _socio(spark: SparkSession, data_dir: str, wanted: bool) -> DataFrame | None:
-    return read_table(spark, data_dir, "socio") if wanted else None
+def _records(spark: SparkSession, data_dir: str, codes: bool) -> list[DataFrame | None]:
+    """The raw exams, calls and, only if their codes are wanted, background statements."""
+    if codes:
+        return read_tables(spark, data_dir, "exams", "calls", "socio")
+    return [*read_tables(spark, data_dir, "exams", "calls"), None]
 
 
 def load_screened_calls(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
@@ -28,8 +31,8 @@ def load_person_years(
     spark: SparkSession, data_dir: str, rules: Rules, codes: bool = False
 ) -> DataFrame:
     """Called person-years beside the person's profile; ``codes`` reads ``edu`` and ``eco`` too."""
-    calls, exams = read_tables(spark, data_dir, "calls", "exams")
-    return person_years(calls, person_profiles(exams, _socio(spark, data_dir, codes), rules), rules)
+    exams, calls, socio = _records(spark, data_dir, codes)
+    return person_years(calls, person_profiles(exams, socio, rules), rules)
 
 
 def load_training_rows(
@@ -49,8 +52,7 @@ def load_folds(
 
 def load_history(spark: SparkSession, data_dir: str, rules: Rules, codes: bool = False) -> History:
     """Everyone's profile and yearly call outcomes; ``codes`` reads ``edu`` and ``eco`` too."""
-    exams, calls = read_tables(spark, data_dir, "exams", "calls")
-    return gather_history(exams, calls, _socio(spark, data_dir, codes), rules)
+    return gather_history(*_records(spark, data_dir, codes), rules)
 
 
 def load_triaged_entries(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:

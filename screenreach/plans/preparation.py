@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenreach.operators.calls import CALL_YEAR_COLUMNS, accepted, person_years, rejected
+from screenreach.operators.calls import (
+    CALL_YEAR_COLUMNS,
+    accepted,
+    backfill_areas,
+    identify_calls,
+    person_years,
+    rejected,
+)
 from screenreach.operators.exams import (
     PROFILE_COLUMNS,
     clean_exams,
@@ -39,8 +46,9 @@ def person_profile(spark: SparkSession, data_dir: str, rules: Rules = RULES) ->
 
 def backfill_call_area(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """Show each call's area, taken from the person's last known district where it was missing."""
-    screened = load_screened_calls(spark, data_dir, rules)
-    return screened.select("row_seq", "id", "area", "area_source")
+    calls, exams = read_tables(spark, data_dir, "calls", "exams")
+    filled = backfill_areas(identify_calls(calls), home_districts(exams, rules))
+    return filled.select("row_seq", "id", "area", "area_source")
 
 
 def clean_calls(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:

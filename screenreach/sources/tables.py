@@ -1,6 +1,7 @@
 """Parquet tables: the raw records that jobs read, and the results that they store."""
 
 from collections.abc import Callable
+from functools import partial
 
 import pyarrow
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from screenreach.errors import InputError
-from screenreach.session import new_folder
+from screenreach.session import in_parallel, new_folder
 from screenreach.sources.folders import exists
 from screenreach.sources.layouts import TABLE_COLUMNS, require_columns
 
@@ -22,8 +23,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Read several raw tables from one folder."""
-    return [read_table(spark, data_dir, name) for name in names]
+    """Read several raw tables from one folder, listing their files side by side."""
+    return in_parallel(spark, *[partial(read_table, spark, data_dir, name) for name in names])
 
 
 def store_table(
