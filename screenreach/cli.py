@@ -1,4 +1,4 @@
-"""The command line: route an invitation list, import CSV inputs as tables, or run a single job."""
+"""The command line: route an invitation list, keep tables current, or run a single job."""
 
 import argparse
 import inspect
@@ -8,11 +8,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from screenreach.errors import OutreachError
+from screenreach.incremental import merge_delivery
 from screenreach.plans import (
     attendance,
     calling,
     evaluation,
     intake,
+    list_checks,
     lists,
     modelling,
     preparation,
@@ -25,6 +27,7 @@ from screenreach.plans.outreach import import_inputs, run_outreach
 from screenreach.session import build_session
 from screenreach.sources.layouts import KINDS
 from screenreach.sources.tables import store_table
+from screenreach.streaming.launch import STREAMS, start_stream
 
 JOB_MODULES = (
     intake,
@@ -35,6 +38,7 @@ JOB_MODULES = (
     modelling,
     evaluation,
     what_if,
+    list_checks,
     quality,
     attendance,
     calling,
@@ -63,6 +67,15 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     import_inputs(spark, options.output, **{kind: getattr(options, kind) for kind in KINDS})
 
 
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    merge_delivery(spark, options.data_dir, options.number, options.output)
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    folders = options.inbox, options.data_dir, options.output
+    start_stream(spark, options.name, *folders, every=options.every).awaitTermination()
+
+
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     accepted = inspect.signature(options.job).parameters
     arguments = {name: value for name, value in vars(options).items() if name in accepted}
@@ -84,9 +97,23 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("output", help="folder to write to")
         command.set_defaults(run=run)
 
+    command = commands.add_parser("merge", help="Merge one delivery into the stored tables.")
+    command.add_argument("data_dir", help="folder with the delivery's raw Parquet tables")
+    command.add_argument("number", type=int, help="number of the delivery; each is applied once")
+    command.add_argument("output", help="folder of the stored tables")
+    command.set_defaults(run=_merge)
+
+    command = commands.add_parser("stream", help="Process the files that arrive in a folder.")
+    command.add_argument("name", choices=STREAMS, help="streaming job to run")
+    command.add_argument("inbox", help="folder that raw Parquet files arrive in")
+    command.add_argument("data_dir", help="folder of the complete raw tables that the job looks up")
+    command.add_argument("output", help="folder for results and saved progress")
+    command.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    command.set_defaults(run=_stream)
+
     for name, job in jobs().items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        about = inspect.getdoc(job)
+        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="folder of raw Parquet tables")
         command.add_argument("output", help=f"folder to write to; the result is results/{name}")
         if "model_dir" in inspect.signature(job).parameters:

@@ -1,9 +1,23 @@
 """Keeping stored tables current from deliveries, without rereading earlier ones.
 
-Each function folds one numbered delivery into a table under ``output`` and returns that table.
-Deliveries may come in any order, and one that is sent again under the same number is ignored.
+A merge folds one numbered delivery into a table under ``output``. Deliveries may come in any
+order, and one that is sent again under the same number is ignored.
 """
 
-from screenreach.incremental.merges import merge_calls, merge_exams, merge_socio, stored_profiles
+from screenreach.incremental.merges import (
+    merge_calls,
+    merge_delivery,
+    merge_exams,
+    merge_socio,
+    stored_homes,
+    stored_profiles,
+)
 
-__all__ = ["merge_calls", "merge_exams", "merge_socio", "stored_profiles"]
+__all__ = [
+    "merge_calls",
+    "merge_delivery",
+    "merge_exams",
+    "merge_socio",
+    "stored_homes",
+    "stored_profiles",
+]

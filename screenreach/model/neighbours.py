@@ -7,8 +7,9 @@ So every neighbour of a row lies in a nearby cell and differs in one of eight se
 Rows are filed on eight *shelves*, one per set of categories ignored, and a shelf keeps only as
 many rows as a search can use. Equal rows form one *point*, which searches once for all of them.
 A point first reads the shelves of its nearest cells, which bounds how far its neighbours can be,
-and then only those further shelves that could still beat the bound. No group or join key ever
-holds more than a handful of rows, and the denser the data, the fewer shelves a point reads.
+and then only those further shelves that could still beat the bound. A cell has no more points
+than there are combinations of categories, however many rows lie in it, and the denser the data,
+the fewer shelves a point reads.
 """
 
 import math

@@ -44,6 +44,15 @@ def salted_join(
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 
 
+def narrowed(table: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of a large table whose keys occur in a batch.
+
+    An outer join cannot broadcast its preserved side, so looking up even a tiny batch would
+    shuffle the whole table. For this semi join Spark broadcasts the keys if they are few.
+    """
+    return table.join(batch.select(*keys).distinct(), keys, "left_semi")
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A stored table with one row per key that is usually small, along with its measured size."""

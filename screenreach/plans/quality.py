@@ -1,6 +1,6 @@
 """Jobs that show how dirty the raw records are, and what the dirt does to the results."""
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from screenreach.functions.text import UNKNOWN, integer, is_missing, within
 from screenreach.operators.exams import identified_exams
 from screenreach.operators.horizon import latest_exam_year
 from screenreach.operators.triage import with_threshold
-from screenreach.session import in_parallel
+from screenreach.session import shuffle_partitions
 from screenreach.settings import RULES, Rules
 from screenreach.sources.layouts import KINDS
 from screenreach.sources.tables import read_table, read_tables
@@ -86,13 +86,16 @@ def id_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _overused(ids: DataFrame, min_share: float) -> DataFrame:
-    # The sketch keeps 1 / support ids, among them every id with more than that share.
-    candidates = ids.freqItems(["id"], support=0.75 * min_share).first()[0]
-    counts = ids.groupBy("table_name", F.when(F.col("id").isin(candidates), F.col("id")).alias("id"))
-    total = F.sum("estimated_rows").over(Window.partitionBy("table_name"))
+    # A sketch keeps at most 1 / support ids, among them every id with more than that share. One
+    # task merges the sketches, so their number is tied to the cluster's size, not the input's.
+    sketched = ids.coalesce(shuffle_partitions(ids.sparkSession))
+    sketch = sketched.freqItems(["id"], support=0.75 * min_share)
+    candidates = F.broadcast(sketch.select(F.explode("id_freqItems").alias("candidate")))
     return (
-        counts.agg(F.count("*").alias("estimated_rows"))
-        .withColumn("total_rows", total)
+        ids.join(candidates, F.col("id") == F.col("candidate"), "left")
+        .groupBy("table_name", F.col("candidate").alias("id"))
+        .agg(F.count("*").alias("estimated_rows"))
+        .withColumn("total_rows", F.sum("estimated_rows").over(Window.partitionBy("table_name")))
         .where(F.col("id").isNotNull())
         .where(F.col("estimated_rows") / F.col("total_rows") >= min_share)
     )
@@ -104,8 +107,8 @@ def approx_overused_ids(spark: SparkSession, data_dir: str, min_share: float = 0
     A frequent-items sketch proposes a bounded number of candidates, and a second pass counts
     those alone. The other ids, however many, never enter a shuffle.
     """
-    searches = [partial(_overused, ids, min_share) for ids in _ids_by_table(spark, data_dir)]
-    return reduce(DataFrame.union, in_parallel(spark, *searches))
+    found = [_overused(ids, min_share) for ids in _ids_by_table(spark, data_dir)]
+    return reduce(DataFrame.union, found)
 
 
 def repeated_exam_impact(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:

@@ -1,5 +1,6 @@
 """Parquet tables: the raw records that jobs read, and the results that they store."""
 
+import uuid
 from collections.abc import Callable
 from functools import partial
 
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from screenreach.errors import InputError
 from screenreach.session import in_parallel, new_folder
-from screenreach.sources.folders import exists
+from screenreach.sources.folders import exists, read_note, write_note
 from screenreach.sources.layouts import TABLE_COLUMNS, require_columns
 
 
@@ -27,6 +28,14 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return in_parallel(spark, *[partial(read_table, spark, data_dir, name) for name in names])
 
 
+def follow_table(spark: SparkSession, inbox: str, name: str) -> DataFrame:
+    """Stream the raw rows in a folder that Parquet files keep arriving in, the first included."""
+    if not exists(spark, inbox):
+        raise InputError(f"The {name} input is absent: {inbox}.")
+    schema = require_columns(spark.read.parquet(inbox), TABLE_COLUMNS[name], name).schema
+    return spark.readStream.schema(schema).parquet(inbox)
+
+
 def store_table(
     rows: DataFrame, output: str | None, name: str, partition_by: str | None = None
 ) -> DataFrame:
@@ -43,10 +52,14 @@ def store_table(
 def store_once(
     spark: SparkSession, output: str, name: str, build: Callable[[], DataFrame]
 ) -> DataFrame:
-    """Read ``<output>/<name>``, building it first unless an earlier run finished writing it."""
-    if exists(spark, f"{output}/{name}/_SUCCESS"):
-        return spark.read.parquet(f"{output}/{name}")
-    return store_table(build(), output, name)
+    """Read a table under ``output``, building it first unless an earlier run finished it."""
+    note = f"{output}/{name}.json"
+    if exists(spark, note):
+        return spark.read.parquet(f"{output}/{read_note(spark, note)['folder']}")
+    attempt = f"{name}-{uuid.uuid4().hex}"
+    table = store_table(build(), output, attempt)
+    write_note(spark, note, {"folder": attempt})
+    return table
 
 
 def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:

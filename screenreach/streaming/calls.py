@@ -21,6 +21,7 @@ from screenreach.operators.calls import (
 )
 from screenreach.operators.exams import home_districts
 from screenreach.operators.horizon import Horizon, is_recent, year_literal
+from screenreach.operators.joins import narrowed
 from screenreach.sources.keyed_table import REMOVED, KeyedTable
 from screenreach.streaming.job import StreamJob, cached
 
@@ -38,7 +39,8 @@ class CallCleaning(_CallJob):
         homes = self._homes(exams)
 
         def clean(arrived: DataFrame, batch: int) -> None:
-            with cached(screen_calls(arrived, homes, self.rules)) as screened:
+            called = narrowed(homes, arrived, ["id"])
+            with cached(screen_calls(arrived, called, self.rules)) as screened:
                 self._append("clean_calls", accepted(screened), batch)
                 self._append("quarantine", rejected(screened), batch)
 
@@ -76,7 +78,8 @@ class CallYears(_CallJob):
         homes = self._homes(exams)
 
         def publish(changed: DataFrame, batch: int) -> None:
-            self.table.upsert(batch, settle_tallies(changed, homes).select(*CALL_YEAR_COLUMNS))
+            years = settle_tallies(changed, narrowed(homes, changed, ["id"]))
+            self.table.upsert(batch, years.select(*CALL_YEAR_COLUMNS))
 
         return self._each_change(tally_calls(calls, self.rules), publish)
 
@@ -108,7 +111,7 @@ class DoNotCall(_CallJob):
             before = start.including(Horizon(**self.table.facts()))
             logged = changed.agg(F.min("first_logged"), F.max("last_logged")).first()
             after = before.including(Horizon(None, *logged))
-            people = self._standings(changed, homes)
+            people = self._standings(changed, narrowed(homes, changed, ["id"]))
             if not looks_back(before):
                 standings.upsert(batch, people)
                 people = standings.read() if looks_back(after) else people

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from screenreach.functions.rules import is_regular, regularity_threshold
 from screenreach.operators.exams import PROFILE_COLUMNS, as_profiles, clean_exams, summarise_exams
 from screenreach.operators.horizon import Horizon, year_literal
+from screenreach.operators.joins import narrowed
 from screenreach.operators.socio import current_codes, fill_codes
 from screenreach.sources.keyed_table import KeyedTable
 from screenreach.streaming.job import StreamJob
@@ -34,7 +35,8 @@ class PersonProfiles(StreamJob):
             span = year_literal(after.latest_year) - F.col("first_year")
             regular = is_regular(F.col("exam_count"), regularity_threshold(span))
 
-            people = as_profiles(changed.dropna(subset="id")).join(codes, "id", "left")
+            people = as_profiles(changed.dropna(subset="id"))
+            people = people.join(narrowed(codes, changed, ["id"]), "id", "left")
             profiles = fill_codes(people).select("id", *PROFILE_COLUMNS, "first_year")
             if after != before and self.table.exists():
                 lapsed = self.table.read().where(F.col("is_regular") != regular).drop("is_regular")

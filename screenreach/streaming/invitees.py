@@ -9,6 +9,7 @@ from screenreach.model.boosting import ReceptivenessModel
 from screenreach.model.scoring import ROUTING_COLUMNS, route_entries, scored_verdicts
 from screenreach.model.validation import fit_kept_model
 from screenreach.operators.history import gather_history
+from screenreach.operators.joins import narrowed
 from screenreach.operators.triage import list_entries
 from screenreach.session import in_parallel
 from screenreach.settings import MODEL_SETTINGS, ModelSettings
@@ -48,7 +49,8 @@ class InviteeRouting(StreamJob):
         lists = OutreachLists(self.spark, self.output, invitees.columns)
 
         def route(arrived: DataFrame, batch: int) -> None:
-            with cached(route_entries(list_entries(arrived), verdicts, self.rules)) as routed:
+            listed = narrowed(verdicts, arrived, ["id"])
+            with cached(route_entries(list_entries(arrived), listed, self.rules)) as routed:
                 self._append("routing", routed.select(*ROUTING_COLUMNS), batch)
                 writes = [partial(lists.write, routed, name, f"batch-{batch}") for name in ROUTES]
                 in_parallel(self.spark, *writes)

@@ -8,6 +8,7 @@ from screenreach.plans import (
     attendance,
     calling,
     evaluation,
+    list_checks,
     lists,
     modelling,
     preparation,
@@ -48,6 +49,9 @@ EXACT_JOBS = [
     lists.unprocessable_list,
     modelling.scoring_features,
     evaluation.feature_drift,
+    list_checks.doubtful_first_timers,
+    list_checks.repeated_invitations,
+    list_checks.mistyped_invitee_ids,
     quality.field_quality,
     quality.id_coverage,
     quality.repeated_exam_impact,

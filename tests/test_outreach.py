@@ -11,6 +11,7 @@ from screenreach.errors import InputError, ModelError, ReconciliationError
 from screenreach.plans import lists
 from screenreach.plans.outreach import listed_entries, run_outreach
 from screenreach.sources.csv_files import CsvInput
+from screenreach.sources.keyed_table import KeyedTable
 from screenreach.sources.lists import OutreachLists
 from tests.examples import WORKED, WORKED_REASONS, messy_records
 from tests.support import SMALL_MODEL, bag, stated
@@ -201,3 +202,17 @@ def test_the_command_line_imports_tables_and_runs_a_job(spark, tmp_path, capsys)
 
     assert cli.main(["validate_uploads", tables, str(tmp_path)]) == 1
     assert "uploads input is absent" in capsys.readouterr().err
+    assert cli.main(["import", *inputs.values(), tables]) == 1
+    assert "already holds" in capsys.readouterr().err
+
+
+def test_the_command_line_merges_and_streams(spark, worked_dir, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    spark.read.parquet(f"{worked_dir}/calls.parquet").write.parquet(inbox)
+    assert cli.main(["merge", worked_dir, "1", f"{tmp_path}/merged"]) == 0
+    assert cli.main(["stream", "call_years", inbox, worked_dir, f"{tmp_path}/streamed"]) == 0
+
+    expected = stated("prepare_call_years", worked_dir)
+    for output in ("merged", "streamed"):
+        years = KeyedTable(spark, f"{tmp_path}/{output}/call_years", ("id", "call_year")).read()
+        assert bag(years.select(*expected[0])) == bag(row.values() for row in expected)
