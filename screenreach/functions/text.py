@@ -1,5 +1,7 @@
 """Reading values out of hand-typed text without ever failing a job."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,9 +11,8 @@ MISSING_TOKENS = ("", "NA", "N/A", "NULL", "NaN")
 # The code given to a number that is missing or unreadable.
 UNKNOWN = -1
 
-# Spark's own cast is more generous than this: it reads "3d" and "0x1p3" as numbers. Plain digits
-# are by far the most common case, and trying them first halves the cost of matching.
-_NUMBER = r"\A(?:[0-9]+| *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *)\z"
+# Spark's own cast is more generous than this: it reads "3d" and "0x1p3" as numbers.
+_NUMBER = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 
 
 def present(text: Column) -> Column:
@@ -26,7 +27,11 @@ def is_missing(text: Column) -> Column:
 
 def integer(text: Column) -> Column:
     """The decimal number in the text, cut toward zero; null if there is none that fits 32 bits."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("double").try_cast("int"))
+    # Nearly all values are plain digits, which need neither the pattern nor a double.
+    is_plain = (text != "") & (F.ltrim(text, F.lit(string.digits)) == "")
+    return F.when(is_plain, text.try_cast("int")).when(
+        text.rlike(_NUMBER), text.try_cast("double").try_cast("int")
+    )
 
 
 def or_unknown(number: Column) -> Column:

@@ -7,7 +7,7 @@ box, and the number of pairs compared stays proportional to the number of cells.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,35 +17,34 @@ from screenreach.operators.ranking import first_rows
 from screenreach.session import shuffle_partitions
 
 
-def _box(level: Column, indexes: dict[str, Column]) -> Column:
-    return F.struct(level.alias("level"), *[index.alias(axis) for axis, index in indexes.items()])
+def address(numbers: Iterable[Column | str]) -> Column:
+    """Whole numbers as one text key, which Spark sorts and joins far faster than a struct."""
+    return F.concat_ws(",", *numbers)
 
 
-def _box_index(offset: Column, level: Column) -> Column:
-    return F.call_function("shiftright", offset, level)
+def _box_index(offset: Column) -> Column:
+    return F.call_function("shiftright", offset, F.col("level"))
 
 
-def _filed(cells: DataFrame, offsets: dict[str, Column], levels: Column) -> DataFrame:
+def _filed(cells: DataFrame, offsets: dict[str, Column], levels: Iterable[int]) -> DataFrame:
     """Each cell once per level, with the ``box`` that it lies in there."""
-    level = F.col("level")
-    box = _box(level, {axis: _box_index(offset, level) for axis, offset in offsets.items()})
-    return cells.withColumn("level", F.explode(levels)).withColumn("box", box)
+    box = address(["level", *map(_box_index, offsets.values())])
+    return cells.withColumn("level", F.explode(F.lit(sorted(levels)))).withColumn("box", box)
 
 
 def _home_levels(cells: DataFrame, offsets: dict[str, Column], top: int, need: int) -> DataFrame:
     """The lowest level at which each cell's box holds ``need`` rows; at ``top`` it holds all."""
-    filed = _filed(cells, offsets, F.sequence(F.lit(0), F.lit(top)))
     sparse = (
-        first_rows(filed, "box", ["cell"], need)
+        first_rows(_filed(cells, offsets, range(top + 1)), "box", ["cell"], need)
         .withColumn("box_rows", F.sum("rows").over(Window.partitionBy("box")))
         .where((F.col("box_rows") < need) & (F.col("level") < top))
     )
     # A fixed number of partitions keeps Spark from merging them ahead of the much larger search.
-    floors = cells.select("cell", F.lit(0).alias("level"))
     return (
-        floors.union(sparse.select("cell", F.col("level") + 1))
+        cells.select("cell", *offsets, F.lit(0).alias("level"))
+        .union(sparse.select("cell", *offsets, F.col("level") + 1))
         .repartition(shuffle_partitions(cells.sparkSession), "cell")
-        .groupBy("cell")
+        .groupBy("cell", *offsets)
         .agg(F.max("level").alias("home_level"))
     )
 
@@ -53,14 +52,14 @@ def _home_levels(cells: DataFrame, offsets: dict[str, Column], top: int, need: i
 def nearby_cells(cells: DataFrame, axes: Sequence[str], need: int, margin: int) -> DataFrame:
     """Pair each ``cell`` with every ``other`` cell that could hold one of its nearest rows.
 
-    ``cells`` has one row per cell: a struct ``cell`` of long coordinates, and its ``rows``. In
-    the result ``gap`` is the squared distance. ``core`` marks a cell's nearest cells, itself
-    included, up to where they hold ``need`` rows. The other pairs have a gap that is less than
-    ``margin`` beyond the core's.
+    ``cells`` has one row per cell: its address as ``cell``, a long column per axis, and its
+    ``rows``. In the result ``other`` is such a row as a struct, and ``gap`` is the squared
+    distance. ``core`` marks a cell's nearest cells, itself included, up to where they hold
+    ``need`` rows. The other pairs have a gap that is less than ``margin`` beyond the core's.
     """
-    bounds = cells.agg(*[pick(f"cell.{axis}") for axis in axes for pick in (F.min, F.max)]).first()
+    bounds = cells.agg(*[pick(axis) for axis in axes for pick in (F.min, F.max)]).first()
     lows, highs = ([bound or 0 for bound in bounds[side::2]] for side in (0, 1))
-    offsets = {axis: F.col(f"cell.{axis}") - low for axis, low in zip(axes, lows)}
+    offsets = {axis: F.col(axis) - low for axis, low in zip(axes, lows)}
     top = max(high - low for low, high in zip(lows, highs)).bit_length()
 
     # No cell of the core is farther away than the diagonal of the home box. Boxes twice as wide
@@ -68,39 +67,38 @@ def nearby_cells(cells: DataFrame, axes: Sequence[str], need: int, margin: int)
     max_gaps = [len(axes) * (2**level - 1) ** 2 + margin for level in range(top + 1)]
     radii = [math.isqrt(max_gap) for max_gap in max_gaps]
     search_levels = [min((2 * radius - 1).bit_length(), top) for radius in radii]
-    radius, level = F.col("radius"), F.col("level")
-    probes = _home_levels(cells, offsets, top, need).select(
-        "cell",
-        F.get(F.lit([float(max_gap) for max_gap in max_gaps]), "home_level").alias("max_gap"),
-        F.get(F.lit(radii), "home_level").alias("radius"),
-        F.get(F.lit(search_levels), "home_level").alias("level"),
+    of_level = {"max_gap": list(map(float, max_gaps)), "radius": radii, "level": search_levels}
+    probes = _home_levels(cells, offsets, top, need).withColumns(
+        {name: F.get(F.lit(values), "home_level") for name, values in of_level.items()}
     )
+    radius = F.col("radius")
     for axis, offset in offsets.items():
-        span = F.sequence(_box_index(offset - radius, level), _box_index(offset + radius, level))
-        probes = probes.withColumn(axis, F.explode(span))
-    box = _box(level, {axis: F.col(axis) for axis in axes})
-    probes = probes.select("cell", "max_gap", box.alias("box"))
-
-    residents = _filed(cells, offsets, F.lit(sorted(set(search_levels))))
-    residents = residents.select("box", F.col("cell").alias("other"), "rows")
-    gap = sum(F.pow(F.col(f"cell.{axis}") - F.col(f"other.{axis}"), 2) for axis in axes)
-    pairs = salted_join(residents, probes, "box", ["other"], "inner").withColumn("gap", gap)
+        span = F.sequence(_box_index(offset - radius), _box_index(offset + radius))
+        probes = probes.withColumn(f"{axis}_index", F.explode(span))
+    box = address(["level", *[f"{axis}_index" for axis in axes]])
+    probes = probes.select("cell", *axes, "max_gap", box.alias("box"))
+
+    residents = _filed(cells, offsets, set(search_levels))
+    residents = residents.select("box", F.struct(*cells.columns).alias("other"))
+    gap = sum(F.pow(F.col(axis) - F.col(f"other.{axis}"), 2) for axis in axes)
+    pairs = salted_join(residents, probes, "box", ["other.cell"], "inner").withColumn("gap", gap)
     return _trimmed(pairs.where(F.col("gap") <= F.col("max_gap")), need, margin)
 
 
 def _trimmed(pairs: DataFrame, need: int, margin: int) -> DataFrame:
     """Cut each cell's pairs down to its core and the margin around it."""
     of_cell = Window.partitionBy("cell")
-    outward = of_cell.orderBy("gap", "other")
+    rows = F.col("other.rows")
 
     # Gaps are whole numbers, so the pairs wanted have at most need + margin different ones.
     # Spark applies this limit before the shuffle, which keeps an outlier's group small.
     near = pairs.withColumn("ring", F.dense_rank().over(of_cell.orderBy("gap")))
     near = near.where(F.col("ring") <= need + margin)
 
+    nearer_rows = F.sum(rows).over(of_cell.orderBy("gap", "other.cell")) - rows
     core_gap = F.max(F.when(F.col("core"), F.col("gap"))).over(of_cell)
     return (
-        near.withColumn("core", F.sum("rows").over(outward) - F.col("rows") < need)
+        near.withColumn("core", nearer_rows < need)
         .withColumn("reach", core_gap + margin)
         .where(F.col("core") | (F.col("gap") < F.col("reach")))
         .select("cell", "other", "gap", "core")

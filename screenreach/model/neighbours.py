@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from screenreach.model.features import CATEGORIES, MEASURES
 from screenreach.model.folds import ROW_KEY
-from screenreach.model.grid import nearby_cells
+from screenreach.model.grid import address, nearby_cells
 from screenreach.operators.joins import salted_join
 from screenreach.operators.ranking import first_rows
 from screenreach.session import in_parallel, materialise, shuffle_partitions
@@ -27,85 +27,97 @@ from screenreach.session import in_parallel, materialise, shuffle_partitions
 # The most that the categories can add to a squared distance.
 CATEGORY_MARGIN = 2 * len(CATEGORIES)
 
-# A set of categories is a bit mask.
+# A set of categories is a bit mask: ``ignored`` by a shelf, or ``stated`` (not blank) in a row.
 _BITS = {category: 1 << index for index, category in enumerate(CATEGORIES)}
 
 
-def _each_mask(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("mask", F.explode(F.sequence(F.lit(0), F.lit(sum(_BITS.values())))))
+def _set_of(conditions: dict[str, Column]) -> Column:
+    return sum(F.when(holds, _BITS[name]).otherwise(0) for name, holds in conditions.items())
 
 
-def _ignores(category: str) -> Column:
-    return F.col("mask").bitwiseAND(_BITS[category]) > 0
+def _ignored_among(categories: Column) -> Column:
+    return F.bit_count(F.col("ignored").bitwiseAND(categories))
 
 
-def _indicators(point: str, category: str) -> Column:
-    return F.col(f"{point}.{category}").isNotNull().cast("int")
-
-
-def _shelf(cell: str, point: str) -> Column:
-    kept = [F.when(~_ignores(name), F.col(f"{point}.{name}")).alias(name) for name in CATEGORIES]
-    return F.struct(F.col(cell).alias("cell"), "mask", *kept).alias("shelf")
+def _key(cell: Column | str, ignored: Column) -> Column:
+    """A cell, and the values of a row's categories that are not ignored, as text."""
+    values = [
+        F.when(ignored.bitwiseAND(bit) == 0, F.concat_ws("=", F.lit(""), name)).otherwise("*")
+        for name, bit in _BITS.items()
+    ]
+    return F.concat_ws("|", cell, *values)
 
 
-def _cost_of_ignored(cost_of: dict[str, Column]) -> Column:
-    return sum(F.when(_ignores(name), cost).otherwise(0) for name, cost in cost_of.items())
+def _on_shelves(rows: DataFrame, cell: str) -> DataFrame:
+    """Each row once per set of ``ignored`` categories, with its ``shelf`` in the given cell."""
+    every_set = F.explode(F.sequence(F.lit(0), F.lit(sum(_BITS.values()))))
+    return rows.withColumn("ignored", every_set).withColumn("shelf", _key(cell, F.col("ignored")))
 
 
 def _stock_shelves(delegates: DataFrame, need: int) -> DataFrame:
     """The best ``need`` rows of every shelf. Rows with blanks come first, as they differ least."""
-    rows = delegates.select(F.col("point").alias("found"), F.col("row").alias("neighbour"))
-    filed = _each_mask(rows).select(_shelf("found.cell", "found"), "found", "neighbour")
-    indicators = sum(_indicators("found", name) for name in CATEGORIES)
-    return first_rows(filed, "shelf", [indicators, "neighbour"], need).drop("rank")
+    order = [F.bit_count("stated"), "tiebreak", "row"]
+    return first_rows(_on_shelves(delegates, "cell"), "shelf", order, need).select(
+        "shelf",
+        "tiebreak",
+        F.col("row").alias("neighbour"),
+        _ignored_among(F.col("stated")).alias("neighbour_cost"),
+    )
 
 
 def _read_shelves(probes: DataFrame, shelves: DataFrame) -> DataFrame:
-    """The rows that each point finds within its ``bound``, with their squared distance as ``cost``."""
-    differences = sum(
-        F.when(F.col(f"point.{name}").eqNullSafe(F.col(f"found.{name}")), 0).otherwise(bit)
-        for name, bit in _BITS.items()
+    """The rows that each point finds within its ``bound``, at a squared distance of ``cost``."""
+    cost = F.col("gap") + _ignored_among(F.col("stated")) + F.col("neighbour_cost")
+    differences = _set_of(
+        {name: ~F.col(name).eqNullSafe(F.col(f"neighbour.{name}")) for name in CATEGORIES}
     )
-    costs = {name: _indicators("point", name) + _indicators("found", name) for name in CATEGORIES}
     # A row is on several shelves. It counts on the one that ignores just what differs.
     return (
-        probes.select("point", "bound", "gap", "mask", _shelf("other", "point"))
-        .join(shelves, "shelf")
-        .withColumn("cost", F.col("gap") + _cost_of_ignored(costs))
-        .where((differences == F.col("mask")) & (F.col("cost") < F.col("bound")))
-        .select("point", "cost", "neighbour")
+        probes.join(shelves, "shelf")
+        .where((differences == F.col("ignored")) & (cost < F.col("bound")))
+        .select("point", cost.alias("cost"), "tiebreak", "neighbour")
     )
 
 
+def _least_cost(exact: bool) -> Column:
+    """How near a row on a probed shelf can be.
+
+    An ignored category adds 2, unless the point or some row of the other cell leaves it blank.
+    An inexact search overlooks the other cell's blanks.
+    """
+    stated = F.col("stated").bitwiseAND(F.col("other.stated")) if exact else F.col("stated")
+    return F.col("gap") + F.bit_count("ignored") + _ignored_among(stated)
+
+
 def _nearest_of_points(delegates: DataFrame, need: int, exact: bool) -> DataFrame:
     """The ``need`` rows nearest to each point, its own rows included."""
-    spark = delegates.sparkSession
-    cells = delegates.groupBy(F.col("point.cell").alias("cell")).agg(F.count("*").alias("rows"))
+    spark, bound = delegates.sparkSession, F.col("bound")
+    axes = [F.col(f"row.{name}").cast("long").alias(name) for name in MEASURES]
+    cells = delegates.groupBy("cell", *axes).agg(
+        F.count("*").alias("rows"), F.bit_and("stated").alias("stated")
+    )
     nearby, shelves = in_parallel(
         spark,
         lambda: materialise(nearby_cells(materialise(cells), MEASURES, need, CATEGORY_MARGIN)),
         lambda: materialise(_stock_shelves(delegates, need)),
     )
 
-    def probes(points: DataFrame, core: bool) -> DataFrame:
+    def visit(points: DataFrame, wanted: Column) -> DataFrame:
         # Probing multiplies the rows, so Spark must not merge partitions by their size before it.
-        located = points.withColumn("cell", F.col("point.cell"))
-        located = located.repartition(shuffle_partitions(spark), "cell")
-        return _each_mask(located.join(nearby.where(F.col("core") == core), "cell"))
+        visits = points.repartition(shuffle_partitions(spark), "cell").join(nearby, "cell")
+        return _on_shelves(visits.where(wanted), "other.cell")
 
     def nearest(found: DataFrame) -> DataFrame:
-        return first_rows(found, "point", ["cost", "neighbour"], need)
+        return first_rows(found, "point", ["cost", "tiebreak", "neighbour"], need)
 
-    points = delegates.where(F.col("rank") == 1).select("point", F.lit(math.inf).alias("bound"))
-    first = materialise(nearest(_read_shelves(probes(points, core=True), shelves)))
+    points = delegates.where(F.col("rank") == 1).select("point", "cell", "stated", *CATEGORIES)
+    near = visit(points.withColumn("bound", F.lit(math.inf)), F.col("core"))
+    first = materialise(nearest(_read_shelves(near, shelves)))
 
-    bound = F.col("bound")
-    bounded = first.where(F.col("rank") == need).select("point", F.col("cost").alias("bound"))
-    least = {name: F.lit(1) if exact else 1 + _indicators("point", name) for name in CATEGORIES}
-    promising = probes(bounded, core=False).where(
-        (F.col("gap") < bound) & (F.col("gap") + _cost_of_ignored(least) < bound)
-    )
-    return nearest(first.drop("rank").unionByName(_read_shelves(promising, shelves)))
+    bounds = first.where(F.col("rank") == need).select("point", F.col("cost").alias("bound"))
+    further = visit(points.join(bounds, "point"), ~F.col("core") & (F.col("gap") < bound))
+    second = _read_shelves(further.where(_least_cost(exact) < bound), shelves)
+    return nearest(first.drop("rank").unionByName(second))
 
 
 def with_neighbours(rows: DataFrame, count: int, exact: bool = True) -> DataFrame:
@@ -118,21 +130,24 @@ def with_neighbours(rows: DataFrame, count: int, exact: bool = True) -> DataFram
     could beat the bound. Distances stay true, and a missed neighbour is nearer than the one
     returned by at most one squared unit per blank.
     """
-    need = count + 1
-    cell = F.struct(*[F.col(name).cast("long").alias(name) for name in MEASURES])
-    # Leading with a hash breaks ties repeatably, without favouring any kind of id.
+    need, cell = count + 1, address(MEASURES)
     placed = rows.select(
-        F.struct(cell.alias("cell"), *CATEGORIES).alias("point"),
-        F.struct(F.xxhash64(*ROW_KEY).alias("tiebreak"), "*").alias("row"),
+        cell.alias("cell"),
+        _key(cell, F.lit(0)).alias("point"),
+        *CATEGORIES,
+        _set_of({name: F.col(name).isNotNull() for name in CATEGORIES}).alias("stated"),
+        # A hash breaks ties repeatably, without favouring any kind of id.
+        F.xxhash64(*ROW_KEY).alias("tiebreak"),
+        F.struct("*").alias("row"),
     )
-    delegates = materialise(first_rows(placed, "point", ["row"], need))
+    delegates = materialise(first_rows(placed, "point", ["tiebreak", "row"], need))
 
     match = F.struct(F.sqrt("cost").alias("distance"), "neighbour")
     matches = _nearest_of_points(delegates, need, exact).groupBy("point")
     matches = matches.agg(F.sort_array(F.collect_list(match)).alias("matches"))
 
     others = F.filter("matches", lambda found: found["neighbour"] != F.col("row"))
-    joined = salted_join(placed, matches, "point", ["row.tiebreak"], "inner")
+    joined = salted_join(placed, matches, "point", ["tiebreak"], "inner")
     return joined.select("row", F.slice(others, 1, count).alias("neighbours"))
 
 
