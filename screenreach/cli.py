@@ -1,7 +1,9 @@
 """The command line: route an invitation list, keep tables current, or run a single job."""
 
 import argparse
+import datetime
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 
@@ -12,6 +14,7 @@ from screenreach.incremental import merge_delivery
 from screenreach.plans import (
     attendance,
     calling,
+    effort,
     evaluation,
     intake,
     list_checks,
@@ -25,6 +28,7 @@ from screenreach.plans import (
 )
 from screenreach.plans.outreach import import_inputs, run_outreach
 from screenreach.session import build_session
+from screenreach.settings import read_settings
 from screenreach.sources.layouts import KINDS
 from screenreach.sources.tables import store_table
 from screenreach.streaming.launch import STREAMS, start_stream
@@ -42,8 +46,12 @@ JOB_MODULES = (
     quality,
     attendance,
     calling,
+    effort,
 )
 
+# Every command supplies these parameters; a job's other ones become its options.
+COMMON_PARAMETERS = ("spark", "data_dir", "output", "rules", "settings")
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job over a folder of raw tables, by name."""
@@ -55,25 +63,41 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _input_paths(options: argparse.Namespace) -> dict[str, str]:
+    return {kind: getattr(options, kind) for kind in KINDS}
+
+
 def _route(spark: SparkSession, options: argparse.Namespace) -> None:
-    paths = {kind: getattr(options, kind) for kind in KINDS}
     routed = run_outreach(
-        spark, **paths, output=options.output, on_step=lambda step: print(f"finished: {step}")
+        spark,
+        **_input_paths(options),
+        output=options.output,
+        rules=options.rules,
+        settings=options.settings,
     )
     routed.groupBy("route", "reason").count().orderBy("route", "reason").show(truncate=False)
 
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
-    import_inputs(spark, options.output, **{kind: getattr(options, kind) for kind in KINDS})
+    import_inputs(spark, options.output, **_input_paths(options))
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
-    merge_delivery(spark, options.data_dir, options.number, options.output)
+    merge_delivery(spark, options.data_dir, options.number, options.output, options.rules)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     folders = options.inbox, options.data_dir, options.output
-    start_stream(spark, options.name, *folders, every=options.every).awaitTermination()
+    query = start_stream(
+        spark,
+        options.name,
+        *folders,
+        every=options.every,
+        model_dir=options.model_dir,
+        rules=options.rules,
+        settings=options.settings,
+    )
+    query.awaitTermination()
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -83,49 +107,70 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     store_table(result, f"{options.output}/results", options.job.__name__).show(truncate=40)
 
 
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    """Offer a job's parameter as an option that has the type of its default."""
+    flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
+    match default:
+        case None:
+            reading = {}
+        case tuple():
+            reading = {"type": type(default[0]), "nargs": "+"}
+        case datetime.date():
+            reading = {"type": datetime.date.fromisoformat}
+        case _:
+            reading = {"type": type(default)}
+    command.add_argument(flag, default=default, help="default: %(default)s", **reading)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="screenreach", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    for name, run, summary in [
-        ("route", _route, "Turn four CSV inputs into the six outreach lists."),
-        ("import", _import, "Store four CSV inputs as the raw tables that the other jobs read."),
-    ]:
-        command = commands.add_parser(name, help=summary, description=summary)
+    def add_command(name: str, run: Callable, about: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command.add_argument("--config", help="TOML file with [rules] and [model] settings")
+        command.set_defaults(run=run)
+        return command
+
+    for command in (
+        add_command("route", _route, "Turn four CSV inputs into the six outreach lists."),
+        add_command("import", _import, "Store four CSV inputs as the raw tables that jobs read."),
+    ):
         for kind in KINDS:
             command.add_argument(kind, help=f"CSV file, folder or glob of {kind}")
         command.add_argument("output", help="folder to write to")
-        command.set_defaults(run=run)
 
-    command = commands.add_parser("merge", help="Merge one delivery into the stored tables.")
+    command = add_command("merge", _merge, "Merge one delivery into the stored tables.")
     command.add_argument("data_dir", help="folder with the delivery's raw Parquet tables")
     command.add_argument("number", type=int, help="number of the delivery; each is applied once")
     command.add_argument("output", help="folder of the stored tables")
-    command.set_defaults(run=_merge)
 
-    command = commands.add_parser("stream", help="Process the files that arrive in a folder.")
+    command = add_command("stream", _stream, "Process the files that arrive in a folder.")
     command.add_argument("name", choices=STREAMS, help="streaming job to run")
     command.add_argument("inbox", help="folder that raw Parquet files arrive in")
     command.add_argument("data_dir", help="folder of the complete raw tables that the job looks up")
     command.add_argument("output", help="folder for results and saved progress")
     command.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
-    command.set_defaults(run=_stream)
+    command.add_argument("--model-dir", help="saved model for route_invitees to score with")
 
     for name, job in jobs().items():
-        about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command = add_command(name, _run_job, inspect.getdoc(job))
         command.add_argument("data_dir", help="folder of raw Parquet tables")
         command.add_argument("output", help=f"folder to write to; the result is results/{name}")
-        if "model_dir" in inspect.signature(job).parameters:
-            command.add_argument("--model-dir", help="saved model to use instead of fitting one")
-        command.set_defaults(run=_run_job, job=job)
+        for parameter in inspect.signature(job).parameters.values():
+            if parameter.name not in COMMON_PARAMETERS:
+                _add_option(command, parameter)
+        command.set_defaults(job=job)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("screenreach").setLevel(logging.INFO)
     try:
+        options.rules, options.settings = read_settings(options.config)
         options.run(build_session(), options)
     except OutreachError as error:
         print(f"screenreach: {error}", file=sys.stderr)

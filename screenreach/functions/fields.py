@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from screenreach.functions.text import UNKNOWN, code, integer, is_missing
 from screenreach.settings import RULES, Rules
 
+# The records count Republic of China years, which start after this Gregorian one.
+YEAR_ZERO = 1911
+
 
 def district(address: Column, rules: Rules = RULES) -> Column:
     """The district named in an address inside the city, else null."""
@@ -18,6 +21,11 @@ def leading_year(date: Column) -> Column:
     return integer(F.substring(date, 1, 3))
 
 
+def year_of(day: Column) -> Column:
+    """The year of an ordinary date, counted as the records count theirs."""
+    return F.year(day) - YEAR_ZERO
+
+
 def date_number(date: Column) -> Column:
     """A date as a sortable YYYMMDD number. Unreadable dates become -1 and so sort first."""
     return code(F.replace(F.replace(date, F.lit("/")), F.lit("-")))

@@ -1,5 +1,6 @@
 """Fitting, saving and applying the gradient-boosted trees."""
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -23,6 +24,8 @@ ROWS_OF_ONE_PARTITION = 4_000
 # Enough candidate splits to tell all whole-year ages apart.
 MAX_BINS = 64
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class TrainingMatrix:
@@ -104,7 +107,8 @@ class ReceptivenessModel:
         def checked_layout() -> FeatureLayout:
             vocabulary = spark.read.parquet(f"{folder}/district_vocabulary")
             layout = FeatureLayout.from_vocabulary(vocabulary, rules)
-            if not layout.slots().exceptAll(spark.read.parquet(f"{folder}/feature_order")).isEmpty():
+            fitted_order = spark.read.parquet(f"{folder}/feature_order")
+            if not layout.slots().exceptAll(fitted_order).isEmpty():
                 raise ModelError(f"The model in {folder} was fitted on another feature order.")
             return layout
 
@@ -133,6 +137,7 @@ def fit_trees(
         maxBins=MAX_BINS,
         seed=settings.seed,
     )
+    log.info("Fitting %d trees to %d rows.", settings.trees, matrix.total_weight)
     return ReceptivenessModel(classifier.fit(matrix.vectors), matrix.layout)
 
 

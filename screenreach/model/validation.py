@@ -10,11 +10,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from screenreach.errors import ModelError
 from screenreach.model.boosting import ReceptivenessModel, fit_model
 from screenreach.model.features import FeatureLayout
 from screenreach.model.folds import ROW_KEY, assign_folds
 from screenreach.operators.history import History
-from screenreach.operators.training import training_rows
 from screenreach.session import in_parallel
 from screenreach.settings import MODEL_SETTINGS, RULES, ModelSettings, Rules
 
@@ -32,8 +32,11 @@ class CrossValidation:
         cls, training: DataFrame, rules: Rules = RULES, settings: ModelSettings = MODEL_SETTINGS
     ) -> "CrossValidation":
         """Prepare the folds and the layout for the given training rows."""
-        folded = assign_folds(training, settings)
-        layout = FeatureLayout.from_training(folded, rules)
+        folded, layout = in_parallel(
+            training.sparkSession,
+            partial(assign_folds, training, settings),
+            partial(FeatureLayout.from_training, training, rules),
+        )
         return cls(layout.locate(folded, ROW_KEY), layout, settings)
 
     def held_out(self, fold: int) -> DataFrame:
@@ -48,9 +51,14 @@ class CrossValidation:
         """Fit the model that never sees the fold, not even as a neighbour for oversampling."""
         return fit_model(self.learned_from(fold), self.layout, self.settings)
 
-    def fit_kept(self) -> ReceptivenessModel:
-        """Fit only the model that scores invitees."""
-        return self.fit(self.settings.kept_fold)
+    def kept_model(self, saved_in: str | None = None) -> ReceptivenessModel:
+        """The model that scores invitees: fitted now, or read from the folder it was saved in."""
+        if saved_in is None:
+            return self.fit(self.settings.kept_fold)
+        model = ReceptivenessModel.load(self.rows.sparkSession, saved_in, self.layout.rules)
+        if not self.layout.slots().exceptAll(model.layout.slots()).isEmpty():
+            raise ModelError(f"The model in {saved_in} was fitted on other records.")
+        return model
 
     def fit_all(self) -> list[ReceptivenessModel]:
         """Fit every fold's model. A fit is a long chain of short jobs, so the fits overlap."""
@@ -62,5 +70,4 @@ def fit_kept_model(
     history: History, settings: ModelSettings = MODEL_SETTINGS
 ) -> ReceptivenessModel:
     """Fit the model that scores invitees to the training rows of a history."""
-    training = training_rows(history.person_years(), history.rules)
-    return CrossValidation.over(training, history.rules, settings).fit_kept()
+    return CrossValidation.over(history.training_rows(), history.rules, settings).kept_model()

@@ -1,4 +1,10 @@
-"""The call log: cleaning single calls, and rolling them up to one outcome per person and year."""
+"""The call log: cleaning single calls, and rolling them up to one outcome per person and year.
+
+A call without an area only counts if the person has a home district. Rather than look that up
+for every call, a roll-up takes each figure in two versions, over all calls and over those whose
+area was *noted*, and picks one afterwards. An overused id thus meets the profiles as a few
+tallies and not as millions of calls.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +29,7 @@ def identify_calls(calls: DataFrame) -> DataFrame:
 
 
 def parse_calls(calls: DataFrame, rules: Rules = RULES) -> DataFrame:
-    """Identify each raw call and add its ``item``, ``call_year`` and ``state``, null if unusable."""
+    """Identify each call and add its ``item``, ``call_year`` and ``state``, null if unusable."""
     typed = F.struct(
         fields.call_item(F.col("raw.invite_items"), rules).alias("item"),
         fields.call_year(F.col("raw.trace_time"), rules).alias("call_year"),
@@ -71,54 +77,63 @@ def rejected(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("reject_reason").isNotNull()).select("raw.*", "reject_reason")
 
 
-def tally_calls(calls: DataFrame, rules: Rules = RULES) -> DataFrame:
-    """Reduce raw calls to one tally per person and year, before any join.
+def is_readable() -> Column:
+    """Whether a parsed call belongs to the programme and has a usable state and year."""
+    return F.col("item").isNotNull() & F.col("state").isNotNull() & F.col("call_year").isNotNull()
 
-    A call without an area only counts if the person has a home district, which is not known
-    yet. So a tally holds both versions: over all calls, and over those whose area was ``noted``.
-    An overused id thus meets the profiles as a few tallies rather than as millions of calls.
-    """
-    parsed = parse_calls(calls.where(~is_missing(F.col("id"))), rules)
+
+def both_maxima(**figures: Column) -> list[Column]:
+    """Each figure's maximum over all calls, and as ``noted_<name>`` over those with an area."""
     noted = F.col("area").isNotNull()
+    figures |= {f"noted_{name}": F.when(noted, value) for name, value in figures.items()}
+    return [F.max(value).alias(name) for name, value in figures.items()]
+
+
+def _version_that_counts(over_all: Column, over_noted: Column) -> Column:
+    return F.when(F.col("home").isNotNull(), over_all).otherwise(over_noted)
+
+
+def settle(tallies: DataFrame, *figures: str) -> DataFrame:
+    """Keep one version of each figure: over all calls if there is a ``home``, else the noted."""
+    noted = {name: f"noted_{name}" for name in figures}
+    chosen = {name: _version_that_counts(F.col(name), F.col(noted[name])) for name in figures}
+    return tallies.withColumns(chosen).drop(*noted.values())
+
+
+def logged_span(rules: Rules = RULES) -> list[Column]:
+    """Aggregates over parsed calls, usable or not: ``first_logged`` and ``last_logged`` year."""
+    year = fields.logged_year(F.col("raw.trace_time"), rules)
+    return [F.min(year).alias("first_logged"), F.max(year).alias("last_logged")]
+
+
+def tally_calls(calls: DataFrame, rules: Rules = RULES) -> DataFrame:
+    """Reduce raw calls to one tally per person and year, with both versions of each figure."""
+    last_call = F.struct("row_seq", "area")
     return (
-        parsed.dropna(subset=["item", "state", "call_year"])
+        parse_calls(calls.where(~is_missing(F.col("id"))), rules)
+        .where(is_readable())
         .groupBy("id", "call_year")
         .agg(
-            F.max("state").alias("state"),
-            F.max("item").alias("item"),
+            *both_maxima(state=F.col("state"), item=F.col("item"), last_call=last_call),
             F.count("*").alias("call_count"),
-            F.max(F.struct("row_seq", "area")).alias("last_call"),
-            F.max(F.when(noted, F.col("state"))).alias("noted_state"),
-            F.max(F.when(noted, F.col("item"))).alias("noted_item"),
             F.count("area").alias("noted_call_count"),
-            F.max(F.when(noted, F.struct("row_seq", "area"))).alias("noted_last_call"),
         )
     )
 
 
-def version_that_counts(over_all: Column, over_noted: Column) -> Column:
-    """A figure over all of a person's calls if they have a ``home``, else over the noted ones."""
-    return F.when(F.col("home").isNotNull(), over_all).otherwise(over_noted)
-
-
 def settle_tallies(tallies: DataFrame, people: DataFrame) -> DataFrame:
     """Turn tallies into person-years, given ``people`` with one row per id and a ``home``.
 
     A person-year has the highest state, the highest item and the area of the last call, each
     picked on its own. Further columns of ``people`` are carried along.
     """
-    settled = {
-        name: version_that_counts(F.col(name), F.col(f"noted_{name}"))
-        for name in ("state", "item", "call_count", "last_call")
-    }
     return (
-        tallies.join(people, "id", "left")
-        .withColumns(settled)
+        settle(tallies.join(people, "id", "left"), "state", "item", "call_count", "last_call")
         .where(F.col("state").isNotNull())
         .withColumns(
             {"area": F.coalesce("last_call.area", "home"), "last_seq": F.col("last_call.row_seq")}
         )
-        .drop("last_call", *[f"noted_{name}" for name in settled])
+        .drop("last_call")
     )
 
 
@@ -131,17 +146,29 @@ def with_call_years(people: DataFrame, calls: DataFrame, rules: Rules = RULES) -
     """Nest each person's yearly outcomes as ``call_years``, adding people who were only called.
 
     The array has one small entry per distinct year, and a year has at most five characters, so
-    its length does not grow with the number of calls.
+    its length does not grow with the number of calls. Each row also gets its calls'
+    :func:`logged_span`; the calls that count for nobody have theirs in a row without an id.
     """
+    counts = is_readable() & F.col("id").isNotNull()
     tally = F.struct("call_year", "state", "item", "noted_state", "noted_item")
-    tallies = tally_calls(calls, rules).groupBy("id").agg(F.collect_list(tally).alias("call_years"))
+    tallies = (
+        parse_calls(calls, rules)
+        .groupBy(*[F.when(counts, F.col(key)).alias(key) for key in ("id", "call_year")])
+        .agg(*both_maxima(state=F.col("state"), item=F.col("item")), *logged_span(rules))
+        .groupBy("id")
+        .agg(
+            F.collect_list(tally).alias("call_years"),
+            F.min("first_logged").alias("first_logged"),
+            F.max("last_logged").alias("last_logged"),
+        )
+    )
 
-    def settle(year: Column) -> Column:
+    def outcome(year: Column) -> Column:
         return F.struct(
             year["call_year"].alias("call_year"),
-            version_that_counts(year["state"], year["noted_state"]).alias("state"),
-            version_that_counts(year["item"], year["noted_item"]).alias("item"),
+            _version_that_counts(year["state"], year["noted_state"]).alias("state"),
+            _version_that_counts(year["item"], year["noted_item"]).alias("item"),
         )
 
-    settled = F.filter(F.transform("call_years", settle), lambda year: year["state"].isNotNull())
-    return people.join(tallies, "id", "full").withColumn("call_years", settled)
+    outcomes = F.filter(F.transform("call_years", outcome), lambda year: year["state"].isNotNull())
+    return people.join(tallies, "id", "full").withColumn("call_years", outcomes)

@@ -1,4 +1,4 @@
-"""Everything that the records say about each person, gathered once."""
+"""Everything that the records say about each person, gathered in one pass over each table."""
 
 from dataclasses import dataclass
 
@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenreach.operators.calls import with_call_years
-from screenreach.operators.exams import PROFILE_COLUMNS, person_profiles
-from screenreach.operators.horizon import Horizon, find_horizon
-from screenreach.session import in_parallel, materialise
+from screenreach.operators.exams import PROFILE_COLUMNS, as_profiles, clean_exams, summarise_exams
+from screenreach.operators.horizon import Horizon
+from screenreach.operators.socio import with_codes
+from screenreach.operators.training import training_rows
+from screenreach.session import materialise
 from screenreach.settings import RULES, Rules
 
+PERSON_COLUMNS = ("id", *PROFILE_COLUMNS, "first_year", "last_year", "call_years")
+
 
 @dataclass(frozen=True)
 class History:
@@ -24,19 +28,18 @@ class History:
     horizon: Horizon
     rules: Rules
 
-    def person_years(self) -> DataFrame:
-        """One row per person and called year, beside the person's profile."""
-        return self.people.select("*", F.inline("call_years")).drop("call_years")
+    def training_rows(self) -> DataFrame:
+        """The labelled person-years that the model learns from."""
+        return training_rows(self.people.select("*", F.inline("call_years")), self.rules)
 
 
 def gather_history(
     exams: DataFrame, calls: DataFrame, socio: DataFrame | None = None, rules: Rules = RULES
 ) -> History:
     """Build the history from the raw tables. Only the model needs ``socio``; the rules do not."""
-    people = with_call_years(person_profiles(exams, socio, rules), calls, rules)
-    stored, horizon = in_parallel(
-        exams.sparkSession,
-        lambda: materialise(people.select("id", *PROFILE_COLUMNS, "first_year", "call_years")),
-        lambda: find_horizon(exams, calls, rules),
-    )
-    return History(stored, horizon, rules)
+    # Records that belong to nobody are summarised too, because they count toward the horizon.
+    profiles = with_codes(as_profiles(summarise_exams(clean_exams(exams, rules), ["id"])), socio)
+    everyone = with_call_years(profiles, calls, rules)
+    stored = materialise(everyone.select(*PERSON_COLUMNS, "first_logged", "last_logged"))
+    years = stored.agg(F.max("last_year"), F.min("first_logged"), F.max("last_logged")).first()
+    return History(stored.dropna(subset="id").select(*PERSON_COLUMNS), Horizon(*years), rules)

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from screenreach.functions.rules import block_reason, is_regular, label, regularity_threshold
 from screenreach.functions.text import within
-from screenreach.operators.calls import person_years
+from screenreach.operators.calls import settle, tally_calls
 from screenreach.operators.exams import (
     PROFILE_COLUMNS,
     SUMMARY_MERGES,
     as_profiles,
-    home_districts,
     identified_exams,
     summarise_exams,
 )
@@ -63,30 +62,28 @@ def person_years_as_known(
 ) -> DataFrame:
     """Person-years with a profile of earlier years' exams only, and the count of ``later_exams``.
 
+    The profile is null for someone who had not been screened yet.
+
     Yearly exam summaries and yearly call outcomes are laid on one timeline per person, and the
     summaries are merged along it. That avoids pairing every call with every exam, and a window
     holds at most two rows per year, whatever the number of records behind them.
     """
-    dated = identified_exams(exams, rules).where(F.col("exam_year").isNotNull())
-    exam_years = summarise_exams(dated, ["id", "exam_year"])
-    call_years = person_years(calls, home_districts(exams, rules), rules)
-    timeline = call_years.select("id", "call_year", "state", "item").unionByName(
-        exam_years, allowMissingColumns=True
-    )
+    exam_years = summarise_exams(identified_exams(exams, rules), ["id", "exam_year"])
+    tallies = tally_calls(calls, rules).drop("last_call", "noted_last_call")
+    timeline = tallies.unionByName(exam_years, allowMissingColumns=True)
 
-    # Within a year, the call sorts before the exams.
+    # Within a year, the call sorts before the exams. Exams without a year precede no call.
     in_order = Window.partitionBy("id").orderBy(
-        F.coalesce("call_year", "exam_year"), F.col("exam_year").asc_nulls_first()
+        F.coalesce("call_year", "exam_year").asc_nulls_last(), F.col("exam_year").asc_nulls_first()
     )
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ever = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    known = timeline.select(
-        "id",
-        "call_year",
-        "state",
-        "item",
-        F.sum("exam_count").over(ever).alias("dated_exams"),
-        *[merge(name).over(so_far).alias(name) for name, merge in SUMMARY_MERGES.items()],
-    ).dropna(subset=["call_year", "exam_count"])
-    counted = known.withColumn("later_exams", F.col("dated_exams") - F.col("exam_count"))
-    return with_codes(as_profiles(counted.drop("dated_exams")), socio)
+    dated_exams = F.sum(F.when(F.col("exam_year").isNotNull(), F.col("exam_count"))).over(ever)
+    merged = {name: merge(name).over(so_far) for name, merge in SUMMARY_MERGES.items()}
+    merged["later_exams"] = dated_exams - merged["exam_count"]
+    # Which calls are usable is a matter of cleaning, for which any exam can give the home.
+    merged["newest_located"] = F.max("newest_located").over(ever)
+
+    known = timeline.select(*tallies.columns, *[value.alias(key) for key, value in merged.items()])
+    called = settle(as_profiles(known), "state", "item", "call_count").dropna(subset="state")
+    return with_codes(called, socio)

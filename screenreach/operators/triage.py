@@ -4,6 +4,8 @@ Every rule but the first-screening mark depends on the person alone. People are
 once, and the list is joined to those verdicts once, however often it repeats an id.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +19,10 @@ from screenreach.functions.text import is_missing, present
 from screenreach.operators.history import History
 from screenreach.operators.horizon import is_recent, year_literal
 from screenreach.operators.joins import Lookup, salted_join
-from screenreach.operators.training import trained_districts, training_rows
+from screenreach.operators.training import trained_districts
 from screenreach.session import materialise
 from screenreach.settings import RULES, Rules
 
-# The reasons of people who pass every rule up to the one about their district.
-CANDIDATE_REASONS = ("scored", "unseen_district")
-
 
 def with_threshold(profiles: DataFrame, latest_year: int | None) -> DataFrame:
     """Add the ``span`` of years since the first exam, and the exams expected over it."""
@@ -52,11 +51,22 @@ def person_reason(state: Column, rules: Rules = RULES) -> Column:
     return F.coalesce(attendance_reason(), block_reason(state, rules), by_district)
 
 
-def judge_people(history: History) -> DataFrame:
-    """Add ``threshold``, ``recent_state``, ``seen`` and ``reason`` to everyone in the history."""
+def is_unsettled(reason: Column) -> Column:
+    """Whether a person passed every rule up to the one about their district."""
+    return reason.isin("scored", "unseen_district")
+
+
+def judge_people(history: History, vocabulary: Lookup | None = None) -> DataFrame:
+    """Add ``threshold``, ``recent_state``, ``seen`` and ``reason`` to everyone in the history.
+
+    A district is ``seen`` if the history has training rows for it. To score with a model, pass
+    that model's ``vocabulary`` instead, whose other columns are then added too.
+    """
     rules, horizon = history.rules, history.horizon
-    districts = trained_districts(training_rows(history.person_years(), rules))
-    seen = Lookup.measure(materialise(districts.withColumn("seen", F.lit(True))), "district")
+    if vocabulary is None:
+        districts = materialise(trained_districts(history.training_rows()))
+        vocabulary = Lookup.measure(districts, "district")
+    seen = replace(vocabulary, table=vocabulary.table.withColumn("seen", F.lit(True)))
     people = with_threshold(history.people, horizon.latest_year).withColumn(
         "recent_state", recent_state(year_literal(horizon.recent_from(rules.lookback_years)))
     )
@@ -92,7 +102,12 @@ def returning_people(invitees: DataFrame, rules: Rules = RULES) -> DataFrame:
     return returning_entries(invitees, rules).groupBy("id").agg(F.count("*").alias("entries"))
 
 
-def invited_people(history: History, invitees: DataFrame, *reasons: str) -> DataFrame:
-    """The verdicts, once per person, of the returning invitees with one of the reasons."""
-    verdicts = judge_people(history).where(F.col("reason").isin(*reasons))
+def candidates(
+    history: History, invitees: DataFrame, vocabulary: Lookup | None = None
+) -> DataFrame:
+    """The verdicts of the returning invitees whom neither their exams nor their calls settle.
+
+    Each person appears once, and is left for the model if their district is ``seen``.
+    """
+    verdicts = judge_people(history, vocabulary).where(is_unsettled(F.col("reason")))
     return verdicts.join(returning_people(invitees, history.rules), "id")

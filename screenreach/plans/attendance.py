@@ -37,6 +37,28 @@ def screening_intervals(spark: SparkSession, data_dir: str, rules: Rules = RULES
     )
 
 
+def cohort_retention(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
+    """Follow each year's newcomers, to see after how many years the programme loses them.
+
+    ``people`` were screened that many ``years_on`` from their first exam, and ``last_seen`` of
+    them have not been back since.
+    """
+    year = F.col("exam_year")
+    # Everyone of a cohort is counted in its first year.
+    cohort_size = F.max("people").over(Window.partitionBy("first_year"))
+    return (
+        person_profiles(read_table(spark, data_dir, "exams"), rules=rules)
+        .select("first_year", "last_year", F.explode("exam_years").alias("exam_year"))
+        .groupBy("first_year", (year - F.col("first_year")).alias("years_on"))
+        .agg(
+            F.count("*").alias("people"),
+            F.count_if(year == F.col("last_year")).alias("last_seen"),
+        )
+        .withColumn("cohort_size", cohort_size)
+        .withColumn("attend_rate", F.col("people") / F.col("cohort_size"))
+    )
+
+
 def lapsing_regulars(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """List the invited regulars who stop being regular next year unless they attend."""
     exams, invitees = read_tables(spark, data_dir, "exams", "invitees")

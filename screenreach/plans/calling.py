@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from screenreach.functions.rules import ANSWERS, answer
 from screenreach.functions.text import shown
 from screenreach.model.oversampling import LabelCounts
-from screenreach.operators.calls import accepted, person_years, screen_calls
+from screenreach.operators.calls import (
+    accepted,
+    both_maxima,
+    is_readable,
+    parse_calls,
+    person_years,
+    settle,
+)
 from screenreach.operators.exams import home_districts, person_profiles
 from screenreach.operators.horizon import find_horizon, is_recent, latest_exam_year, year_literal
 from screenreach.operators.transitions import count_transitions, forecast_answers
@@ -83,20 +90,25 @@ def masked_call_states(spark: SparkSession, data_dir: str, rules: Rules = RULES)
     """Find people whose refusal or latest answer is hidden behind a higher recent state."""
     calls, exams = read_tables(spark, data_dir, "calls", "exams")
     recent_from = find_horizon(exams, calls, rules).recent_from(rules.lookback_years)
+    recent = is_recent(F.col("call_year"), year_literal(recent_from))
     highest, latest = F.col("highest_state"), F.col("latest.state")
 
     def is_refusal(state: Column) -> Column:
         return state.isin(*rules.refused_states)
 
-    return (
-        accepted(screen_calls(calls, home_districts(exams, rules), rules))
-        .where(F.col("id").isNotNull() & is_recent(F.col("call_year"), year_literal(recent_from)))
+    figures = {
+        "highest_state": F.col("state"),
+        "latest": F.struct("call_year", "row_seq", "state"),
+        "refused": is_refusal(F.col("state")),
+    }
+    tallies = (
+        parse_calls(calls, rules)
+        .where(F.col("id").isNotNull() & is_readable() & recent)
         .groupBy("id")
-        .agg(
-            F.max("state").alias("highest_state"),
-            F.max(F.struct("call_year", "row_seq", "state")).alias("latest"),
-            F.bool_or(is_refusal(F.col("state"))).alias("refused"),
-        )
+        .agg(*both_maxima(**figures))
+    )
+    return (
+        settle(tallies.join(home_districts(exams, rules), "id", "left"), *figures)
         .select(
             "id",
             highest,

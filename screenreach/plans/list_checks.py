@@ -1,4 +1,4 @@
-"""Jobs that find faults in the invitation list itself, to correct before the lists go out."""
+"""Jobs that find faults and gaps in the invitation list, to correct before the lists go out."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from screenreach.functions.rules import is_first_time, workload
 from screenreach.functions.text import is_missing, present
 from screenreach.operators.joins import salted_join
-from screenreach.operators.triage import judge_people, returning_people
+from screenreach.operators.triage import is_unsettled, judge_people, returning_people
 from screenreach.plans.loading import load_history
 from screenreach.session import materialise
 from screenreach.settings import RULES, Rules
@@ -58,7 +58,8 @@ def mistyped_invitee_ids(spark: SparkSession, data_dir: str, rules: Rules = RULE
     is their id trimmed and in upper case, under which the exams are recorded.
     """
     exams, invitees = read_tables(spark, data_dir, "exams", "invitees")
-    known = exams.where(~is_missing(F.col("id"))).groupBy("id").agg(F.count("*").alias("exam_count"))
+    identified = exams.where(~is_missing(F.col("id")))
+    known = identified.groupBy("id").agg(F.count("*").alias("exam_count"))
     strangers = materialise(
         returning_people(invitees, rules)
         .withColumn("likely_id", F.upper(F.trim("id")))
@@ -68,3 +69,32 @@ def mistyped_invitee_ids(spark: SparkSession, data_dir: str, rules: Rules = RULE
     matches = known.withColumnRenamed("id", "likely_id")
     found = salted_join(strangers, matches, "likely_id", ["id"], "inner")
     return found.select("id", "likely_id", "entries", "exam_count")
+
+
+def overdue_uninvited(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
+    """List the people who are behind with their screenings but missing from the invitation list.
+
+    All of them live in a known district, and none has recently refused or been unreachable.
+    """
+    invited = read_table(spark, data_dir, "invitees").select("id").distinct()
+    return (
+        judge_people(load_history(spark, data_dir, rules))
+        .where(is_unsettled(F.col("reason")))
+        .join(invited, "id", "left_anti")
+        .select("id", "district", "exam_count", "threshold", "last_year", "recent_state")
+    )
+
+
+def findings_without_call(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
+    """List the invitees whose newest exam had a finding, but whom the rules give no call.
+
+    The rules look only at attendance and past answers, so staff may want to overrule them here.
+    """
+    invitees = read_table(spark, data_dir, "invitees")
+    has_finding = F.col("latest_result") > rules.clear_result
+    return (
+        judge_people(load_history(spark, data_dir, rules))
+        .where(has_finding & (workload(F.col("reason")) != "call"))
+        .join(returning_people(invitees, rules), "id")
+        .select("id", "district", "latest_result", "last_year", "reason")
+    )

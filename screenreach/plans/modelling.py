@@ -16,8 +16,7 @@ from screenreach.model.scoring import score_candidates
 from screenreach.model.validation import fit_kept_model
 from screenreach.operators.exams import PROFILE_COLUMNS
 from screenreach.operators.ranking import first_rows
-from screenreach.operators.training import training_rows
-from screenreach.operators.triage import invited_people
+from screenreach.operators.triage import candidates
 from screenreach.plans.loading import kept_model, load_folds, load_history
 from screenreach.session import in_parallel, materialise, new_folder
 from screenreach.settings import MODEL_SETTINGS, RULES, ModelSettings, Rules
@@ -61,12 +60,8 @@ def scoring_features(spark: SparkSession, data_dir: str, rules: Rules = RULES) -
     """Encode the people left for the model in the training layout, one row per non-zero feature."""
     invitees = read_table(spark, data_dir, "invitees")
     history = load_history(spark, data_dir, rules, codes=True)
-    layout, candidates = in_parallel(
-        spark,
-        lambda: FeatureLayout.from_training(training_rows(history.person_years(), rules), rules),
-        lambda: invited_people(history, invitees, "scored"),
-    )
-    return layout.feature_rows(layout.locate(candidates, ["id"]), "id")
+    layout = FeatureLayout.from_training(history.training_rows(), rules)
+    return layout.feature_rows(candidates(history, invitees, layout.vocabulary).where("seen"), "id")
 
 
 def score_invitees(

@@ -13,7 +13,7 @@ from screenreach.operators.horizon import latest_exam_year
 from screenreach.operators.triage import with_threshold
 from screenreach.session import shuffle_partitions
 from screenreach.settings import RULES, Rules
-from screenreach.sources.layouts import KINDS
+from screenreach.sources.layouts import KINDS, require_columns
 from screenreach.sources.tables import read_table, read_tables
 
 
@@ -56,13 +56,13 @@ def field_quality(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> D
             F.count_if(~missing & reading.isNull()).alias("invalid_rows"),
         )
 
+    def report(kind: str, table: DataFrame) -> DataFrame:
+        columns = F.array(*[counts(*item) for item in readings[kind].items()])
+        totals = table.agg(columns.alias("columns"))
+        return totals.select(F.lit(kind).alias("table_name"), F.inline("columns"))
+
     readings = _readings(rules)
-    reports = [
-        table.agg(F.array(*[counts(*item) for item in readings[kind].items()]).alias("columns"))
-        .select(F.lit(kind).alias("table_name"), F.inline("columns"))
-        for kind, table in zip(KINDS, read_tables(spark, data_dir, *KINDS))
-    ]
-    return reduce(DataFrame.union, reports)
+    return reduce(DataFrame.union, map(report, KINDS, read_tables(spark, data_dir, *KINDS)))
 
 
 def _ids_by_table(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -133,3 +133,31 @@ def repeated_exam_impact(spark: SparkSession, data_dir: str, rules: Rules = RULE
     return with_threshold(people, latest_exam_year(exams)).select(
         "id", records, visits, threshold, falsely_regular.alias("falsely_regular")
     )
+
+
+def delivery_delays(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
+    """Show how many years late exams and calls are delivered, to tell when a year is complete.
+
+    ``delivered_share`` is the share of a year's rows that had arrived by then. Rows without a
+    readable year or without a ``load_date`` are left out.
+    """
+    event_years = {
+        "exams": fields.leading_year(F.col("exam_date")),
+        "calls": fields.call_year(F.col("trace_time"), rules),
+    }
+    events = [
+        require_columns(table, ["load_date"], kind).select(
+            F.lit(kind).alias("table_name"), event_years[kind].alias("event_year"), "load_date"
+        )
+        for kind, table in zip(event_years, read_tables(spark, data_dir, *event_years))
+    ]
+    years_late = fields.year_of(F.col("load_date")) - F.col("event_year")
+    of_year = Window.partitionBy("table_name", "event_year")
+    delivered = F.sum("row_count").over(of_year.orderBy("years_late"))
+    return (
+        reduce(DataFrame.union, events)
+        .groupBy("table_name", "event_year", years_late.alias("years_late"))
+        .agg(F.count("*").alias("row_count"))
+        .dropna(subset="years_late")
+        .withColumn("delivered_share", delivered / F.sum("row_count").over(of_year))
+    )

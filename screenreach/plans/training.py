@@ -1,6 +1,6 @@
 """Jobs that build the model's training data: rows, features, folds and balance."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from screenreach.model.features import MEASURES, FeatureLayout, number_districts
@@ -28,7 +28,7 @@ def training_profile(spark: SparkSession, data_dir: str, rules: Rules = RULES) -
 def profile_at_call(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """Rebuild each called person's profile from earlier years' exams, and count the later ones."""
     years = person_years_as_known(*read_tables(spark, data_dir, "exams", "calls", "socio"), rules)
-    return judge_person_years(years, rules).select(
+    return judge_person_years(years.dropna(subset="first_year"), rules).select(
         *ROW_KEY, "state", "item", *PROFILE_COLUMNS, "threshold", "later_exams"
     )
 
@@ -82,6 +82,28 @@ def stratified_folds(
     return folded.select(*ROW_KEY, "label", "fold")
 
 
+def fold_overlap(
+    spark: SparkSession,
+    data_dir: str,
+    rules: Rules = RULES,
+    settings: ModelSettings = MODEL_SETTINGS,
+) -> DataFrame:
+    """Count each fold's rows whose person is in another fold too, and so known to its model.
+
+    The higher the ``shared_rate``, the more cross-validation flatters the model.
+    """
+    folds_of_person = F.count("*").over(Window.partitionBy("id"))
+    return (
+        stratified_folds(spark, data_dir, rules, settings)
+        .groupBy("id", "fold")
+        .agg(F.count("*").alias("years"))
+        .withColumn("shared", F.when(folds_of_person > 1, F.col("years")).otherwise(0))
+        .groupBy("fold")
+        .agg(F.sum("years").alias("valid_rows"), F.sum("shared").alias("shared_rows"))
+        .withColumn("shared_rate", F.col("shared_rows") / F.col("valid_rows"))
+    )
+
+
 def _minority(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
     training = load_training_rows(spark, data_dir, rules, codes=True)
     return minority_rows(training, LabelCounts.of(training))

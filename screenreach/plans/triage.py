@@ -7,12 +7,7 @@ from screenreach.functions.rules import REASONS_OF_WORKLOAD, workload
 from screenreach.functions.text import shown
 from screenreach.operators.exams import PROFILE_COLUMNS, person_profiles
 from screenreach.operators.horizon import latest_exam_year
-from screenreach.operators.triage import (
-    CANDIDATE_REASONS,
-    invited_people,
-    returning_people,
-    with_threshold,
-)
+from screenreach.operators.triage import candidates, returning_people, with_threshold
 from screenreach.plans.loading import load_history, load_triaged_entries
 from screenreach.settings import RULES, Rules
 from screenreach.sources.tables import read_table, read_tables
@@ -45,7 +40,7 @@ def scoring_profile(spark: SparkSession, data_dir: str, rules: Rules = RULES) ->
 
 def _candidates(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
     invitees = read_table(spark, data_dir, "invitees")
-    return invited_people(load_history(spark, data_dir, rules), invitees, *CANDIDATE_REASONS)
+    return candidates(load_history(spark, data_dir, rules), invitees)
 
 
 def unseen_districts(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
@@ -71,7 +66,11 @@ def uncalled_candidates(spark: SparkSession, data_dir: str, rules: Rules = RULES
 
 
 def channel_workload(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
-    """Count calls, messages and dead ends per district and overall, and the share of calls saved."""
+    """Plan staffing: count calls, messages and dead ends per district and overall.
+
+    ``saved_share`` is the share of entries that need no call, because they get an SMS or cannot
+    be reached.
+    """
     work = workload(F.col("reason"))
     counts = {
         "invitee_rows": F.count("*"),

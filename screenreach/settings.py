@@ -1,6 +1,9 @@
 """The programme's codes and the model's settings, each with the value in use as its default."""
 
-from dataclasses import dataclass
+import tomllib
+from dataclasses import asdict, dataclass, replace
+
+from screenreach.errors import SetupError
 
 
 @dataclass(frozen=True)
@@ -21,6 +24,9 @@ class Rules:
     refused_states: tuple[int, ...] = (5,)
     unreachable_states: tuple[int, ...] = (1, 10, 12)
 
+    # The exam result for "nothing found"; higher codes are findings.
+    clear_result: int = 0
+
     # Education and economic codes that get an indicator feature; -1 stands for "not stated".
     edu_codes: tuple[int, ...] = (-1, 1, 2, 3, 4, 5, 6, 7)
     eco_codes: tuple[int, ...] = (-1, 0, 1, 2, 3)
@@ -31,6 +37,14 @@ class Rules:
 
     high_potential_cut: float = 0.41
 
+    def __post_init__(self) -> None:
+        states = self.receptive_states + self.unreceptive_states
+        states += self.refused_states + self.unreachable_states
+        if len(set(states)) < len(states):
+            raise SetupError("A call state can stand for only one answer.")
+        if self.lookback_years < 1 or not 0 <= self.high_potential_cut <= 1:
+            raise SetupError("The look-back must be a year or more, and the cut a probability.")
+
 
 @dataclass(frozen=True)
 class ModelSettings:
@@ -50,6 +64,10 @@ class ModelSettings:
     min_leaf_rows: int = 100
     feature_share: float = 0.1
 
+    def __post_init__(self) -> None:
+        if self.folds < 2 or min(self.neighbours, self.trees, self.min_leaf_rows) < 1:
+            raise SetupError("The model needs two folds, and one neighbour, tree and row per leaf.")
+
     @property
     def kept_fold(self) -> int:
         """The fold held out from the model that scores invitees."""
@@ -58,3 +76,29 @@ class ModelSettings:
 
 RULES = Rules()
 MODEL_SETTINGS = ModelSettings()
+
+
+def _changed(defaults: Rules | ModelSettings, changes: dict) -> Rules | ModelSettings:
+    usual = asdict(defaults)
+    changes = {name: tuple(x) if isinstance(x, list) else x for name, x in changes.items()}
+    for name, value in changes.items():
+        if name not in usual:
+            raise SetupError(f"There is no setting {name}. Choose from: {', '.join(usual)}.")
+        if type(value) is not type(usual[name]):
+            raise SetupError(f"The setting {name} takes a value like {usual[name]!r}.")
+    return replace(defaults, **changes)
+
+
+def read_settings(path: str | None) -> tuple[Rules, ModelSettings]:
+    """The defaults, with the changes in the ``[rules]`` and ``[model]`` tables of a TOML file."""
+    if path is None:
+        return RULES, MODEL_SETTINGS
+    try:
+        with open(path, "rb") as file:
+            tables = tomllib.load(file)
+    except (OSError, tomllib.TOMLDecodeError) as error:
+        raise SetupError(f"Could not read the settings in {path}: {error}") from error
+    if stray := tables.keys() - {"rules", "model"}:
+        raise SetupError(f"Settings belong under [rules] or [model]: {', '.join(sorted(stray))}.")
+    rules, model = tables.get("rules", {}), tables.get("model", {})
+    return _changed(RULES, rules), _changed(MODEL_SETTINGS, model)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from screenreach.errors import InputError
-from screenreach.session import materialise
+from screenreach.operators.joins import narrowed
 from screenreach.sources.folders import last_match, read_note, write_note
+from screenreach.sources.tables import store_table
 
 # An optional boolean column of an update; where it is true, the key leaves the table.
 REMOVED = "_removed"
@@ -36,7 +37,8 @@ class KeyedTable:
     max_updates: int = 16
 
     def _commit(self, batch: int | str = "*") -> str | None:
-        return last_match(self.spark, f"{self.folder}/_commits/{'?' * _VERSION_DIGITS}-{batch}.json")
+        any_version = "?" * _VERSION_DIGITS
+        return last_match(self.spark, f"{self.folder}/_commits/{any_version}-{batch}.json")
 
     def _head(self) -> dict:
         newest = self._commit()
@@ -56,30 +58,36 @@ class KeyedTable:
         """The table-wide values that were committed with the last update."""
         return self._head()["facts"]
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The current rows: all of them, or those whose keys occur in ``wanted``."""
         head = self._head()
         if not head["parts"]:
             raise InputError(f"No batch has been applied to {self.folder} yet.")
-        return self._overlay(self._parts(head))
+        parts = self._parts(head)
+        rows = self._overlay(parts) if wanted is None else self._newest(parts, wanted)
+        return rows.where(~F.col(REMOVED)).drop(REMOVED)
 
     def _parts(self, head: dict) -> list[DataFrame]:
-        return [
-            self.spark.read.schema(StructType.fromJson(head["schema"])).parquet(f"{self.folder}/{part}")
-            for part in head["parts"]
-        ]
+        reader = self.spark.read.schema(StructType.fromJson(head["schema"]))
+        return [reader.parquet(f"{self.folder}/{part}") for part in head["parts"]]
+
+    def _newest(self, parts: list[DataFrame], wanted: DataFrame | None = None) -> DataFrame:
+        """Each key's row in the last part that has one. A part has at most one row per key."""
+        numbered = [part.withColumn("_part", F.lit(no)) for no, part in enumerate(parts)]
+        rows = reduce(DataFrame.unionByName, numbered)
+        if wanted is not None:
+            rows = narrowed(rows, wanted, list(self.keys))
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_part")))
+        return rows.withColumn("_part", age).where("_part = 1").drop("_part")
 
     def _overlay(self, parts: list[DataFrame]) -> DataFrame:
-        """Lay updates over a snapshot. A key has at most one row in each part."""
-        rows, *updates = parts
-        if updates:
-            numbered = [update.withColumn("_part", F.lit(no)) for no, update in enumerate(updates)]
-            changes = reduce(DataFrame.unionByName, numbered)
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_part"))
-            newest = changes.withColumn("_part", F.row_number().over(newest_first)).where("_part = 1")
-            untouched = rows.join(changes.select(*self.keys), list(self.keys), "left_anti")
-            rows = newest.drop("_part").unionByName(untouched)
-        return rows.where(~F.col(REMOVED)).drop(REMOVED)
+        """Lay updates over a snapshot, which needs no shuffle of it while they are small."""
+        snapshot, *updates = parts
+        if not updates:
+            return snapshot
+        updated = reduce(DataFrame.union, [update.select(*self.keys) for update in updates])
+        untouched = snapshot.join(updated, list(self.keys), "left_anti")
+        return self._newest(updates).unionByName(untouched)
 
     def upsert(self, batch: int, rows: DataFrame, facts: dict | None = None) -> None:
         """Insert, replace or remove the given rows, one per key, unless the batch was applied."""
@@ -90,7 +98,7 @@ class KeyedTable:
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
         if len(parts) > self.max_updates:
-            rows = self._overlay([*self._parts(head), rows]).withColumn(REMOVED, F.lit(False))
+            rows = self._overlay([*self._parts(head), rows]).where(~F.col(REMOVED))
             parts = []
 
         version = head["version"] + 1
@@ -105,9 +113,7 @@ class KeyedTable:
         }
         write_note(self.spark, f"{self.folder}/_commits/{prefix}-{batch}.json", note)
 
-    def merge(
-        self, batch: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
+    def merge(self, batch: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Fold a batch's rows, one per key, into the stored ones, unless the batch was applied.
 
         ``combine`` gets the new rows together with the stored rows of the same keys, and must
@@ -116,7 +122,7 @@ class KeyedTable:
         if self.has_applied(batch):
             return
         if self.exists():
-            rows = materialise(rows)
-            stored = self.read().join(rows.select(*self.keys), list(self.keys), "left_semi")
-            rows = combine(stored.unionByName(rows))
+            # As files the batch has a known size, so a small one is looked up without a shuffle.
+            rows = store_table(rows, None, "batch")
+            rows = combine(self.read(rows).unionByName(rows))
         self.upsert(batch, rows)

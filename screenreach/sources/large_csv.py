@@ -1,0 +1,91 @@
+"""Finding the records of a large CSV file with many tasks, although fields may hold line breaks.
+
+Spark gives such a file to one task, because a task that starts midway cannot know whether it is
+inside quotes. Here each block of lines is therefore followed under both assumptions. Chaining the
+blocks' outcomes, one row per block, shows which assumption holds, and the few lines that belong
+together are then joined. That costs a shuffle of the text, so it is only for large files.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
+
+# Any number of finished fields, then one whose quotes are still open at the end of the line.
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+_LEFT_OPEN = rf'\A(?:(?:"{_IN_QUOTES}"|(?!"))[^,]*+,)*+"{_IN_QUOTES}\z'
+
+_BLOCK = ["file_path", "file_block_start"]
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line, and whether it ends in quotes when begun outside (``opens``) or in (``stays``)."""
+    text = F.col("value")
+    has_quote = text.contains('"')
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        *[f"_metadata.{name}" for name in _BLOCK],
+        F.monotonically_increasing_id().alias("line_no"),
+        text,
+        (has_quote & text.rlike(_LEFT_OPEN)).alias("opens"),
+        (~has_quote | F.concat(F.lit('"'), text).rlike(_LEFT_OPEN)).alias("stays"),
+        text.isin("", "\r").alias("is_blank"),
+    )
+
+
+def _chained(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Let ``opens`` and ``stays`` describe all the steps so far, instead of each one alone.
+
+    A step either keeps the state, flips it, or sets it whatever it was. So the state after it is
+    the last one set, or else the initial one, flipped as often as happened since.
+    """
+    opens, stays, flipped = F.col("opens"), F.col("stays"), F.col("flipped")
+    last_set = F.last(F.when(opens == stays, opens != flipped), ignorenulls=True).over(in_order)
+
+    def state_from(inside: bool) -> Column:
+        return F.coalesce(last_set, F.lit(inside)) != flipped
+
+    counted = steps.withColumn("flipped", F.count_if(opens & ~stays).over(in_order) % 2 == 1)
+    return counted.withColumns({"opens": state_from(False), "stays": state_from(True)})
+
+
+def _ends_record(ends_inside: Column) -> Column:
+    return ~ends_inside & ~F.col("is_blank")
+
+
+def _block_starts(lines: DataFrame) -> DataFrame:
+    """Per block: whether it ``starts_inside`` quotes, and its file's ``earlier_records``."""
+    blocks = lines.groupBy(*_BLOCK).agg(
+        F.max_by("opens", "line_no").alias("opens"),
+        F.max_by("stays", "line_no").alias("stays"),
+        F.count_if(_ends_record(F.col("opens"))).alias("if_outside"),
+        F.count_if(_ends_record(F.col("stays"))).alias("if_inside"),
+    )
+    in_file = Window.partitionBy("file_path").orderBy("file_block_start")
+    records = F.when(F.col("starts_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
+    return (
+        _chained(blocks, in_file)
+        .withColumn("starts_inside", F.lag("opens", default=False).over(in_file))
+        .withColumn("earlier_records", F.sum(records).over(in_file) - records)
+        .select(*_BLOCK, "starts_inside", "earlier_records")
+    )
+
+
+def split_records(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``record`` as text, with its ``file_path`` and its ``place``; a header's is 0."""
+    in_block = Window.partitionBy(*_BLOCK).orderBy("line_no")
+    lines = _chained(_lines(spark, path), in_block)
+
+    starts_inside = F.col("starts_inside")
+    ends_inside = F.when(starts_inside, F.col("stays")).otherwise(F.col("opens"))
+    before = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    placed = lines.join(_block_starts(lines), _BLOCK, "left").withColumns(
+        {
+            "place": F.col("earlier_records") + F.count_if(_ends_record(ends_inside)).over(before),
+            "is_part": ends_inside | F.coalesce(F.lag(ends_inside).over(in_block), starts_inside),
+        }
+    )
+
+    parts = F.sort_array(F.collect_list(F.struct("file_block_start", "line_no", "value")))
+    joined = placed.where("is_part").groupBy("file_path", "place")
+    joined = joined.agg(F.array_join(parts["value"], "\n").alias("value"))
+    whole = placed.where(~F.col("is_part") & ~F.col("is_blank"))
+    records = whole.select(*joined.columns).union(joined)
+    return records.select("file_path", "place", F.rtrim("value", F.lit("\r")).alias("record"))

@@ -6,7 +6,6 @@ from functools import partial
 
 import pyarrow
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from screenreach.errors import InputError
@@ -65,5 +64,5 @@ def store_once(
 def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A report of a few rows as a DataFrame. It goes through Arrow, so no Python worker starts."""
     fields = StructType.fromDDL(schema)
-    records = [dict(zip(fields.names, row)) for row in rows]
-    return spark.createDataFrame(pyarrow.Table.from_pylist(records, to_arrow_schema(fields)))
+    columns = {name: [row[index] for row in rows] for index, name in enumerate(fields.names)}
+    return spark.createDataFrame(pyarrow.table(columns), fields)

@@ -12,12 +12,15 @@ from screenreach.functions.text import present
 from screenreach.operators.calls import (
     CALL_YEAR_COLUMNS,
     accepted,
+    both_maxima,
+    is_readable,
+    logged_span,
     parse_calls,
     rejected,
     screen_calls,
+    settle,
     settle_tallies,
     tally_calls,
-    version_that_counts,
 )
 from screenreach.operators.exams import home_districts
 from screenreach.operators.horizon import Horizon, is_recent, year_literal
@@ -125,27 +128,18 @@ class DoNotCall(_CallJob):
 
     def _highest_states(self, calls: DataFrame, horizon: Horizon) -> DataFrame:
         """Per id, the highest states and the logged years. Unusable calls stretch the log too."""
-        usable = F.col("item").isNotNull() & F.col("call_year").isNotNull()
         start = year_literal(horizon.lookback_start(self.rules.lookback_years))
-        scopes = {"ever": usable, "in_lookback": usable & is_recent(F.col("call_year"), start)}
-        scopes |= {f"noted_{name}": scope & F.col("area").isNotNull() for name, scope in scopes.items()}
-        logged = fields.logged_year(F.col("raw.trace_time"), self.rules)
+        ever = F.when(is_readable(), F.col("state"))
+        in_lookback = F.when(is_recent(F.col("call_year"), start), ever)
         return (
             parse_calls(calls, self.rules)
             .groupBy("id")
-            .agg(
-                *[F.max(F.when(scope, F.col("state"))).alias(name) for name, scope in scopes.items()],
-                F.min(logged).alias("first_logged"),
-                F.max(logged).alias("last_logged"),
-            )
+            .agg(*both_maxima(ever=ever, in_lookback=in_lookback), *logged_span(self.rules))
         )
 
     def _standings(self, changed: DataFrame, homes: DataFrame) -> DataFrame:
-        states = [
-            version_that_counts(F.col(name), F.col(f"noted_{name}")).alias(name)
-            for name in ("ever", "in_lookback")
-        ]
-        return changed.dropna(subset="id").join(homes, "id", "left").select("id", *states)
+        people = changed.dropna(subset="id").join(homes, "id", "left")
+        return settle(people, "ever", "in_lookback").select("id", "ever", "in_lookback")
 
     def _list_changes(self, verdicts: DataFrame) -> DataFrame:
         """The people to add or update, and those on the list who are no longer blocked."""
@@ -153,4 +147,5 @@ class DoNotCall(_CallJob):
         blocked = marked.where(~F.col(REMOVED))
         if not self.table.exists():
             return blocked
-        return blocked.union(marked.where(REMOVED).join(self.table.read(), "id", "left_semi"))
+        released = self.table.read(marked.where(REMOVED))
+        return blocked.union(released.withColumn(REMOVED, F.lit(True)))

@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from screenreach.settings import RULES, Rules
+from screenreach.settings import MODEL_SETTINGS, RULES, ModelSettings, Rules
 from screenreach.sources.tables import follow_table, read_tables
 from screenreach.streaming.calls import CallCleaning, CallYears, DoNotCall
 from screenreach.streaming.exams import PersonProfiles
@@ -28,10 +28,16 @@ def start_stream(
     data_dir: str,
     output: str,
     every: str | None = None,
+    model_dir: str | None = None,
     rules: Rules = RULES,
+    settings: ModelSettings = MODEL_SETTINGS,
 ) -> StreamingQuery:
-    """Start a job. It works off what has arrived and stops, unless ``every`` gives an interval."""
+    """Start a job. It works off what has arrived and stops, unless ``every`` gives an interval.
+
+    Only the routing of invitees uses a model, and with it ``model_dir`` and ``settings``.
+    """
     job, streamed, complete = STREAMS[name]
     inputs = follow_table(spark, inbox, streamed), *read_tables(spark, data_dir, *complete)
+    model = {"model_dir": model_dir, "settings": settings} if job is InviteeRouting else {}
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return job(spark, output, rules).writer(*inputs).trigger(**trigger).start()
+    return job(spark, output, rules).writer(*inputs, **model).trigger(**trigger).start()

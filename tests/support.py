@@ -1,8 +1,10 @@
 """Building small raw tables, and comparing results."""
 
+import csv
 from collections import Counter
 from collections.abc import Iterable
 from contextlib import contextmanager
+from datetime import date
 from pathlib import Path
 
 import duckdb
@@ -22,6 +24,9 @@ FIELDS = {
     "uploads": ("kind", "body", "file_name"),
 }
 
+# The days on which the rows of a table were delivered, taken in turn.
+LOAD_DATES = (date(2021, 5, 1), date(2022, 12, 31), None, date(2023, 1, 1), date(2024, 2, 29))
+
 # A model small enough for tests of everything but its quality.
 SMALL_MODEL = ModelSettings(trees=3, min_leaf_rows=5, feature_share=0.5)
 
@@ -29,12 +34,19 @@ SMALL_MODEL = ModelSettings(trees=3, min_leaf_rows=5, feature_share=0.5)
 def arrow_table(kind: str, records: Iterable[tuple], first: int = 1) -> pyarrow.Table:
     """A raw table numbered in the given order. Values left off the end of a record are null."""
     key = "upload_id" if kind == "uploads" else "row_seq"
-    schema = pyarrow.schema([(key, pyarrow.int64()), *[(name, pyarrow.string()) for name in FIELDS[kind]]])
+    texts = [(name, pyarrow.string()) for name in FIELDS[kind]]
+    schema = pyarrow.schema([(key, pyarrow.int64()), *texts])
     rows = [dict(zip(schema.names, (no, *record))) for no, record in enumerate(records, first)]
-    return pyarrow.Table.from_pylist(rows, schema)
+    table = pyarrow.Table.from_pylist(rows, schema)
+    if kind in ("invitees", "uploads"):
+        return table
+    days = [LOAD_DATES[row[key] % len(LOAD_DATES)] for row in rows]
+    return table.append_column("load_date", pyarrow.array(days, pyarrow.date32()))
 
 
-def raw_table(spark: SparkSession, kind: str, records: Iterable[tuple], first: int = 1) -> DataFrame:
+def raw_table(
+    spark: SparkSession, kind: str, records: Iterable[tuple], first: int = 1
+) -> DataFrame:
     return spark.createDataFrame(arrow_table(kind, records, first))
 
 
@@ -46,6 +58,14 @@ def write_tables(folder: Path, **records: Iterable[tuple]) -> str:
     return str(folder)
 
 
+def write_file(path: Path, rows: list, encoding: str = "utf-8", ending: str = "\n") -> str:
+    """Write a CSV file with Python's own writer, and return its path."""
+    path.parent.mkdir(exist_ok=True)
+    with path.open("w", encoding=encoding, newline="") as file:
+        csv.writer(file, lineterminator=ending).writerows(rows)
+    return str(path)
+
+
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     """Rows as a multiset, with floats compared to nine decimals."""
     rows = rows.collect() if isinstance(rows, DataFrame) else rows

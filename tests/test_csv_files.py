@@ -1,0 +1,89 @@
+"""CSV inputs, read whole and read in blocks. The awkward files are made up for the tests."""
+
+import csv
+import gzip
+import random
+
+import pytest
+from pyspark.sql import functions as F
+
+from screenreach.sources import csv_files
+from screenreach.sources.csv_files import CsvInput
+from tests.examples import AWKWARD_TEXT
+from tests.support import configured, write_file
+
+HEADER = ["ID", "EDUCATION", "ECONMIC"]
+
+
+@pytest.fixture
+def in_blocks(spark, monkeypatch):
+    """Treat every file as large, with blocks so small that most start in the middle of a record."""
+    monkeypatch.setattr(csv_files, "LARGEST_WHOLE_FILE", 0)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "97"}):
+        yield
+
+
+@pytest.fixture(params=["whole", "in_blocks"])
+def read(spark, request):
+    if request.param == "in_blocks":
+        request.getfixturevalue("in_blocks")
+    return lambda path, kind="socio": CsvInput.open(spark, kind, str(path))
+
+
+def fields_in_order(source: CsvInput) -> list[list[str]]:
+    return [[value or "" for value in row.entry] for row in sorted(source.read().collect())]
+
+
+def test_awkward_fields_come_back_unchanged_and_in_order(read, tmp_path):
+    rng = random.Random(5)
+    # Some fields fill whole blocks, with lines that look like records or like the end of a field.
+    texts = [*AWKWARD_TEXT, "a,b,c\n" * 60, '",\n"' * 60, "x" * 250]
+    records = [[value or "" for value in rng.choices(texts, k=3)] for _ in range(80)]
+    source = read(write_file(tmp_path / "a.csv", [HEADER, *records]))
+    assert fields_in_order(source) == records
+    assert sorted(row.row_seq for row in source.read().collect()) == list(range(1, 81))
+
+
+def test_stray_quotes_and_empty_lines_join_no_records(read, tmp_path):
+    text = '\nID,EDUCATION,ECONMIC\n' + 'A,5" tall,1\n\nB,"two\n\nlines",2\nC\n' * 20 + "D,,3"
+    (tmp_path / "a.csv").write_text(text)
+    records = [fields for fields in csv.reader(text.splitlines(keepends=True)) if fields]
+    assert fields_in_order(read(tmp_path)) == [[*fields, "", ""][:3] for fields in records[1:]]
+
+
+def test_a_folder_of_files_is_read_by_header_name_in_file_order(read, tmp_path):
+    header = ["ECONMIC", "ID", "EDUCATION"]
+    for name, size in [("b 2", 30), ("a", 2), ("c", 9)]:
+        rows = [header, *[["0", f"{name}{no:02d}", "01"] for no in range(size)]]
+        write_file(tmp_path / f"{name}.csv", rows, encoding="utf-8-sig", ending="\r\n")
+    rows = sorted(read(tmp_path).read().collect())
+    assert [row.id for row in rows] == sorted(row.id for row in rows)
+    assert len({row.row_seq for row in rows}) == 41
+    assert {(row.edu, row.eco) for row in rows} == {("01", "0")}
+
+
+def test_a_file_with_another_column_order_is_not_misread(read, tmp_path):
+    write_file(tmp_path / "a.csv", [HEADER, ["A", "7", "0"]])
+    write_file(tmp_path / "b.csv", [["ID", "ECONMIC", "EDUCATION"], ["B", "0", "7"]])
+    with pytest.raises(Exception, match="header does not conform"):
+        read(tmp_path).read().collect()
+
+
+def test_a_given_row_seq_and_the_first_of_two_equal_headers_count(read, tmp_path):
+    rows = [["ID", "", "未篩含首篩名單", "ID", "row_seq"], ["A", "x", "V", "B", "17"]]
+    table = read(write_file(tmp_path / "list.csv", rows), "invitees").as_table()
+    assert table.columns == ["row_seq", "id", "first_flag", "_2", "ID_4"]
+    assert table.collect() == [(17, "A", "V", "x", "B")]
+
+
+def test_a_compressed_file_is_read_whatever_its_size(read, tmp_path):
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b'ID,EDUCATION,ECONMIC\n"A\nB",7,0\n'))
+    assert fields_in_order(read(tmp_path)) == [["A\nB", "7", "0"]]
+
+
+def test_one_large_file_is_spread_over_many_tasks(spark, in_blocks, tmp_path):
+    write_file(tmp_path / "a.csv", [HEADER, *[[f"P{no}", "7", "0\n" * (no % 2)] for no in range(600)]])
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = CsvInput.open(spark, "socio", str(tmp_path)).read()
+        sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 600 and max(sizes) < 150

@@ -7,6 +7,7 @@ import pytest
 from screenreach.plans import (
     attendance,
     calling,
+    effort,
     evaluation,
     list_checks,
     lists,
@@ -52,10 +53,14 @@ EXACT_JOBS = [
     list_checks.doubtful_first_timers,
     list_checks.repeated_invitations,
     list_checks.mistyped_invitee_ids,
+    list_checks.overdue_uninvited,
+    list_checks.findings_without_call,
     quality.field_quality,
     quality.id_coverage,
     quality.repeated_exam_impact,
+    quality.delivery_delays,
     attendance.screening_intervals,
+    attendance.cohort_retention,
     attendance.lapsing_regulars,
     calling.call_outcome_rates,
     calling.call_to_exam_conversion,
@@ -63,6 +68,8 @@ EXACT_JOBS = [
     calling.receptivity_by_segment,
     calling.outcome_transitions,
     calling.outcome_forecast,
+    effort.avoidable_calls,
+    effort.call_attempt_yield,
 ]
 
 
@@ -73,19 +80,21 @@ def test_job_matches_its_statement(spark, request, job, records):
     assert_matches_sql(job(spark, data_dir), statement(job.__name__), data_dir)
 
 
-def test_route_changes_compares_two_triages(spark, sample_dir):
+@pytest.mark.parametrize("records", ["sample_dir", "messy_dir"])
+def test_route_changes_compares_two_triages(spark, request, records):
+    data_dir = request.getfixturevalue(records)
     earlier = "load_date IS NULL OR load_date < DATE '2023-01-01'"
-    before = stated("triage_invitees", sample_dir, exams=earlier, calls=earlier)
+    before = stated("triage_invitees", data_dir, exams=earlier, calls=earlier)
     old = {row["row_seq"]: row["reason"] for row in before}
     groups = [{"first_time", "scored"}, {"regular", "refused"}]
     groups += [{"no_history", "no_address", "unseen_district"}]
     expected = [
         (row["row_seq"], row["id"], was, now, not any({was, now} <= group for group in groups))
-        for row in stated("triage_invitees", sample_dir)
+        for row in stated("triage_invitees", data_dir)
         if (was := old[row["row_seq"]]) != (now := row["reason"])
     ]
     assert expected
-    assert bag(what_if.route_changes(spark, sample_dir)) == bag(expected)
+    assert bag(what_if.route_changes(spark, data_dir)) == bag(expected)
 
 
 def test_rule_backtest_is_a_triage_of_the_older_records(spark, messy_dir, tmp_path):

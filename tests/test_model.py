@@ -17,7 +17,7 @@ from screenreach.plans import evaluation, lists, modelling, training
 from screenreach.plans.loading import load_folds
 from screenreach.settings import RULES, ModelSettings, Rules
 from screenreach.sources.tables import small_table
-from tests.support import SMALL_MODEL, bag, configured, stated
+from tests.support import SMALL_MODEL, bag, configured, stated, write_tables
 
 THREE_FOLDS = replace(SMALL_MODEL, folds=3)
 
@@ -73,6 +73,16 @@ def test_folds_are_level_mixed_and_repeatable(spark, sample_dir, folds):
     assert bag(assign_folds(reshuffled, ModelSettings(seed=1))) != bag(rows)
 
 
+def test_fold_overlap_counts_the_people_in_several_folds(spark, messy_dir):
+    rows = training.stratified_folds(spark, messy_dir).collect()
+    expected = []
+    for fold in range(5):
+        elsewhere = {row.id for row in rows if row.fold != fold}
+        shared = [row.id in elsewhere for row in rows if row.fold == fold]
+        expected.append((fold, len(shared), sum(shared), sum(shared) / len(shared)))
+    assert bag(training.fold_overlap(spark, messy_dir)) == bag(expected)
+
+
 def test_the_model_ranks_held_out_rows_well(folds, model):
     scored = model.score(folds.held_out(4))
     measured = metrics.area_under_roc(scored, metrics.measure_quality(scored))
@@ -124,6 +134,34 @@ def test_a_reloaded_model_scores_alike_and_checks_its_layout(spark, folds, model
         ReceptivenessModel.load(spark, f"{model_dir}/elsewhere")
 
 
+def test_reports_take_a_saved_model_of_the_same_records(spark, sample_dir, folds, model, model_dir):
+    scored = model.score(folds.held_out(4))
+    for report, expected in [
+        (evaluation.score_cut_sweep, metrics.cut_sweep(scored)),
+        (evaluation.score_calibration, metrics.calibration(scored)),
+        (evaluation.feature_importance, metrics.importances(model)),
+    ]:
+        assert bag(report(spark, sample_dir, model_dir)) == bag(expected)
+
+
+def test_a_saved_model_is_not_evaluated_on_other_records(spark, messy_dir, model_dir):
+    with pytest.raises(ModelError, match="other records"):
+        evaluation.score_calibration(spark, messy_dir, model_dir)
+
+
+def test_a_saved_model_scores_only_the_districts_it_knows(spark, model, model_dir, tmp_path):
+    known = model.layout.vocabulary.table.first().district
+    # Today's records would train on the new district alone.
+    today = write_tables(
+        tmp_path,
+        exams=[("A", "50", f"臺南市{known}", "1000101"), ("B", "50", "臺南市新設區", "1000101")]
+        + [("C", "50", "臺南市新設區", "1120101")],
+        calls=[("B", "新設區", "3", "111", "2")],
+        invitees=[("A",), ("B",)],
+    )
+    assert [row.id for row in modelling.score_invitees(spark, today, model_dir).collect()] == ["A"]
+
+
 def test_invitees_are_scored_on_their_stated_features(sample_dir, model, scores):
     vectors = {row.id: np.zeros(model.layout.width) for row in scores}
     for cell in stated("scoring_features", sample_dir):

@@ -14,7 +14,7 @@ from screenreach.sources.csv_files import CsvInput
 from screenreach.sources.keyed_table import KeyedTable
 from screenreach.sources.lists import OutreachLists
 from tests.examples import WORKED, WORKED_REASONS, messy_records
-from tests.support import SMALL_MODEL, bag, stated
+from tests.support import SMALL_MODEL, bag, stated, write_file
 
 HEADERS = {
     "exams": ["ID", "年齡", "現住地行政區", "篩檢日期", "篩檢結果"],
@@ -48,13 +48,6 @@ class Stop(Exception):
     pass
 
 
-def write_file(path: Path, rows: list, **options) -> str:
-    path.parent.mkdir(exist_ok=True)
-    with path.open("w", encoding=options.pop("encoding", "utf-8"), newline="") as file:
-        csv.writer(file, **{"lineterminator": "\n", **options}).writerows(rows)
-    return str(path)
-
-
 def write_inputs(folder: Path, records: dict) -> dict[str, str]:
     return {kind: write_file(folder / f"{kind}.csv", [HEADERS[kind], *records[kind]]) for kind in HEADERS}
 
@@ -161,30 +154,6 @@ def test_no_list_is_written_if_the_model_cannot_be_fitted(spark, tmp_path):
     assert [path.name for path in (tmp_path / "lists").iterdir()] == ["_runs"]
 
 
-def test_a_folder_of_files_is_read_by_header_name_in_file_order(spark, tmp_path):
-    header = ["ECONMIC", "ID", "EDUCATION"]
-    for name, size in [("b 2", 30), ("a", 2), ("c", 9)]:
-        rows = [header, *[["0", f"{name}{no:02d}", "01"] for no in range(size)]]
-        write_file(tmp_path / f"{name}.csv", rows, encoding="utf-8-sig", lineterminator="\r\n")
-    rows = CsvInput.open(spark, "socio", str(tmp_path)).read().orderBy("row_seq").collect()
-    assert [row.id for row in rows] == sorted(row.id for row in rows)
-    assert len({row.row_seq for row in rows}) == 41
-    assert {(row.edu, row.eco) for row in rows} == {("01", "0")}
-
-
-def test_a_file_with_another_column_order_is_not_misread(spark, tmp_path):
-    write_file(tmp_path / "a.csv", [["ID", "EDUCATION", "ECONMIC"], ["A", "7", "0"]])
-    write_file(tmp_path / "b.csv", [["ID", "ECONMIC", "EDUCATION"], ["B", "0", "7"]])
-    with pytest.raises(Exception, match="header does not conform"):
-        CsvInput.open(spark, "socio", str(tmp_path)).read().collect()
-
-
-def test_a_given_row_seq_and_the_first_of_two_equal_headers_count(spark, tmp_path):
-    rows = [["ID", "", "未篩含首篩名單", "ID", "row_seq"], ["A", "x", "V", "B", "17"]]
-    table = CsvInput.open(spark, "invitees", write_file(tmp_path / "list.csv", rows)).as_table()
-    assert table.first().asDict() == {"row_seq": 17, "id": "A", "first_flag": "V", "_2": "x", "ID_4": "B"}
-
-
 def test_a_single_list_is_replaced_and_keeps_its_header_when_empty(spark, worked_dir, empty_dir, tmp_path):
     header = ["row_seq", "id", "first_flag", "full_name", "phone", "note"]
     lists.sms_list(spark, worked_dir, str(tmp_path))
@@ -216,3 +185,15 @@ def test_the_command_line_merges_and_streams(spark, worked_dir, tmp_path):
     for output in ("merged", "streamed"):
         years = KeyedTable(spark, f"{tmp_path}/{output}/call_years", ("id", "call_year")).read()
         assert bag(years.select(*expected[0])) == bag(row.values() for row in expected)
+
+
+def test_the_command_line_takes_settings_and_job_options(spark, worked_dir, tmp_path):
+    config = tmp_path / "programme.toml"
+    config.write_text("[rules]\nhigh_potential_cut = 1.0\n[model]\ntrees = 2\noversample = false\n")
+    inputs, output = write_inputs(tmp_path, WORKED), tmp_path / "lists"
+    assert cli.main(["route", *inputs.values(), str(output), "--config", str(config)]) == 0
+    assert sorted(row[0] for row in read_list(output, "low_potential")[1]) == list("GIJL")
+
+    assert cli.main(["outcome_forecast", worked_dir, str(tmp_path), "--years-ahead", "2"]) == 0
+    forecast = spark.read.parquet(f"{tmp_path}/results/outcome_forecast")
+    assert {row.years_ahead for row in forecast.collect()} == {1, 2}

@@ -76,6 +76,10 @@ def test_training_reads_each_table_once_and_only_the_columns_it_needs(spark, sam
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", plan)
 
 
+def test_profiles_as_known_read_each_table_once(spark, sample_dir):
+    assert executed_plan(training.profile_at_call(spark, sample_dir)).count("FileScan") == 3
+
+
 def test_only_calls_without_an_area_are_joined(spark, sample_dir):
     plan = executed_plan(preparation.backfill_call_area(spark, sample_dir))
     assert plan.count("Join") == 1 and "Union" in plan
