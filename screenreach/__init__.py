@@ -1,4 +1,4 @@
-"""Plan health-screening outreach on Spark: who gets a call, who gets an SMS, and who comes first."""
+"""Plan health-screening outreach on Spark: who gets a call, and who gets an SMS."""
 
 from screenreach.errors import OutreachError
 from screenreach.plans.outreach import run_outreach

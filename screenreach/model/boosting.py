@@ -17,9 +17,10 @@ from screenreach.settings import MODEL_SETTINGS, RULES, ModelSettings, Rules
 from screenreach.sources.folders import exists
 from screenreach.sources.tables import store_table
 
-# Every level of every tree is a Spark job with a task per partition, so partitions are few and
-# large. Their number follows from the data alone, which keeps a fit repeatable on any cluster.
+# Every level of every tree is a Spark job with a task per partition, so partitions grow in size
+# as well as in number, up to a limit. Only the data decides, so a fit repeats on any cluster.
 ROWS_OF_ONE_PARTITION = 4_000
+MAX_PARTITION_ROWS = 250_000
 
 # Enough candidate splits to tell all whole-year ages apart.
 MAX_BINS = 64
@@ -55,9 +56,9 @@ def build_matrix(
     distinct = materialise(balanced.groupBy(entries, "label").agg(F.count("*").alias("weight")))
     row_count, total_weight = distinct.agg(F.count("*"), F.sum("weight")).first()
 
-    partitions = math.ceil(math.sqrt(row_count / ROWS_OF_ONE_PARTITION))
+    partition_rows = min(math.sqrt(row_count * ROWS_OF_ONE_PARTITION), MAX_PARTITION_ROWS)
     vectors = (
-        distinct.repartition(partitions, "entries")
+        distinct.repartition(math.ceil(row_count / partition_rows), "entries")
         .sortWithinPartitions("entries", "label")
         .select(layout.vector(F.col("entries")).alias("features"), "label", "weight")
     )

@@ -57,19 +57,22 @@ class FeatureLayout:
         """The number of features."""
         return len(MEASURES) + self.vocabulary.row_count + len(self.code_slots)
 
-    def slots(self) -> DataFrame:
-        """One row per feature: its ``slot``, its name as ``feature``, and its ``feature_group``."""
-        fixed = [(slot, name, name) for slot, name in enumerate(MEASURES)]
-        fixed += [
+    def _fixed_features(self) -> list[tuple[int, str, str]]:
+        """Slot, name and group of every feature that is not a district."""
+        measures = [(slot, name, name) for slot, name in enumerate(MEASURES)]
+        return measures + [
             (slot, f"{INDICATOR_PREFIXES[column]}{code}", column)
             for (column, code), slot in self.code_slots.items()
         ]
+
+    def slots(self) -> DataFrame:
+        """One row per feature: its ``slot``, its name as ``feature``, and its ``feature_group``."""
         districts = self.vocabulary.table.select(
             (F.col("district_no") + len(MEASURES)).alias("slot"),
             F.concat(F.lit(INDICATOR_PREFIXES["district"]), "district").alias("feature"),
             F.lit("district").alias("feature_group"),
         )
-        literals = F.array(*[F.struct(*map(F.lit, feature)) for feature in fixed])
+        literals = F.array(*[F.struct(*map(F.lit, feature)) for feature in self._fixed_features()])
         return districts.union(districts.sparkSession.range(1).select(F.inline(literals)))
 
     def locate(self, rows: DataFrame, spread_by: list[str]) -> DataFrame:
@@ -98,7 +101,7 @@ class FeatureLayout:
         )
 
     def vector(self, entries: Column) -> Column:
-        """The entries of a feature map, in slot order, as the vector that ``pyspark.ml`` expects."""
+        """The entries of a feature map, in slot order, as a vector for ``pyspark.ml``."""
 
         def padded(values: Column, length: Column | int) -> Column:
             return F.concat(values, F.array_repeat(F.lit(0.0), length - F.size(values)))
@@ -112,10 +115,9 @@ class FeatureLayout:
         return array_to_vector(dense)
 
     def feature_rows(self, located: DataFrame, *carried: str) -> DataFrame:
-        """The matrix in long form: ``slot``, ``feature`` and ``feature_value`` beside ``carried``."""
+        """The matrix in long form: ``carried``, ``slot``, ``feature`` and ``feature_value``."""
         slot = F.col("slot")
-        names = dict(enumerate(MEASURES))
-        names |= {at: f"{INDICATOR_PREFIXES[of]}{code}" for (of, code), at in self.code_slots.items()}
+        names = {at: name for at, name, _ in self._fixed_features()}
         by_slot = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
         name = F.coalesce(
             F.try_element_at(by_slot, slot),

@@ -115,7 +115,7 @@ def loss_by_tree_count(model: ReceptivenessModel, located: DataFrame) -> list[fl
 
 def importances(model: ReceptivenessModel) -> DataFrame:
     """Every feature of the model's layout, with its share of the splits' impurity reduction."""
-    shares = enumerate(model.trees.featureImportances.toArray().tolist())
     slots = model.layout.slots()
-    used = small_table(slots.sparkSession, [x for x in shares if x[1]], "slot int, importance double")
-    return slots.join(used, "slot", "left").fillna(0.0, "importance")
+    shares = list(enumerate(model.trees.featureImportances.toArray().tolist()))
+    by_slot = small_table(slots.sparkSession, shares, "slot int, importance double")
+    return slots.join(by_slot, "slot")

@@ -83,7 +83,8 @@ def synthetic_rows(
         return F.pmod(noise, F.lit(choices))
 
     minority = number_rows(minority_rows(located, counts), ROW_KEY, "row_no")
-    bases = with_neighbours(minority, settings.neighbours).withColumn("row_no", F.col("row.row_no"))
+    bases = with_neighbours(minority, settings.neighbours, settings.exact_neighbours)
+    bases = bases.withColumn("row_no", F.col("row.row_no"))
     draws = located.sparkSession.range(counts.shortfall).toDF("draw_no")
     draws = draws.withColumn("row_no", draw("base", max(counts.minority, 1)))
 

@@ -28,18 +28,31 @@ class History:
     horizon: Horizon
     rules: Rules
 
+    @classmethod
+    def of(cls, stored: DataFrame, rules: Rules = RULES) -> "History":
+        """The history in a stored result of :func:`summarise_records`."""
+        years = stored.agg(F.max("last_year"), F.min("first_logged"), F.max("last_logged")).first()
+        return cls(stored.dropna(subset="id").select(*PERSON_COLUMNS), Horizon(*years), rules)
+
     def training_rows(self) -> DataFrame:
         """The labelled person-years that the model learns from."""
         return training_rows(self.people.select("*", F.inline("call_years")), self.rules)
 
 
+def summarise_records(
+    exams: DataFrame, calls: DataFrame, socio: DataFrame | None = None, rules: Rules = RULES
+) -> DataFrame:
+    """Reduce the raw tables to one row per person.
+
+    Records that belong to nobody end up in rows without an id, as they count toward the horizon.
+    """
+    profiles = with_codes(as_profiles(summarise_exams(clean_exams(exams, rules), ["id"])), socio)
+    everyone = with_call_years(profiles, calls, rules)
+    return everyone.select(*PERSON_COLUMNS, "first_logged", "last_logged")
+
+
 def gather_history(
     exams: DataFrame, calls: DataFrame, socio: DataFrame | None = None, rules: Rules = RULES
 ) -> History:
     """Build the history from the raw tables. Only the model needs ``socio``; the rules do not."""
-    # Records that belong to nobody are summarised too, because they count toward the horizon.
-    profiles = with_codes(as_profiles(summarise_exams(clean_exams(exams, rules), ["id"])), socio)
-    everyone = with_call_years(profiles, calls, rules)
-    stored = materialise(everyone.select(*PERSON_COLUMNS, "first_logged", "last_logged"))
-    years = stored.agg(F.max("last_year"), F.min("first_logged"), F.max("last_logged")).first()
-    return History(stored.dropna(subset="id").select(*PERSON_COLUMNS), Horizon(*years), rules)
+    return History.of(materialise(summarise_records(exams, calls, socio, rules)), rules)

@@ -45,7 +45,7 @@ def avoidable_calls(spark: SparkSession, data_dir: str, rules: Rules = RULES) ->
 
 
 def call_attempt_yield(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
-    """Show per year how often a first, second or later call wins someone over, to know when to stop.
+    """Show how often a year's first, second or later call wins someone, to know when to stop.
 
     A person's attempts in a year are their clean calls in log order, up to the first receptive
     one. ``tried`` counts the people who got that many attempts; it was the last one for those

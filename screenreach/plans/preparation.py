@@ -39,7 +39,11 @@ def prepare_exams(
 
 
 def person_profile(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
-    """Summarise each person's visits: highest age, count, newest result and district, first year."""
+    """Summarise each person's visits into the values that training and scoring share.
+
+    These are the highest age, the number of records, the first year, the newest exam's result and
+    district, and the current background codes.
+    """
     exams, socio = read_tables(spark, data_dir, "exams", "socio")
     return person_profiles(exams, socio, rules).select("id", *PROFILE_COLUMNS, "first_year")
 

@@ -12,7 +12,8 @@ from importlib.resources import files
 _SHORTHANDS = {
     "present": "(CASE WHEN {0} NOT IN ('', 'NA', 'N/A', 'NULL', 'NaN') THEN {0} END)",
     "as_integer": (
-        r"(CASE WHEN regexp_full_match({0}, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')"
+        "(CASE WHEN regexp_full_match({0},"
+        r" ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')"
         " THEN TRY_CAST(trunc(TRY_CAST({0} AS DOUBLE)) AS INTEGER) END)"
     ),
 }

@@ -12,7 +12,8 @@ FROM (
     SELECT
         *,
         EXISTS (
-            SELECT 1 FROM typed_exams e WHERE e.id = y.id AND e.exam_year BETWEEN y.call_year AND y.call_year + 1
+            SELECT 1 FROM typed_exams e
+            WHERE e.id = y.id AND e.exam_year BETWEEN y.call_year AND y.call_year + 1
         ) AS came
     FROM yearly_answers y
 )

@@ -7,7 +7,8 @@ SELECT
     count(*) FILTER (reason IN ('first_time', 'scored')) AS call_rows,
     count(*) FILTER (reason IN ('regular', 'refused')) AS sms_rows,
     count(*) FILTER (reason = 'unreachable') AS unreachable_rows,
-    count(*) FILTER (reason IN ('no_history', 'no_address', 'unseen_district')) AS unprocessable_rows,
+    count(*) FILTER (reason IN ('no_history', 'no_address', 'unseen_district'))
+        AS unprocessable_rows,
     (sms_rows + unreachable_rows) / nullif(invitee_rows, 0) AS saved_share
 FROM triage_invitees t
 GROUP BY ROLLUP (t.district)

@@ -12,12 +12,18 @@ WITH both_sets AS (
     WHERE id IN (SELECT id FROM triage_invitees WHERE reason = 'scored')
 ),
 counts AS (
-    SELECT place, count(*) FILTER (is_training) AS trained, count(*) FILTER (NOT is_training) AS scored
+    SELECT
+        place,
+        count(*) FILTER (is_training) AS trained,
+        count(*) FILTER (NOT is_training) AS scored
     FROM (
         SELECT
             is_training,
             unnest(range(7)) AS place,
-            unnest([age::TEXT, exam_count::TEXT, latest_result::TEXT, threshold::TEXT, district, edu::TEXT, eco::TEXT]) AS category
+            unnest([
+                age::TEXT, exam_count::TEXT, latest_result::TEXT, threshold::TEXT,
+                district, edu::TEXT, eco::TEXT
+            ]) AS category
         FROM both_sets
     )
     GROUP BY place, category
@@ -25,7 +31,8 @@ counts AS (
 features AS (
     SELECT
         unnest(range(7)) AS place,
-        unnest(['age', 'exam_count', 'latest_result', 'threshold', 'district', 'edu', 'eco']) AS feature,
+        unnest(['age', 'exam_count', 'latest_result', 'threshold', 'district', 'edu', 'eco'])
+            AS feature,
         (SELECT count(*) FROM both_sets WHERE is_training) AS training_rows,
         (SELECT count(*) FROM both_sets WHERE NOT is_training) AS scoring_rows
 )

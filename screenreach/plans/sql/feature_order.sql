@@ -2,7 +2,10 @@
 -- uses: district_vocabulary
 SELECT CAST(row_number() OVER (ORDER BY part, place) - 1 AS INTEGER) AS slot, feature
 FROM (
-    SELECT 0 AS part, unnest(range(4)) AS place, unnest(['age', 'exam_count', 'latest_result', 'threshold']) AS feature
+    SELECT
+        0 AS part,
+        unnest(range(4)) AS place,
+        unnest(['age', 'exam_count', 'latest_result', 'threshold']) AS feature
     UNION ALL
     SELECT 1, district_no, 'a_' || district FROM district_vocabulary
     UNION ALL

@@ -3,7 +3,9 @@
 WITH RECURSIVE starting AS (
     SELECT area, possible AS answer, CAST(count(*) FILTER (y.answer = possible) AS DOUBLE) AS people
     FROM (
-        SELECT *, unnest(['receptive', 'unreceptive', 'refused', 'unreachable', 'unknown']) AS possible
+        SELECT
+            *,
+            unnest(['receptive', 'unreceptive', 'refused', 'unreachable', 'unknown']) AS possible
         FROM yearly_answers
         WHERE call_year = (SELECT latest_year FROM record_horizon)
     ) y

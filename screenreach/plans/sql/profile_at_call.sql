@@ -15,6 +15,7 @@ SELECT
     dated.exam_total - count(*) OVER known AS later_exams
 FROM prepare_call_years y
 JOIN prepare_exams e ON e.id = y.id AND e.exam_year < y.call_year
-JOIN (SELECT id, count(exam_year) AS exam_total FROM prepare_exams GROUP BY id) dated ON dated.id = y.id
+JOIN (SELECT id, count(exam_year) AS exam_total FROM prepare_exams GROUP BY id) dated
+    ON dated.id = y.id
 WINDOW known AS (PARTITION BY y.id, y.call_year)
-QUALIFY row_number() OVER (PARTITION BY y.id, y.call_year ORDER BY e.exam_date DESC, e.row_seq DESC) = 1
+QUALIFY row_number() OVER (known ORDER BY e.exam_date DESC, e.row_seq DESC) = 1

@@ -6,7 +6,10 @@ WITH years AS (
         min(logged) AS first_call_year,
         max(logged) AS last_call_year,
         max(logged) - min(logged) + 1 AS log_years
-    FROM (SELECT as_integer(year_text) AS logged FROM (SELECT left(trace_time, 3) AS year_text FROM calls))
+    FROM (
+        SELECT as_integer(year_text) AS logged
+        FROM (SELECT left(trace_time, 3) AS year_text FROM calls)
+    )
     WHERE logged >= 100
 )
 SELECT *, CASE WHEN log_years >= 4 THEN latest_year - 3 END AS recent_from

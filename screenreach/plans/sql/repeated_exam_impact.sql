@@ -6,7 +6,8 @@ FROM (
         id,
         count(*) AS exam_count,
         count(DISTINCT nullif(exam_date, -1)) + count(*) FILTER (exam_date = -1) AS visit_count,
-        CAST(floor(((SELECT max(exam_year) FROM typed_exams) - min(exam_year) - 1) / 2) AS INTEGER) AS threshold
+        CAST(floor(((SELECT max(exam_year) FROM typed_exams) - min(exam_year) - 1) / 2) AS INTEGER)
+            AS threshold
     FROM typed_exams
     WHERE id IS NOT NULL
     GROUP BY id

@@ -4,7 +4,10 @@ SELECT id, slot, feature, CAST(amount AS DOUBLE) AS feature_value
 FROM (
     SELECT
         id,
-        unnest(['age', 'exam_count', 'latest_result', 'threshold', 'a_' || district, 'e_' || edu, 'eco_' || eco]) AS feature,
+        unnest([
+            'age', 'exam_count', 'latest_result', 'threshold',
+            'a_' || district, 'e_' || edu, 'eco_' || eco
+        ]) AS feature,
         unnest([age, exam_count, latest_result, threshold, 1, 1, 1]) AS amount
     FROM scoring_profile
     WHERE id IN (SELECT id FROM triage_invitees WHERE reason = 'scored')

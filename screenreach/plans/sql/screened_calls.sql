@@ -5,10 +5,14 @@ WITH typed AS (
         b.row_seq,
         b.id,
         b.area,
-        CASE WHEN contains(invite_items, '3') THEN 3 WHEN contains(invite_items, '4') THEN 4 END AS item,
+        CASE WHEN contains(invite_items, '3') THEN 3 WHEN contains(invite_items, '4') THEN 4 END
+            AS item,
         as_integer(year_text) AS call_year,
         CASE WHEN present(c.state) IS NULL THEN -1 ELSE as_integer(c.state) END AS state
-    FROM (SELECT *, if(length(trace_time) > 5, left(trace_time, 3), trace_time) AS year_text FROM calls) c
+    FROM (
+        SELECT *, if(length(trace_time) > 5, left(trace_time, 3), trace_time) AS year_text
+        FROM calls
+    ) c
     JOIN backfill_call_area b ON b.row_seq = c.row_seq
 ),
 judged AS (

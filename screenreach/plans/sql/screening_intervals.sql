@@ -5,7 +5,11 @@ WITH gaps AS (
     FROM (SELECT DISTINCT id, exam_year FROM typed_exams WHERE exam_year IS NOT NULL)
 ),
 counts AS (
-    SELECT coalesce(p.district, '(none)') AS district, gap_years, count(*) AS intervals, count(DISTINCT id) AS people
+    SELECT
+        coalesce(p.district, '(none)') AS district,
+        gap_years,
+        count(*) AS intervals,
+        count(DISTINCT id) AS people
     FROM gaps
     JOIN person_profile p USING (id)
     WHERE gap_years IS NOT NULL

@@ -4,7 +4,10 @@ SELECT id, call_year, slot, feature, CAST(amount AS DOUBLE) AS feature_value, la
 FROM (
     SELECT
         *,
-        unnest(['age', 'exam_count', 'latest_result', 'threshold', 'a_' || district, 'e_' || edu, 'eco_' || eco]) AS feature,
+        unnest([
+            'age', 'exam_count', 'latest_result', 'threshold',
+            'a_' || district, 'e_' || edu, 'eco_' || eco
+        ]) AS feature,
         unnest([age, exam_count, latest_result, threshold, 1, 1, 1]) AS amount
     FROM training_set
 )

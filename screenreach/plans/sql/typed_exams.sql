@@ -8,6 +8,9 @@ SELECT
     as_integer(year_text) AS exam_year,
     coalesce(as_integer(result), -1) AS result
 FROM (
-    SELECT *, regexp_replace(exam_date, '[/-]', '', 'g') AS date_text, left(exam_date, 3) AS year_text
+    SELECT
+        *,
+        regexp_replace(exam_date, '[/-]', '', 'g') AS date_text,
+        left(exam_date, 3) AS year_text
     FROM exams
 )

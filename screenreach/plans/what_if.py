@@ -86,7 +86,9 @@ def route_changes(
     old_exams = require_columns(exams, ["load_date"], "exams").where(earlier)
     old_calls = require_columns(calls, ["load_date"], "calls").where(earlier)
     old, new = in_parallel(
-        spark, partial(_reasons, old_exams, old_calls, rules), partial(_reasons, exams, calls, rules)
+        spark,
+        partial(_reasons, old_exams, old_calls, rules),
+        partial(_reasons, exams, calls, rules),
     )
 
     old_reason, new_reason = F.col("old_reason"), F.col("new_reason")

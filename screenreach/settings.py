@@ -56,6 +56,7 @@ class ModelSettings:
 
     oversample: bool = True
     neighbours: int = 5
+    exact_neighbours: bool = True
     oversampling_seed: int = 42
 
     trees: int = 200

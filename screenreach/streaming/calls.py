@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from screenreach.functions import fields
 from screenreach.functions.rules import block_reason
-from screenreach.functions.text import present
+from screenreach.functions.text import is_missing, present
 from screenreach.operators.calls import (
     CALL_YEAR_COLUMNS,
     accepted,
@@ -42,10 +42,9 @@ class CallCleaning(_CallJob):
         homes = self._homes(exams)
 
         def clean(arrived: DataFrame, batch: int) -> None:
-            called = narrowed(homes, arrived, ["id"])
-            with cached(screen_calls(arrived, called, self.rules)) as screened:
-                self._append("clean_calls", accepted(screened), batch)
-                self._append("quarantine", rejected(screened), batch)
+            needed = narrowed(homes, arrived.where(is_missing(F.col("area"))), ["id"])
+            with cached(screen_calls(arrived, needed, self.rules)) as screened:
+                self._append(batch, clean_calls=accepted(screened), quarantine=rejected(screened))
 
         return self._each_batch(calls, clean)
 

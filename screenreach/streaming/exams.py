@@ -40,7 +40,7 @@ class PersonProfiles(StreamJob):
             profiles = fill_codes(people).select("id", *PROFILE_COLUMNS, "first_year")
             if after != before and self.table.exists():
                 lapsed = self.table.read().where(F.col("is_regular") != regular).drop("is_regular")
-                profiles = profiles.unionByName(lapsed.join(changed.select("id"), "id", "left_anti"))
+                profiles = profiles.unionByName(lapsed.join(changed, "id", "left_anti"))
             facts = {"latest_year": after.latest_year}
             self.table.upsert(batch, profiles.withColumn("is_regular", regular), facts)
 

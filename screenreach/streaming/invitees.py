@@ -51,7 +51,7 @@ class InviteeRouting(StreamJob):
         def route(arrived: DataFrame, batch: int) -> None:
             listed = narrowed(verdicts, arrived, ["id"])
             with cached(route_entries(list_entries(arrived), listed, self.rules)) as routed:
-                self._append("routing", routed.select(*ROUTING_COLUMNS), batch)
+                self._append(batch, routing=routed.select(*ROUTING_COLUMNS))
                 writes = [partial(lists.write, routed, name, f"batch-{batch}") for name in ROUTES]
                 in_parallel(self.spark, *writes)
 

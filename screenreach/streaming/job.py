@@ -3,10 +3,12 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from screenreach.session import in_parallel, materialise
 from screenreach.settings import RULES, Rules
 from screenreach.sources.keyed_table import KeyedTable
 from screenreach.sources.tables import store_once, store_table
@@ -42,11 +44,9 @@ class StreamJob:
         """Hand the groups of a running aggregate that each batch changed to ``handle``."""
 
         def update(changed: DataFrame, batch: int) -> None:
-            with cached(changed):
-                # Spark saves its state only for a batch that is read in full, and a handler
-                # reads nothing of a batch that it has published before.
-                changed.count()
-                handle(changed, batch)
+            # Reading the batch is what updates Spark's state, so it must happen in full and once,
+            # whether the handler goes on to read it several times or, in a replay, not at all.
+            handle(materialise(changed), batch)
 
         return self._each_batch(aggregate, update).outputMode("update")
 
@@ -57,9 +57,13 @@ class StreamJob:
     def _keyed(self, name: str, *keys: str) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.output}/{name}", keys)
 
-    def _append(self, name: str, rows: DataFrame, batch: int) -> None:
-        """Add a batch to a table as a partition of its own, which a replay writes anew."""
-        store_table(rows, f"{self.output}/{name}", f"batch={batch}")
+    def _append(self, batch: int, **tables: DataFrame) -> None:
+        """Add a batch to each named table as a partition of its own, which a replay writes anew."""
+        writes = [
+            partial(store_table, rows, f"{self.output}/{name}", f"batch={batch}")
+            for name, rows in tables.items()
+        ]
+        in_parallel(self.spark, *writes)
 
     def _appended(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.output}/{name}").drop("batch")

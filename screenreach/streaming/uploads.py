@@ -1,12 +1,11 @@
 """Taking in delivered CSV files as they arrive."""
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from screenreach.session import in_parallel
 from screenreach.sources.layouts import KINDS
 from screenreach.sources.uploads import inspect_uploads, invitee_cells, upload_records
 from screenreach.streaming.job import StreamJob, cached
@@ -23,12 +22,13 @@ class UploadIntake(StreamJob):
 
         def load(files: DataFrame, batch: int) -> None:
             with cached(inspect_uploads(files)) as inspected:
-                tables = {kind: self._records(inspected, kind) for kind in KINDS}
                 failed = inspected.where(F.col("status") != "ok")
-                tables["quarantine"] = failed.select(*files.columns, "status")
-                tables["receipts"] = inspected.select("upload_id", "kind", "status")
-                writes = [partial(self._append, name, rows, batch) for name, rows in tables.items()]
-                in_parallel(self.spark, *writes)
+                self._append(
+                    batch,
+                    **{kind: self._records(inspected, kind) for kind in KINDS},
+                    quarantine=failed.select(*files.columns, "status"),
+                    receipts=inspected.select("upload_id", "kind", "status"),
+                )
 
         return self._each_batch(uploads, load)
 
@@ -60,5 +60,8 @@ class UploadIntake(StreamJob):
             reduce(DataFrame.union, lines)
             .toDF("kind", "status", "is_file")
             .groupBy("kind", "status")
-            .agg(F.count_if(is_file).alias("file_count"), F.count_if(~is_file).alias("record_count"))
+            .agg(
+                F.count_if(is_file).alias("file_count"),
+                F.count_if(~is_file).alias("record_count"),
+            )
         )

@@ -79,11 +79,25 @@ AWKWARD_TEXT = [
 ]
 
 MISSING = [None, "", "NA", "N/A", "NULL", "NaN"]
-ODD_NUMBERS = ["3.0", " 4 ", "2.7", "-1", "0", "+5", ".5", "1e1", "3d", "３", "1.10E+11", " ", "4\n"]
+ODD_NUMBERS = [
+    "3.0",
+    " 4 ",
+    "2.7",
+    "-1",
+    "0",
+    "+5",
+    ".5",
+    "1e1",
+    "3d",
+    "３",
+    "1.10E+11",
+    " ",
+    "4\n",
+]
 
 
 def messy_records(seed: int = 7, people: int = 400) -> dict[str, list[tuple]]:
-    """Random records in which a sixth of the values are odd and one id holds a third of the rows."""
+    """Random records where a sixth of the values are odd and one id holds a third of the rows."""
     rng = random.Random(seed)
 
     def value(usual: list, odd: list):
@@ -98,7 +112,13 @@ def messy_records(seed: int = 7, people: int = 400) -> dict[str, list[tuple]]:
         return [str(number) for number in range(*bounds)]
 
     districts = ["東區", "北區", "Ｚ區", "𠀀區"]
-    odd_addresses = ["高雄市左營區", "臺南市區", "700台南市東區晴光社區5號", "臺南市\n北區", "臺南市\r西區"]
+    odd_addresses = [
+        "高雄市左營區",
+        "臺南市區",
+        "700台南市東區晴光社區5號",
+        "臺南市\n北區",
+        "臺南市\r西區",
+    ]
     odd_addresses += [f"臺南市遠{number}區" for number in range(6)]
 
     def exam() -> tuple:
@@ -106,8 +126,12 @@ def messy_records(seed: int = 7, people: int = 400) -> dict[str, list[tuple]]:
         dates = [f"{year:03d}0315", f"{year:03d}/03/15", f"{year:03d}-10-01"]
         return (
             person(),
-            value(numbers(45, 60), [*ODD_NUMBERS, "999", "2147483647", "-2147483648", "2147483648"]),
-            value([city + name for city in ("臺南市", "台南市") for name in districts], odd_addresses),
+            value(
+                numbers(45, 60), [*ODD_NUMBERS, "999", "2147483647", "-2147483648", "2147483648"]
+            ),
+            value(
+                [city + name for city in ("臺南市", "台南市") for name in districts], odd_addresses
+            ),
             value(dates, ["110", "0000000", "1.10E+06", "1050315.0", "--", "不詳", "109年"]),
             value(numbers(3), ODD_NUMBERS),
         )
@@ -118,7 +142,10 @@ def messy_records(seed: int = 7, people: int = 400) -> dict[str, list[tuple]]:
             person(),
             value(districts, [" ", "東區 ", None, None]),
             value(["3", "3", "3", "1,3", "4"], ["3,4", "13", "1,2", "３", "2、4"]),
-            value([f"{year}/06/15", str(year)], ["11103", "2022-06-15", "099/09/03", "1.10E+11", "2e9"]),
+            value(
+                [f"{year}/06/15", str(year)],
+                ["11103", "2022-06-15", "099/09/03", "1.10E+11", "2e9"],
+            ),
             value([*numbers(1, 13), *["4"] * 8, "2", "8"], [*ODD_NUMBERS, "99"]),
             rng.choice(AWKWARD_TEXT),
         )

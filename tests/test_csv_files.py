@@ -82,7 +82,9 @@ def test_a_compressed_file_is_read_whatever_its_size(read, tmp_path):
 
 
 def test_one_large_file_is_spread_over_many_tasks(spark, in_blocks, tmp_path):
-    write_file(tmp_path / "a.csv", [HEADER, *[[f"P{no}", "7", "0\n" * (no % 2)] for no in range(600)]])
+    write_file(
+        tmp_path / "a.csv", [HEADER, *[[f"P{no}", "7", "0\n" * (no % 2)] for no in range(600)]]
+    )
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         rows = CsvInput.open(spark, "socio", str(tmp_path)).read()
         sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]

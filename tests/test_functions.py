@@ -42,7 +42,13 @@ TEXT_CASES = {
         "東區": None,
         None: None,
     },
-    fields.leading_year: {"1100315": 110, "110/03/15": 110, "0990315": 99, "990315": 990, "--": None},
+    fields.leading_year: {
+        "1100315": 110,
+        "110/03/15": 110,
+        "0990315": 99,
+        "990315": 990,
+        "--": None,
+    },
     fields.date_number: {"110/03/15": 1100315, "099-03-15": 990315, "1100315.0": 1100315, None: -1},
     fields.call_year: {
         "111/06/15": 111,
@@ -62,7 +68,13 @@ NUMBER_CASES = {
     rules.regularity_threshold: {-2: -2, -1: -1, 0: -1, 1: 0, 2: 0, 4: 1, 5: 2, 6: 2, None: None},
     rules.label: {2: 1, 3: 1, 8: 1, 9: 1, 11: 1, 4: 0, 6: 0, 7: 0, 5: None, -1: None, None: None},
     rules.block_reason: {1: "unreachable", 12: "unreachable", 5: "refused", 7: None, None: None},
-    rules.answer: {11: "receptive", 6: "unreceptive", 5: "refused", 10: "unreachable", 0: "unknown"},
+    rules.answer: {
+        11: "receptive",
+        6: "unreceptive",
+        5: "refused",
+        10: "unreachable",
+        0: "unknown",
+    },
 }
 
 
@@ -84,7 +96,9 @@ def test_codes_are_read_as_documented(spark, function):
 
 
 def test_high_potential_starts_strictly_above_the_cut(spark):
-    routes = evaluate(spark, lambda prob: rules.route(F.lit("scored"), prob), [0.41, 0.42], "double")
+    routes = evaluate(
+        spark, lambda prob: rules.route(F.lit("scored"), prob), [0.41, 0.42], "double"
+    )
     assert routes == {0.41: "low_potential", 0.42: "high_potential"}
 
 

@@ -24,7 +24,9 @@ def test_socio_deliveries_add_up_to_the_latest_codes(spark, messy_dir, tmp_path)
     socio = read_table(spark, messy_dir, "socio")
     for number in ARRIVALS:
         table = merge_socio(delivery(socio, number), number, str(tmp_path))
-    assert_matches_sql(table.read().select("id", "edu", "eco"), statement("latest_socio"), messy_dir)
+    assert_matches_sql(
+        table.read().select("id", "edu", "eco"), statement("latest_socio"), messy_dir
+    )
     assert all(row.batch_no == row.row_seq % 3 for row in table.read().collect())
 
 
@@ -42,7 +44,9 @@ def test_exam_deliveries_add_up_to_the_profiles(spark, messy_dir, tmp_path):
     exams, socio = read_tables(spark, messy_dir, "exams", "socio")
     for number in ARRIVALS:
         table = merge_exams(delivery(exams, number), delivery(socio, number), number, str(tmp_path))
-    assert_matches_sql(stored_profiles(table).drop("last_batch"), statement("person_profile"), messy_dir)
+    assert_matches_sql(
+        stored_profiles(table).drop("last_batch"), statement("person_profile"), messy_dir
+    )
 
 
 def test_codes_wait_for_the_first_exam_and_a_late_exam_displaces_nothing(spark, tmp_path):
@@ -63,7 +67,14 @@ def test_updates_and_removals_survive_new_snapshots(spark, tmp_path):
     table, expected = KeyedTable(spark, str(tmp_path), ("key",), max_updates=2), {}
     with pytest.raises(InputError):
         table.read()
-    updates = [{"a": 1, "b": 1}, {"a": None}, {"a": 3, "c": 3}, {"b": None, "z": None}, {}, {"c": 6}]
+    updates = [
+        {"a": 1, "b": 1},
+        {"a": None},
+        {"a": 3, "c": 3},
+        {"b": None, "z": None},
+        {},
+        {"c": 6},
+    ]
     for batch, update in enumerate(updates):
         rows = [(key, value, value is None) for key, value in update.items()]
         changes = small_table(spark, rows, f"key string, value int, {REMOVED} boolean")

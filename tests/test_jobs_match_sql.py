@@ -114,7 +114,9 @@ def test_rule_backtest_is_a_triage_of_the_older_records(spark, messy_dir, tmp_pa
     verdicts = stated("triage_invitees", then)
     people = Counter(row["reason"] for row in verdicts)
     came = Counter(row["reason"] for row in verdicts if row["id"] in came_since)
-    expected = [(why, cut_year, count, came[why], came[why] / count) for why, count in people.items()]
+    expected = [
+        (why, cut_year, count, came[why], came[why] / count) for why, count in people.items()
+    ]
     assert len(expected) == 6
     assert bag(what_if.rule_backtest(spark, messy_dir)) == bag(expected)
 

@@ -184,11 +184,14 @@ def test_call_queues_hold_each_districts_best(spark, sample_dir, model_dir, scor
         ranked = sorted((-row.prob, row.id) for row in scores if row.district == district)
         for place, (negated, person) in enumerate(ranked[:50], 1):
             expected.append((district, place, person, -negated, -negated > 0.41, len(ranked)))
-    assert bag(modelling.district_call_queue(spark, sample_dir, model_dir=model_dir)) == bag(expected)
+    queues = modelling.district_call_queue(spark, sample_dir, model_dir=model_dir)
+    assert bag(queues) == bag(expected)
 
 
 def test_potential_lists_split_the_scored_entries_at_the_cut(spark, sample_dir, model_dir, scores):
-    by_id = {row.id: (row.prob, f"{'high' if row.high_potential else 'low'}_potential") for row in scores}
+    by_id = {
+        row.id: (row.prob, f"{'high' if row.high_potential else 'low'}_potential") for row in scores
+    }
     entries = [row for row in stated("triage_invitees", sample_dir) if row["reason"] == "scored"]
     listed = lists.potential_call_lists(spark, sample_dir, model_dir=model_dir)
     assert bag(listed.select("row_seq", "prob", "route")) == bag(
@@ -207,16 +210,21 @@ def test_cross_validation_reports_what_a_second_run_scores(spark, messy_dir, tmp
     for line in report:
         own = [row for row in rows if row.fold == line.fold]
         assert (line.valid_rows, line.train_rows) == (len(own), len(rows) - len(own))
-        assert line.valid_accuracy == pytest.approx(np.mean([row.prediction == row.label for row in own]))
+        assert line.valid_accuracy == pytest.approx(
+            np.mean([row.prediction == row.label for row in own])
+        )
         assert line.valid_auc == pytest.approx(auc(own))
-    assert ReceptivenessModel.load(spark, f"{tmp_path}/model").trees.getNumTrees == THREE_FOLDS.trees
+    saved = ReceptivenessModel.load(spark, f"{tmp_path}/model")
+    assert saved.trees.getNumTrees == THREE_FOLDS.trees
 
 
 def test_tuning_marks_the_settings_in_use_and_the_best(spark, messy_dir):
     trials = evaluation.tune_model(spark, messy_dir, settings=SMALL_MODEL).collect()
     assert sorted(row[:2] for row in trials) == [(d, o) for d in (2, 4, 6) for o in (False, True)]
     assert [row[:2] for row in trials if row.in_use] == [(4, True)]
-    assert [row for row in trials if row.best] == [min(trials, key=lambda row: (-row.valid_auc, *row[:2]))]
+    assert [row for row in trials if row.best] == [
+        min(trials, key=lambda row: (-row.valid_auc, *row[:2])),
+    ]
 
 
 def test_boosting_curve_marks_the_lowest_held_out_loss(spark, messy_dir):
@@ -256,7 +264,9 @@ def test_fitting_needs_both_labels(folds, condition):
 EDGE_SCORES = [
     (float(prob), index % 2)
     for index, prob in enumerate(
-        np.nextafter(percent / 100, toward) for percent in range(101) for toward in (0, percent / 100, 1)
+        np.nextafter(percent / 100, toward) for percent in range(101) for toward in (
+            0, percent / 100, 1
+        )
     )
 ]
 
@@ -269,7 +279,8 @@ def test_cut_sweep_counts_strictly_above_each_cut(spark):
         right = sum((prob > cut / 100) == label for prob, label in EDGE_SCORES)
         shares = sum(called) / len(called), sum(called) / positives, right / total
         expected.append((cut, cut == 41, total, positives, len(called), sum(called), *shares))
-    assert bag(metrics.cut_sweep(small_table(spark, EDGE_SCORES, "prob double, label int"))) == bag(expected)
+    scored = small_table(spark, EDGE_SCORES, "prob double, label int")
+    assert bag(metrics.cut_sweep(scored)) == bag(expected)
 
 
 def test_calibration_lists_empty_bands_too(spark):

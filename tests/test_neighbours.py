@@ -24,7 +24,9 @@ PREFIXES = {"district": "a_", "edu": "e_", "eco": "eco_"}
 
 
 def named_features(row: dict) -> dict[str, float]:
-    indicators = [f"{prefix}{row[name]}" for name, prefix in PREFIXES.items() if row[name] is not None]
+    indicators = [
+        f"{prefix}{row[name]}" for name, prefix in PREFIXES.items() if row[name] is not None
+    ]
     return {name: float(row[name]) for name in MEASURES} | dict.fromkeys(indicators, 1.0)
 
 
@@ -53,10 +55,14 @@ def found_distances(pairs, brute: BruteForce) -> dict[tuple, list[float]]:
     for key in brute.index:
         others = [(pair.neighbour_id, pair.neighbour_year) for pair in lists[key]]
         distances[key] = [pair.distance for pair in lists[key]]
-        assert [pair.neighbour_no for pair in lists[key]] == list(range(1, min(6, len(brute.index))))
+        assert [pair.neighbour_no for pair in lists[key]] == list(
+            range(1, min(6, len(brute.index)))
+        )
         assert len({key, *others}) == len(others) + 1
         assert distances[key] == sorted(distances[key])
-        assert distances[key] == pytest.approx([brute.distance(key, other) for other in others], rel=1e-12)
+        assert distances[key] == pytest.approx(
+            [brute.distance(key, other) for other in others], rel=1e-12
+        )
     return distances
 
 
@@ -147,7 +153,9 @@ def test_approximate_neighbours_are_nearly_all_right(spark, request, records):
 
 def test_synthetic_rows_lie_between_near_neighbours(spark, sample_dir, tmp_path):
     shown = training.oversample_minority(spark, sample_dir, str(tmp_path)).collect()
-    names = dict(spark.read.parquet(f"{tmp_path}/feature_order").select("slot", "feature").collect())
+    names = dict(
+        spark.read.parquet(f"{tmp_path}/feature_order").select("slot", "feature").collect()
+    )
     stored = spark.read.parquet(f"{tmp_path}/balanced_set").collect()
     real = {(row["id"], row["call_year"]): row for row in stated("training_set", sample_dir)}
     brute = BruteForce(stated_minority(sample_dir))
@@ -179,7 +187,9 @@ def test_synthetic_rows_lie_between_near_neighbours(spark, sample_dir, tmp_path)
             assert features(row) == pytest.approx(non_zero(blend(row)))
     for row in shown:
         values, district = blend(row), real[row.id, row.call_year]["district"]
-        assert [row[name] for name in MEASURES] == pytest.approx([values[name] for name in MEASURES])
+        assert [row[name] for name in MEASURES] == pytest.approx(
+            [values[name] for name in MEASURES]
+        )
         assert row.base_district_value == pytest.approx(district and values[f"a_{district}"])
 
     gaps = np.sort([row.gap for row in shown])
@@ -192,7 +202,9 @@ def test_synthetic_rows_lie_between_near_neighbours(spark, sample_dir, tmp_path)
 def synthetic(rows):
     layout = FeatureLayout.from_training(rows)
     balanced = balance(layout.locate(rows, ROW_KEY), LabelCounts.of(rows), layout)
-    return balanced.where("synthetic").select(*ROW_KEY, "neighbour_id", "neighbour_year", "gap", "label")
+    return balanced.where("synthetic").select(
+        *ROW_KEY, "neighbour_id", "neighbour_year", "gap", "label"
+    )
 
 
 def test_draws_do_not_depend_on_order_or_partitioning(spark):

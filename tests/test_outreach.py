@@ -49,7 +49,10 @@ class Stop(Exception):
 
 
 def write_inputs(folder: Path, records: dict) -> dict[str, str]:
-    return {kind: write_file(folder / f"{kind}.csv", [HEADERS[kind], *records[kind]]) for kind in HEADERS}
+    return {
+        kind: write_file(folder / f"{kind}.csv", [HEADERS[kind], *records[kind]])
+        for kind in HEADERS
+    }
 
 
 def read_list(output: Path, route: str) -> tuple[list[str], list[tuple]]:
@@ -73,7 +76,8 @@ def run(spark, inputs: dict, output: Path, stop_after: str | None = None):
             raise Stop
 
     try:
-        return run_outreach(spark, **inputs, output=str(output), settings=SMALL_MODEL, on_step=note), steps
+        options = {"output": str(output), "settings": SMALL_MODEL, "on_step": note}
+        return run_outreach(spark, **inputs, **options), steps
     except Stop:
         return None, steps
 
@@ -154,7 +158,9 @@ def test_no_list_is_written_if_the_model_cannot_be_fitted(spark, tmp_path):
     assert [path.name for path in (tmp_path / "lists").iterdir()] == ["_runs"]
 
 
-def test_a_single_list_is_replaced_and_keeps_its_header_when_empty(spark, worked_dir, empty_dir, tmp_path):
+def test_a_single_list_is_replaced_and_keeps_its_header_when_empty(
+    spark, worked_dir, empty_dir, tmp_path
+):
     header = ["row_seq", "id", "first_flag", "full_name", "phone", "note"]
     lists.sms_list(spark, worked_dir, str(tmp_path))
     assert sorted(row[1] for row in read_list(tmp_path, "sms")[1]) == ["D", "F", "K"]

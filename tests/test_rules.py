@@ -40,7 +40,9 @@ def test_training_keeps_only_what_no_rule_settles(spark, worked_dir):
     ]
 
 
-def test_training_set_is_stored_with_its_vocabulary_and_replaced(spark, worked_dir, messy_dir, tmp_path):
+def test_training_set_is_stored_with_its_vocabulary_and_replaced(
+    spark, worked_dir, messy_dir, tmp_path
+):
     training.training_set(spark, messy_dir, str(tmp_path))
     training.training_set(spark, worked_dir, str(tmp_path))
     assert sorted(spark.read.parquet(f"{tmp_path}/training_set").collect()) == [

@@ -41,14 +41,18 @@ def largest_share(rows) -> float:
 
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_salting_spreads_hot_keys_and_changes_no_row(spark, skewed, how):
-    lookup = spark.range(0, 90_000, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    lookup = spark.range(0, 90_000, 2).select(
+        F.col("id").alias("key"), (-F.col("id")).alias("value")
+    )
     salted, plain = salted_join(skewed, lookup, "key", ["id"], how), skewed.join(lookup, "key", how)
     assert bag(salted) == bag(plain)
     assert largest_share(materialise(salted)) < 0.25 < largest_share(materialise(plain))
 
 
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, skewed, monkeypatch):
-    lookup = Lookup.measure(materialise(spark.range(50).toDF("key").withColumn("value", F.lit(1))), "key")
+    lookup = Lookup.measure(
+        materialise(spark.range(50).toDF("key").withColumn("value", F.lit(1))), "key"
+    )
     small = lookup.attach(skewed, ["id"])
     monkeypatch.setattr(joins, "BROADCAST_BYTES", lookup.size_bytes - 1)
     large = lookup.attach(skewed, ["id"])
@@ -65,7 +69,9 @@ def test_rows_are_numbered_across_partitions(spark, skewed):
 
 
 def test_first_rows_are_picked_before_the_shuffle(skewed):
-    assert re.search(r"WindowGroupLimit.*Partial", executed_plan(first_rows(skewed, "key", ["id"], 3)))
+    assert re.search(
+        r"WindowGroupLimit.*Partial", executed_plan(first_rows(skewed, "key", ["id"], 3))
+    )
 
 
 def test_training_reads_each_table_once_and_only_the_columns_it_needs(spark, sample_dir):
@@ -85,7 +91,9 @@ def test_only_calls_without_an_area_are_joined(spark, sample_dir):
     assert plan.count("Join") == 1 and "Union" in plan
 
 
-@pytest.mark.parametrize("job", [intake.validate_uploads, intake.read_call_files, intake.read_invitee_files])
+@pytest.mark.parametrize(
+    "job", [intake.validate_uploads, intake.read_call_files, intake.read_invitee_files]
+)
 def test_a_file_is_split_once_and_never_shuffled(spark, sample_dir, job):
     plan = executed_plan(job(spark, sample_dir))
     assert "Exchange" not in plan and plan.count("array_remove(") == 1

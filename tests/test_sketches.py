@@ -20,9 +20,14 @@ def test_people_called_are_estimated_within_a_few_percent(spark, data_dir):
         if call["id"] is not None:
             called[call["area"], call["call_year"]].append(call["id"])
     rows = calling.approx_people_called(spark, data_dir).collect()
-    assert sorted(row[:3] for row in rows) == sorted((*key, len(ids)) for key, ids in called.items())
+    assert sorted(row[:3] for row in rows) == sorted(
+        (*key, len(ids)) for key, ids in called.items()
+    )
     for row in rows:
-        so_far = [ids for (area, year), ids in called.items() if area == row.area and year <= row.call_year]
+        so_far = [
+            ids
+            for (area, year), ids in called.items() if area == row.area and year <= row.call_year
+        ]
         assert row.people == pytest.approx(len(set(called[row[:2]])), rel=0.05, abs=2)
         assert row.people_to_date == pytest.approx(len(set().union(*so_far)), rel=0.05, abs=2)
 
@@ -33,11 +38,14 @@ def test_age_quantiles_are_within_one_percent_of_their_rank(spark, data_dir):
         if exam["district"] and exam["exam_year"] is not None and exam["age"] >= 0:
             ages[exam["district"], exam["exam_year"]].append(exam["age"])
     rows = attendance.approx_age_quantiles(spark, data_dir).collect()
-    assert sorted(row[:3] for row in rows) == sorted((*key, len(group)) for key, group in ages.items())
+    assert sorted(row[:3] for row in rows) == sorted(
+        (*key, len(group)) for key, group in ages.items()
+    )
     for row in rows:
         for share, estimate in zip((0.1, 0.5, 0.9), row[3:]):
             ranks = [rank for rank, age in enumerate(sorted(ages[row[:2]]), 1) if age == estimate]
-            assert min(abs(rank - share * row.exam_count) for rank in ranks) <= 0.01 * row.exam_count + 1
+            error = min(abs(rank - share * row.exam_count) for rank in ranks)
+            assert error <= 0.01 * row.exam_count + 1
 
 
 def test_every_overused_id_is_found_with_its_count(spark, data_dir):

@@ -58,7 +58,9 @@ def test_uploads_are_loaded_or_quarantined_once(spark, sample_dir, feed):
     assert bag(job.loaded("calls")) == bag(intake.read_call_files(spark, sample_dir))
     assert bag(job.loaded("invitees")) == bag(intake.read_invitee_files(spark, sample_dir))
     judged = uploads.join(intake.validate_uploads(spark, sample_dir), "upload_id")
-    assert bag(job.quarantined()) == bag(judged.where("status != 'ok'").select(*uploads.columns, "status"))
+    assert bag(job.quarantined()) == bag(
+        judged.where("status != 'ok'").select(*uploads.columns, "status")
+    )
     files, records = Counter(), Counter()
     for file in judged.collect():
         group = "(unknown)" if file.status == "unknown_kind" else file.kind, file.status
@@ -128,7 +130,11 @@ def test_someone_elses_exam_can_end_regular_status(spark, feed):
         feed.deliver(raw_table(spark, "exams", records), lambda stream: job.writer(stream, socio))
         return dict(job.table.read().select("id", "is_regular").collect())
 
-    assert after(("A", "1050101"), ("B", "1090101"), ("C", None)) == {"A": True, "B": True, "C": False}
+    assert after(("A", "1050101"), ("B", "1090101"), ("C", None)) == {
+        "A": True,
+        "B": True,
+        "C": False,
+    }
     assert after((None, "1100101")) == {"A": False, "B": True, "C": False}
 
 
@@ -142,7 +148,8 @@ def test_invitees_are_appended_to_their_lists_once(spark, messy_dir, feed):
         (row["row_seq"], row["id"], row["reason"]) for row in stated("triage_invitees", messy_dir)
     )
     scored = routing.where("reason = 'scored'").dropna(subset="prob")
-    assert scored.select("id", "prob").distinct().count() == scored.select("id").distinct().count() > 0
+    people = scored.select("id").distinct().count()
+    assert scored.select("id", "prob").distinct().count() == people > 0
     routes = dict(routing.select("row_seq", "route").collect())
     listed = OutreachLists(spark, feed.output, invitees.columns).read().select("entry.*", "route")
     assert bag(listed) == bag((str(no), *rest, routes[no]) for no, *rest in invitees.collect())

@@ -1,4 +1,4 @@
-"""Delivered CSV files against Python's own CSV reader. The broken files are made up for the tests."""
+"""Delivered CSV files against Python's own reader. The broken files are made up for the tests."""
 
 import csv
 import io
@@ -27,12 +27,16 @@ READERS = {
 
 def random_file(rng: random.Random) -> tuple[str, str]:
     kind = rng.choice(list(REQUIRED))
-    header = [name for names in REQUIRED[kind] for name in rng.sample(names, rng.randint(1, len(names)))]
+    header = [
+        name for names in REQUIRED[kind] for name in rng.sample(names, rng.randint(1, len(names)))
+    ]
     header += rng.sample(["ID", "", "memo", 'odd, "name"'], rng.randrange(3))
     rng.shuffle(header)
     header = header[: -1 if rng.random() < 0.1 else None]
     widths = [len(header)] * 20 + [0, 1, len(header) - 1, len(header) + 1]
-    records = [rng.choices([*AWKWARD_TEXT, "V"], k=rng.choice(widths)) for _ in range(rng.randrange(6))]
+    records = [
+        rng.choices([*AWKWARD_TEXT, "V"], k=rng.choice(widths)) for _ in range(rng.randrange(6))
+    ]
 
     text = io.StringIO()
     ending = rng.choice(["\n", "\r\n"])
@@ -105,7 +109,15 @@ def test_records_are_read_by_header_name(spark, data_dir, kind):
 
 def test_invitation_lists_keep_every_cell(spark, data_dir):
     expected = [
-        (upload_id, number, column, name, cell or None, None if who in MISSING else who, flag == "V")
+        (
+            upload_id,
+            number,
+            column,
+            name,
+            cell or None,
+            None if who in MISSING else who,
+            flag == "V",
+        )
         for upload_id, number, header, fields, (who, flag) in valid_records(data_dir, "invitees")
         for column, (name, cell) in enumerate(zip(header, fields), 1)
     ]
