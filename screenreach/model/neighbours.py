@@ -7,9 +7,8 @@ So every neighbour of a row lies in a nearby cell and differs in one of eight se
 Rows are filed on eight *shelves*, one per set of categories ignored, and a shelf keeps only as
 many rows as a search can use. Equal rows form one *point*, which searches once for all of them.
 A point first reads the shelves of its nearest cells, which bounds how far its neighbours can be,
-and then only those further shelves that could still beat the bound. A cell has no more points
-than there are combinations of categories, however many rows lie in it, and the denser the data,
-the fewer shelves a point reads.
+and then only those further shelves that could still beat the bound. The denser the data, the
+fewer shelves a point reads.
 """
 
 import math
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from screenreach.model.features import CATEGORIES, MEASURES
 from screenreach.model.folds import ROW_KEY
 from screenreach.model.grid import address, nearby_cells
-from screenreach.operators.joins import salted_join
+from screenreach.operators.joins import Lookup, salted_join
 from screenreach.operators.ranking import first_rows
 from screenreach.session import in_parallel, materialise, shuffle_partitions
 
@@ -85,27 +84,35 @@ def _least_cost(exact: bool) -> Column:
     An ignored category adds 2, unless the point or some row of the other cell leaves it blank.
     An inexact search overlooks the other cell's blanks.
     """
-    stated = F.col("stated").bitwiseAND(F.col("other.stated")) if exact else F.col("stated")
+    stated = F.col("stated").bitwiseAND(F.col("always_stated")) if exact else F.col("stated")
     return F.col("gap") + F.bit_count("ignored") + _ignored_among(stated)
 
 
-def _nearest_of_points(delegates: DataFrame, need: int, exact: bool) -> DataFrame:
-    """The ``need`` rows nearest to each point, its own rows included."""
-    spark, bound = delegates.sparkSession, F.col("bound")
+def _cells_to_visit(delegates: DataFrame, need: int) -> Lookup:
+    """The ``other`` cells near each cell, with the categories that all their rows state."""
     axes = [F.col(f"row.{name}").cast("long").alias(name) for name in MEASURES]
     cells = delegates.groupBy("cell", *axes).agg(
-        F.count("*").alias("rows"), F.bit_and("stated").alias("stated")
+        F.count("*").alias("rows"), F.bit_and("stated").alias("always_stated")
     )
+    nearby = nearby_cells(materialise(cells), MEASURES, need, CATEGORY_MARGIN).select(
+        "cell", "gap", "core", F.col("other.cell").alias("other"), "other.always_stated"
+    )
+    return Lookup.measure(materialise(nearby), "cell")
+
+
+def _nearest_of_points(delegates: DataFrame, need: int, exact: bool) -> DataFrame:
+    """The ``need`` rows nearest to each point, its own rows included."""
+    spark, bound = delegates.sparkSession, F.col("bound")
     nearby, shelves = in_parallel(
         spark,
-        lambda: materialise(nearby_cells(materialise(cells), MEASURES, need, CATEGORY_MARGIN)),
+        lambda: _cells_to_visit(delegates, need),
         lambda: materialise(_stock_shelves(delegates, need)),
     )
 
     def visit(points: DataFrame, wanted: Column) -> DataFrame:
         # Probing multiplies the rows, so Spark must not merge partitions by their size before it.
-        visits = points.repartition(shuffle_partitions(spark), "cell").join(nearby, "cell")
-        return _on_shelves(visits.where(wanted), "other.cell")
+        spread = points.repartition(shuffle_partitions(spark), "point")
+        return _on_shelves(nearby.attach(spread, spread_by=["point"]).where(wanted), "other")
 
     def nearest(found: DataFrame) -> DataFrame:
         return first_rows(found, "point", ["cost", "tiebreak", "neighbour"], need)

@@ -55,7 +55,7 @@ def narrowed(table: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored table with one row per key that is usually small, along with its measured size."""
+    """A stored table with few rows per key that is usually small, and its measured size."""
 
     table: DataFrame
     key: str

@@ -1,9 +1,14 @@
-"""Jobs that check and read the CSV files delivered by district offices."""
+"""Jobs that check, read and load the CSV files delivered by district offices."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from screenreach.operators.deliveries import delivered_rows, resent_files
+from screenreach.session import new_folder
 from screenreach.settings import RULES, Rules
-from screenreach.sources.tables import read_table
+from screenreach.sources.tables import read_table, read_tables, store_table
 from screenreach.sources.uploads import inspect_uploads, invitee_cells, upload_records
 
 
@@ -39,3 +44,26 @@ def read_call_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_invitee_files(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """Read valid invitation lists cell by cell, so that no column a sender added is lost."""
     return invitee_cells(_inspected(spark, data_dir), rules)
+
+
+def resent_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the files that were sent before under another number, and would count visits twice."""
+    return resent_files(read_table(spark, data_dir, "uploads"))
+
+
+def load_uploads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the delivered exams, statements and calls as the raw tables of one ``delivery``.
+
+    Invalid and resent files are skipped. The folder is ready to be merged, or to be added to the
+    raw tables. Returned is a receipt that gives each loaded record its table and ``row_seq``.
+    """
+    folder = f"{output or new_folder(spark, 'output')}/delivery"
+    kinds = ("exams", "socio", "calls")
+    uploads, *tables = read_tables(spark, data_dir, "uploads", *kinds)
+    receipts = [
+        store_table(rows, folder, f"{kind}.parquet").select(
+            "upload_id", "record_no", F.lit(kind).alias("table_name"), "row_seq"
+        )
+        for kind, rows in delivered_rows(uploads, **dict(zip(kinds, tables))).items()
+    ]
+    return reduce(DataFrame.union, receipts)

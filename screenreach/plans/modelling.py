@@ -42,7 +42,7 @@ def train_model(
     """
     folds = load_folds(spark, data_dir, rules, settings)
     models = folds.fit_all()
-    models[settings.kept_fold].save(f"{output or new_folder(spark, 'output')}/model")
+    output = output or new_folder(spark, "output")
 
     def report(fold: int) -> tuple:
         held_out = models[fold].score(folds.held_out(fold))
@@ -52,7 +52,11 @@ def train_model(
         kept = fold == settings.kept_fold
         return fold, train.rows, valid.rows, train.accuracy, valid.accuracy, auc, kept
 
-    reports = in_parallel(spark, *[partial(report, fold) for fold in range(settings.folds)])
+    _, *reports = in_parallel(
+        spark,
+        partial(models[settings.kept_fold].save, f"{output}/model"),
+        *[partial(report, fold) for fold in range(settings.folds)],
+    )
     return small_table(spark, reports, FOLD_REPORT)
 
 

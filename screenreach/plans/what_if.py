@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from screenreach.functions import fields
 from screenreach.functions.rules import workload
+from screenreach.operators.deliveries import delivered_rows
 from screenreach.operators.history import gather_history
 from screenreach.operators.horizon import latest_exam_year, year_literal
 from screenreach.operators.joins import salted_join
@@ -74,22 +75,12 @@ def rule_backtest(
     )
 
 
-def route_changes(
-    spark: SparkSession,
-    data_dir: str,
-    since: datetime.date = datetime.date(2023, 1, 1),
-    rules: Rules = RULES,
+def _changed_entries(
+    invitees: DataFrame, before: dict[str, DataFrame], after: dict[str, DataFrame], rules: Rules
 ) -> DataFrame:
-    """List the entries whose reason is changed by the records delivered on or after a date."""
-    exams, calls, invitees = read_tables(spark, data_dir, "exams", "calls", "invitees")
-    earlier = F.col("load_date").isNull() | (F.col("load_date") < since)
-    old_exams = require_columns(exams, ["load_date"], "exams").where(earlier)
-    old_calls = require_columns(calls, ["load_date"], "calls").where(earlier)
-    old, new = in_parallel(
-        spark,
-        partial(_reasons, old_exams, old_calls, rules),
-        partial(_reasons, exams, calls, rules),
-    )
+    """The entries whose reason differs between some exams and calls and a superset of them."""
+    triages = [partial(_reasons, **records, rules=rules) for records in (before, after)]
+    old, new = in_parallel(invitees.sparkSession, *triages)
 
     old_reason, new_reason = F.col("old_reason"), F.col("new_reason")
     changed = (
@@ -106,3 +97,38 @@ def route_changes(
         new_reason,
         (workload(old_reason) != workload(new_reason)).alias("channel_changed"),
     )
+
+
+def route_changes(
+    spark: SparkSession,
+    data_dir: str,
+    since: datetime.date = datetime.date(2023, 1, 1),
+    rules: Rules = RULES,
+) -> DataFrame:
+    """List the entries whose reason is changed by the records delivered on or after a date.
+
+    Offices can then amend lists already handed out; ``channel_changed`` marks where they must.
+    """
+    exams, calls, invitees = read_tables(spark, data_dir, "exams", "calls", "invitees")
+    earlier = F.col("load_date").isNull() | (F.col("load_date") < since)
+    after = {"exams": exams, "calls": calls}
+    before = {
+        kind: require_columns(table, ["load_date"], kind).where(earlier)
+        for kind, table in after.items()
+    }
+    return _changed_entries(invitees, before, after, rules)
+
+
+def pending_upload_changes(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
+    """List the entries whose reason would change if the delivered files were loaded.
+
+    Check this before loading: a single exam dated in a new year moves everybody's threshold.
+    """
+    names = ("exams", "calls", "invitees", "uploads")
+    exams, calls, invitees, uploads = read_tables(spark, data_dir, *names)
+    before = {"exams": exams, "calls": calls}
+    after = {
+        kind: before[kind].unionByName(rows, allowMissingColumns=True)
+        for kind, rows in delivered_rows(uploads, **before).items()
+    }
+    return _changed_entries(invitees, before, after, rules)

@@ -9,6 +9,7 @@ from screenreach.plans import (
     calling,
     effort,
     evaluation,
+    intake,
     list_checks,
     lists,
     modelling,
@@ -23,6 +24,7 @@ from tests.examples import messy_records
 from tests.support import assert_matches_sql, bag, stated, write_tables
 
 EXACT_JOBS = [
+    intake.resent_uploads,
     preparation.latest_socio,
     preparation.prepare_exams,
     preparation.person_profile,

@@ -7,9 +7,10 @@ import random
 import pyarrow.parquet
 import pytest
 
-from screenreach.plans import intake
-from tests.examples import AWKWARD_TEXT, MISSING
-from tests.support import bag, write_tables
+from screenreach.plans import intake, what_if
+from screenreach.sources.tables import read_table
+from tests.examples import AWKWARD_TEXT, MISSING, WORKED, WORKED_REASONS
+from tests.support import bag, connect, stated, write_tables
 
 REQUIRED = {
     "exams": [["ID"], ["年齡"], ["現住行政區", "現住地行政區"], ["篩檢日期"], ["篩檢結果"]],
@@ -122,3 +123,48 @@ def test_invitation_lists_keep_every_cell(spark, data_dir):
         for column, (name, cell) in enumerate(zip(header, fields), 1)
     ]
     assert bag(intake.read_invitee_files(spark, data_dir)) == bag(expected)
+
+
+def test_a_delivery_continues_the_raw_tables_without_resent_files(spark, data_dir, tmp_path):
+    receipt = intake.load_uploads(spark, data_dir, str(tmp_path))
+    resent = {row["upload_id"] for row in stated("resent_uploads", data_dir)}
+    lines = []
+    for kind in READERS:
+        [(last,)] = connect(data_dir).sql(f"SELECT max(row_seq) FROM {kind}").fetchall()
+        records = sorted(rec for rec in valid_records(data_dir, kind) if rec[0] not in resent)
+        expected = [
+            (row_seq, *[None if value in MISSING else value for value in values], upload_id, number)
+            for row_seq, (upload_id, number, _, _, values) in enumerate(records, (last or 0) + 1)
+        ]
+        assert bag(read_table(spark, f"{tmp_path}/delivery", kind)) == bag(expected)
+        lines += [(*row[-2:], kind, row[0]) for row in expected]
+    assert bag(receipt) == bag(lines)
+
+
+def test_pending_files_change_verdicts_but_invalid_and_resent_ones_do_not(spark, tmp_path):
+    # L needs one more exam to be regular. I needs three, and would pass if these counted twice.
+    visits = ["L,51,臺南市東區,1120801,0", "I,57,臺南市東區,1110801,0", "I,58,臺南市東區,1120801,0"]
+    exams = "\n".join(["ID,年齡,現住行政區,篩檢日期,篩檢結果", *visits])
+    uploads = [
+        ("exams", exams),
+        ("exams", exams),
+        ("calls", "ID,area,invite_items,trace_time,state\nG,,3,112,5\nF,,3,112,9"),
+        ("calls", "ID,area,trace_time,state\nJ,北區,112,12"),
+    ]
+    data_dir = write_tables(tmp_path, **WORKED, uploads=uploads)
+    changes = sorted(what_if.pending_upload_changes(spark, data_dir).collect())
+    assert changes == [
+        (6, "F", "refused", "scored", True),
+        (7, "G", "scored", "refused", True),
+        # I's new exams take the district's only row out of the training set.
+        (9, "I", "scored", "unseen_district", True),
+        (12, "L", "scored", "regular", True),
+    ]
+
+    loaded = WORKED | {
+        "exams": WORKED["exams"] + [visit.split(",") for visit in visits],
+        "calls": WORKED["calls"] + [("G", None, "3", "112", "5"), ("F", None, "3", "112", "9")],
+    }
+    verdicts = stated("triage_invitees", write_tables(tmp_path, **loaded))
+    reasons = {row["id"]: row["reason"] for row in verdicts}
+    assert reasons == WORKED_REASONS | {row.id: row.new_reason for row in changes}
