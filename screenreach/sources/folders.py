@@ -3,6 +3,7 @@
 import json
 import uuid
 
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import SparkSession
 
 from screenreach.errors import SetupError
@@ -19,6 +20,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def require_spellable(spark: SparkSession, path: str) -> None:
+    """Raise if Java could not name the local path, as happens in a locale without UTF-8."""
+    file_system, _ = _locate(spark, path)
+    try:
+        if file_system.getScheme() == "file":
+            spark._jvm.java.io.File(path).toPath()
+    except IllegalArgumentException as error:
+        raise SetupError(f"To write {path}, start Spark with LC_ALL=C.UTF-8.") from error
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The name that sorts last among the files or folders matching a glob pattern, if any."""
     file_system, location = _locate(spark, pattern)

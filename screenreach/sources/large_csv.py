@@ -9,24 +9,32 @@ together are then joined. That costs a shuffle of the text, so it is only for la
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from screenreach.operators.joins import Lookup
+from screenreach.session import materialise
+
+# Few enough lines for a window to hold a block in memory.
+BLOCK_LINES = 4_000
+
 # Any number of finished fields, then one whose quotes are still open at the end of the line.
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 _LEFT_OPEN = rf'\A(?:(?:"{_IN_QUOTES}"|(?!"))[^,]*+,)*+"{_IN_QUOTES}\z'
 
-_BLOCK = ["file_path", "file_block_start"]
-
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
     """Each line, and whether it ends in quotes when begun outside (``opens``) or in (``stays``)."""
-    text = F.col("value")
-    has_quote = text.contains('"')
-    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        *[f"_metadata.{name}" for name in _BLOCK],
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        "value",
+        "_metadata.file_path",
+        F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line_no"),
-        text,
-        (has_quote & text.rlike(_LEFT_OPEN)).alias("opens"),
-        (~has_quote | F.concat(F.lit('"'), text).rlike(_LEFT_OPEN)).alias("stays"),
-        text.isin("", "\r").alias("is_blank"),
+    )
+    text, block_no = F.col("value"), F.expr(f"line_no div {BLOCK_LINES}")
+    return lines.withColumns(
+        {
+            "block": F.concat_ws(":", block_no, "split", "file_path"),
+            "opens": text.contains('"') & text.rlike(_LEFT_OPEN),
+            "stays": ~text.contains('"') | F.concat(F.lit('"'), text).rlike(_LEFT_OPEN),
+        }
     )
 
 
@@ -36,56 +44,69 @@ def _chained(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
     A step either keeps the state, flips it, or sets it whatever it was. So the state after it is
     the last one set, or else the initial one, flipped as often as happened since.
     """
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     opens, stays, flipped = F.col("opens"), F.col("stays"), F.col("flipped")
-    last_set = F.last(F.when(opens == stays, opens != flipped), ignorenulls=True).over(in_order)
+    last_set = F.last(F.when(opens == stays, opens != flipped), ignorenulls=True).over(so_far)
 
     def state_from(inside: bool) -> Column:
         return F.coalesce(last_set, F.lit(inside)) != flipped
 
-    counted = steps.withColumn("flipped", F.count_if(opens & ~stays).over(in_order) % 2 == 1)
+    counted = steps.withColumn("flipped", F.count_if(opens & ~stays).over(so_far) % 2 == 1)
     return counted.withColumns({"opens": state_from(False), "stays": state_from(True)})
 
 
-def _ends_record(ends_inside: Column) -> Column:
-    return ~ends_inside & ~F.col("is_blank")
+def _followed_both_ways(lines: DataFrame) -> DataFrame:
+    """Add what each line is ``if_outside`` and ``if_inside`` quotes at the start of its block."""
+    in_block = Window.partitionBy("block").orderBy("line_no")
+    before = in_block.rowsBetween(Window.unboundedPreceding, -1)
+
+    def reading(ends_inside: Column, block_starts_inside: bool) -> Column:
+        starts_inside = F.lag(ends_inside, default=block_starts_inside).over(in_block)
+        ends_record = ~ends_inside & ~F.col("value").isin("", "\r")
+        return F.struct(
+            (starts_inside | ends_inside).alias("is_part"),
+            ends_record.alias("ends_record"),
+            F.count_if(ends_record).over(before).alias("place_in_block"),
+        )
+
+    return _chained(lines, in_block).withColumns(
+        {"if_outside": reading(F.col("opens"), False), "if_inside": reading(F.col("stays"), True)}
+    )
+
+
+def _as_it_is() -> Column:
+    return F.when(F.col("starts_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
 
 
 def _block_starts(lines: DataFrame) -> DataFrame:
     """Per block: whether it ``starts_inside`` quotes, and its file's ``earlier_records``."""
-    blocks = lines.groupBy(*_BLOCK).agg(
-        F.max_by("opens", "line_no").alias("opens"),
-        F.max_by("stays", "line_no").alias("stays"),
-        F.count_if(_ends_record(F.col("opens"))).alias("if_outside"),
-        F.count_if(_ends_record(F.col("stays"))).alias("if_inside"),
+    blocks = lines.groupBy("block", "file_path", "split").agg(
+        F.min("line_no").alias("line_no"),
+        *[F.max_by(state, "line_no").alias(state) for state in ("opens", "stays")],
+        *[F.count_if(f"{case}.ends_record").alias(case) for case in ("if_outside", "if_inside")],
     )
-    in_file = Window.partitionBy("file_path").orderBy("file_block_start")
-    records = F.when(F.col("starts_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
+    in_file = Window.partitionBy("file_path").orderBy("split", "line_no")
     return (
         _chained(blocks, in_file)
         .withColumn("starts_inside", F.lag("opens", default=False).over(in_file))
-        .withColumn("earlier_records", F.sum(records).over(in_file) - records)
-        .select(*_BLOCK, "starts_inside", "earlier_records")
+        .withColumn("earlier_records", F.sum(_as_it_is()).over(in_file) - _as_it_is())
+        .select("block", "starts_inside", "earlier_records")
     )
 
 
 def split_records(spark: SparkSession, path: str) -> DataFrame:
     """Each ``record`` as text, with its ``file_path`` and its ``place``; a header's is 0."""
-    in_block = Window.partitionBy(*_BLOCK).orderBy("line_no")
-    lines = _chained(_lines(spark, path), in_block)
-
-    starts_inside = F.col("starts_inside")
-    ends_inside = F.when(starts_inside, F.col("stays")).otherwise(F.col("opens"))
-    before = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    placed = lines.join(_block_starts(lines), _BLOCK, "left").withColumns(
-        {
-            "place": F.col("earlier_records") + F.count_if(_ends_record(ends_inside)).over(before),
-            "is_part": ends_inside | F.coalesce(F.lag(ends_inside).over(in_block), starts_inside),
-        }
+    lines = materialise(_followed_both_ways(_lines(spark, path)))
+    starts = Lookup.measure(materialise(_block_starts(lines)), "block")
+    placed = (
+        starts.attach(lines, spread_by=["line_no"])
+        .withColumn("line", _as_it_is())
+        .withColumn("place", F.col("earlier_records") + F.col("line.place_in_block"))
     )
 
-    parts = F.sort_array(F.collect_list(F.struct("file_block_start", "line_no", "value")))
-    joined = placed.where("is_part").groupBy("file_path", "place")
+    parts = F.sort_array(F.collect_list(F.struct("split", "line_no", "value")))
+    joined = placed.where("line.is_part").groupBy("file_path", "place")
     joined = joined.agg(F.array_join(parts["value"], "\n").alias("value"))
-    whole = placed.where(~F.col("is_part") & ~F.col("is_blank"))
+    whole = placed.where("line.ends_record AND NOT line.is_part")
     records = whole.select(*joined.columns).union(joined)
     return records.select("file_path", "place", F.rtrim("value", F.lit("\r")).alias("record"))

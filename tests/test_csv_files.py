@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from screenreach.sources import csv_files
+from screenreach.sources import csv_files, large_csv
 from screenreach.sources.csv_files import CsvInput
 from tests.examples import AWKWARD_TEXT
 from tests.support import configured, write_file
@@ -18,7 +18,9 @@ HEADER = ["ID", "EDUCATION", "ECONMIC"]
 @pytest.fixture
 def in_blocks(spark, monkeypatch):
     """Treat every file as large, with blocks so small that most start in the middle of a record."""
-    monkeypatch.setattr(csv_files, "LARGEST_WHOLE_FILE", 0)
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 0)
+    monkeypatch.setattr(csv_files, "BLOCK_READING_COST", 0)
+    monkeypatch.setattr(large_csv, "BLOCK_LINES", 5)
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "97"}):
         yield
 
@@ -34,16 +36,27 @@ def fields_in_order(source: CsvInput) -> list[list[str]]:
     return [[value or "" for value in row.entry] for row in sorted(source.read().collect())]
 
 
-def test_awkward_fields_come_back_unchanged_and_in_order(read, tmp_path):
+def awkward_records() -> list[list[str]]:
     rng = random.Random(5)
     # Some fields fill whole blocks, with lines that look like records or like the end of a field.
     texts = [*AWKWARD_TEXT, "a,b,c\n" * 60, '",\n"' * 60, "x" * 250]
-    records = [[value or "" for value in rng.choices(texts, k=3)] for _ in range(80)]
-    source = read(write_file(tmp_path / "a.csv", [HEADER, *records]))
-    assert fields_in_order(source) == records
+    return [[value or "" for value in rng.choices(texts, k=3)] for _ in range(80)]
+
+
+def test_awkward_fields_come_back_unchanged_and_in_order(read, tmp_path):
+    source = read(write_file(tmp_path / "a.csv", [HEADER, *awkward_records()]))
+    assert fields_in_order(source) == awkward_records()
     assert sorted(row.row_seq for row in source.read().collect()) == list(range(1, 81))
 
 
+def test_a_crlf_file_keeps_its_fields_up_to_the_kind_of_line_break(read, tmp_path):
+    def with_line_feeds(records: list[list[str]]) -> list[list[str]]:
+        return [[value.replace("\r\n", "\n") for value in record] for record in records]
+
+    source = read(write_file(tmp_path / "a.csv", [HEADER, *awkward_records()], ending="\r\n"))
+    assert with_line_feeds(fields_in_order(source)) == with_line_feeds(awkward_records())
+
+
 def test_stray_quotes_and_empty_lines_join_no_records(read, tmp_path):
     text = '\nID,EDUCATION,ECONMIC\n' + 'A,5" tall,1\n\nB,"two\n\nlines",2\nC\n' * 20 + "D,,3"
     (tmp_path / "a.csv").write_text(text)
