@@ -9,7 +9,7 @@ from screenreach.session import shuffle_partitions
 
 # A key is salted from about this many rows on. The rows are counted on a sample, which only
 # steers where rows go: a join returns the same rows whichever keys are salted.
-HOT_KEY_ROWS = 10_000
+HOT_KEY_ROWS = 1_000
 HOT_KEY_SAMPLE = 0.01
 
 # Any key beyond the heaviest thousand holds under a thousandth of the rows, and joins unsalted.

@@ -92,6 +92,11 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert bag(result) == bag(expected.fetchall())
 
 
+def initial_plan(rows: DataFrame) -> str:
+    """The physical plan that Spark starts with, which decides what it shuffles first."""
+    return rows._jdf.queryExecution().sparkPlan().toString()
+
+
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan that Spark settles on when it computes the rows."""
     rows.collect()

@@ -9,8 +9,8 @@ from screenreach.operators.calls import CALL_YEAR_COLUMNS
 from screenreach.operators.exams import home_districts
 from screenreach.plans.sql import statement
 from screenreach.sources.keyed_table import REMOVED, KeyedTable
-from screenreach.sources.tables import read_table, read_tables, small_table
-from tests.support import assert_matches_sql, raw_table
+from screenreach.sources.tables import read_table, read_tables, small_table, store_table
+from tests.support import assert_matches_sql, initial_plan, raw_table
 
 # Out of order, and with two deliveries sent again.
 ARRIVALS = (2, 0, 2, 1, 0)
@@ -94,3 +94,12 @@ def test_a_failed_batch_leaves_the_table_as_it_was_and_can_be_retried(spark, tmp
 
     table.upsert(11, spark.range(2, 4).withColumn("value", F.lit(2)))
     assert dict(table.read().collect()) == {0: 1, 1: 1, 2: 2, 3: 2}
+
+
+def test_a_few_keys_are_read_without_shuffling_the_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ("id",))
+    table.upsert(1, spark.range(1000).withColumn("value", F.lit(1)))
+    table.upsert(2, spark.range(2).withColumns({"value": F.lit(2), REMOVED: F.col("id") == 0}))
+    found = table.read(store_table(spark.range(-1, 3), None, "keys"))
+    assert "BroadcastHashJoin" in initial_plan(found)
+    assert dict(found.collect()) == {1: 2, 2: 1}

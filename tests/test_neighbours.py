@@ -10,10 +10,11 @@ from screenreach.model.features import FeatureLayout
 from screenreach.model.folds import ROW_KEY
 from screenreach.model.neighbours import neighbour_pairs
 from screenreach.model.oversampling import LabelCounts, balance
+from screenreach.operators import joins
 from screenreach.plans import training
 from screenreach.session import materialise
 from screenreach.sources.tables import small_table
-from tests.support import bag, stated
+from tests.support import bag, configured, stated
 
 SCHEMA = (
     "id string, call_year int, age int, exam_count bigint, latest_result int, district string, "
@@ -140,6 +141,15 @@ def test_search_is_exact(spark, shape):
     assert_exact(neighbour_pairs(rows, 5), as_dicts(rows))
 
 
+def test_search_is_exact_with_salting_and_without_broadcasts(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 1.0)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 4)
+    rows = table(spark, random_rows(200, 2) + copies(100) + OUTLIERS)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_exact(neighbour_pairs(rows, 5), as_dicts(rows))
+
+
 def test_minority_neighbours_are_exact(spark, sample_dir):
     assert_exact(training.minority_neighbours(spark, sample_dir), stated_minority(sample_dir))
 

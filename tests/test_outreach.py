@@ -110,6 +110,8 @@ def test_a_restart_finishes_the_run_and_a_rerun_replaces_it(spark, tmp_path):
     # A made-up half-written list that even carries Spark's success marker.
     write_file(output / NAMES["low_potential"] / "part-0.csv", [HEADERS["invitees"], ["A", "V"]])
     (output / NAMES["low_potential"] / "_SUCCESS").touch()
+    with pytest.raises(ReconciliationError, match="finished run"):
+        listed_entries(spark, str(output))
     routed, steps = run(spark, inputs, output)
     assert steps == list(NAMES)[3:]
     assert dict(routed.select("id", "reason").collect()) == WORKED_REASONS

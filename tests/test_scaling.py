@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from screenreach.errors import SetupError
 from screenreach.operators import joins
+from screenreach.operators.history import summarise_records
 from screenreach.operators.joins import Lookup, salted_join
 from screenreach.operators.ranking import first_rows, number_rows
 from screenreach.plans import intake, preparation, training
 from screenreach.session import materialise, new_folder, shared_folder
+from screenreach.sources.tables import read_tables
 from tests.support import bag, configured, executed_plan
 
 # Plan small data the way large data is planned.
@@ -82,6 +84,11 @@ def test_training_reads_each_table_once_and_only_the_columns_it_needs(spark, sam
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", plan)
 
 
+def test_the_history_reads_each_table_once(spark, sample_dir):
+    records = read_tables(spark, sample_dir, "exams", "calls", "socio")
+    assert executed_plan(summarise_records(*records)).count("FileScan") == 3
+
+
 def test_profiles_as_known_read_each_table_once(spark, sample_dir):
     assert executed_plan(training.profile_at_call(spark, sample_dir)).count("FileScan") == 3
 

@@ -26,7 +26,8 @@ def test_people_called_are_estimated_within_a_few_percent(spark, data_dir):
     for row in rows:
         so_far = [
             ids
-            for (area, year), ids in called.items() if area == row.area and year <= row.call_year
+            for (area, year), ids in called.items()
+            if area == row.area and year <= row.call_year
         ]
         assert row.people == pytest.approx(len(set(called[row[:2]])), rel=0.05, abs=2)
         assert row.people_to_date == pytest.approx(len(set().union(*so_far)), rel=0.05, abs=2)

@@ -1,5 +1,6 @@
 """Streams that are stopped, restarted and made to replay a batch, against the batch results."""
 
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -7,6 +8,7 @@ import pytest
 
 from screenreach.plans import intake
 from screenreach.plans.sql import statement
+from screenreach.sources.keyed_table import KeyedTable
 from screenreach.sources.lists import OutreachLists
 from screenreach.sources.tables import read_table, read_tables
 from screenreach.streaming import (
@@ -17,7 +19,7 @@ from screenreach.streaming import (
     PersonProfiles,
     UploadIntake,
 )
-from tests.support import SMALL_MODEL, assert_matches_sql, bag, raw_table, stated
+from tests.support import SMALL_MODEL, assert_matches_sql, bag, initial_plan, raw_table, stated
 
 
 class Feed:
@@ -83,6 +85,15 @@ def test_person_years_count_every_call_once(spark, messy_dir, feed):
     assert_matches_sql(job.table.read(), statement("prepare_call_years"), messy_dir)
 
 
+def test_a_small_batch_looks_up_homes_without_shuffling_them(spark, worked_dir, feed, monkeypatch):
+    plans = []
+    monkeypatch.setattr(KeyedTable, "upsert", lambda *call: plans.append(initial_plan(call[-1])))
+    calls, exams = read_tables(spark, worked_dir, "calls", "exams")
+    feed.deliver(calls, lambda stream: CallYears(spark, feed.output).writer(stream, exams))
+    (plan,) = plans
+    assert re.search("BroadcastHashJoin.*LeftSemi", plan)
+
+
 def test_do_not_call_list_follows_the_recent_states(spark, messy_dir, feed):
     calls, exams = read_tables(spark, messy_dir, "calls", "exams")
     job = DoNotCall(spark, feed.output)
