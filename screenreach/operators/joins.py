@@ -1,47 +1,72 @@
 """Joins that stay balanced when one key, such as a placeholder id, holds much of a table."""
 
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screenreach.session import shuffle_partitions
 
-# A key is salted from about this many rows on. The rows are counted on a sample, which only
+# No key is salted below about this many rows. The rows are counted on a sample, which only
 # steers where rows go: a join returns the same rows whichever keys are salted.
-HOT_KEY_ROWS = 1_000
+HOT_KEY_ROWS = 500
 HOT_KEY_SAMPLE = 0.01
 
-# Any key beyond the heaviest thousand holds under a thousandth of the rows, and joins unsalted.
-MAX_HOT_KEYS = 1_000
-MIN_SALTS = 64
+# A hot key is cut into slices, of which this many make up an even shuffle partition.
+SLICES_PER_PARTITION = 8
 
 BROADCAST_BYTES = 8 * 1024 * 1024
 
 
-def _hot_key_hashes(rows: DataFrame, key: str) -> list[int]:
-    counts = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0).groupBy(F.xxhash64(key)).count()
-    hot = counts.where(F.col("count") >= HOT_KEY_ROWS * HOT_KEY_SAMPLE)
-    return [key_hash for key_hash, _ in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys that would overfill a partition: their hashes, by the slices that they need."""
+
+    key: str
+    by_slices: dict[int, list[int]]
+
+    @classmethod
+    def find(cls, rows: DataFrame, key: str) -> "HotKeys":
+        """Size each key's slices by its share of a sample. Fewer keys than slices can need any."""
+        slices = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        sample = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0)
+        tally = sample.select(F.xxhash64(key).alias("key_hash")).rollup("key_hash").count()
+        counts = dict(tally.orderBy(F.desc("count")).take(slices + 1))
+        total = counts.pop(None, 0)
+        by_slices: dict[int, list[int]] = {}
+        for key_hash, count in counts.items():
+            if count >= HOT_KEY_ROWS * HOT_KEY_SAMPLE and count * slices > total:
+                needed = 2 ** math.ceil(math.log2(count * slices / total))
+                by_slices.setdefault(needed, []).append(key_hash)
+        return cls(key, by_slices)
+
+    def slices(self) -> Column:
+        """Into how many slices a row's key is cut, which is 1 unless it is hot."""
+        hot = [F.when(F.xxhash64(self.key).isin(keys), n) for n, keys in self.by_slices.items()]
+        return F.coalesce(*hot, F.lit(1)).cast("long")
+
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, spread_by: list[str], how: str = "left"
+    ) -> DataFrame:
+        """Left- or inner-join ``rows`` to a ``lookup`` of any size that has few rows per key.
+
+        The rows of a hot key are dealt over its slices by their ``spread_by`` columns, and only
+        that key's lookup rows are copied to meet them. The salt is a hash rather than a random
+        number, so a task that is run again sends every row the same way.
+        """
+        if not self.by_slices:
+            return rows.join(lookup, self.key, how)
+        dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), self.slices()))
+        copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), self.slices() - 1)))
+        return dealt.join(copied, [self.key, "_salt"], how).drop("_salt")
 
 
 def salted_join(
     rows: DataFrame, lookup: DataFrame, key: str, spread_by: list[str], how: str = "left"
 ) -> DataFrame:
-    """Left- or inner-join ``rows`` to a ``lookup`` of any size that has few rows per key.
-
-    The rows of a hot key are dealt over all shuffle partitions by their ``spread_by`` columns,
-    and only that key's lookup rows are copied to meet them. The salt is a hash rather than a
-    random number, so a task that is run again sends every row the same way.
-    """
-    hot = _hot_key_hashes(rows, key)
-    if not hot:
-        return rows.join(lookup, key, how)
-    ways = max(shuffle_partitions(rows.sparkSession), MIN_SALTS)
-    salts = F.when(F.xxhash64(key).isin(hot), ways).otherwise(1).cast("long")
-    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+    """Find the hot keys of ``rows``, and join as :meth:`HotKeys.join` does."""
+    return HotKeys.find(rows, key).join(rows, lookup, spread_by, how)
 
 
 def narrowed(table: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:

@@ -9,20 +9,21 @@ from pyspark.sql import SparkSession
 from screenreach.errors import SetupError
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path as that file system names it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def require_spellable(spark: SparkSession, path: str) -> None:
     """Raise if Java could not name the local path, as happens in a locale without UTF-8."""
-    file_system, _ = _locate(spark, path)
+    file_system, _ = locate(spark, path)
     try:
         if file_system.getScheme() == "file":
             spark._jvm.java.io.File(path).toPath()
@@ -32,15 +33,15 @@ def require_spellable(spark: SparkSession, path: str) -> None:
 
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The name that sorts last among the files or folders matching a glob pattern, if any."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     matches = file_system.globStatus(location)
     return matches[-1].getPath().getName() if matches else None
 
 
 def write_note(spark: SparkSession, path: str, content: dict) -> None:
     """Create a small JSON file that readers see either whole or not at all."""
-    file_system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{location.getParent().toString()}/.draft-{uuid.uuid4().hex}")
+    file_system, location = locate(spark, path)
+    _, draft = locate(spark, f"{location.getParent().toString()}/.draft-{uuid.uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
         stream.write(json.dumps(content).encode())
@@ -52,7 +53,7 @@ def write_note(spark: SparkSession, path: str, content: dict) -> None:
 
 def read_note(spark: SparkSession, path: str) -> dict:
     """Read a file made by :func:`write_note`."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return json.loads(stream.readAllBytes())
