@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from screenreach.llm import piece_codec
 from screenreach.llm.exact_dedup import find_copies
+from screenreach.llm.jaccard_join import near_duplicate_groups
 from screenreach.llm.language_id import fit_languages, identify_languages
 from screenreach.llm.packing import cut_pieces, pack_pieces
 from screenreach.llm.quality_classifier import fit_quality, score_quality
 from screenreach.llm.repetition import judge_repetition
 from screenreach.llm.runtime import tokenizer_file
 from screenreach.llm.sharding import shuffle_into_shards
+from screenreach.llm.substring_dedup import remove_repeats
 from screenreach.llm.token_counts import count_tokens
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -54,6 +56,22 @@ def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *counts, "base_failed", "kept", *repeats)
 
 
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document goes because an earlier one has the same 50 bytes in a row."""
+    return remove_repeats(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, at 85% similarity of their four-word shingles."""
+    return near_duplicate_groups(read_documents(spark, data_dir), shingle_words=4, similarity=0.85)
+
+
 EXACT_COPIES_SQL = r"""
 WITH normalised AS (
     SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS content
