@@ -46,27 +46,28 @@ class HotKeys:
         hot = [F.when(F.xxhash64(self.key).isin(keys), n) for n, keys in self.by_slices.items()]
         return F.coalesce(*hot, F.lit(1)).cast("long")
 
-    def join(
-        self, rows: DataFrame, lookup: DataFrame, spread_by: list[str], how: str = "left"
-    ) -> DataFrame:
-        """Left- or inner-join ``rows`` to a ``lookup`` of any size that has few rows per key.
-
-        The rows of a hot key are dealt over its slices by their ``spread_by`` columns, and only
-        that key's lookup rows are copied to meet them. The salt is a hash rather than a random
-        number, so a task that is run again sends every row the same way.
-        """
-        if not self.by_slices:
-            return rows.join(lookup, self.key, how)
-        dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), self.slices()))
-        copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), self.slices() - 1)))
-        return dealt.join(copied, [self.key, "_salt"], how).drop("_salt")
+
+def sliced_join(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: list[str], slices: Column, how: str
+) -> DataFrame:
+    """Deal each key's rows over its ``slices``, and copy only that key's lookup rows to meet them.
+
+    The salt is a hash of the ``spread_by`` columns rather than a random number, so a task that is
+    run again sends every row the same way.
+    """
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), slices))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices.cast("long") - 1)))
+    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 
 
 def salted_join(
     rows: DataFrame, lookup: DataFrame, key: str, spread_by: list[str], how: str = "left"
 ) -> DataFrame:
-    """Find the hot keys of ``rows``, and join as :meth:`HotKeys.join` does."""
-    return HotKeys.find(rows, key).join(rows, lookup, spread_by, how)
+    """Left- or inner-join ``rows`` to a ``lookup`` of any size that has few rows per key."""
+    hot = HotKeys.find(rows, key)
+    if not hot.by_slices:
+        return rows.join(lookup, key, how)
+    return sliced_join(rows, lookup, key, spread_by, hot.slices(), how)
 
 
 def narrowed(table: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:

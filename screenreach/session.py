@@ -1,5 +1,7 @@
 """The Spark session, its shared working folder, and ways to store and overlap work in it."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -35,6 +37,13 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def _temporary_folder() -> str:
+    """A new folder that goes when Python ends, as it will hold personal data."""
+    made = tempfile.mkdtemp(prefix="screenreach-")
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    return made
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the working folder that every executor can reach, and point checkpoints at it.
 
@@ -45,7 +54,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise SetupError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="screenreach-")
+        folder = _temporary_folder()
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
