@@ -6,7 +6,7 @@ class OutreachError(Exception):
 
 
 class InputError(OutreachError):
-    """An input, or a column that it must have, is absent."""
+    """An input is absent, lacks a column that it must have, or holds a faulty file."""
 
 
 class SetupError(OutreachError):

@@ -81,7 +81,7 @@ def potential_call_lists(
     """Write the high-potential and the low-potential call list, both from one model."""
     entries = list_entries(read_table(spark, data_dir, "invitees"))
     history = load_history(spark, data_dir, rules, codes=True)
-    verdicts = scored_verdicts(history, kept_model(history, settings, model_dir))
+    verdicts = scored_verdicts(history, kept_model(history, settings, model_dir), entries)
     scored = materialise(route_entries(entries, verdicts, rules).where(F.col("reason") == "scored"))
     listed = _write(scored, output, "high_potential", "low_potential")
     return listed.select("entry.*", "prob", "route")
