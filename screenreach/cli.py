@@ -9,8 +9,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from screenreach.errors import OutreachError
-from screenreach.incremental import merge_delivery
+from screenreach.errors import InputError, OutreachError
+from screenreach.incremental import RecordStore
 from screenreach.plans import (
     attendance,
     calling,
@@ -26,11 +26,11 @@ from screenreach.plans import (
     triage,
     what_if,
 )
-from screenreach.plans.outreach import import_inputs, run_outreach
+from screenreach.plans.outreach import import_inputs, input_faults, run_outreach
 from screenreach.session import build_session
 from screenreach.settings import read_settings
 from screenreach.sources.layouts import KINDS
-from screenreach.sources.tables import store_table
+from screenreach.sources.tables import read_table, store_table
 from screenreach.streaming.launch import STREAMS, start_stream
 
 JOB_MODULES = (
@@ -78,12 +78,25 @@ def _route(spark: SparkSession, options: argparse.Namespace) -> None:
     routed.groupBy("route", "reason").count().orderBy("route", "reason").show(truncate=False)
 
 
+def _check(spark: SparkSession, options: argparse.Namespace) -> None:
+    faults = store_table(input_faults(spark, **_input_paths(options)), options.output, "faults")
+    if count := faults.count():
+        faults.orderBy("file_path", "record_no").show(truncate=100)
+        raise InputError(f"The inputs have {count} faults, listed in {options.output}/faults.")
+
+
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     import_inputs(spark, options.output, **_input_paths(options))
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
-    merge_delivery(spark, options.data_dir, options.number, options.output, options.rules)
+    RecordStore(spark, options.store, options.rules).merge_folder(options.data_dir, options.number)
+
+
+def _triage_store(spark: SparkSession, options: argparse.Namespace) -> None:
+    invitees = read_table(spark, options.data_dir, "invitees")
+    triaged = RecordStore(spark, options.store, options.rules).triage(invitees)
+    store_table(triaged, f"{options.output}/results", "triage_store").show(truncate=40)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -134,16 +147,22 @@ def _parser() -> argparse.ArgumentParser:
 
     for command in (
         add_command("route", _route, "Turn four CSV inputs into the six outreach lists."),
+        add_command("check", _check, "List every fault in the files of four CSV inputs."),
         add_command("import", _import, "Store four CSV inputs as the raw tables that jobs read."),
     ):
         for kind in KINDS:
             command.add_argument(kind, help=f"CSV file, folder or glob of {kind}")
         command.add_argument("output", help="folder to write to")
 
-    command = add_command("merge", _merge, "Merge one delivery into the stored tables.")
+    command = add_command("merge", _merge, "Merge one delivery into the stored history.")
     command.add_argument("data_dir", help="folder with the delivery's raw Parquet tables")
     command.add_argument("number", type=int, help="number of the delivery; each is applied once")
-    command.add_argument("output", help="folder of the stored tables")
+    command.add_argument("store", help="folder of the stored history")
+
+    command = add_command("triage_store", _triage_store, "Triage a list from the stored history.")
+    command.add_argument("data_dir", help="folder with the raw Parquet table of invitees")
+    command.add_argument("store", help="folder of the stored history")
+    command.add_argument("output", help="folder to write to; the result is results/triage_store")
 
     command = add_command("stream", _stream, "Process the files that arrive in a folder.")
     command.add_argument("name", choices=STREAMS, help="streaming job to run")

@@ -6,18 +6,18 @@ order, and one that is sent again under the same number is ignored.
 
 from screenreach.incremental.merges import (
     merge_calls,
-    merge_delivery,
     merge_exams,
     merge_socio,
-    stored_homes,
+    store_homes,
     stored_profiles,
 )
+from screenreach.incremental.store import RecordStore
 
 __all__ = [
+    "RecordStore",
     "merge_calls",
-    "merge_delivery",
     "merge_exams",
     "merge_socio",
-    "stored_homes",
+    "store_homes",
     "stored_profiles",
 ]

@@ -4,22 +4,21 @@ A delivery is first reduced to one row per key, so only those rows meet the stor
 stored keeps the ``row_seq`` behind every "last" value, which lets a late row find its true place.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenreach.operators.calls import CALL_YEAR_COLUMNS, person_years
 from screenreach.operators.exams import (
     PROFILE_COLUMNS,
     as_profiles,
+    home_districts,
     identified_exams,
     merge_summaries,
     summarise_exams,
 )
-from screenreach.operators.joins import narrowed
 from screenreach.operators.socio import clean_statements, fill_codes, last_statements
 from screenreach.settings import RULES, Rules
 from screenreach.sources.keyed_table import KeyedTable
-from screenreach.sources.tables import read_tables
 
 
 def merge_socio(socio: DataFrame, batch_no: int, output: str) -> KeyedTable:
@@ -42,15 +41,23 @@ def _combine_years(years: DataFrame) -> DataFrame:
     )
 
 
+def store_homes(exams: DataFrame, output: str, rules: Rules = RULES) -> KeyedTable:
+    """Store the home districts of a complete table of exams as ``homes``, unless they are there."""
+    table = KeyedTable(exams.sparkSession, f"{output}/homes", ("id",))
+    table.upsert(0, home_districts(exams, rules))
+    return table
+
+
 def merge_calls(
-    calls: DataFrame, homes: DataFrame, batch_no: int, output: str, rules: Rules = RULES
+    calls: DataFrame, homes: KeyedTable, batch_no: int, output: str, rules: Rules = RULES
 ) -> KeyedTable:
-    """Merge raw calls into ``call_years``, filling missing areas from ``homes``.
+    """Merge raw calls into ``call_years``, filling missing areas from :func:`store_homes`.
 
-    ``homes`` comes from :func:`stored_homes`, or from ``home_districts`` over all exams.
+    The outcomes are final, so this suits exams that are complete. While exams are still arriving,
+    use a ``RecordStore``.
     """
     table = KeyedTable(calls.sparkSession, f"{output}/call_years", ("id", "call_year"))
-    years = person_years(calls, narrowed(homes, calls, ["id"]), rules)
+    years = person_years(calls, homes.read(calls), rules)
     stamps = [F.lit(batch_no).alias(name) for name in ("first_batch", "last_batch")]
     table.merge(batch_no, years.select(*CALL_YEAR_COLUMNS, "last_seq", *stamps), _combine_years)
     return table
@@ -81,21 +88,3 @@ def stored_profiles(people: KeyedTable) -> DataFrame:
     """The profiles in a table kept by :func:`merge_exams`, for everyone with an exam."""
     examined = as_profiles(people.read().dropna(subset="exam_count")).select("*", "statement.*")
     return fill_codes(examined).select("id", *PROFILE_COLUMNS, "first_year", "last_batch")
-
-
-def stored_homes(people: KeyedTable) -> DataFrame:
-    """The last known districts in a table kept by :func:`merge_exams`."""
-    return as_profiles(people.read()).select("id", "home").dropna()
-
-
-def merge_delivery(
-    spark: SparkSession, data_dir: str, batch_no: int, output: str, rules: Rules = RULES
-) -> None:
-    """Merge a folder of newly delivered exams, statements and calls into all three tables.
-
-    Missing call areas are filled from the exams merged so far, this delivery's included.
-    """
-    exams, socio, calls = read_tables(spark, data_dir, "exams", "socio", "calls")
-    merge_socio(socio, batch_no, output)
-    people = merge_exams(exams, socio, batch_no, output, rules)
-    merge_calls(calls, stored_homes(people), batch_no, output, rules)

@@ -121,6 +121,13 @@ def tally_calls(calls: DataFrame, rules: Rules = RULES) -> DataFrame:
     )
 
 
+def merge_tallies(tallies: DataFrame) -> DataFrame:
+    """Merge the tallies of each person and year: counts add up, and all else is a maximum."""
+    figures = [name for name in tallies.columns if name not in ("id", "call_year")]
+    merged = [(F.sum if name.endswith("_count") else F.max)(name).alias(name) for name in figures]
+    return tallies.groupBy("id", "call_year").agg(*merged)
+
+
 def settle_tallies(tallies: DataFrame, people: DataFrame) -> DataFrame:
     """Turn tallies into person-years, given ``people`` with one row per id and a ``home``.
 

@@ -31,11 +31,10 @@ def require_spellable(spark: SparkSession, path: str) -> None:
         raise SetupError(f"To write {path}, start Spark with LC_ALL=C.UTF-8.") from error
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The name that sorts last among the files or folders matching a glob pattern, if any."""
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted names of the files or folders that match a glob pattern."""
     file_system, location = locate(spark, pattern)
-    matches = file_system.globStatus(location)
-    return matches[-1].getPath().getName() if matches else None
+    return [status.getPath().getName() for status in file_system.globStatus(location) or ()]
 
 
 def write_note(spark: SparkSession, path: str, content: dict) -> None:

@@ -1,34 +1,38 @@
 """A Parquet table with one row per key that is updated batch by batch."""
 
+import math
 import uuid
-from collections.abc import Callable
+from bisect import bisect_left
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from screenreach.errors import InputError
 from screenreach.operators.joins import narrowed
-from screenreach.sources.folders import last_match, read_note, write_note
+from screenreach.session import shuffle_partitions
+from screenreach.sources.folders import exists, matches, read_note, write_note
 from screenreach.sources.tables import store_table
 
 # An optional boolean column of an update; where it is true, the key leaves the table.
 REMOVED = "_removed"
 
-_VERSION_DIGITS = 10
+# A batch compacts at most this share of the buckets.
+COMPACTED_SHARE = 1 / 8
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A snapshot and the later updates to it, for one writer and any number of readers.
-
-    An update writes only the rows that it changes, to a new folder, and then a small commit note
-    that lists the live folders. Readers follow the newest note, so a stop at any point leaves
-    the previous table readable, and a batch that already has a note is not applied again. After
-    ``max_updates`` updates the next one writes a new snapshot. Nothing is ever deleted: folders
-    that the newest note does not list are left to the storage's retention rules.
+    """Hash buckets of the first key, each a snapshot and later updates. There is one writer.
+
+    An update writes only the rows that it changes, to a new folder, and then a commit note that
+    lists each bucket's live folders. Readers follow the newest note, so a stop at any point leaves
+    the previous table readable, and no batch is applied twice. A batch reads only the buckets that
+    it touches, and gives some of those with ``max_updates`` updates a new snapshot. There are as
+    many buckets as the first writer had shuffle partitions. Nothing is ever deleted: folders that
+    the newest note does not list are left to the storage's retention rules.
     """
 
     spark: SparkSession
@@ -36,23 +40,30 @@ class KeyedTable:
     keys: tuple[str, ...]
     max_updates: int = 16
 
-    def _commit(self, batch: int | str = "*") -> str | None:
-        any_version = "?" * _VERSION_DIGITS
-        return last_match(self.spark, f"{self.folder}/_commits/{any_version}-{batch}.json")
+    def _note(self, version: int) -> str:
+        return f"{self.folder}/_commits/{version}.json"
 
     def _head(self) -> dict:
-        newest = self._commit()
-        if newest is None:
-            return {"version": 0, "parts": [], "facts": {}}
-        return read_note(self.spark, f"{self.folder}/_commits/{newest}")
+        """The newest note. Versions have no gaps, so it is found without listing them."""
+
+        def absent(version: int) -> bool:
+            return not exists(self.spark, self._note(version))
+
+        beyond = 1
+        while not absent(beyond):
+            beyond *= 2
+        if newest := bisect_left(range(beyond), True, beyond // 2 + 1, key=absent) - 1:
+            return read_note(self.spark, self._note(newest))
+        buckets = [[] for _ in range(shuffle_partitions(self.spark))]
+        return {"version": 0, "applied": [], "buckets": buckets, "facts": {}}
 
     def exists(self) -> bool:
         """Whether any batch has been applied."""
-        return self._commit() is not None
+        return exists(self.spark, self._note(1))
 
     def has_applied(self, batch: int) -> bool:
         """Whether the batch with this number has been applied."""
-        return self._commit(batch) is not None
+        return any(first <= batch <= last for first, last in self._head()["applied"])
 
     def facts(self) -> dict:
         """The table-wide values that were committed with the last update."""
@@ -61,59 +72,76 @@ class KeyedTable:
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
         """The current rows: all of them, or those whose keys occur in ``wanted``."""
         head = self._head()
-        if not head["parts"]:
+        if not head["version"]:
             raise InputError(f"No batch has been applied to {self.folder} yet.")
-        parts = self._parts(head)
-        rows = self._overlay(parts) if wanted is None else self._newest(parts, wanted)
-        return rows.where(~F.col(REMOVED)).drop(REMOVED)
-
-    def _parts(self, head: dict) -> list[DataFrame]:
-        reader = self.spark.read.schema(StructType.fromJson(head["schema"]))
-        return [reader.parquet(f"{self.folder}/{part}") for part in head["parts"]]
-
-    def _newest(self, parts: list[DataFrame], wanted: DataFrame | None = None) -> DataFrame:
-        """Each key's row in the last part that has one. A part has at most one row per key."""
-        numbered = [part.withColumn("_part", F.lit(no)) for no, part in enumerate(parts)]
-        rows = reduce(DataFrame.unionByName, numbered)
-        if wanted is not None:
-            rows = narrowed(rows, wanted, list(self.keys))
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_part")))
-        return rows.withColumn("_part", age).where("_part = 1").drop("_part")
-
-    def _overlay(self, parts: list[DataFrame]) -> DataFrame:
-        """Lay updates over a snapshot, which needs no shuffle of it while they are small."""
-        snapshot, *updates = parts
-        if not updates:
-            return snapshot
-        updated = reduce(DataFrame.union, [update.select(*self.keys) for update in updates])
-        untouched = snapshot.join(updated, list(self.keys), "left_anti")
-        return self._newest(updates).unionByName(untouched)
+        buckets = range(len(head["buckets"])) if wanted is None else self._touched(head, wanted)
+        return self._current(head, buckets, wanted).drop(REMOVED, "_version")
+
+    def _bucket(self, head: dict) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(len(head["buckets"])))
+
+    def _touched(self, head: dict, rows: DataFrame) -> set[int]:
+        return set(rows.agg(F.collect_set(self._bucket(head))).first()[0])
+
+    def _current(self, head: dict, buckets: Iterable[int], wanted: DataFrame | None) -> DataFrame:
+        """Lay the buckets' updates over their snapshots, which small updates never shuffle."""
+
+        def paths(parts: slice) -> list[str]:
+            live = [(no, part) for no in buckets for part in head["buckets"][no][parts]]
+            return [f"{self.folder}/{part}/_bucket={no}" for no, part in live]
+
+        def scan(folders: list[str]) -> DataFrame:
+            rows = self.spark.read.schema(StructType.fromJson(head["schema"])).parquet(*folders)
+            return rows if wanted is None else narrowed(rows, wanted, list(self.keys))
+
+        rows = scan(paths(slice(1)))
+        if later := paths(slice(1, None)):
+            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
+            newest = scan(later).withColumn("_age", age).where("_age = 1").drop("_age")
+            rows = newest.unionByName(rows.join(scan(later), list(self.keys), "left_anti"))
+        return rows.where(~F.col(REMOVED))
+
+    def _to_compact(self, head: dict, rows: DataFrame) -> set[int]:
+        buckets = head["buckets"]
+        due = {no for no, parts in enumerate(buckets) if len(parts) > self.max_updates}
+        longest = sorted(due and due & self._touched(head, rows), key=lambda no: -len(buckets[no]))
+        return set(longest[: math.ceil(COMPACTED_SHARE * len(buckets))])
 
     def upsert(self, batch: int, rows: DataFrame, facts: dict | None = None) -> None:
         """Insert, replace or remove the given rows, one per key, unless the batch was applied."""
         if self.has_applied(batch):
             return
-        head = self._head()
-        parts = head["parts"]
+        note = self._head()
+        version = note["version"] + 1
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
-        if len(parts) > self.max_updates:
-            rows = self._overlay([*self._parts(head), rows]).where(~F.col(REMOVED))
-            parts = []
-
-        version = head["version"] + 1
-        prefix = f"{version:0{_VERSION_DIGITS}d}"
-        part = f"{prefix}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.folder}/{part}")
-        note = {
-            "version": version,
-            "parts": [*parts, part],
-            "schema": rows.schema.jsonValue(),
-            "facts": facts or {},
-        }
-        write_note(self.spark, f"{self.folder}/_commits/{prefix}-{batch}.json", note)
-
-    def merge(self, batch: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        rows = rows.withColumn("_version", F.lit(version))
+        if compacted := self._to_compact(note, rows):
+            earlier = self._current(note, compacted, None)
+            rows = rows.unionByName(earlier.join(rows, list(self.keys), "left_anti"))
+
+        part = f"{version}-{uuid.uuid4().hex[:12]}"
+        dealt = rows.withColumn("_bucket", self._bucket(note)).hint("rebalance", "_bucket")
+        in_order = dealt.sortWithinPartitions("_bucket", *self.keys)
+        in_order.write.parquet(f"{self.folder}/{part}", partitionBy="_bucket")
+
+        for no in compacted:
+            note["buckets"][no] = []
+        for name in matches(self.spark, f"{self.folder}/{part}/_bucket=*"):
+            note["buckets"][int(name.removeprefix("_bucket="))].append(part)
+        applied = note["applied"]
+        follows = applied and applied[-1][1] == batch - 1
+        applied.append([applied.pop()[0] if follows else batch, batch])
+        note |= {"version": version, "schema": rows.schema.jsonValue(), "facts": facts or {}}
+        write_note(self.spark, self._note(version), note)
+
+    def merge(
+        self,
+        batch: int,
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        facts: dict | None = None,
+    ) -> None:
         """Fold a batch's rows, one per key, into the stored ones, unless the batch was applied.
 
         ``combine`` gets the new rows together with the stored rows of the same keys, and must
@@ -125,4 +153,4 @@ class KeyedTable:
             # As files the batch has a known size, so a small one is looked up without a shuffle.
             rows = store_table(rows, None, "batch")
             rows = combine(self.read(rows).unionByName(rows))
-        self.upsert(batch, rows)
+        self.upsert(batch, rows, facts)

@@ -4,7 +4,8 @@ A job is made for an ``output`` folder, which holds its results and its saved pr
 ``writer`` takes the streaming input and returns a ``DataStreamWriter``; the caller picks a trigger
 and starts it. Started again on the same folder, a job carries on where it stopped, and a batch
 that Spark replays after a crash is written only once. There are no watermarks: records turn up
-years late, and every one of them counts.
+years late, and every one of them counts. A restart with other complete tables, rules or model is
+refused, because the results so far rest on the old ones.
 """
 
 from screenreach.streaming.calls import CallCleaning, CallYears, DoNotCall

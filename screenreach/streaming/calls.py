@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from screenreach.functions import fields
 from screenreach.functions.rules import block_reason
 from screenreach.functions.text import is_missing, present
 from screenreach.operators.calls import (
@@ -23,14 +22,14 @@ from screenreach.operators.calls import (
     tally_calls,
 )
 from screenreach.operators.exams import home_districts
-from screenreach.operators.horizon import Horizon, is_recent, year_literal
-from screenreach.operators.joins import narrowed
+from screenreach.operators.horizon import Horizon, is_recent, latest_exam_year, year_literal
 from screenreach.sources.keyed_table import REMOVED, KeyedTable
 from screenreach.streaming.job import StreamJob, cached
 
 
 class _CallJob(StreamJob):
-    def _homes(self, exams: DataFrame) -> DataFrame:
+    def _homes(self, exams: DataFrame) -> KeyedTable:
+        self._require_unchanged(exams=exams.select("row_seq", "id", "address", "exam_date"))
         return self._lookup("homes", lambda: home_districts(exams, self.rules))
 
 
@@ -42,7 +41,7 @@ class CallCleaning(_CallJob):
         homes = self._homes(exams)
 
         def clean(arrived: DataFrame, batch: int) -> None:
-            needed = narrowed(homes, arrived.where(is_missing(F.col("area"))), ["id"])
+            needed = homes.read(arrived.where(is_missing(F.col("area"))))
             with cached(screen_calls(arrived, needed, self.rules)) as screened:
                 self._append(batch, clean_calls=accepted(screened), quarantine=rejected(screened))
 
@@ -80,7 +79,7 @@ class CallYears(_CallJob):
         homes = self._homes(exams)
 
         def publish(changed: DataFrame, batch: int) -> None:
-            years = settle_tallies(changed, narrowed(homes, changed, ["id"]))
+            years = settle_tallies(changed, homes.read(changed))
             self.table.upsert(batch, years.select(*CALL_YEAR_COLUMNS))
 
         return self._each_change(tally_calls(calls, self.rules), publish)
@@ -102,8 +101,7 @@ class DoNotCall(_CallJob):
     def writer(self, calls: DataFrame, exams: DataFrame) -> DataStreamWriter:
         """Set up the job over a stream of raw calls."""
         homes = self._homes(exams)
-        newest = F.max(fields.leading_year(F.col("exam_date"))).alias("latest_year")
-        start = Horizon(self._lookup("latest_year", lambda: exams.agg(newest)).first()[0])
+        start = Horizon(latest_exam_year(exams))
         standings = self._keyed("standings", "id")
 
         def looks_back(horizon: Horizon) -> bool:
@@ -113,7 +111,7 @@ class DoNotCall(_CallJob):
             before = start.including(Horizon(**self.table.facts()))
             logged = changed.agg(F.min("first_logged"), F.max("last_logged")).first()
             after = before.including(Horizon(None, *logged))
-            people = self._standings(changed, narrowed(homes, changed, ["id"]))
+            people = self._standings(changed, homes.read(changed))
             if not looks_back(before):
                 standings.upsert(batch, people)
                 people = standings.read() if looks_back(after) else people

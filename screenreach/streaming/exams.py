@@ -7,7 +7,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from screenreach.functions.rules import is_regular, regularity_threshold
 from screenreach.operators.exams import PROFILE_COLUMNS, as_profiles, clean_exams, summarise_exams
 from screenreach.operators.horizon import Horizon, year_literal
-from screenreach.operators.joins import narrowed
 from screenreach.operators.socio import current_codes, fill_codes
 from screenreach.sources.keyed_table import KeyedTable
 from screenreach.streaming.job import StreamJob
@@ -27,6 +26,7 @@ class PersonProfiles(StreamJob):
 
     def writer(self, exams: DataFrame, socio: DataFrame) -> DataStreamWriter:
         """Set up the job over a stream of raw exams and a complete table of statements."""
+        self._require_unchanged(socio=socio)
         codes = self._lookup("codes", lambda: current_codes(socio))
 
         def publish(changed: DataFrame, batch: int) -> None:
@@ -36,7 +36,7 @@ class PersonProfiles(StreamJob):
             regular = is_regular(F.col("exam_count"), regularity_threshold(span))
 
             people = as_profiles(changed.dropna(subset="id"))
-            people = people.join(narrowed(codes, changed, ["id"]), "id", "left")
+            people = people.join(codes.read(changed), "id", "left")
             profiles = fill_codes(people).select("id", *PROFILE_COLUMNS, "first_year")
             if after != before and self.table.exists():
                 lapsed = self.table.read().where(F.col("is_regular") != regular).drop("is_regular")

@@ -1,6 +1,7 @@
 """Routing invitees as they are added to the list."""
 
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,7 +10,6 @@ from screenreach.model.boosting import ReceptivenessModel
 from screenreach.model.scoring import ROUTING_COLUMNS, route_entries, scored_verdicts
 from screenreach.model.validation import fit_kept_model
 from screenreach.operators.history import gather_history
-from screenreach.operators.joins import narrowed
 from screenreach.operators.triage import list_entries
 from screenreach.session import in_parallel
 from screenreach.settings import MODEL_SETTINGS, ModelSettings
@@ -37,19 +37,22 @@ class InviteeRouting(StreamJob):
 
         Without ``model_dir``, the first start fits a model and saves it as ``model``.
         """
+        given = model_dir and ReceptivenessModel.load(self.spark, model_dir, self.rules)
+        scoring = sha256(given.trees.toDebugString.encode()).hexdigest() if given else settings
+        self._require_unchanged(scoring, exams=exams, socio=socio, calls=calls)
 
         def judge_everyone() -> DataFrame:
             history = gather_history(exams, calls, socio, self.rules)
-            folder = model_dir or f"{self.output}/model"
-            if model_dir is None:
-                fit_kept_model(history, settings).save(folder)
-            return scored_verdicts(history, ReceptivenessModel.load(self.spark, folder, self.rules))
+            model = given or fit_kept_model(history, settings)
+            if not given:
+                model.save(f"{self.output}/model")
+            return scored_verdicts(history, model)
 
         lists = OutreachLists(self.spark, self.output, invitees.columns)
         verdicts = self._lookup("verdicts", judge_everyone)
 
         def route(arrived: DataFrame, batch: int) -> None:
-            listed = narrowed(verdicts, arrived, ["id"])
+            listed = verdicts.read(arrived)
             with cached(route_entries(list_entries(arrived), listed, self.rules)) as routed:
                 self._append(batch, routing=routed.select(*ROUTING_COLUMNS))
                 writes = [partial(lists.write, routed, name, f"batch-{batch}") for name in ROUTES]

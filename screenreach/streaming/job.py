@@ -6,12 +6,15 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from screenreach.errors import SetupError
 from screenreach.session import in_parallel, materialise
 from screenreach.settings import RULES, Rules
+from screenreach.sources.folders import exists, read_note, write_note
 from screenreach.sources.keyed_table import KeyedTable
-from screenreach.sources.tables import store_once, store_table
+from screenreach.sources.tables import store_table
 
 
 @contextmanager
@@ -50,9 +53,28 @@ class StreamJob:
 
         return self._each_batch(aggregate, update).outputMode("update")
 
-    def _lookup(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """A static side, stored at the first start so that every batch and replay sees the same."""
-        return store_once(self.spark, f"{self.output}/lookups", name, build)
+    def _lookup(self, name: str, build: Callable[[], DataFrame]) -> KeyedTable:
+        """A static side by ``id``, stored at the first start for batches to read in parts."""
+        table = self._keyed(f"lookups/{name}", "id")
+        if not table.exists():
+            table.upsert(0, build())
+        return table
+
+    def _require_unchanged(self, *settings: object, **tables: DataFrame) -> None:
+        """Note what the results rest on, and refuse a restart that would mix them with others."""
+        totals = [
+            table.agg(F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20)"))).first()[0]
+            for table in tables.values()
+        ]
+        basis = dict(zip(tables, map(str, totals))) | {"settings": repr((self.rules, *settings))}
+        note = f"{self.output}/_basis.json"
+        if not exists(self.spark, note):
+            write_note(self.spark, note, basis)
+        elif changed := dict(basis.items() ^ read_note(self.spark, note).items()):
+            raise SetupError(
+                f"The stream in {self.output} was started with other {', '.join(sorted(changed))}. "
+                "Give it a new output folder, in which it will work off its whole inbox again."
+            )
 
     def _keyed(self, name: str, *keys: str) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.output}/{name}", keys)

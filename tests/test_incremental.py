@@ -1,13 +1,24 @@
 """Stored tables that are updated by deliveries, against a computation over all rows at once."""
 
+import re
+from functools import partial
+from itertools import permutations
+
 import pytest
 from pyspark.sql import functions as F
 
 from screenreach.errors import InputError
-from screenreach.incremental import merge_calls, merge_exams, merge_socio, stored_profiles
+from screenreach.incremental import (
+    RecordStore,
+    merge_calls,
+    merge_exams,
+    merge_socio,
+    store_homes,
+    stored_profiles,
+)
 from screenreach.operators.calls import CALL_YEAR_COLUMNS
-from screenreach.operators.exams import home_districts
 from screenreach.plans.sql import statement
+from screenreach.session import in_parallel
 from screenreach.sources.keyed_table import REMOVED, KeyedTable
 from screenreach.sources.tables import read_table, read_tables, small_table, store_table
 from tests.support import assert_matches_sql, initial_plan, raw_table
@@ -32,8 +43,9 @@ def test_socio_deliveries_add_up_to_the_latest_codes(spark, messy_dir, tmp_path)
 
 def test_call_deliveries_add_up_to_the_person_years(spark, messy_dir, tmp_path):
     calls, exams = read_tables(spark, messy_dir, "calls", "exams")
+    homes = store_homes(exams, str(tmp_path))
     for number in ARRIVALS:
-        table = merge_calls(delivery(calls, number), home_districts(exams), number, str(tmp_path))
+        table = merge_calls(delivery(calls, number), homes, number, str(tmp_path))
     years = table.read()
     assert_matches_sql(years.select(*CALL_YEAR_COLUMNS), statement("prepare_call_years"), messy_dir)
     overused = years.where("id = 'X0' AND call_year = 110").first()
@@ -103,3 +115,54 @@ def test_a_few_keys_are_read_without_shuffling_the_table(spark, tmp_path):
     found = table.read(store_table(spark.range(-1, 3), None, "keys"))
     assert "BroadcastHashJoin" in initial_plan(found)
     assert dict(found.collect()) == {1: 2, 2: 1}
+
+
+def parts_by_bucket(rows) -> dict[str, set[int]]:
+    parts = {}
+    for file in rows.inputFiles():
+        if found := re.search(r"/(\d+)-\w+/_bucket=(\d+)/", file):
+            parts.setdefault(found[2], set()).add(int(found[1]))
+    return parts
+
+
+def test_one_person_reads_one_bucket_and_no_batch_rewrites_them_all(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ("id",), max_updates=1)
+    for batch in range(1, 5):
+        table.upsert(batch, spark.range(1000 // batch).withColumn("value", F.lit(batch)))
+    assert len(parts_by_bucket(table.read(spark.range(1)))) == 1
+    snapshots = sorted(min(parts) for parts in parts_by_bucket(table.read()).values())
+    assert snapshots == [1, 1, 1, 1, 1, 1, 3, 4]
+    assert sorted(table.read().collect()) == [
+        (key, max(batch for batch in range(1, 5) if key < 1000 // batch)) for key in range(1000)
+    ]
+
+
+def test_a_refusal_without_an_area_counts_in_every_order_of_delivery(spark, tmp_path):
+    deliveries = [
+        ("calls", [("A", None, "3", "111", "5")]),
+        ("exams", [("A", "50", "臺南市東區", "1000101", "0")]),
+        ("exams", [("A", "52", "臺南市北區", "1020101", "0")]),
+    ]
+
+    def years_after(order: tuple[int, ...]) -> list:
+        store = RecordStore(spark, str(tmp_path / "".join(map(str, order))))
+        for number in order:
+            kind, records = deliveries[number]
+            merge = store.merge_calls if kind == "calls" else store.merge_exams
+            merge(raw_table(spark, kind, records, first=number), number)
+        return store.call_years().collect()
+
+    results = in_parallel(spark, *[partial(years_after, one) for one in permutations(range(3))])
+    assert results == [[("A", 111, 5, 3, "北區", 1)]] * 6
+
+
+def test_a_store_triages_like_the_whole_tables(spark, messy_dir, tmp_path):
+    store = RecordStore(spark, str(tmp_path))
+    merges = {"calls": store.merge_calls, "socio": store.merge_socio, "exams": store.merge_exams}
+    for kind, merge in merges.items():
+        table = read_table(spark, messy_dir, kind)
+        for number in ARRIVALS:
+            merge(delivery(table, number), number)
+    triaged = store.triage(read_table(spark, messy_dir, "invitees"))
+    assert_matches_sql(triaged.select(triaged.columns[:7]), statement("triage_invitees"), messy_dir)
+    assert_matches_sql(store.call_years(), statement("prepare_call_years"), messy_dir)

@@ -8,9 +8,10 @@ import pytest
 
 from screenreach import cli
 from screenreach.errors import InputError, ModelError, ReconciliationError
+from screenreach.incremental import RecordStore
 from screenreach.plans import lists
 from screenreach.plans.outreach import listed_entries, run_outreach
-from screenreach.sources.csv_files import CsvInput
+from screenreach.sources.csv_inputs import CsvInput
 from screenreach.sources.keyed_table import KeyedTable
 from screenreach.sources.lists import OutreachLists
 from tests.examples import WORKED, WORKED_REASONS, messy_records
@@ -140,14 +141,16 @@ def test_a_restart_finishes_the_run_and_a_rerun_replaces_it(spark, tmp_path):
     ("rows", "message"),
     [
         (None, "socio input is absent"),
-        ([], "lacks required columns: ID, EDUCATION, ECONMIC"),
-        ([["ID", "EDUCATION", "ECONOMIC"]], "lacks required columns: ECONMIC"),
+        ([], "b.csv: empty"),
+        ([["ID", "EDUCATION", "ECONOMIC"]], r"b.csv: missing_columns \(ECONMIC\)"),
+        ([HEADERS["socio"], ["A", "1", "2", "more"]], r"record 1: too_many_fields \(more\)"),
     ],
 )
 def test_a_bad_input_stops_the_job_before_anything_is_written(spark, tmp_path, rows, message):
-    inputs = write_inputs(tmp_path, WORKED) | {"socio": str(tmp_path / "other.csv")}
+    inputs = write_inputs(tmp_path, WORKED) | {"socio": str(tmp_path / "socio")}
     if rows is not None:
-        write_file(tmp_path / "other.csv", rows)
+        write_file(tmp_path / "socio" / "a.csv", [HEADERS["socio"], *WORKED["socio"]])
+        write_file(tmp_path / "socio" / "b.csv", rows)
     with pytest.raises(InputError, match=message):
         run(spark, inputs, tmp_path / "lists")
     assert not (tmp_path / "lists").exists()
@@ -172,6 +175,7 @@ def test_a_single_list_is_replaced_and_keeps_its_header_when_empty(
 
 def test_the_command_line_imports_tables_and_runs_a_job(spark, tmp_path, capsys):
     inputs, tables = write_inputs(tmp_path, WORKED), str(tmp_path / "tables")
+    assert cli.main(["check", *inputs.values(), str(tmp_path)]) == 0
     assert cli.main(["import", *inputs.values(), tables]) == 0
     assert cli.main(["triage_invitees", tables, str(tmp_path)]) == 0
     stored = spark.read.parquet(f"{tmp_path}/results/triage_invitees")
@@ -190,9 +194,12 @@ def test_the_command_line_merges_and_streams(spark, worked_dir, tmp_path):
     assert cli.main(["stream", "call_years", inbox, worked_dir, f"{tmp_path}/streamed"]) == 0
 
     expected = stated("prepare_call_years", worked_dir)
-    for output in ("merged", "streamed"):
-        years = KeyedTable(spark, f"{tmp_path}/{output}/call_years", ("id", "call_year")).read()
-        assert bag(years.select(*expected[0])) == bag(row.values() for row in expected)
+    streamed = KeyedTable(spark, f"{tmp_path}/streamed/call_years", ("id", "call_year")).read()
+    for years in (RecordStore(spark, f"{tmp_path}/merged").call_years(), streamed):
+        assert bag(years) == bag(row.values() for row in expected)
+    assert cli.main(["triage_store", worked_dir, f"{tmp_path}/merged", str(tmp_path)]) == 0
+    triaged = spark.read.parquet(f"{tmp_path}/results/triage_store")
+    assert dict(triaged.select("id", "reason").collect()) == WORKED_REASONS
 
 
 def test_the_command_line_takes_settings_and_job_options(spark, worked_dir, tmp_path):

@@ -6,8 +6,10 @@ from pathlib import Path
 
 import pytest
 
+from screenreach.errors import SetupError
 from screenreach.plans import intake
 from screenreach.plans.sql import statement
+from screenreach.settings import Rules
 from screenreach.sources.keyed_table import KeyedTable
 from screenreach.sources.lists import OutreachLists
 from screenreach.sources.tables import read_table, read_tables
@@ -86,12 +88,27 @@ def test_person_years_count_every_call_once(spark, messy_dir, feed):
 
 
 def test_a_small_batch_looks_up_homes_without_shuffling_them(spark, worked_dir, feed, monkeypatch):
-    plans = []
-    monkeypatch.setattr(KeyedTable, "upsert", lambda *call: plans.append(initial_plan(call[-1])))
+    published, upsert = [], KeyedTable.upsert
+    monkeypatch.setattr(
+        KeyedTable, "upsert", lambda *call: published.append(call[2]) or upsert(*call)
+    )
+    calls, exams = read_tables(spark, worked_dir, "calls", "exams")
+    job = CallYears(spark, feed.output)
+    feed.deliver(calls.where("id = 'F'"), lambda stream: job.writer(stream, exams))
+    assert re.search("BroadcastHashJoin.*LeftSemi", initial_plan(published[-1]))
+    homes = list(Path(feed.output, "lookups").rglob("*.parquet"))
+    assert len(published[-1].inputFiles()) == 1 < len(homes)
+
+
+def test_a_restart_with_other_exams_or_rules_is_refused(spark, worked_dir, feed):
     calls, exams = read_tables(spark, worked_dir, "calls", "exams")
-    feed.deliver(calls, lambda stream: CallYears(spark, feed.output).writer(stream, exams))
-    (plan,) = plans
-    assert re.search("BroadcastHashJoin.*LeftSemi", plan)
+    stream = spark.readStream.schema(calls.schema).parquet(worked_dir)
+    DoNotCall(spark, feed.output).writer(stream, exams)
+    DoNotCall(spark, feed.output).writer(stream, exams.repartition(2))
+    with pytest.raises(SetupError, match="other exams"):
+        DoNotCall(spark, feed.output).writer(stream, exams.where("id != 'F'"))
+    with pytest.raises(SetupError, match="other settings"):
+        DoNotCall(spark, feed.output, Rules(lookback_years=3)).writer(stream, exams)
 
 
 def test_do_not_call_list_follows_the_recent_states(spark, messy_dir, feed):
