@@ -21,6 +21,16 @@ def leading_year(date: Column) -> Column:
     return integer(F.substring(date, 1, 3))
 
 
+def plausible(year: Column, rules: Rules = RULES) -> Column:
+    """The year, or null if it is too early or too late to be anything but a typing error."""
+    return F.when(year.between(*rules.plausible_years), year)
+
+
+def year_status(year: Column) -> Column:
+    """The label of a report's row for a :func:`plausible` year, or for all the others."""
+    return F.when(year.isNull(), "implausible year").otherwise("plausible").alias("year_status")
+
+
 def year_of(day: Column) -> Column:
     """The year of an ordinary date, counted as the records count theirs."""
     return F.year(day) - YEAR_ZERO

@@ -1,5 +1,6 @@
 """Turning delivered files into raw rows that can follow those already on record."""
 
+import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,10 @@ from screenreach.operators.joins import salted_join
 from screenreach.operators.ranking import number_rows
 from screenreach.session import in_parallel, materialise
 from screenreach.sources.layouts import TABLE_COLUMNS
-from screenreach.sources.uploads import inspect_uploads, upload_records
+from screenreach.sources.uploads import inspect_uploads, whole_records
+
+# The columns that loading adds to a record.
+_ADDED = ("other_fields", "upload_id", "record_no", "load_date")
 
 
 def resent_files(uploads: DataFrame) -> DataFrame:
@@ -27,20 +31,28 @@ def resent_files(uploads: DataFrame) -> DataFrame:
     )
 
 
-def delivered_rows(uploads: DataFrame, **tables: DataFrame) -> dict[str, DataFrame]:
-    """For each raw table, given by kind, the new rows in the valid files that were not resent.
+def delivered_rows(
+    uploads: DataFrame, load_date: datetime.date | None = None, **tables: DataFrame
+) -> dict[str, DataFrame]:
+    """For each raw table, given by kind, the rows of the valid files that are new to it.
 
-    Their ``row_seq`` carries on from the table's highest in order of delivery, so a delivered row
-    outranks an otherwise equal stored one. ``upload_id`` and ``record_no`` say where it came from.
+    A file is not new if it was resent, or if a row of the table already has its ``upload_id``. The
+    ``row_seq`` carries on from the table's highest in order of delivery, so a delivered row
+    outranks an otherwise equal stored one. The ``load_date`` is today unless one is given.
     """
-    fresh = uploads.join(resent_files(uploads), "upload_id", "left_anti")
-    inspected = materialise(inspect_uploads(fresh).drop("body"))
+    resent, inspected = resent_files(uploads).select("upload_id"), inspect_uploads(uploads)
+    stamp = F.lit(load_date or datetime.date.today()).alias("load_date")
 
     def following(kind: str, table: DataFrame) -> DataFrame:
+        skipped = resent
+        if "upload_id" in table.columns:
+            skipped = resent.union(table.select("upload_id").dropna().distinct())
+        optional = [name for name in table.columns if name not in (*TABLE_COLUMNS[kind], *_ADDED)]
+        records = whole_records(inspected, kind, optional).select(F.struct("*").alias("record"))
+        fresh = records.join(skipped, F.col("record.upload_id") == F.col("upload_id"), "left_anti")
+        numbered = number_rows(fresh, ["record.upload_id", "record.record_no"], "place")
         start = (table.agg(F.max("row_seq")).first()[0] or 0) + 1
-        rows = number_rows(upload_records(inspected, kind), ["upload_id", "record_no"], "row_seq")
-        rows = rows.withColumn("row_seq", F.col("row_seq") + start)
-        return rows.select(*TABLE_COLUMNS[kind], "upload_id", "record_no")
+        return numbered.select((F.col("place") + start).alias("row_seq"), "record.*", stamp)
 
     steps = [partial(following, kind, table) for kind, table in tables.items()]
     return dict(zip(tables, in_parallel(uploads.sparkSession, *steps)))

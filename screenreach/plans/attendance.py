@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from screenreach.functions.fields import plausible, year_status
 from screenreach.functions.text import shown
 from screenreach.operators.exams import clean_exams, person_profiles
 from screenreach.operators.horizon import latest_exam_year, year_literal
@@ -41,21 +42,26 @@ def cohort_retention(spark: SparkSession, data_dir: str, rules: Rules = RULES) -
     """Follow each year's newcomers, to see after how many years the programme loses them.
 
     ``people`` were screened that many ``years_on`` from their first exam, and ``last_seen`` of
-    them have not been back since.
+    them have not been back since. An implausible year starts and extends no cohort; one labelled
+    row counts the people who have such an exam.
     """
     year = F.col("exam_year")
+    years = F.array_distinct(F.transform("exam_years", lambda one: plausible(one, rules)))
+    first_year = F.when(year.isNotNull(), F.array_min("years"))
     # Everyone of a cohort is counted in its first year.
     cohort_size = F.max("people").over(Window.partitionBy("first_year"))
     return (
         person_profiles(read_table(spark, data_dir, "exams"), rules=rules)
-        .select("first_year", "last_year", F.explode("exam_years").alias("exam_year"))
-        .groupBy("first_year", (year - F.col("first_year")).alias("years_on"))
+        .select(years.alias("years"))
+        .withColumn("exam_year", F.explode("years"))
+        .groupBy(first_year.alias("first_year"), (year - first_year).alias("years_on"))
         .agg(
             F.count("*").alias("people"),
-            F.count_if(year == F.col("last_year")).alias("last_seen"),
+            F.count_if(year == F.array_max("years")).alias("last_seen"),
         )
         .withColumn("cohort_size", cohort_size)
         .withColumn("attend_rate", F.col("people") / F.col("cohort_size"))
+        .select("*", year_status(F.col("first_year")))
     )
 
 

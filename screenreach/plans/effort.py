@@ -49,7 +49,7 @@ def call_attempt_yield(spark: SparkSession, data_dir: str, rules: Rules = RULES)
 
     A person's attempts in a year are their clean calls in log order, up to the first receptive
     one. ``tried`` counts the people who got that many attempts; it was the last one for those
-    ``won`` and those ``given_up``.
+    ``won`` and those ``given_up``. An attempt that ended nobody's calls has its row too.
     """
     wins = F.col("state").isin(*rules.receptive_states)
     calls = materialise(
@@ -65,6 +65,7 @@ def call_attempt_yield(spark: SparkSession, data_dir: str, rules: Rules = RULES)
     # Counting the calls up to the first win needs no sorted window over an overused id's calls.
     first_wins = calls.dropna(subset="win").groupBy("person_year").agg(F.min("win").alias("end"))
     longest_first = Window.partitionBy("call_year").orderBy(F.desc("attempt_no"))
+    is_last = F.col("attempt") == F.col("attempt_no")
     return (
         salted_join(calls, first_wins, "person_year", spread_by=["row_seq"])
         .where(F.col("end").isNull() | (F.col("row_seq") <= F.col("end")))
@@ -73,5 +74,14 @@ def call_attempt_yield(spark: SparkSession, data_dir: str, rules: Rules = RULES)
         .groupBy("call_year", "attempt_no")
         .agg(F.count_if("is_won").alias("won"), F.count_if(~F.col("is_won")).alias("given_up"))
         .withColumn("tried", F.sum(F.col("won") + F.col("given_up")).over(longest_first))
+        .withColumn("after", F.lead("attempt_no", default=0).over(longest_first))
+        .withColumn("attempt", F.explode(F.sequence(F.col("after") + 1, "attempt_no")))
+        .select(
+            "call_year",
+            F.col("attempt").alias("attempt_no"),
+            F.when(is_last, F.col("won")).otherwise(0).alias("won"),
+            F.when(is_last, F.col("given_up")).otherwise(0).alias("given_up"),
+            "tried",
+        )
         .withColumn("win_rate", F.col("won") / F.col("tried"))
     )

@@ -1,5 +1,6 @@
 """Jobs that check, read and load the CSV files delivered by district offices."""
 
+import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from screenreach.operators.deliveries import delivered_rows, resent_files
 from screenreach.session import new_folder
 from screenreach.settings import RULES, Rules
+from screenreach.sources.layouts import KINDS
 from screenreach.sources.tables import read_table, read_tables, store_table
 from screenreach.sources.uploads import inspect_uploads, invitee_cells, upload_records
 
@@ -51,19 +53,23 @@ def resent_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return resent_files(read_table(spark, data_dir, "uploads"))
 
 
-def load_uploads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the delivered exams, statements and calls as the raw tables of one ``delivery``.
+def load_uploads(
+    spark: SparkSession, data_dir: str, output: str | None = None, load_date: str | None = None
+) -> DataFrame:
+    """Store the delivered files of all four kinds as the raw tables of one ``delivery``.
 
-    Invalid and resent files are skipped. The folder is ready to be merged, or to be added to the
-    raw tables. Returned is a receipt that gives each loaded record its table and ``row_seq``.
+    Invalid and resent files are skipped, and so are those that the raw tables already hold. Rows
+    are dated today, or on the ``load_date`` given as in 2024-03-31. The folder is ready to be
+    merged, or to be added to the raw tables. Returned is a receipt that gives each loaded record
+    its table and ``row_seq``.
     """
     folder = f"{output or new_folder(spark, 'output')}/delivery"
-    kinds = ("exams", "socio", "calls")
-    uploads, *tables = read_tables(spark, data_dir, "uploads", *kinds)
+    day = datetime.date.fromisoformat(load_date) if load_date else None
+    uploads, *tables = read_tables(spark, data_dir, "uploads", *KINDS)
     receipts = [
         store_table(rows, folder, f"{kind}.parquet").select(
             "upload_id", "record_no", F.lit(kind).alias("table_name"), "row_seq"
         )
-        for kind, rows in delivered_rows(uploads, **dict(zip(kinds, tables))).items()
+        for kind, rows in delivered_rows(uploads, day, **dict(zip(KINDS, tables))).items()
     ]
     return reduce(DataFrame.union, receipts)

@@ -139,7 +139,8 @@ def delivery_delays(spark: SparkSession, data_dir: str, rules: Rules = RULES) ->
     """Show how many years late exams and calls are delivered, to tell when a year is complete.
 
     ``delivered_share`` is the share of a year's rows that had arrived by then. Rows without a
-    readable year or without a ``load_date`` are left out.
+    readable year or without a ``load_date`` are left out. Those with an implausible year are
+    counted in one labelled row per table.
     """
     event_years = {
         "exams": fields.leading_year(F.col("exam_date")),
@@ -156,8 +157,10 @@ def delivery_delays(spark: SparkSession, data_dir: str, rules: Rules = RULES) ->
     delivered = F.sum("row_count").over(of_year.orderBy("years_late"))
     return (
         reduce(DataFrame.union, events)
+        .dropna()
+        .withColumn("event_year", fields.plausible(F.col("event_year"), rules))
         .groupBy("table_name", "event_year", years_late.alias("years_late"))
         .agg(F.count("*").alias("row_count"))
-        .dropna(subset="years_late")
         .withColumn("delivered_share", delivered / F.sum("row_count").over(of_year))
+        .select("*", fields.year_status(F.col("event_year")))
     )

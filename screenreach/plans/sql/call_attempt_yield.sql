@@ -20,4 +20,3 @@ SELECT
     won / tried AS win_rate
 FROM attempts
 GROUP BY call_year, attempt_no
-HAVING won + given_up > 0

@@ -75,13 +75,15 @@ def rule_backtest(
     )
 
 
+def _reasons_of_each(rules: Rules, *records: dict[str, DataFrame]) -> list[DataFrame]:
+    triages = [partial(_reasons, one["exams"], one["calls"], rules) for one in records]
+    return in_parallel(records[0]["exams"].sparkSession, *triages)
+
+
 def _changed_entries(
-    invitees: DataFrame, before: dict[str, DataFrame], after: dict[str, DataFrame], rules: Rules
+    invitees: DataFrame, old: DataFrame, new: DataFrame, rules: Rules
 ) -> DataFrame:
-    """The entries whose reason differs between some exams and calls and a superset of them."""
-    triages = [partial(_reasons, **records, rules=rules) for records in (before, after)]
-    old, new = in_parallel(invitees.sparkSession, *triages)
-
+    """The entries whose reason differs between some records and a superset of them."""
     old_reason, new_reason = F.col("old_reason"), F.col("new_reason")
     changed = (
         new.toDF("id", "new_reason")
@@ -116,19 +118,25 @@ def route_changes(
         kind: require_columns(table, ["load_date"], kind).where(earlier)
         for kind, table in after.items()
     }
-    return _changed_entries(invitees, before, after, rules)
+    return _changed_entries(invitees, *_reasons_of_each(rules, before, after), rules)
 
 
 def pending_upload_changes(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
     """List the entries whose reason would change if the delivered files were loaded.
 
-    Check this before loading: a single exam dated in a new year moves everybody's threshold.
+    Check this before loading: a single exam dated in a new year moves everybody's threshold. The
+    entries that the files would add to the list are there too, without an ``old_reason``.
     """
-    names = ("exams", "calls", "invitees", "uploads")
-    exams, calls, invitees, uploads = read_tables(spark, data_dir, *names)
-    before = {"exams": exams, "calls": calls}
+    kinds = ("exams", "calls", "invitees")
+    uploads, *tables = read_tables(spark, data_dir, "uploads", *kinds)
+    before = dict(zip(kinds, tables))
+    delivered = delivered_rows(uploads, **before)
     after = {
-        kind: before[kind].unionByName(rows, allowMissingColumns=True)
-        for kind, rows in delivered_rows(uploads, **before).items()
+        kind: before[kind].unionByName(delivered[kind], allowMissingColumns=True)
+        for kind in ("exams", "calls")
     }
-    return _changed_entries(invitees, before, after, rules)
+    old, new = _reasons_of_each(rules, before, after)
+    added = triage_entries(delivered["invitees"].select("row_seq", "id", "first_flag"), new, rules)
+    return _changed_entries(before["invitees"], old, new, rules).union(
+        added.select("row_seq", "id", F.lit(None), "reason", F.lit(True))
+    )

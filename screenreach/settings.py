@@ -35,6 +35,9 @@ class Rules:
     min_call_year: int = 100
     lookback_years: int = 4
 
+    # Reports by year set records outside this range apart as mistyped. No routing rule reads it.
+    plausible_years: tuple[int, int] = (80, 150)
+
     high_potential_cut: float = 0.41
 
     def __post_init__(self) -> None:
@@ -65,6 +68,10 @@ class ModelSettings:
     min_leaf_rows: int = 100
     feature_share: float = 0.1
 
+    # A feature's values are grouped into at most this many ranges, and trees split only between
+    # those. The default tells all whole-year ages apart.
+    max_bins: int = 64
+
     def __post_init__(self) -> None:
         if self.folds < 2 or min(self.neighbours, self.trees, self.min_leaf_rows) < 1:
             raise SetupError("The model needs two folds, and one neighbour, tree and row per leaf.")

@@ -19,7 +19,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = f"{data_dir}/{name}.parquet"
     if not exists(spark, path):
         raise InputError(f"The {name} input is absent: {path}.")
-    return require_columns(spark.read.parquet(path), TABLE_COLUMNS[name], name)
+    # Added deliveries bring columns that the table's first files lack.
+    return require_columns(spark.read.parquet(path, mergeSchema=True), TABLE_COLUMNS[name], name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

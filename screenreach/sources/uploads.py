@@ -97,6 +97,27 @@ def upload_records(inspected: DataFrame, kind: str) -> DataFrame:
     return _numbered_records(inspected, kind).select("upload_id", "record_no", *columns)
 
 
+def whole_records(inspected: DataFrame, kind: str, optional: list[str]) -> DataFrame:
+    """Each record with its required and ``optional`` columns as delivered, null where empty.
+
+    Whatever else a sender filled in is kept in ``other_fields``, as a JSON list of named values.
+    """
+    known = [*optional, *[name for spellings in HEADERS[kind].values() for name in spellings]]
+    named = F.zip_with(
+        "header", "fields", lambda name, value: F.struct(name.alias("name"), value.alias("value"))
+    )
+    others = F.filter(named, lambda cell: ~cell["name"].isin(known) & (cell["value"] != ""))
+    values = {name: F.col(name) for name in HEADERS[kind]} | {
+        name: F.get("fields", F.array_position("header", name).cast("int") - 1) for name in optional
+    }
+    return _numbered_records(inspected, kind).select(
+        *[F.nullif(value, F.lit("")).alias(name) for name, value in values.items()],
+        F.nullif(F.to_json(others), F.lit("[]")).alias("other_fields"),
+        "upload_id",
+        "record_no",
+    )
+
+
 def invitee_cells(inspected: DataFrame, rules: Rules = RULES) -> DataFrame:
     """Invitation lists as one row per cell, so that any column a sender added survives."""
     records = _numbered_records(inspected, "invitees").withColumns(

@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+from datetime import date
 
 import pyarrow.parquet
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from screenreach.plans import intake, what_if
 from screenreach.sources.tables import read_table
 from tests.examples import AWKWARD_TEXT, MISSING, WORKED, WORKED_REASONS
-from tests.support import bag, connect, stated, write_tables
+from tests.support import FIELDS, bag, connect, raw_table, stated, write_tables
 
 REQUIRED = {
     "exams": [["ID"], ["年齡"], ["現住行政區", "現住地行政區"], ["篩檢日期"], ["篩檢結果"]],
@@ -126,21 +127,37 @@ def test_invitation_lists_keep_every_cell(spark, data_dir):
 
 
 def test_a_delivery_continues_the_raw_tables_without_resent_files(spark, data_dir, tmp_path):
-    receipt = intake.load_uploads(spark, data_dir, str(tmp_path))
+    receipt = intake.load_uploads(spark, data_dir, str(tmp_path), "2024-03-31")
     resent = {row["upload_id"] for row in stated("resent_uploads", data_dir)}
     lines = []
-    for kind in READERS:
+    for kind in REQUIRED:
         [(last,)] = connect(data_dir).sql(f"SELECT max(row_seq) FROM {kind}").fetchall()
         records = sorted(rec for rec in valid_records(data_dir, kind) if rec[0] not in resent)
-        expected = [
-            (row_seq, *[None if value in MISSING else value for value in values], upload_id, number)
-            for row_seq, (upload_id, number, _, _, values) in enumerate(records, (last or 0) + 1)
-        ]
-        assert bag(read_table(spark, f"{tmp_path}/delivery", kind)) == bag(expected)
-        lines += [(*row[-2:], kind, row[0]) for row in expected]
+        expected, first = [], (last or 0) + 1
+        for row_seq, (upload_id, number, header, fields, values) in enumerate(records, first):
+            by_name = dict(reversed(list(zip(header, fields))))
+            cells = [*values, *map(by_name.get, FIELDS[kind][len(values) :])]
+            expected.append((row_seq, *[cell or None for cell in cells], date(2024, 3, 31)))
+            lines.append((upload_id, number, kind, row_seq))
+        loaded = read_table(spark, f"{tmp_path}/delivery", kind)
+        assert bag(loaded.select("row_seq", *FIELDS[kind], "load_date")) == bag(expected)
     assert bag(receipt) == bag(lines)
 
 
+def test_a_senders_own_columns_are_kept_and_no_file_is_loaded_twice(spark, tmp_path):
+    body = "shift,ID,未篩含首篩名單,phone,spare\nlate,M,V,N/A,"
+    tables = WORKED | {"uploads": [("invitees", body), ("socio", "ID,EDUCATION,ECONMIC\nM,1,2")]}
+    for kind, records in tables.items():
+        raw_table(spark, kind, records).write.parquet(f"{tmp_path}/{kind}.parquet")
+    assert intake.load_uploads(spark, str(tmp_path), str(tmp_path)).count() == 2
+    entries = read_table(spark, f"{tmp_path}/delivery", "invitees")
+    assert entries.select("row_seq", "id", "phone", "other_fields").collect() == [
+        (13, "M", "N/A", '[{"name":"shift","value":"late"}]')
+    ]
+    entries.write.parquet(f"{tmp_path}/invitees.parquet", mode="append")
+    assert intake.load_uploads(spark, str(tmp_path)).collect() == [(2, 1, "socio", 4)]
+
+
 def test_pending_files_change_verdicts_but_invalid_and_resent_ones_do_not(spark, tmp_path):
     # L needs one more exam to be regular. I needs three, and would pass if these counted twice.
     visits = ["L,51,臺南市東區,1120801,0", "I,57,臺南市東區,1110801,0", "I,58,臺南市東區,1120801,0"]
@@ -150,6 +167,7 @@ def test_pending_files_change_verdicts_but_invalid_and_resent_ones_do_not(spark,
         ("exams", exams),
         ("calls", "ID,area,invite_items,trace_time,state\nG,,3,112,5\nF,,3,112,9"),
         ("calls", "ID,area,trace_time,state\nJ,北區,112,12"),
+        ("invitees", "ID,未篩含首篩名單\nG,\nM,V\nN,"),
     ]
     data_dir = write_tables(tmp_path, **WORKED, uploads=uploads)
     changes = sorted(what_if.pending_upload_changes(spark, data_dir).collect())
@@ -159,6 +177,9 @@ def test_pending_files_change_verdicts_but_invalid_and_resent_ones_do_not(spark,
         # I's new exams take the district's only row out of the training set.
         (9, "I", "scored", "unseen_district", True),
         (12, "L", "scored", "regular", True),
+        (13, "G", None, "refused", True),
+        (14, "M", None, "first_time", True),
+        (15, "N", None, "no_history", True),
     ]
 
     loaded = WORKED | {
@@ -167,4 +188,4 @@ def test_pending_files_change_verdicts_but_invalid_and_resent_ones_do_not(spark,
     }
     verdicts = stated("triage_invitees", write_tables(tmp_path, **loaded))
     reasons = {row["id"]: row["reason"] for row in verdicts}
-    assert reasons == WORKED_REASONS | {row.id: row.new_reason for row in changes}
+    assert reasons == WORKED_REASONS | {row.id: row.new_reason for row in changes[:4]}
