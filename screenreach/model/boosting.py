@@ -22,9 +22,6 @@ from screenreach.sources.tables import store_table
 ROWS_OF_ONE_PARTITION = 4_000
 MAX_PARTITION_ROWS = 250_000
 
-# Enough candidate splits to tell all whole-year ages apart.
-MAX_BINS = 64
-
 log = logging.getLogger(__name__)
 
 
@@ -135,7 +132,7 @@ def fit_trees(
         maxDepth=settings.max_depth if can_split else 0,
         minWeightFractionPerNode=leaf_share if can_split else 0.0,
         featureSubsetStrategy=str(max(1, int(matrix.layout.width * settings.feature_share))),
-        maxBins=MAX_BINS,
+        maxBins=settings.max_bins,
         seed=settings.seed,
     )
     log.info("Fitting %d trees to %d rows.", settings.trees, matrix.total_weight)

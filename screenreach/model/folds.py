@@ -1,9 +1,10 @@
-"""Stratified folds for cross-validation."""
+"""Folds for cross-validation: stratified by label, or grouped by person."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenreach.operators.ranking import number_rows
+from screenreach.session import materialise
 from screenreach.settings import MODEL_SETTINGS, ModelSettings
 
 # What identifies a training row.
@@ -19,3 +20,11 @@ def assign_folds(training: DataFrame, settings: ModelSettings = MODEL_SETTINGS)
     shuffled = ["label", F.xxhash64(F.lit(settings.seed), *ROW_KEY), *ROW_KEY]
     dealt = number_rows(training, shuffled, "fold")
     return dealt.withColumn("fold", (F.col("fold") % settings.folds).cast("int"))
+
+
+def assign_person_folds(training: DataFrame, settings: ModelSettings = MODEL_SETTINGS) -> DataFrame:
+    """Shuffle the people by a seeded hash of their id, and deal them out with all their years."""
+    shuffled = [F.xxhash64(F.lit(settings.seed), "id"), "id"]
+    people = number_rows(training.select("id").distinct(), shuffled, "fold")
+    dealt = people.withColumn("fold", (F.col("fold") % settings.folds).cast("int"))
+    return materialise(training.join(dealt, "id"))

@@ -12,7 +12,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from screenreach.operators.joins import salted_join
 from screenreach.operators.ranking import first_rows
 from screenreach.session import shuffle_partitions
 
@@ -81,7 +80,7 @@ def nearby_cells(cells: DataFrame, axes: Sequence[str], need: int, margin: int)
     residents = _filed(cells, offsets, set(search_levels))
     residents = residents.select("box", F.struct(*cells.columns).alias("other"))
     gap = sum(F.pow(F.col(axis) - F.col(f"other.{axis}"), 2) for axis in axes)
-    pairs = salted_join(residents, probes, "box", ["other.cell"], "inner").withColumn("gap", gap)
+    pairs = residents.join(probes, "box").withColumn("gap", gap)
     return _trimmed(pairs.where(F.col("gap") <= F.col("max_gap")), need, margin)
 
 

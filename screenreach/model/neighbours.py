@@ -78,13 +78,12 @@ def _read_shelves(probes: DataFrame, shelves: DataFrame) -> DataFrame:
     )
 
 
-def _least_cost(exact: bool) -> Column:
+def _least_cost() -> Column:
     """How near a row on a probed shelf can be.
 
     An ignored category adds 2, unless the point or some row of the other cell leaves it blank.
-    An inexact search overlooks the other cell's blanks.
     """
-    stated = F.col("stated").bitwiseAND(F.col("always_stated")) if exact else F.col("stated")
+    stated = F.col("stated").bitwiseAND(F.col("always_stated"))
     return F.col("gap") + F.bit_count("ignored") + _ignored_among(stated)
 
 
@@ -100,7 +99,7 @@ def _cells_to_visit(delegates: DataFrame, need: int) -> Lookup:
     return Lookup.measure(materialise(nearby), "cell")
 
 
-def _nearest_of_points(delegates: DataFrame, need: int, exact: bool) -> DataFrame:
+def _nearest_of_points(delegates: DataFrame, need: int) -> DataFrame:
     """The ``need`` rows nearest to each point, its own rows included."""
     spark, bound = delegates.sparkSession, F.col("bound")
     nearby, shelves = in_parallel(
@@ -123,19 +122,15 @@ def _nearest_of_points(delegates: DataFrame, need: int, exact: bool) -> DataFram
 
     bounds = first.where(F.col("rank") == need).select("point", F.col("cost").alias("bound"))
     further = visit(points.join(bounds, "point"), ~F.col("core") & (F.col("gap") < bound))
-    second = _read_shelves(further.where(_least_cost(exact) < bound), shelves)
+    second = _read_shelves(further.where(_least_cost() < bound), shelves)
     return nearest(first.drop("rank").unionByName(second))
 
 
-def with_neighbours(rows: DataFrame, count: int, exact: bool = True) -> DataFrame:
+def with_neighbours(rows: DataFrame, count: int) -> DataFrame:
     """Give each row its ``count`` nearest other rows, or all others if there are fewer.
 
     The result has the whole row as the struct ``row``, and ``neighbours``, an array of structs
     with a ``distance`` and the whole ``neighbour``, nearest first. ``rows`` is read twice.
-
-    With ``exact=False`` the search skips the shelves where only a row with a blank category
-    could beat the bound. Distances stay true, and a missed neighbour is nearer than the one
-    returned by at most one squared unit per blank.
     """
     need, cell = count + 1, address(MEASURES)
     placed = rows.select(
@@ -150,7 +145,7 @@ def with_neighbours(rows: DataFrame, count: int, exact: bool = True) -> DataFram
     delegates = materialise(first_rows(placed, "point", ["tiebreak", "row"], need))
 
     match = F.struct(F.sqrt("cost").alias("distance"), "neighbour")
-    matches = _nearest_of_points(delegates, need, exact).groupBy("point")
+    matches = _nearest_of_points(delegates, need).groupBy("point")
     matches = matches.agg(F.sort_array(F.collect_list(match)).alias("matches"))
 
     others = F.filter("matches", lambda found: found["neighbour"] != F.col("row"))
@@ -158,9 +153,8 @@ def with_neighbours(rows: DataFrame, count: int, exact: bool = True) -> DataFram
     return joined.select("row", F.slice(others, 1, count).alias("neighbours"))
 
 
-def neighbour_pairs(rows: DataFrame, count: int, exact: bool = True) -> DataFrame:
-    """One row per row and neighbour, with ``neighbour_no`` counting from the nearest."""
-    found = with_neighbours(rows, count, exact)
+def neighbour_pairs(found: DataFrame) -> DataFrame:
+    """One row per row and neighbour found, with ``neighbour_no`` counting from the nearest."""
     return found.select("row", F.posexplode("neighbours").alias("index", "match")).select(
         "row.id",
         "row.call_year",

@@ -5,6 +5,7 @@ Over-sampling Technique", Journal of Artificial Intelligence Research 16, 2002.
 seeded hash of the new row's number, so a retried task makes the same rows again.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,8 +14,10 @@ from pyspark.sql import functions as F
 from screenreach.model.features import FeatureLayout
 from screenreach.model.folds import ROW_KEY
 from screenreach.model.neighbours import with_neighbours
-from screenreach.operators.joins import salted_join
+from screenreach.model.sorted_search import with_near_neighbours
+from screenreach.operators.joins import SLICES_PER_PARTITION, sliced_join
 from screenreach.operators.ranking import number_rows
+from screenreach.session import shuffle_partitions
 from screenreach.settings import MODEL_SETTINGS, ModelSettings
 
 _DOUBLE_PRECISION_BITS = 53
@@ -83,14 +86,18 @@ def synthetic_rows(
         return F.pmod(noise, F.lit(choices))
 
     minority = number_rows(minority_rows(located, counts), ROW_KEY, "row_no")
-    bases = with_neighbours(minority, settings.neighbours, settings.exact_neighbours)
-    bases = bases.withColumn("row_no", F.col("row.row_no"))
+    search = with_neighbours if settings.exact_neighbours else with_near_neighbours
+    bases = search(minority, settings.neighbours).withColumn("row_no", F.col("row.row_no"))
     draws = located.sparkSession.range(counts.shortfall).toDF("draw_no")
     draws = draws.withColumn("row_no", draw("base", max(counts.minority, 1)))
 
+    # The draws are uniform, so a base is hot only if there are too few to fill the partitions.
+    slices = SLICES_PER_PARTITION * shuffle_partitions(located.sparkSession)
+    per_base = F.lit(math.ceil(slices / max(counts.minority, 1)))
+
     # A lone minority row is its own neighbour.
     choice = draw("neighbour", F.greatest(F.size("neighbours"), F.lit(1))).cast("int")
-    pairs = salted_join(draws, bases, "row_no", ["draw_no"], "inner").select(
+    pairs = sliced_join(draws, bases, "row_no", ["draw_no"], per_base, "inner").select(
         "row",
         F.coalesce(F.get("neighbours", choice)["neighbour"], "row").alias("neighbour"),
         (draw("gap", 2**_DOUBLE_PRECISION_BITS) / 2**_DOUBLE_PRECISION_BITS).alias("gap"),

@@ -4,8 +4,9 @@ Two things flatter the figures measured here. A training row's profile includes
 call, and one person's years can lie in different folds. A forward test has neither advantage.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +14,23 @@ from pyspark.sql import functions as F
 from screenreach.errors import ModelError
 from screenreach.model.boosting import ReceptivenessModel, fit_model
 from screenreach.model.features import FeatureLayout
-from screenreach.model.folds import ROW_KEY, assign_folds
+from screenreach.model.folds import ROW_KEY, assign_folds, assign_person_folds
+from screenreach.model.metrics import area_under_roc, measure_quality
 from screenreach.operators.history import History
 from screenreach.session import in_parallel
 from screenreach.settings import MODEL_SETTINGS, RULES, ModelSettings, Rules
 
 
+class FoldReport(NamedTuple):
+    """A fold model's row counts and quality. A figure that the rows cannot give is None."""
+
+    train_rows: int
+    valid_rows: int
+    train_accuracy: float | None
+    valid_accuracy: float | None
+    valid_auc: float | None
+
+
 @dataclass(frozen=True)
 class CrossValidation:
     """Training rows, dealt into folds and located in the layout that all fold models share."""
@@ -39,6 +51,10 @@ class CrossValidation:
         )
         return cls(layout.locate(folded, ROW_KEY), layout, settings)
 
+    def by_person(self) -> "CrossValidation":
+        """The same rows, dealt anew so that nobody is in two folds."""
+        return replace(self, rows=assign_person_folds(self.rows.drop("fold"), self.settings))
+
     def held_out(self, fold: int) -> DataFrame:
         """The fold's own rows."""
         return self.rows.where(F.col("fold") == fold)
@@ -65,6 +81,14 @@ class CrossValidation:
         fits = [partial(self.fit, fold) for fold in range(self.settings.folds)]
         return in_parallel(self.rows.sparkSession, *fits)
 
+    def assess(self, fold: int, model: ReceptivenessModel) -> FoldReport:
+        """Measure a fold's model on the real rows that it learned from, and on those it did not."""
+        rules, held_out = self.layout.rules, model.score(self.held_out(fold))
+        train = measure_quality(model.score(self.learned_from(fold)), rules, self.settings)
+        valid = measure_quality(held_out, rules, self.settings)
+        auc = area_under_roc(held_out, valid)
+        return FoldReport(train.rows, valid.rows, train.accuracy, valid.accuracy, auc)
+
 
 def fit_kept_model(
     history: History, settings: ModelSettings = MODEL_SETTINGS

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenreach.model.boosting import ReceptivenessModel
+from screenreach.model.explanation import explain
 from screenreach.model.features import FeatureLayout
-from screenreach.model.metrics import area_under_roc, measure_quality
 from screenreach.model.scoring import score_candidates
 from screenreach.model.validation import fit_kept_model
 from screenreach.operators.exams import PROFILE_COLUMNS
+from screenreach.operators.history import History
 from screenreach.operators.ranking import first_rows
 from screenreach.operators.triage import candidates
 from screenreach.plans.loading import kept_model, load_folds, load_history
@@ -45,12 +46,7 @@ def train_model(
     output = output or new_folder(spark, "output")
 
     def report(fold: int) -> tuple:
-        held_out = models[fold].score(folds.held_out(fold))
-        train = measure_quality(models[fold].score(folds.learned_from(fold)), rules, settings)
-        valid = measure_quality(held_out, rules, settings)
-        auc = area_under_roc(held_out, valid)
-        kept = fold == settings.kept_fold
-        return fold, train.rows, valid.rows, train.accuracy, valid.accuracy, auc, kept
+        return fold, *folds.assess(fold, models[fold]), fold == settings.kept_fold
 
     _, *reports = in_parallel(
         spark,
@@ -68,6 +64,12 @@ def scoring_features(spark: SparkSession, data_dir: str, rules: Rules = RULES) -
     return layout.feature_rows(candidates(history, invitees, layout.vocabulary).where("seen"), "id")
 
 
+def _fit_and_save(history: History, settings: ModelSettings) -> str:
+    folder = new_folder(history.people.sparkSession, "model")
+    fit_kept_model(history, settings).save(folder)
+    return folder
+
+
 def score_invitees(
     spark: SparkSession,
     data_dir: str,
@@ -81,13 +83,30 @@ def score_invitees(
     """
     invitees = read_table(spark, data_dir, "invitees")
     history = load_history(spark, data_dir, rules, codes=True)
-    if model_dir is None:
-        model_dir = new_folder(spark, "model")
-        fit_kept_model(history, settings).save(model_dir)
-    scored = score_candidates(history, invitees, ReceptivenessModel.load(spark, model_dir, rules))
+    model = ReceptivenessModel.load(spark, model_dir or _fit_and_save(history, settings), rules)
+    scored = score_candidates(history, invitees, model)
     return scored.select("id", *PROFILE_COLUMNS, "threshold", "prob", "high_potential")
 
 
+def explain_scores(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    rules: Rules = RULES,
+    settings: ModelSettings = MODEL_SETTINGS,
+) -> DataFrame:
+    """Tell callers why each scored person ranks high or low, from the strongest factor down.
+
+    A ``contribution`` is the part of the person's log-odds that the saved model's splits on that
+    factor account for. Together with ``base``, the seven add up to the log-odds of ``prob``.
+    """
+    invitees = read_table(spark, data_dir, "invitees")
+    history = load_history(spark, data_dir, rules, codes=True)
+    model_dir = model_dir or _fit_and_save(history, settings)
+    model = ReceptivenessModel.load(spark, model_dir, rules)
+    return explain(score_candidates(history, invitees, model), model, model_dir)
+
+
 def district_call_queue(
     spark: SparkSession,
     data_dir: str,

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from screenreach.model.features import MEASURES, FeatureLayout, number_districts
 from screenreach.model.folds import ROW_KEY, assign_folds
-from screenreach.model.neighbours import neighbour_pairs
+from screenreach.model.neighbours import neighbour_pairs, with_neighbours
 from screenreach.model.oversampling import LabelCounts, balance, minority_rows
+from screenreach.model.sorted_search import with_near_neighbours
 from screenreach.operators.exams import PROFILE_COLUMNS
 from screenreach.operators.training import judge_person_years, person_years_as_known, training_rows
 from screenreach.plans.loading import load_person_years, load_training_rows
@@ -116,7 +117,7 @@ def minority_neighbours(
     settings: ModelSettings = MODEL_SETTINGS,
 ) -> DataFrame:
     """Find the exact nearest neighbours of each training row with the rarer label."""
-    return neighbour_pairs(_minority(spark, data_dir, rules), settings.neighbours)
+    return neighbour_pairs(with_neighbours(_minority(spark, data_dir, rules), settings.neighbours))
 
 
 def approx_minority_neighbours(
@@ -125,8 +126,9 @@ def approx_minority_neighbours(
     rules: Rules = RULES,
     settings: ModelSettings = MODEL_SETTINGS,
 ) -> DataFrame:
-    """Find near neighbours of the same rows with a narrower search that misses a few."""
-    return neighbour_pairs(_minority(spark, data_dir, rules), settings.neighbours, exact=False)
+    """Find near neighbours of the same rows from a few sorts, which is cheaper but misses some."""
+    minority = _minority(spark, data_dir, rules)
+    return neighbour_pairs(with_near_neighbours(minority, settings.neighbours))
 
 
 def oversample_minority(

@@ -1,7 +1,7 @@
 """Folds, fitting, saving and the model's reports, against plain arithmetic on collected rows."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import replace
 
 import numpy as np
@@ -13,10 +13,13 @@ from screenreach.errors import ModelError
 from screenreach.model import metrics
 from screenreach.model.boosting import ReceptivenessModel, build_matrix, fit_model, fit_trees
 from screenreach.model.folds import assign_folds
+from screenreach.model.scoring import scored_verdicts
+from screenreach.operators.triage import returning_entries
 from screenreach.plans import evaluation, lists, modelling, training
-from screenreach.plans.loading import load_folds
+from screenreach.plans.loading import load_folds, load_history
 from screenreach.settings import RULES, ModelSettings, Rules
-from screenreach.sources.tables import small_table
+from screenreach.sources.tables import read_table, small_table
+from tests.examples import messy_records
 from tests.support import SMALL_MODEL, bag, configured, stated, write_tables
 
 THREE_FOLDS = replace(SMALL_MODEL, folds=3)
@@ -199,7 +202,41 @@ def test_potential_lists_split_the_scored_entries_at_the_cut(spark, sample_dir,
     )
 
 
-def test_cross_validation_reports_what_a_second_run_scores(spark, messy_dir, tmp_path):
+def test_contributions_add_up_to_each_score(spark, sample_dir, model_dir, scores):
+    parts = defaultdict(list)
+    for part in modelling.explain_scores(spark, sample_dir, model_dir).collect():
+        parts[part.id].append(part)
+    assert len(parts) == len(scores)
+    by_education = defaultdict(list)
+    for person in scores:
+        own = sorted(parts[person.id], key=lambda part: -abs(part.contribution))
+        assert [part.factor_no for part in own] == list(range(1, 8))
+        assert all(part.factor_value == str(person[part.factor]) for part in own)
+        total = own[0].base + sum(part.contribution for part in own)
+        assert total == pytest.approx(math.log(person.prob / (1 - person.prob)), abs=1e-9)
+        by_education[person.edu] += [part.contribution for part in own if part.factor == "edu"]
+    high, low = by_education[6] + by_education[7], by_education[1] + by_education[2]
+    assert np.mean(high) - np.mean(low) > 0.5
+
+
+def test_the_trees_see_only_invited_people_whom_no_rule_settles(
+    spark, sample_dir, model, scores, monkeypatch
+):
+    seen, score = [], ReceptivenessModel.score
+    monkeypatch.setattr(
+        ReceptivenessModel, "score", lambda *call: seen.append(call[1]) or score(*call)
+    )
+    invitees = returning_entries(read_table(spark, sample_dir, "invitees"))
+    scored_verdicts(load_history(spark, sample_dir, RULES, codes=True), model, invitees)
+    assert bag(seen[0].select("id")) == bag((row.id,) for row in scores)
+
+
+@pytest.fixture(scope="module")
+def small_folds(spark, messy_dir):
+    return load_folds(spark, messy_dir, RULES, THREE_FOLDS)
+
+
+def test_cross_validation_reports_what_a_second_run_scores(spark, messy_dir, small_folds, tmp_path):
     report = modelling.train_model(spark, messy_dir, str(tmp_path), settings=THREE_FOLDS).collect()
     other_layout = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}
     with configured(spark, other_layout):
@@ -216,6 +253,45 @@ def test_cross_validation_reports_what_a_second_run_scores(spark, messy_dir, tmp
         assert line.valid_auc == pytest.approx(auc(own))
     saved = ReceptivenessModel.load(spark, f"{tmp_path}/model")
     assert saved.trees.getNumTrees == THREE_FOLDS.trees
+    learned = saved.score(small_folds.learned_from(2)).collect()
+    assert report[2].train_accuracy == pytest.approx(
+        np.mean([(row.prob > 0.5) == row.label for row in learned])
+    )
+
+    both = evaluation.grouped_cross_validation(spark, messy_dir, settings=THREE_FOLDS).collect()
+    ordinary, grouped = both[:3], both[3:]
+    assert bag((*line[1:4], *line[7:10]) for line in ordinary) == bag(line[:6] for line in report)
+    assert {line.shared_people for line in grouped} == {0} and ordinary[0].shared_people > 0
+    assert sum(line.valid_people for line in grouped) == len({row.id for row in rows})
+    assert sum(line.positives for line in grouped) == sum(row.label for row in rows)
+    gaps = [one.valid_auc - other.valid_auc for one, other in zip(ordinary, grouped)]
+    assert both[0].auc_gap == pytest.approx(np.mean(gaps))
+
+
+def test_held_out_rows_do_not_shape_their_model(small_folds):
+    held_out = F.col("fold") == 1
+    changes = {"label": 1 - F.col("label"), "age": F.col("age") + 9}
+    altered = small_folds.rows.withColumns(
+        {name: F.when(held_out, other).otherwise(F.col(name)) for name, other in changes.items()}
+    )
+    models = small_folds.fit(1), replace(small_folds, rows=altered).fit(1)
+    first, second = (model.trees.toDebugString.splitlines()[1:] for model in models)
+    assert first == second and len(first) > 20
+
+
+def test_the_tested_year_does_not_shape_the_forward_model(spark, messy_dir, tmp_path):
+    # These states keep their place among the others, but 3 is receptive and 4 is not.
+    records, swapped = messy_records(), {"3": "4", "4": "3"}
+    before = evaluation.forward_backtest(spark, messy_dir, settings=SMALL_MODEL).collect()
+    year = str(before[0].call_year)
+    records["calls"] = [
+        (*call[:4], swapped.get(call[4], call[4])) if (call[3] or "").startswith(year) else call
+        for call in records["calls"]
+    ]
+    altered = write_tables(tmp_path, **records)
+    after = evaluation.forward_backtest(spark, altered, settings=SMALL_MODEL).collect()
+    assert bag((row.id, row.prob) for row in after) == bag((row.id, row.prob) for row in before)
+    assert bag(after) != bag(before)
 
 
 def test_tuning_marks_the_settings_in_use_and_the_best(spark, messy_dir):

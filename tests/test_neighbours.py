@@ -8,8 +8,9 @@ import pytest
 
 from screenreach.model.features import FeatureLayout
 from screenreach.model.folds import ROW_KEY
-from screenreach.model.neighbours import neighbour_pairs
+from screenreach.model.neighbours import neighbour_pairs, with_neighbours
 from screenreach.model.oversampling import LabelCounts, balance
+from screenreach.model.sorted_search import with_near_neighbours
 from screenreach.operators import joins
 from screenreach.plans import training
 from screenreach.session import materialise
@@ -138,7 +139,7 @@ def stated_minority(data_dir: str) -> list[dict]:
 @pytest.mark.parametrize("shape", SHAPES)
 def test_search_is_exact(spark, shape):
     rows = table(spark, SHAPES[shape])
-    assert_exact(neighbour_pairs(rows, 5), as_dicts(rows))
+    assert_exact(neighbour_pairs(with_neighbours(rows, 5)), as_dicts(rows))
 
 
 def test_search_is_exact_with_salting_and_without_broadcasts(spark, monkeypatch):
@@ -147,7 +148,7 @@ def test_search_is_exact_with_salting_and_without_broadcasts(spark, monkeypatch)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 4)
     rows = table(spark, random_rows(200, 2) + copies(100) + OUTLIERS)
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert_exact(neighbour_pairs(rows, 5), as_dicts(rows))
+        assert_exact(neighbour_pairs(with_neighbours(rows, 5)), as_dicts(rows))
 
 
 def test_minority_neighbours_are_exact(spark, sample_dir):
@@ -161,6 +162,21 @@ def test_approximate_neighbours_are_nearly_all_right(spark, request, records):
     assert share_right(pairs, stated_minority(data_dir)) >= 0.9
 
 
+@pytest.mark.parametrize("shape", SHAPES)
+def test_sorted_search_skips_no_row(spark, shape):
+    rows = table(spark, SHAPES[shape] + copies(1200)[300:] * ("crowd" in shape))
+    found_distances(neighbour_pairs(with_near_neighbours(rows, 5)), BruteForce(as_dicts(rows)))
+
+
+def test_sorted_search_runs_under_half_the_jobs(spark):
+    rows, context, jobs = table(spark, random_rows(300, 3)), spark.sparkContext, []
+    for search in (with_near_neighbours, with_neighbours):
+        context.setJobGroup(search.__name__, "counted")
+        search(rows, 5).collect()
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(search.__name__)))
+    assert 2 * jobs[0] < jobs[1]
+
+
 def test_synthetic_rows_lie_between_near_neighbours(spark, sample_dir, tmp_path):
     shown = training.oversample_minority(spark, sample_dir, str(tmp_path)).collect()
     names = dict(
