@@ -13,8 +13,9 @@ from screenreach.llm.jaccard_join import drop_near_duplicates
 from screenreach.llm.language_id import fit_languages, keep_identified
 from screenreach.llm.packing import cut_pieces, pack_pieces
 from screenreach.llm.queries import PACKING_TOKENIZER, read_documents
-from screenreach.llm.runtime import Scratch, tokenizer_file
+from screenreach.llm.runtime import tokenizer_file
 from screenreach.llm.substring_dedup import trim_repeats
+from screenreach.scratch import Scratch
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +59,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each result is written as Parquet to the shared working folder and read back, so a lost
     executor repeats nothing of an earlier stage. It is removed once the next one is written.
     """
-    docs, results = read_documents(spark, sf_dir), Scratch()
+    docs, results = read_documents(spark, sf_dir), Scratch(spark)
     for _, stage in STAGES:
         finished = results.store(stage(spark, docs, sf_dir))
         results.release(docs)

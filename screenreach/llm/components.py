@@ -1,7 +1,7 @@
 """Connected components by alternating large-star and small-star steps.
 
-The steps are those of Kiveris et al., "Connected components in MapReduce and beyond" (2014). Neither
-adds edges, a logarithmic number of them is usual, and both salt the nodes that have many edges.
+The steps are those of Kiveris et al., "Connected components in MapReduce and beyond" (2014).
+Neither adds edges, a logarithmic number of them is usual, and both salt nodes with many edges.
 """
 
 from itertools import cycle
@@ -34,8 +34,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that has a parent has no other edge."""
     ends = edges.select(F.posexplode(F.array("parent", "node")).alias("is_child", "end"))
-    roles = ends.groupBy("end").agg(F.max("is_child").alias("is_child"), F.count("*").alias("edges"))
-    return roles.where("is_child = 1 AND edges > 1").count() == 0
+    roles = ends.groupBy("end").agg(F.max("is_child").alias("is_child"), F.count("*").alias("uses"))
+    return roles.where("is_child = 1 AND uses > 1").count() == 0
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """In how many documents each of a corpus's hashes occurs, at about five shuffled bytes a hash.
 
 A corpus has billions of shingles or anchors, and a Spark row for each would be many times its
-size. So rows are dealt into blocks of a few megabytes. A block sends each distinct hash once, packed
-by bucket, and gets the totals back in the same order. A hash that a third of all documents hold
-thus costs one entry per block.
+size. So rows are dealt into blocks of a few megabytes. A block sends each distinct hash once,
+packed by bucket, and gets the totals back in the same order. A hash that a third of all documents
+hold thus costs one entry per block.
 
 Hashes are shortened on the way, so a few are counted together with others. A frequency is therefore
 never too low, and equal hashes always get the same one.
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screenreach.llm.arrays import binary, changes, flatten, hash_order, runs, sums
-from screenreach.llm.runtime import supply_workers
+from screenreach.scratch import supply_workers
 
 BLOCK_BYTES = 6 << 20
 BLOCKS_PER_BUCKET = 1.5

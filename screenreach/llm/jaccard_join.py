@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 from screenreach.llm.arrays import runs, whole_groups
 from screenreach.llm.components import connected_components
-from screenreach.llm.runtime import Scratch, store
 from screenreach.llm.set_trie import connecting_links
 from screenreach.llm.shingles import SLICE_SETS, SLICE_TOKENS, shingle_sets
 from screenreach.operators.joins import salted_join
+from screenreach.scratch import Scratch, store
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -73,8 +73,9 @@ def _prefixes(sets: DataFrame, components: DataFrame, threshold: Fraction) -> Da
     )
     return (
         _with_component(heads, components)
-        .select("set_id", "component", "size", "length", F.posexplode("prefix").alias("at", "token"))
-        .select("token", "set_id", "component", "size", (F.col("length") - F.col("at")).alias("rest"))
+        .select("*", F.posexplode("prefix").alias("at", "token"))
+        .withColumn("rest", F.col("length") - F.col("at"))
+        .select("token", "set_id", "component", "size", "rest")
     )
 
 
@@ -157,7 +158,7 @@ def near_duplicate_groups(
     threshold = Fraction(similarity).limit_denominator(10**6)
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle needs a word, and the similarity must be above 0 and up to 1.")
-    with Scratch() as scratch:
+    with Scratch(docs.sparkSession) as scratch:
         rows = scratch.store(shingle_sets(docs, shingle_words, threshold))
         linkable = rows.dropna(subset=["doc_id", "digest"])
         sets = scratch.store(
@@ -170,18 +171,15 @@ def near_duplicate_groups(
         )
         firsts = sets.select("digest", F.col("doc_id").alias("first_id"))
         copies = salted_join(linkable.select("digest", "doc_id"), firsts, "digest", ["doc_id"])
-        met = sets.withColumn("tile", F.explode("meetings")).withColumnRenamed("doc_id", "component")
+        met = sets.withColumns({"tile": F.explode("meetings"), "component": F.col("doc_id")})
         likely = connected_components(copies.drop("digest").union(_join_tiles(met, threshold)))
 
         prefixes = scratch.store(_prefixes(sets, likely, threshold))
         tiles = _tiles(scratch.store(_neighbourhoods(prefixes, threshold)))
         remaining = _join_tiles(tiles.join(sets, "set_id"), threshold)
         grouped = _with_component(rows, connected_components(likely.union(remaining)))
-        return store(
-            grouped.select(
-                "doc_id", F.col("size").alias("n_shingles"), F.col("component").alias("component_id")
-            )
-        )
+        found = grouped.select("doc_id", "size", "component")
+        return store(found.toDF("doc_id", "n_shingles", "component_id"))
 
 
 def drop_near_duplicates(

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from screenreach.errors import ModelError
 from screenreach.llm.arrays import blocks, offsets_of, owners_of, runs, struct, sums
-from screenreach.llm.runtime import blockwise, supply_workers
+from screenreach.llm.runtime import blockwise
+from screenreach.scratch import supply_workers
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 3
@@ -128,9 +129,8 @@ def fit_languages(docs: DataFrame, smoothing: float = 0.1) -> LanguageModel:
 
 def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
     shared = spark.sparkContext.broadcast(model)
-    predict = blockwise(
-        spark, lambda texts: shared.value.predict(texts), "lang_pred string, score double", BLOCK_BYTES
-    )
+    result = "lang_pred string, score double"
+    predict = blockwise(spark, lambda texts: shared.value.predict(texts), result, BLOCK_BYTES)
     return predict("text")
 
 

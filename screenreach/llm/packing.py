@@ -18,9 +18,9 @@ from pyspark.sql.types import StructType
 from screenreach.llm.arrays import binary, blocks, offsets_of, owners_of
 from screenreach.llm.bin_completion import pack
 from screenreach.llm.pre_tokens import readable_text
-from screenreach.llm.runtime import store, supply_workers
 from screenreach.llm.token_ids import text_encoder
 from screenreach.operators.joins import HotKeys
+from screenreach.scratch import store, supply_workers
 
 SEQUENCE_TOKENS = 2048
 BLOCK_BYTES = 1 << 22
@@ -111,14 +111,15 @@ def pack_pieces(
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """A row per sequence: its ``ids`` in order, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """A row per sequence: its ``ids`` in order, and its pieces' ``doc_ids`` and ``offsets``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         placed.groupBy("sequence_id")
         .agg(in_order.alias("pieces"))
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )

@@ -22,7 +22,8 @@ from screenreach.llm.arrays import binary, flatten, offsets_of, starts_character
 from screenreach.llm.piece_lattice import Transfer, lattice, overhang
 from screenreach.llm.piece_model import PieceModel, piece_model
 from screenreach.llm.pre_tokens import readable_text
-from screenreach.llm.runtime import blockwise, store, supply_workers
+from screenreach.llm.runtime import blockwise
+from screenreach.scratch import store, supply_workers
 
 CHUNK_BYTES = 1 << 14
 BLOCK_BYTES = 1 << 22
@@ -30,6 +31,7 @@ DECODED_ROWS = 256
 
 _CHUNKS = "array<struct<before: binary, body: binary, after: binary>>"
 _MATRICES = "row long, chunk int, entries binary, exits binary, weights binary"
+_OVERHANGS = "row long, chunk int, skip int, reach int"
 
 
 def _cut(chunk_bytes: int, context: int, texts: pa.Array) -> pa.Array:
@@ -88,7 +90,7 @@ def _encode_in_chunks(texts: DataFrame, proto: Broadcast, cut: Column) -> DataFr
         chunks.drop("carried")
         .mapInArrow(partial(_matrices, proto), _MATRICES)
         .groupBy("row")
-        .applyInArrow(lambda rows: _scan(proto.value, rows), "row long, chunk int, skip int, reach int")
+        .applyInArrow(lambda rows: _scan(proto.value, rows), _OVERHANGS)
     )
     stretch = F.concat(F.substr("body", F.col("skip") + 1), F.substr("after", F.lit(1), "reach"))
     backtrace = blockwise(

@@ -33,7 +33,7 @@ from screenreach.llm.arrays import (
     whole_groups,
 )
 from screenreach.llm.frequencies import block_count
-from screenreach.llm.runtime import Scratch, supply_workers
+from screenreach.scratch import Scratch, supply_workers
 from screenreach.sources.tables import small_table
 
 SEED_BYTES = 8
@@ -160,7 +160,8 @@ class _Round:
         pairs = self._pairs(block)
         positions, first_docs = pairs.answered(replies)
         passage = owners_of(pairs.offsets)
-        positions = np.sort(positions[first_docs < pairs.block["doc"].to_numpy()[passage[positions]]])
+        own_docs = pairs.block["doc"].to_numpy()[passage[positions]]
+        positions = np.sort(positions[first_docs < own_docs])
         bounds = runs(passage[positions], positions - np.arange(len(positions)))
         starts = positions[bounds[:-1]]
         found = pairs.block.select(["doc", "row", "start"]).take(passage[starts])

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screenreach.llm.arrays import binary, blocks, changes, flatten, hash_order, mix, owners_of
-from screenreach.llm.runtime import blockwise, supply_workers
+from screenreach.llm.runtime import blockwise
 from screenreach.llm.words import Words
+from screenreach.scratch import supply_workers
 
 BLOCK_BYTES = 1 << 20
 TERMS = 1024
@@ -152,12 +153,13 @@ class QualityModel:
         farthest = max(len(self.labels) - self.neighbours, 0)
         step = max(BLOCK_CELLS // len(self.labels), 1)
         for start in range(0, len(texts), step):
-            cosines = vectors[start : start + step] @ self.vectors.T
+            rows = slice(start, start + step)
+            cosines = vectors[rows] @ self.vectors.T
             least = np.partition(cosines, farthest, axis=1)[:, [farthest]]
             # The margin keeps ties together, though products round differently from row to row.
             cosines[cosines < np.maximum(least - 1e-12, 0)] = 0
             total = cosines.sum(axis=1)
-            np.divide(cosines @ self.labels, total, out=scores[start : start + step], where=total > 0)
+            np.divide(cosines @ self.labels, total, out=scores[rows], where=total > 0)
         return pa.array(scores.round(9))
 
 

@@ -1,44 +1,14 @@
-"""What the operators need from a cluster: their code in the workers, and tables between steps."""
+"""Running a function of text blocks as a column, and finding vocabulary files."""
 
-import io
 import os
-import weakref
-import zipfile
 from collections.abc import Callable
-from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from screenreach.llm.arrays import blocks
-from screenreach.session import new_folder
-from screenreach.sources.folders import locate
-
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-_supplied_contexts = weakref.WeakSet()
-
-
-def supply_workers(spark: SparkSession) -> None:
-    """Make the library importable in Python workers, unless it was submitted as an archive."""
-    package = Path(__file__).parent.parent
-    if spark.sparkContext in _supplied_contexts or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{new_folder(spark, 'library')}.zip"
-    file_system, location = locate(spark, path)
-    stream = file_system.create(location, False)
-    try:
-        stream.write(content.getvalue())
-    finally:
-        stream.close()
-    file_system.deleteOnExit(location)
-    spark.sparkContext.addPyFile(file_system.makeQualified(location).toString())
-    _supplied_contexts.add(spark.sparkContext)
+from screenreach.scratch import supply_workers
 
 
 def blockwise(
@@ -56,47 +26,3 @@ def blockwise(
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, which defaults to ``TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
-
-
-class Scratch:
-    """Parquet tables between an operator's steps, each in a new folder that executors share.
-
-    A stored table outlives any executor, so the shuffle files behind it are given up at once. The
-    table itself goes when it is released, when the ``with`` block ends, or with the application.
-    """
-
-    def __init__(self) -> None:
-        self._made: dict[DataFrame, tuple] = {}
-
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once, and return them as read back."""
-        spark = rows.sparkSession
-        path = new_folder(spark, "scratch")
-        before = spark.conf.get(SHUFFLE_CLEANUP)
-        spark.conf.set(SHUFFLE_CLEANUP, "true")
-        try:
-            rows.write.parquet(path, compression="zstd")
-        finally:
-            spark.conf.set(SHUFFLE_CLEANUP, before)
-        table = spark.read.schema(rows.schema).parquet(path)
-        file_system, location = self._made[table] = locate(spark, path)
-        file_system.deleteOnExit(location)
-        return table
-
-    def release(self, table: DataFrame) -> None:
-        """Remove a table if it was stored here. Any other DataFrame is left alone."""
-        if table in self._made:
-            file_system, location = self._made.pop(table)
-            file_system.delete(location, True)
-
-    def __enter__(self) -> "Scratch":
-        return self
-
-    def __exit__(self, *failure) -> None:
-        for table in list(self._made):
-            self.release(table)
-
-
-def store(rows: DataFrame) -> DataFrame:
-    """Store a table that a lazy result still reads. It stays until the application ends."""
-    return Scratch().store(rows)

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from screenreach.llm.runtime import store
+from screenreach.scratch import store
 from screenreach.session import shuffle_partitions
 
 # The matrix is broadcast. Input partitions are merged as far as needed to keep it this small.

@@ -81,7 +81,7 @@ def _ordered_sets(
         for start, size, common in zip(offsets.tolist(), sizes.tolist(), shared.tolist())
     ]
     sets = pa.Table.from_pylist(described, _SETS)
-    return pa.table({"doc_id": block["doc_id"], "size": sizes, **dict(zip(_SETS.names, sets.columns))})
+    return pa.table([block["doc_id"], sizes, *sets.columns], ["doc_id", "size", *_SETS.names])
 
 
 def shingle_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:

@@ -25,7 +25,7 @@ from screenreach.llm.arrays import (
 )
 from screenreach.llm.passages import Screen, fold_copies, shared_passages, whole_passages
 from screenreach.llm.prefix_doubling import SEED_BYTES, repeated_spans
-from screenreach.llm.runtime import Scratch, store
+from screenreach.scratch import Scratch, store
 
 WINDOW_BYTES = 50
 BLOCK_BYTES = 1 << 22
@@ -49,7 +49,7 @@ def _find_spans(rows: DataFrame, window: int, reductions: bool) -> DataFrame:
     """For each row with a repeat, the spans to cut. They may overlap."""
     if window < 2 * SEED_BYTES:
         raise ValueError(f"A window must have at least {2 * SEED_BYTES} bytes.")
-    with Scratch() as scratch:
+    with Scratch(rows.sparkSession) as scratch:
         passages = whole_passages(rows, window).withColumn("key", F.xxhash64("row", "start"))
         found = []
         if reductions:
@@ -89,7 +89,9 @@ def _cut_block(whole_characters: bool, texts: pa.Array, spans: pa.Array) -> pa.A
     )
 
 
-def _cut_repeats(docs: DataFrame, window: int, reductions: bool, whole_characters: bool) -> DataFrame:
+def _cut_repeats(
+    docs: DataFrame, window: int, reductions: bool, whole_characters: bool
+) -> DataFrame:
     cut_block = partial(_cut_block, whole_characters)
 
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -102,7 +104,9 @@ def _cut_repeats(docs: DataFrame, window: int, reductions: bool, whole_character
     return joined.select("document", result).select("document", "result.*")
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, reductions: bool = True) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, window: int = WINDOW_BYTES, reductions: bool = True
+) -> DataFrame:
     """Each row's ``n_bytes``, the maximal byte ``spans`` that go, and the UTF-8 bytes ``kept``.
 
     Without ``reductions`` every position is ranked, which gives the same result at a far higher

@@ -52,7 +52,8 @@ class LengthTable:
     def of_frequent(cls, model: PieceModel, texts: pa.Array) -> "LengthTable":
         """Give each slot to the most frequent of the texts' pre-tokens that hash to it."""
         data, offsets = flatten(model.prepare(texts))
-        pre_tokens, counts = binary(data, split(data, offsets, model.cuts)[0]).value_counts().flatten()
+        bounds, _ = split(data, offsets, model.cuts)
+        pre_tokens, counts = binary(data, bounds).value_counts().flatten()
         data, bounds = flatten(pre_tokens)
         slots, fronts, backs = _keys(data, bounds)
         ranked = np.argsort(-counts.to_numpy(), kind="stable")

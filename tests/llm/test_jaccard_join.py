@@ -68,10 +68,11 @@ def test_a_tile_connects_what_all_pairs_connect(threshold):
     draw = random.Random(1)
     for _ in range(60):
         size = draw.choice([3, 12, 200])
-        shared = [sorted(draw.sample(range(size), draw.randint(size * 3 // 4, size))) for _ in range(9)]
+        lengths = draw.choices(range(size * 3 // 4, size + 1), k=9)
+        shared = [np.sort(draw.sample(range(size), length)) for length in lengths]
         sets = [{*tokens, *[(at, n) for n in range(at % 3)]} for at, tokens in enumerate(shared)]
         labels = draw.sample(range(50), len(sets))
-        links = connecting_links(list(map(np.array, shared)), list(map(len, sets)), labels, threshold)
+        links = connecting_links(shared, list(map(len, sets)), labels, threshold)
         assert dict(links) == least_reachable(all_links(zip(labels, sets), threshold))
 
 

@@ -16,7 +16,8 @@ from tests.llm.corpora import ODD_ROWS, assert_matches_sql, corpus, plan_of, pro
 def covered(words: list[str], length: int) -> set[int]:
     windows = [tuple(words[at : at + length]) for at in range(len(words) - length + 1)]
     counts = Counter(windows)
-    return {at + step for at, one in enumerate(windows) if counts[one] > 1 for step in range(length)}
+    starts = [at for at, window in enumerate(windows) if counts[window] > 1]
+    return {start + step for start in starts for step in range(length)}
 
 
 def measures(text: str) -> tuple:

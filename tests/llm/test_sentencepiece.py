@@ -24,7 +24,7 @@ _PARTS = [*"aabet=-_ \n\r1é漢🙂", "   ", "ing", "the", "ст", "\U0010fffd"]
 ROWS = [
     *ODD_ROWS,
     *[(n, "".join(_draw.choices(_PARTS, k=4 * n))) for n in range(60)],
-    *[(100 + n, run * 301) for n, run in enumerate(["a", " ", "=", "ab", "ин", "\n", "\U0010fffd"])],
+    *[(100 + n, run * 301) for n, run in enumerate([*"a =\n\U0010fffd", "ab", "ин"])],
     (200, prose(1, 300).replace(" ", "")),
 ]
 
@@ -83,7 +83,8 @@ def test_counts_are_the_librarys_whatever_the_table_holds(
     counts = token_counts.count_tokens(corpus(spark, rows), model_path)
     assert "Exchange" not in plan_of(counts)
     assert tally(counts) == Counter(
-        (doc_id, len((text or "").encode()), len(library.encode(text or ""))) for doc_id, text in rows
+        (doc_id, len((text or "").encode()), len(library.encode(text or "")))
+        for doc_id, text in rows
     )
 
 
