@@ -32,11 +32,12 @@ class HotKeys:
         slices = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         sample = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0)
         tally = sample.select(F.xxhash64(key).alias("key_hash")).rollup("key_hash").count()
-        counts = dict(tally.orderBy(F.desc("count")).take(slices + 1))
+        frequent = tally.where(F.col("count") >= HOT_KEY_ROWS * HOT_KEY_SAMPLE)
+        counts = dict(frequent.orderBy(F.desc("count")).take(slices + 1))
         total = counts.pop(None, 0)
         by_slices: dict[int, list[int]] = {}
         for key_hash, count in counts.items():
-            if count >= HOT_KEY_ROWS * HOT_KEY_SAMPLE and count * slices > total:
+            if count * slices > total:
                 needed = 2 ** math.ceil(math.log2(count * slices / total))
                 by_slices.setdefault(needed, []).append(key_hash)
         return cls(key, by_slices)
