@@ -2,7 +2,21 @@
 
 import pytest
 
-from screenreach.plans import attendance, effort, intake, list_checks, preparation, quality, triage
+from screenreach.plans import (
+    attendance,
+    calling,
+    effort,
+    evaluation,
+    intake,
+    list_checks,
+    lists,
+    modelling,
+    preparation,
+    quality,
+    training,
+    triage,
+    what_if,
+)
 from tests.examples import WORKED
 from tests.support import bag, write_tables
 
@@ -99,12 +113,130 @@ def test_each_check_of_the_list_finds_its_people(spark, faulty_list_dir, check,
     assert sorted(row.id for row in check(spark, faulty_list_dir).collect()) == people
 
 
-def test_a_district_without_training_rows_is_unseen(spark, worked_dir):
-    assert bag(triage.unseen_districts(spark, worked_dir)) == bag(
-        [("東區", True, 3, 3), ("北區", True, 1, 1), ("龍崎區", False, 1, 1)]
-    )
-
-
-def test_the_highest_recent_state_counts(spark, worked_dir):
-    states = preparation.recent_call_state(spark, worked_dir).select("id", "state")
-    assert dict(states.collect()) == {"E": 10, "F": 5, "I": 8, "J": 7, "L": -1}
+def test_a_visit_entered_twice_can_make_a_regular(spark, tmp_path):
+    exams = exams_of(("A", "1070101"), ("A", "107/01/01"), ("B", "1120101"))
+    report = quality.repeated_exam_impact(spark, write_tables(tmp_path, exams=exams))
+    assert report.collect() == [("A", 2, 1, 2, True)]
+
+
+# For each job on the worked records: which rows and columns to look at, and what they hold.
+WORKED_RESULTS = {
+    preparation.latest_socio: ("true", "*", [("D", 5, 2), ("I", 3, 1), ("J", 9, -1)]),
+    preparation.prepare_exams: (
+        "id IN ('C', 'J')",
+        "district exam_year result edu eco",
+        [(None, 105, 0, -1, -1), ("北區", 102, -1, 9, -1)],
+    ),
+    preparation.backfill_call_area: (
+        "area_source != 'call'",
+        "*",
+        [(1, "B", None, "none"), (8, "I", "東區", "exam")],
+    ),
+    preparation.clean_calls: ("id IN ('B', 'L')", "*", [(16, "L", "東區", 3, 112, -1)]),
+    preparation.prepare_call_years: (
+        "call_count > 1",
+        "*",
+        [("I", 110, 8, 3, "東區", 2), ("J", 112, 7, 4, "北區", 2)],
+    ),
+    preparation.record_horizon: ("true", "*", [(112, 105, 112, 8, 109)]),
+    preparation.recent_call_state: (
+        "true",
+        "id state",
+        [("E", 10), ("F", 5), ("I", 8), ("J", 7), ("L", -1)],
+    ),
+    training.training_profile: (
+        "id IN ('D', 'F')",
+        "call_year span threshold outcome",
+        [(107, -1, -1, "regular"), (110, 6, 2, "refused"), (112, 8, 3, "kept")],
+    ),
+    training.profile_at_call: (
+        "id IN ('D', 'I')",
+        "*",
+        [("I", 110, 8, 3, 49, 2, 1, "東區", 3, 1, 4, 0)],
+    ),
+    training.training_funnel: (
+        "call_year > 110",
+        "*",
+        [(111, 2, 0, 0, 0, 1, 0, 0, 1, 0), (112, 3, 0, 1, 0, 0, 0, 1, 0, 1)],
+    ),
+    training.training_features: (
+        "id = 'J'",
+        "slot feature_value",
+        [(0, 51), (1, 1), (2, -1), (3, 4), (4, 1), (14, 1)],
+    ),
+    modelling.scoring_features: (
+        "id = 'I' AND slot > 2",
+        "slot feature feature_value",
+        [(3, "threshold", 5), (5, "a_東區", 1), (9, "e_3", 1), (16, "eco_1", 1)],
+    ),
+    triage.unseen_districts: (
+        "true",
+        "*",
+        [("東區", True, 3, 3), ("北區", True, 1, 1), ("龍崎區", False, 1, 1)],
+    ),
+    triage.uncalled_candidates: (
+        "true",
+        "*",
+        [("G", "東區", "scored", 105, 12), ("H", "龍崎區", "unseen_district", None, None)],
+    ),
+    triage.channel_workload: (
+        "district IN ('(all)', '北區')",
+        "*",
+        [("(all)", 12, 12, 5, 3, 1, 3, 4 / 12), ("北區", 3, 3, 1, 1, 1, 0, 2 / 3)],
+    ),
+    lists.unreachable_list: ("true", "id phone state", [("E", "005", 10)]),
+    what_if.lookback_sensitivity: (
+        "changed_rows > 0",
+        "*",
+        [(1, "scored", 6, 2), (2, "scored", 5, 1), (8, "unreachable", 2, 1)],
+    ),
+    evaluation.feature_drift: (
+        "feature IN ('age', 'threshold', 'district')",
+        "*",
+        [("age", 3, 4, 5 / 12, 1), ("threshold", 3, 4, 3 / 4, 3), ("district", 3, 4, 5 / 12, 0)],
+    ),
+    quality.field_quality: (
+        "table_name = 'calls' AND column_name != 'id'",
+        "column_name missing_rows invalid_rows",
+        [("area", 2, 0), ("invite_items", 0, 1), ("trace_time", 0, 2), ("state", 1, 1)],
+    ),
+    quality.id_coverage: (
+        "in_exams",
+        "in_socio in_calls people",
+        [(False, False, 3), (False, True, 4), (True, True, 3)],
+    ),
+    attendance.screening_intervals: ("true", "*", [("東區", 2, 3, 2, 1.0)]),
+    attendance.lapsing_regulars: ("true", "*", [("K", "東區", 108, 108, 1, 113)]),
+    calling.call_outcome_rates: (
+        "area = '北區' AND call_year = 112",
+        "*",
+        [(112, "北區", 3, 2, 1, 1, 1, 0, 0, 1 / 3, 0.0)],
+    ),
+    calling.call_to_exam_conversion: (
+        "attended > 0",
+        "*",
+        [(107, 3, "receptive", 1, 1, 1.0, True)],
+    ),
+    calling.masked_call_states: (
+        "true",
+        "*",
+        [("F", 5, 2, 112, False, True), ("J", 7, 7, 112, True, False)],
+    ),
+    calling.receptivity_by_segment: (
+        "dimension = 'district'",
+        "segment person_years positives lift",
+        [("北區", 2, 1, 0.75), ("東區", 1, 1, 1.5)],
+    ),
+    calling.outcome_transitions: ("true", "*", [("北區", "unreceptive", "unreceptive", 1, 1.0)]),
+    calling.outcome_forecast: (
+        "years_ahead = 10 AND expected_people > 0",
+        "area answer expected_people",
+        [("北區", "receptive", 1), ("北區", "unreceptive", 1), ("東區", "unknown", 1)],
+    ),
+}
+
+
+@pytest.mark.parametrize("job", WORKED_RESULTS)
+def test_job_gives_the_worked_result(spark, worked_dir, job):
+    condition, columns, expected = WORKED_RESULTS[job]
+    assert bag(job(spark, worked_dir).where(condition).select(columns.split())) == bag(expected)
