@@ -10,7 +10,7 @@ from screenreach.operators.exams import PROFILE_COLUMNS, as_profiles, clean_exam
 from screenreach.operators.horizon import Horizon
 from screenreach.operators.socio import with_codes
 from screenreach.operators.training import training_rows
-from screenreach.session import materialise
+from screenreach.scratch import store
 from screenreach.settings import RULES, Rules
 
 PERSON_COLUMNS = ("id", *PROFILE_COLUMNS, "first_year", "last_year", "call_years")
@@ -55,4 +55,4 @@ def gather_history(
     exams: DataFrame, calls: DataFrame, socio: DataFrame | None = None, rules: Rules = RULES
 ) -> History:
     """Build the history from the raw tables. Only the model needs ``socio``; the rules do not."""
-    return History.of(materialise(summarise_records(exams, calls, socio, rules)), rules)
+    return History.of(store(summarise_records(exams, calls, socio, rules)), rules)

@@ -3,6 +3,8 @@
 import io
 import weakref
 import zipfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 from threading import Lock
 
@@ -42,6 +44,16 @@ def supply_workers(spark: SparkSession) -> None:
         _supplied_contexts.add(spark.sparkContext)
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, rather than at some later time."""
+    with ExitStack() as afterwards:
+        if spark.conf.get(SHUFFLE_CLEANUP) != "true":
+            spark.conf.set(SHUFFLE_CLEANUP, "true")
+            afterwards.callback(spark.conf.set, SHUFFLE_CLEANUP, "false")
+        yield
+
+
 class Scratch:
     """Parquet tables between a job's steps, each in a new folder that executors share.
 
@@ -55,14 +67,10 @@ class Scratch:
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once, and return them as read back."""
-        spark, settings = self._spark, rows.sparkSession.conf
+        spark = self._spark
         path = new_folder(spark, "scratch")
-        before = settings.get(SHUFFLE_CLEANUP)
-        settings.set(SHUFFLE_CLEANUP, "true")
-        try:
+        with _freeing_shuffles(rows.sparkSession):
             rows.write.parquet(path, compression="zstd")
-        finally:
-            settings.set(SHUFFLE_CLEANUP, before)
         table = spark.read.schema(rows.schema).parquet(path)
         file_system, location = self._made[table] = locate(spark, path)
         file_system.deleteOnExit(location)

@@ -1,6 +1,8 @@
 """Every job with an exact result against its SQL statement, on realistic, messy and no rows."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 import pytest
 
@@ -23,6 +25,8 @@ from screenreach.plans.sql import statement
 from tests.examples import messy_records
 from tests.support import assert_matches_sql, bag, stated, write_tables
 
+RECORDS = ["sample_dir", "messy_dir", "empty_dir"]
+
 EXACT_JOBS = [
     intake.resent_uploads,
     preparation.latest_socio,
@@ -75,11 +79,22 @@ EXACT_JOBS = [
 ]
 
 
-@pytest.mark.parametrize("records", ["sample_dir", "messy_dir", "empty_dir"])
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Compare a job on all kinds of records side by side, as one run alone leaves cores idle."""
+    folders = {name: request.getfixturevalue(name) for name in RECORDS}
+
+    def compare(job, records: str) -> None:
+        assert_matches_sql(job(spark, folders[records]), statement(job.__name__), folders[records])
+
+    with ThreadPoolExecutor() as pool:
+        yield cache(lambda job: {name: pool.submit(compare, job, name) for name in RECORDS})
+
+
+@pytest.mark.parametrize("records", RECORDS)
 @pytest.mark.parametrize("job", EXACT_JOBS)
-def test_job_matches_its_statement(spark, request, job, records):
-    data_dir = request.getfixturevalue(records)
-    assert_matches_sql(job(spark, data_dir), statement(job.__name__), data_dir)
+def test_job_matches_its_statement(comparisons, job, records):
+    comparisons(job)[records].result()
 
 
 @pytest.mark.parametrize("records", ["sample_dir", "messy_dir"])
