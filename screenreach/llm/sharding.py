@@ -18,6 +18,9 @@ from screenreach.session import shuffle_partitions
 # The matrix is broadcast. Input partitions are merged as far as needed to keep it this small.
 MAX_MATRIX_CELLS = 1 << 21
 
+# With more shards, that would leave too few tasks. A shard is many files, so few are needed.
+MAX_SHARDS = 1024
+
 # A shard is received in lanes, so that no task handles a whole shard.
 LANES_PER_PARTITION = 8
 
@@ -69,8 +72,8 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFram
     other. All columns are carried along, but earlier ``shard`` and ``slot`` columns are replaced.
     With fewer rows than shards the last shards stay empty, and an empty table gives no rows.
     """
-    if not 1 <= shards <= MAX_MATRIX_CELLS:
-        raise ValueError(f"The number of shards must be from 1 to {MAX_MATRIX_CELLS}.")
+    if not 1 <= shards <= MAX_SHARDS:
+        raise ValueError(f"The number of shards must be from 1 to {MAX_SHARDS}.")
     docs = docs.drop("shard", "slot")
     fields = [f"field_{index}" for index in range(len(docs.columns))]
     local_key = F.xxhash64(F.lit(seed), F.monotonically_increasing_id())
