@@ -15,13 +15,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from screenreach.llm.arrays import binary, changes, flatten, hash_order, runs, sums
 from screenreach.scratch import supply_workers
+from screenreach.session import shuffle_partitions
 
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 4 << 20
 BLOCKS_PER_BUCKET = 1.5
 
 # A frequency travels as one byte: 0 for a single document, and this many levels per doubling.
@@ -40,6 +41,11 @@ def block_count(rows: DataFrame, column: str, block_bytes: int) -> int:
     return max(math.ceil(total / block_bytes), min(math.ceil(16 * total / block_bytes), 3 * cores))
 
 
+def dealt_in_turn(rows: DataFrame, number: str) -> GroupedData:
+    """Group rows by an integer, dealing the groups to tasks in turn, which a hash does unevenly."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), number).groupBy(number)
+
+
 class Held(NamedTuple):
     """A block's hashes, the ascending number of each one's document, and anything else to keep."""
 
@@ -66,11 +72,11 @@ def _requests(block: int, held: Held, buckets: int) -> pa.Table:
     tally = _Tally.of(held)
     hashes = held.hashes[tally.order[tally.bounds[:-1]]]
     holders = np.minimum(sums(tally.new_holder, tally.bounds), np.iinfo(np.uint16).max)
-    bucket = ((hashes >> 32) * np.uint64(buckets) >> 32).view(np.int64)
+    bucket = ((hashes >> 32) * np.uint64(buckets) >> 32).astype(np.int32)
     cuts = runs(bucket)
     return pa.table(
         {
-            "block": np.full(len(cuts) - 1, block),
+            "block": np.full(len(cuts) - 1, block, np.int32),
             "bucket": bucket[cuts[:-1]],
             "keys": binary(hashes.astype(np.uint32), cuts),
             "holders": binary(holders.astype(np.uint16), cuts),
@@ -122,10 +128,10 @@ def with_frequencies(
         first[tally.order] = tally.new_holder
         return finish(block, held, levels, first)
 
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64(*spread_by), F.lit(blocks))).groupBy("block")
-    replies = (
-        dealt.applyInArrow(ask, "block long, bucket long, keys binary, holders binary")
-        .groupBy("bucket")
-        .applyInArrow(_replies, "block long, bucket long, levels binary")
+    number = F.pmod(F.xxhash64(*spread_by), F.lit(blocks)).cast("int")
+    dealt = dealt_in_turn(rows.withColumn("block", number), "block")
+    requests = dealt.applyInArrow(ask, "block int, bucket int, keys binary, holders binary")
+    replies = dealt_in_turn(requests, "bucket").applyInArrow(
+        _replies, "block int, bucket int, levels binary"
     )
-    return dealt.cogroup(replies.groupBy("block")).applyInArrow(resume, schema)
+    return dealt.cogroup(dealt_in_turn(replies, "block")).applyInArrow(resume, schema)

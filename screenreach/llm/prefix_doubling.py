@@ -32,7 +32,7 @@ from screenreach.llm.arrays import (
     sums,
     whole_groups,
 )
-from screenreach.llm.frequencies import block_count
+from screenreach.llm.frequencies import block_count, dealt_in_turn
 from screenreach.scratch import Scratch, supply_workers
 from screenreach.sources.tables import small_table
 
@@ -44,8 +44,8 @@ RERANKED_ROWS = 1 << 19
 _PLACE_BITS = 36
 
 _PAIRS = "left long, right long, slot long, first_doc long, mixed boolean"
-_REPLIES = "block long, pairs binary, answers binary"
-_RANKED = "block long, doc long, row long, start long, ranks binary"
+_REPLIES = "block int, pairs binary, answers binary"
+_RANKED = "block int, doc long, row long, start long, ranks binary"
 _SPANS = "doc long, row long, start long, length long"
 
 
@@ -138,7 +138,7 @@ class _Round:
             cuts = runs(slots >> 32)
             yield pa.record_batch(
                 {
-                    "block": slots[cuts[:-1]] >> 32,
+                    "block": (slots[cuts[:-1]] >> 32).astype(np.int32),
                     "pairs": binary(slots.astype(np.uint32), cuts),
                     "answers": binary(answers[order], cuts),
                 }
@@ -173,13 +173,13 @@ class _Round:
     def run(self, state: DataFrame) -> DataFrame:
         """The passages with their new ranks, or after the last round their repeats."""
         finish, schema = (self.advance, _RANKED) if self.shifts[1:] else (self.repeats, _SPANS)
-        blocks = state.groupBy("block")
+        blocks = dealt_in_turn(state, "block")
         replies = (
             blocks.applyInArrow(lambda block: self.distinct_pairs(block), _PAIRS)
             .orderBy("left", "right")
             .mapInArrow(self.rerank, _REPLIES)
         )
-        paired = blocks.cogroup(replies.groupBy("block"))
+        paired = blocks.cogroup(dealt_in_turn(replies, "block"))
         return paired.applyInArrow(lambda block, answers: finish(block, answers), schema)
 
 
@@ -195,7 +195,8 @@ def repeated_spans(passages: DataFrame, window: int, scratch: Scratch) -> DataFr
         shifts += (min(width, window - width),)
         width += shifts[-1]
 
-    block = F.pmod("key", F.lit(block_count(passages, "bytes", BLOCK_BYTES))).alias("block")
+    blocks = block_count(passages, "bytes", BLOCK_BYTES)
+    block = F.pmod("key", F.lit(blocks)).cast("int").alias("block")
     state = passages.select(block, "doc", "row", "start", F.col("bytes").alias("ranks"))
     for done in range(len(shifts)):
         state = scratch.store(_Round(shifts[done:], from_bytes=not done).run(state))
