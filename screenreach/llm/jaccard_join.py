@@ -23,13 +23,18 @@ from pyspark.sql import functions as F
 from screenreach.llm.arrays import runs, whole_groups
 from screenreach.llm.components import connected_components
 from screenreach.llm.set_trie import connecting_links
-from screenreach.llm.shingles import SLICE_SETS, SLICE_TOKENS, shingle_sets
+from screenreach.llm.shingles import SLICE_TOKENS, shingle_sets
 from screenreach.operators.joins import salted_join
 from screenreach.scratch import Scratch, store
+from screenreach.session import shuffle_partitions
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 
+# The number of sets in a slice of the second pass lies between these.
+SMALLEST_SLICE = 32
+SLICE_SETS = 256
+
 
 def _tile_links(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table in whole_groups(batches, ["tile"]):
@@ -124,7 +129,10 @@ def _neighbourhoods(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _tiles(neighbourhoods: DataFrame) -> DataFrame:
     """Tiles in which each slice of a neighbourhood's outsiders meets each of its other slices."""
-    weight = F.greatest(F.lit(1 / SLICE_SETS), F.col("size") / SLICE_TOKENS)
+    # Where few sets are left to compare, smaller slices keep one task from doing most of the work.
+    per_task = neighbourhoods.count() / shuffle_partitions(neighbourhoods.sparkSession)
+    slice_sets = min(max(per_task, SMALLEST_SLICE), SLICE_SETS)
+    weight = F.greatest(F.lit(1 / slice_sets), F.col("size") / SLICE_TOKENS)
     extents = neighbourhoods.groupBy("neighbourhood").agg(
         F.ceil(F.sum(F.when(F.col("outside"), weight))).alias("outer"),
         F.ceil(F.sum(F.when(~F.col("outside"), weight).otherwise(0))).alias("inner"),

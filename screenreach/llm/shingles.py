@@ -21,12 +21,12 @@ from screenreach.llm.words import Words
 HASHED_BYTES = 1 << 18
 HASH_BITS = 56
 
-# A slice is the unit in which sets are compared: at most about this many sets or tokens.
-SLICE_SETS = 256
-SLICE_TOKENS = 1 << 19
-
-# Under how many of its least hashes a set first looks for partners.
+# A set first looks for partners under this many of its least hashes, among about this many others.
 MEETINGS = 2
+MEETING_SETS = 48
+
+# Sets are compared in slices of at most about this many tokens.
+SLICE_TOKENS = 1 << 19
 
 _SETS = pa.schema(
     {
@@ -59,7 +59,7 @@ def _shingle_hashes(width: int, block: pa.Table) -> Held:
 def _describe(hashes: np.ndarray, levels: np.ndarray) -> dict:
     """A set's digest, its shared tokens in order, and the slices where it first meets others."""
     digest = hashlib.sha256(np.sort(hashes)).digest()[:16]
-    weight = max(1 / SLICE_SETS, len(hashes) / SLICE_TOKENS)
+    weight = max(1 / MEETING_SETS, len(hashes) / SLICE_TOKENS)
     hashes, levels = hashes[levels > 0], levels[levels > 0]
     tokens = np.sort(levels.astype(np.uint64) << HASH_BITS | hashes >> (64 - HASH_BITS))
     least = np.argpartition(hashes, min(MEETINGS, len(hashes)) - 1)[:MEETINGS]
