@@ -35,6 +35,11 @@ SIMILARITY = 0.8
 SMALLEST_SLICE = 32
 SLICE_SETS = 256
 
+# A set's kind in a neighbourhood is made of these bits. Two sets that share one need not meet:
+# either they are connected already, or neither can be the smaller of a similar pair.
+_IN_HUB, _TOO_LATE = 1, 2
+_KINDS = 4
+
 
 def _tile_links(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table in whole_groups(batches, ["tile"]):
@@ -88,7 +93,7 @@ def _neighbourhoods(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
     """Sets by neighbourhood, such that any two similar ones of different components share one.
 
     Tokens share a neighbourhood if they have the same first set and the same hub, the component
-    that holds them most often. Its other sets are ``outside``.
+    that holds them most often.
     """
 
     def reaches(partner_size: str) -> Column:
@@ -113,39 +118,39 @@ def _neighbourhoods(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
         )
         .where("components > 1 AND smallest IS NOT NULL")
     )
+    in_hub = F.when(F.col("component") == F.col("hub"), _IN_HUB).otherwise(0)
+    kind = in_hub + F.when(reaches("size"), 0).otherwise(_TOO_LATE)
     return (
         salted_join(prefixes, contested, "token", ["set_id"], "inner")
         .where(reaches("smallest"))
-        .select(
-            F.xxhash64("hub", "first_set").alias("neighbourhood"),
-            "set_id",
-            "component",
-            "size",
-            (F.col("component") != F.col("hub")).alias("outside"),
-        )
-        .distinct()
+        .withColumn("neighbourhood", F.xxhash64("hub", "first_set"))
+        .groupBy("neighbourhood", "set_id", "component", "size")
+        .agg(F.bit_and(kind).alias("kind"))
     )
 
 
 def _tiles(neighbourhoods: DataFrame) -> DataFrame:
-    """Tiles in which each slice of a neighbourhood's outsiders meets each of its other slices."""
+    """A tile per small neighbourhood, and in a large one per pair of slices that must meet."""
     # Where few sets are left to compare, smaller slices keep one task from doing most of the work.
     per_task = neighbourhoods.count() / shuffle_partitions(neighbourhoods.sparkSession)
     slice_sets = min(max(per_task, SMALLEST_SLICE), SLICE_SETS)
     weight = F.greatest(F.lit(1 / slice_sets), F.col("size") / SLICE_TOKENS)
+    kind, other, slices = F.col("kind"), F.col("other_kind"), F.col("slices")
+    by_kind = [F.ceil(F.sum(F.when(kind == one, weight))) for one in range(_KINDS)]
     extents = neighbourhoods.groupBy("neighbourhood").agg(
-        F.ceil(F.sum(F.when(F.col("outside"), weight))).alias("outer"),
-        F.ceil(F.sum(F.when(~F.col("outside"), weight).otherwise(0))).alias("inner"),
+        F.when(F.sum(weight) > 2, F.array(*by_kind)).alias("slices")
     )
-    # The slices of outsiders come first, and also meet themselves if there is no other slice.
-    draw, outer, inner = F.xxhash64("set_id"), F.col("outer"), F.col("inner")
-    own = F.when(F.col("outside"), F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner))
-    met = F.sequence(F.lit(0), F.when(F.col("outside"), outer + inner).otherwise(outer) - 1)
-    tile = F.xxhash64("neighbourhood", F.least(own, "met"), F.greatest(own, "met"))
+
+    own = F.pmod(F.xxhash64("set_id"), slices[kind]) * _KINDS + kind
+    met = F.col("other_slice") * _KINDS + other
+    tile = F.xxhash64("neighbourhood", F.least(own, met), F.greatest(own, met))
     return (
-        salted_join(neighbourhoods, extents.where(outer > 0), "neighbourhood", ["set_id"], "inner")
-        .withColumn("met", F.explode(met))
-        .where((F.col("met") != own) | (outer + inner == 1))
+        salted_join(neighbourhoods, extents, "neighbourhood", ["set_id"], "inner")
+        .withColumn("kind", F.when(slices.isNull(), 0).otherwise(kind))
+        .withColumn("slices", F.coalesce(slices, F.lit([1])))
+        .withColumn("other_kind", F.explode(F.sequence(F.lit(0), F.size(slices) - 1)))
+        .where(kind.bitwiseAND(other) == 0)
+        .withColumn("other_slice", F.explode(F.sequence(F.lit(0), slices[other] - 1)))
         .select(tile.alias("tile"), "set_id", "component")
     )
 

@@ -106,5 +106,18 @@ def test_one_document_of_a_crowd_of_near_copies_stays(spark):
     assert tally(kept) == tally(expected)
 
 
+def test_variants_that_link_only_with_their_template_never_meet_each_other(spark, monkeypatch):
+    tiled, tiles = [], jaccard_join._tiles
+    monkeypatch.setattr(
+        jaccard_join, "_tiles", lambda rows: tiled.append(tiles(rows).count()) or tiles(rows)
+    )
+    monkeypatch.setattr(jaccard_join, "SLICE_SETS", 8)
+    template = prose(0, 44)
+    rows = [(n, template + "".join(f" {n}.{word}" for word in range(7))) for n in range(600)]
+    found = near_duplicate_groups(corpus(spark, [*rows, (600, template)]))
+    assert tally(found, "component_id") == {(0,): 601}
+    assert 400 < tiled[0] < 1000
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(corpus(spark, [])).collect() == []
