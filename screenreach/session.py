@@ -26,6 +26,8 @@ SESSION_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Folds and stream batches repeat the same stages, which are then compiled only once.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Each of a fit's thousands of tiny broadcasts allocates a whole block, 4 MiB by default.
+    "spark.broadcast.blockSize": "256k",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
