@@ -14,6 +14,7 @@ from screenreach.session import new_folder
 from screenreach.sources.folders import locate
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _PACKAGE = Path(__file__).parent
 _supplied_contexts = weakref.WeakSet()
@@ -29,7 +30,13 @@ def _archived_library() -> bytes:
 
 
 def supply_workers(spark: SparkSession) -> None:
-    """Make the library importable in Python workers, unless it was submitted as an archive."""
+    """Make the library importable in Python workers, unless it was submitted as an archive.
+
+    A batch on its way to a worker is held several times outside the executor's heap. So batches
+    are also limited to 4 MiB, unless the session has set a size of its own.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, "4m")
     with _supplying:
         if spark.sparkContext in _supplied_contexts or not _PACKAGE.is_dir():
             return
