@@ -22,7 +22,7 @@ from screenreach.llm.arrays import binary, changes, flatten, hash_order, runs, s
 from screenreach.scratch import supply_workers
 from screenreach.session import shuffle_partitions
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 3 << 20
 BLOCKS_PER_BUCKET = 1.5
 
 # A frequency travels as one byte: 0 for a single document, and this many levels per doubling.

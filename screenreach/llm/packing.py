@@ -18,12 +18,12 @@ from pyspark.sql.types import StructType
 from screenreach.llm.arrays import binary, blocks, offsets_of, owners_of
 from screenreach.llm.bin_completion import pack
 from screenreach.llm.pre_tokens import readable_text
-from screenreach.llm.token_ids import text_encoder
+from screenreach.llm.token_ids import Vocabulary
 from screenreach.operators.joins import HotKeys
 from screenreach.scratch import store, supply_workers
 
 SEQUENCE_TOKENS = 2048
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 20
 
 
 def cut_pieces(
@@ -36,13 +36,14 @@ def cut_pieces(
     empty text is the end id alone. Repeated rows and null ids get their pieces like any other, an
     empty table gives no rows, and other columns are ignored.
     """
-    supply_workers(docs.sparkSession)
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_bytes())
+    spark = docs.sparkSession
+    supply_workers(spark)
+    vocabulary = spark.sparkContext.broadcast(Vocabulary(Path(tokenizer_path).read_bytes()))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in blocks(batch["text"], BLOCK_BYTES):
-                ids, offsets = text_encoder(definition.value).encode(batch["text"][part])
+                ids, offsets = vocabulary.value.encoder.encode(batch["text"][part])
                 totals = np.diff(offsets) + 1
                 by_text = offsets_of(-(-totals // capacity))
                 text = owners_of(by_text)

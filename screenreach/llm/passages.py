@@ -130,7 +130,8 @@ def shared_passages(passages: DataFrame, window: int, screen: Screen) -> DataFra
         partial(_anchor_runs, window, screen.anchor_bytes),
         partial(_cut_shared, window, screen.cut_every),
         _PASSAGES,
-        BLOCK_BYTES // (1 if screen.cut_every else 2),
+        # Dense anchors and short passages take more memory for each byte.
+        BLOCK_BYTES // (1 if screen.cut_every > 1 else 3),
     )
 
 

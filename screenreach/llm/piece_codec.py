@@ -26,7 +26,7 @@ from screenreach.llm.runtime import blockwise
 from screenreach.scratch import store, supply_workers
 
 CHUNK_BYTES = 1 << 14
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 5 << 20
 DECODED_ROWS = 256
 
 _CHUNKS = "array<struct<before: binary, body: binary, after: binary>>"

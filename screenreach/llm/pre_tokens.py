@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CACHED_PRE_TOKENS = 600_000
+CACHED_PRE_TOKENS = 340_000
 LONGEST_CACHED = 32
 
 

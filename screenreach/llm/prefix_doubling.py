@@ -37,8 +37,8 @@ from screenreach.scratch import Scratch, supply_workers
 from screenreach.sources.tables import small_table
 
 SEED_BYTES = 8
-BLOCK_BYTES = 1 << 21
-RERANKED_ROWS = 1 << 19
+BLOCK_BYTES = 1 << 20
+RERANKED_ROWS = 1 << 17
 
 # A rank is the number of its sorted partition above this many bits for the place in it.
 _PLACE_BITS = 36

@@ -4,7 +4,8 @@ import json
 import re
 import string
 import struct
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -98,7 +99,13 @@ class TextEncoder:
         return ids, ends[by_text]
 
 
-@lru_cache(maxsize=2)
-def text_encoder(definition: bytes) -> TextEncoder:
-    """The encoder for a file's content, built once per process."""
-    return TextEncoder(definition)
+@dataclass(frozen=True)
+class Vocabulary:
+    """A file's content to broadcast. A worker's encoder and its cache go with the broadcast."""
+
+    definition: bytes
+
+    @cached_property
+    def encoder(self) -> TextEncoder:
+        """The encoder, built at its first use."""
+        return TextEncoder(self.definition)
