@@ -97,7 +97,7 @@ def synthetic_rows(
 
     # A lone minority row is its own neighbour.
     choice = draw("neighbour", F.greatest(F.size("neighbours"), F.lit(1))).cast("int")
-    pairs = sliced_join(draws, bases, "row_no", ["draw_no"], per_base, "inner").select(
+    pairs = sliced_join(draws, bases, ["row_no"], ["draw_no"], per_base, "inner").select(
         "row",
         F.coalesce(F.get("neighbours", choice)["neighbour"], "row").alias("neighbour"),
         (draw("gap", 2**_DOUBLE_PRECISION_BITS) / 2**_DOUBLE_PRECISION_BITS).alias("gap"),

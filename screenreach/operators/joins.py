@@ -18,6 +18,8 @@ SLICES_PER_PARTITION = 8
 
 BROADCAST_BYTES = 8 * 1024 * 1024
 
+Columns = list[Column | str]
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -47,9 +49,17 @@ class HotKeys:
         hot = [F.when(F.xxhash64(self.key).isin(keys), n) for n, keys in self.by_slices.items()]
         return F.coalesce(*hot, F.lit(1)).cast("long")
 
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, on: list[str], spread_by: Columns, how: str
+    ) -> DataFrame:
+        """Join on columns that include the key, salting its hot values. One probe serves many."""
+        if not self.by_slices:
+            return rows.join(lookup, on, how)
+        return sliced_join(rows, lookup, on, spread_by, self.slices(), how)
+
 
 def sliced_join(
-    rows: DataFrame, lookup: DataFrame, key: str, spread_by: list[str], slices: Column, how: str
+    rows: DataFrame, lookup: DataFrame, on: list[str], spread_by: Columns, slices: Column, how: str
 ) -> DataFrame:
     """Deal each key's rows over its ``slices``, and copy only that key's lookup rows to meet them.
 
@@ -58,17 +68,14 @@ def sliced_join(
     """
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), slices))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices.cast("long") - 1)))
-    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+    return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, spread_by: list[str], how: str = "left"
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: Columns, how: str = "left"
 ) -> DataFrame:
-    """Left- or inner-join ``rows`` to a ``lookup`` of any size that has few rows per key."""
-    hot = HotKeys.find(rows, key)
-    if not hot.by_slices:
-        return rows.join(lookup, key, how)
-    return sliced_join(rows, lookup, key, spread_by, hot.slices(), how)
+    """Left-, inner- or anti-join ``rows`` to a ``lookup`` of any size with few rows per key."""
+    return HotKeys.find(rows, key).join(rows, lookup, [key], spread_by, how)
 
 
 def narrowed(table: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
