@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from screenreach.llm.arrays import runs, whole_groups
 from screenreach.llm.components import connected_components
+from screenreach.llm.crowding import Crowding
 from screenreach.llm.set_trie import connecting_links
-from screenreach.llm.shingles import SLICE_TOKENS, shingle_sets
-from screenreach.operators.joins import salted_join
+from screenreach.llm.shingles import SLICE_TOKENS, keyed_texts, shingle_sets
+from screenreach.operators.joins import HotKeys, salted_join
 from screenreach.scratch import Scratch, store
 from screenreach.session import shuffle_partitions
 
@@ -64,14 +65,16 @@ def _join_tiles(members: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+def _with_component(rows: DataFrame, components: DataFrame, ids: HotKeys, spread: str) -> DataFrame:
     """Add each ``doc_id``'s component, which is the id itself if nothing is linked to it."""
     known = components.withColumnRenamed("node", "doc_id")
-    joined = rows.join(known, "doc_id", "left")
+    joined = ids.join(rows, known, ["doc_id"], [spread], "left")
     return joined.withColumn("component", F.coalesce("component", "doc_id"))
 
 
-def _prefixes(sets: DataFrame, components: DataFrame, threshold: Fraction) -> DataFrame:
+def _prefixes(
+    sets: DataFrame, components: DataFrame, ids: HotKeys, threshold: Fraction
+) -> DataFrame:
     """A row per set and prefix token, with the ``rest`` of its length from that token on."""
     overlap = F.ceil(F.col("size") * threshold.numerator / threshold.denominator).cast("int")
     heads = sets.select(
@@ -82,7 +85,7 @@ def _prefixes(sets: DataFrame, components: DataFrame, threshold: Fraction) -> Da
         F.slice("tokens", 1, F.size("tokens") - overlap + 1).alias("prefix"),
     )
     return (
-        _with_component(heads, components)
+        _with_component(heads, components, ids, "set_id")
         .select("*", F.posexplode("prefix").alias("at", "token"))
         .withColumn("rest", F.col("length") - F.col("at"))
         .select("token", "set_id", "component", "size", "rest")
@@ -165,14 +168,17 @@ def near_duplicate_groups(
     Jaccard similarity is at least ``similarity``, which is read as an exact decimal.
 
     A null, empty or blank text has an empty set and links with nothing. So does a row with a null
-    id, whose component is null. Rows that share an id share a component, and all come back. An
-    empty table gives no rows, and other columns are ignored.
+    id, whose component is null. Rows that share an id share a component, and all come back. A row
+    that fills much of the table is compared once. An empty table gives no rows, and other columns
+    are ignored.
     """
     threshold = Fraction(similarity).limit_denominator(10**6)
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle needs a word, and the similarity must be above 0 and up to 1.")
+    texts = keyed_texts(docs)
+    crowding = Crowding.find(texts, "doc_id")
     with Scratch(docs.sparkSession) as scratch:
-        rows = scratch.store(shingle_sets(docs, shingle_words, threshold))
+        rows = scratch.store(shingle_sets(crowding.fold(texts), shingle_words, threshold))
         linkable = rows.dropna(subset=["doc_id", "digest"])
         sets = scratch.store(
             linkable.groupBy("digest")
@@ -187,11 +193,13 @@ def near_duplicate_groups(
         met = sets.withColumns({"tile": F.explode("meetings"), "component": F.col("doc_id")})
         likely = connected_components(copies.drop("digest").union(_join_tiles(met, threshold)))
 
-        prefixes = scratch.store(_prefixes(sets, likely, threshold))
+        prefixes = scratch.store(_prefixes(sets, likely, crowding.ids, threshold))
         tiles = _tiles(scratch.store(_neighbourhoods(prefixes, threshold)))
         remaining = _join_tiles(tiles.join(sets, "set_id"), threshold)
-        grouped = _with_component(rows, connected_components(likely.union(remaining)))
-        found = grouped.select("doc_id", "size", "component")
+        components = connected_components(likely.union(remaining))
+        sizes = rows.select("doc_id", "row", "size")
+        grouped = _with_component(sizes, components, crowding.ids, "row")
+        found = crowding.unfold(grouped, texts).select("doc_id", "size", "component")
         return store(found.toDF("doc_id", "n_shingles", "component_id"))
 
 
@@ -203,4 +211,7 @@ def drop_near_duplicates(
     All rows with that id stay, and so does every row that links with nothing.
     """
     later = near_duplicate_groups(docs, shingle_words, similarity).where("component_id < doc_id")
-    return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
+    dropped = later.select("doc_id").distinct()
+    rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("document"))
+    kept = salted_join(rows, dropped, "doc_id", [F.spark_partition_id()], "left_anti")
+    return kept.select("document.*")

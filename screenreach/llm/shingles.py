@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from screenreach.llm.arrays import GOLDEN, blocks, mix, owners_of, sums
 from screenreach.llm.frequencies import Held, documents_at, with_frequencies
@@ -81,20 +82,27 @@ def _ordered_sets(
         for start, size, common in zip(offsets.tolist(), sizes.tolist(), shared.tolist())
     ]
     sets = pa.Table.from_pylist(described, _SETS)
-    return pa.table([block["doc_id"], sizes, *sets.columns], ["doc_id", "size", *_SETS.names])
+    keys = block.select(["doc_id", "row"]).append_column("size", pa.array(sizes))
+    return pa.table(keys.columns + sets.columns, keys.column_names + sets.column_names)
 
 
-def shingle_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Each row's ``doc_id`` and set ``size``, and its ``digest``, ``tokens`` and ``meetings``.
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """Each ``doc_id`` and ``text``, with a hash of the two as ``row``."""
+    doc_id = F.col("doc_id").cast("long")
+    return docs.select(doc_id, F.xxhash64(doc_id, "text").alias("row"), "text")
+
+
+def shingle_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    """In place of each of the :func:`keyed_texts`: ``size``, ``digest``, ``tokens``, ``meetings``.
 
     The last three are null for a set that shares too few shingles with the whole corpus to reach
     the threshold with any one document.
     """
     return with_frequencies(
-        docs.select(docs["doc_id"].cast("long"), "text"),
+        texts,
         "text",
-        ["doc_id", "text"],
+        ["row"],
         partial(_shingle_hashes, width),
         partial(_ordered_sets, threshold),
-        "doc_id long, size long, digest binary, tokens array<long>, meetings array<long>",
+        "doc_id long, row long, size long, digest binary, tokens array<long>, meetings array<long>",
     )

@@ -23,6 +23,7 @@ from screenreach.llm.arrays import (
     starts_character,
     struct,
 )
+from screenreach.llm.crowding import Crowding
 from screenreach.llm.passages import Screen, fold_copies, shared_passages, whole_passages
 from screenreach.llm.prefix_doubling import SEED_BYTES, repeated_spans
 from screenreach.scratch import Scratch, store
@@ -99,7 +100,9 @@ def _cut_repeats(
         return pa.concat_arrays([cut_block(texts[part], spans[part]) for part in parts])
 
     rows = _keyed(docs)
-    joined = rows.join(_find_spans(rows, window, reductions), ["doc", "row"], "left")
+    crowding = Crowding.find(rows, "doc")
+    found = _find_spans(crowding.fold(rows.drop("document")), window, reductions)
+    joined = crowding.rows.join(rows, found, ["doc", "row"], [F.spark_partition_id()], "left")
     result = F.arrow_udf(cut, _CUT)("document.text", "spans").alias("result")
     return joined.select("document", result).select("document", "result.*")
 
@@ -112,8 +115,8 @@ def remove_repeats(
     Without ``reductions`` every position is ranked, which gives the same result at a far higher
     cost. A null or empty text has no bytes, and a long one is searched in pieces by many tasks.
     Repeats within a document stay. Rows that share an id take nothing from each other, so repeated
-    rows get equal results, and null ids come after all others. An empty table gives no rows, and
-    other columns are ignored.
+    rows get equal results, and null ids come after all others. A row that fills much of the table
+    is searched once. An empty table gives no rows, and other columns are ignored.
     """
     n_bytes = F.coalesce(F.octet_length("document.text"), F.lit(0)).cast("long").alias("n_bytes")
     cut = _cut_repeats(docs.select("doc_id", "text"), window, reductions, whole_characters=False)

@@ -8,7 +8,7 @@ import numpy as np
 
 from screenreach.llm import frequencies
 from screenreach.llm.arrays import hash_order
-from screenreach.llm.shingles import HASH_BITS, shingle_sets
+from screenreach.llm.shingles import HASH_BITS, keyed_texts, shingle_sets
 from tests.llm.corpora import corpus
 from tests.support import executed_plan
 
@@ -21,7 +21,7 @@ def test_hashes_that_differ_only_in_their_low_bits_are_ordered():
 def test_documents_are_counted_across_blocks_and_their_text_is_shuffled_once(spark, monkeypatch):
     monkeypatch.setattr(frequencies, "block_count", lambda *arguments: 13)
     rows = [(100 * n + copy, f"w{n} w{n}") for n in range(2, 12) for copy in range(n)]
-    sets = shingle_sets(corpus(spark, rows), 1, Fraction(1))
+    sets = shingle_sets(keyed_texts(corpus(spark, rows)), 1, Fraction(1))
     shuffles = re.findall(r"- (\w*Exchange)", executed_plan(sets))
     assert sorted(shuffles) == ["Exchange"] * 3 + ["ReusedExchange"]
     for row in sets.collect():
