@@ -7,6 +7,7 @@ stored keeps the ``row_seq`` behind every "last" value, which lets a late row fi
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from screenreach.functions.text import is_missing
 from screenreach.operators.calls import CALL_YEAR_COLUMNS, person_years
 from screenreach.operators.exams import (
     PROFILE_COLUMNS,
@@ -54,10 +55,12 @@ def merge_calls(
     """Merge raw calls into ``call_years``, filling missing areas from :func:`store_homes`.
 
     The outcomes are final, so this suits exams that are complete. While exams are still arriving,
-    use a ``RecordStore``.
+    use a ``RecordStore``. A batch that was applied before is not read again.
     """
     table = KeyedTable(calls.sparkSession, f"{output}/call_years", ("id", "call_year"))
-    years = person_years(calls, homes.read(calls), rules)
+    if table.has_applied(batch_no):
+        return table
+    years = person_years(calls, homes.read(calls.where(is_missing(F.col("area")))), rules)
     stamps = [F.lit(batch_no).alias(name) for name in ("first_batch", "last_batch")]
     table.merge(batch_no, years.select(*CALL_YEAR_COLUMNS, "last_seq", *stamps), _combine_years)
     return table

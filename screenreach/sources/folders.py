@@ -11,7 +11,8 @@ from screenreach.errors import SetupError
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds a path, and the path as that file system names it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # A dotted lookup would search the class path once for each part of the name.
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

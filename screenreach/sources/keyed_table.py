@@ -97,8 +97,9 @@ class KeyedTable:
         rows = scan(paths(slice(1)))
         if later := paths(slice(1, None)):
             age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
-            newest = scan(later).withColumn("_age", age).where("_age = 1").drop("_age")
-            rows = newest.unionByName(rows.join(scan(later), list(self.keys), "left_anti"))
+            updates = scan(later)
+            newest = updates.withColumn("_age", age).where("_age = 1").drop("_age")
+            rows = newest.unionByName(rows.join(updates, list(self.keys), "left_anti"))
         return rows.where(~F.col(REMOVED))
 
     def _to_compact(self, head: dict, rows: DataFrame) -> set[int]:

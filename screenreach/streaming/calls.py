@@ -79,7 +79,8 @@ class CallYears(_CallJob):
         homes = self._homes(exams)
 
         def publish(changed: DataFrame, batch: int) -> None:
-            years = settle_tallies(changed, homes.read(changed))
+            lacking_area = changed.where(F.col("noted_call_count") < F.col("call_count"))
+            years = settle_tallies(changed, homes.read(lacking_area))
             self.table.upsert(batch, years.select(*CALL_YEAR_COLUMNS))
 
         return self._each_change(tally_calls(calls, self.rules), publish)

@@ -16,12 +16,12 @@ from screenreach.incremental import (
     store_homes,
     stored_profiles,
 )
-from screenreach.operators.calls import CALL_YEAR_COLUMNS
+from screenreach.operators.calls import CALL_YEAR_COLUMNS, person_years
 from screenreach.plans.sql import statement
 from screenreach.session import in_parallel
 from screenreach.sources.keyed_table import REMOVED, KeyedTable
 from screenreach.sources.tables import read_table, read_tables, small_table, store_table
-from tests.support import assert_matches_sql, initial_plan, raw_table
+from tests.support import assert_matches_sql, bag, initial_plan, raw_table
 
 # Out of order, and with two deliveries sent again.
 ARRIVALS = (2, 0, 2, 1, 0)
@@ -166,3 +166,14 @@ def test_a_store_triages_like_the_whole_tables(spark, messy_dir, tmp_path):
     triaged = store.triage(read_table(spark, messy_dir, "invitees"))
     assert_matches_sql(triaged.select(triaged.columns[:7]), statement("triage_invitees"), messy_dir)
     assert_matches_sql(store.call_years(), statement("prepare_call_years"), messy_dir)
+
+
+def test_calls_with_an_area_need_no_home_and_a_replay_is_not_read(spark, worked_dir, tmp_path):
+    calls, exams = read_tables(spark, worked_dir, "calls", "exams")
+    calls, output = calls.withColumn("area", F.lit("東區")), str(tmp_path)
+    homes = store_homes(exams, output)
+    merge_calls(calls, homes, 1, output)
+    unreadable = calls.where(F.assert_true(F.col("row_seq").isNull()).isNull())
+    stored = merge_calls(unreadable, homes, 1, output).read().select(*CALL_YEAR_COLUMNS)
+    assert not stored.isEmpty()
+    assert bag(stored) == bag(person_years(calls, homes.read()).select(*CALL_YEAR_COLUMNS))

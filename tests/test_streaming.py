@@ -5,6 +5,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from screenreach.errors import SetupError
 from screenreach.plans import intake
@@ -95,6 +96,9 @@ def test_a_small_batch_looks_up_homes_without_shuffling_them(spark, worked_dir,
     calls, exams = read_tables(spark, worked_dir, "calls", "exams")
     job = CallYears(spark, feed.output)
     feed.deliver(calls.where("id = 'F'"), lambda stream: job.writer(stream, exams))
+    assert not published[-1].inputFiles()
+    without_area = calls.where("id = 'F'").withColumn("area", F.lit("NA"))
+    feed.deliver(without_area, lambda stream: job.writer(stream, exams))
     assert re.search("BroadcastHashJoin.*LeftSemi", initial_plan(published[-1]))
     homes = list(Path(feed.output, "lookups").rglob("*.parquet"))
     assert len(published[-1].inputFiles()) == 1 < len(homes)
