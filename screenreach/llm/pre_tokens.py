@@ -7,9 +7,15 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from screenreach.llm.arrays import GOLDEN, LEADING_BYTES, binary, flatten, octets, offsets_of
+
 CACHED_PRE_TOKENS = 340_000
 LONGEST_CACHED = 32
 
+# In a hash table, a key is the pre-token itself, followed by its size.
+LONGEST_KEY = 15
+IDS_PER_SLOT = 7
+
 
 def readable_text() -> Column:
     """The ``text`` as tokenizers take it: null is empty, and broken UTF-8 becomes U+FFFD."""
@@ -31,16 +37,34 @@ def split(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> tuple[np.n
     return bounds, np.searchsorted(bounds, offsets)
 
 
+def table_keys(
+    data: np.ndarray, bounds: np.ndarray, slot_bits: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each pre-token's slot, and the two halves of its key. A longer one matches no stored key."""
+    view, starts = octets(data), bounds[:-1]
+    sizes = np.minimum(np.diff(bounds), LONGEST_KEY + 1)
+    front = view[starts] & LEADING_BYTES[np.minimum(sizes, 8)]
+    back = view[starts + 8] & LEADING_BYTES[np.clip(sizes - 8, 0, 7)] | sizes.view(np.uint64) << 56
+    folded = front + back * GOLDEN
+    slots = (folded ^ folded >> 32) * GOLDEN >> (64 - slot_bits)
+    return slots.view(np.int64), front, back
+
+
 class WorkerCache(dict):
     """The encodings of the short pre-tokens that a worker met first, up to a fixed number."""
 
-    def __init__(self, encode: Callable[[str], int | bytes], result: pa.DataType) -> None:
+    def __init__(
+        self,
+        encode: Callable[[str], int | bytes],
+        result: pa.DataType,
+        size: int = CACHED_PRE_TOKENS,
+    ) -> None:
         super().__init__()
-        self._encode, self._result = encode, result
+        self._encode, self._result, self._size = encode, result, size
 
     def __missing__(self, pre_token: bytes) -> int | bytes:
         encoded = self._encode(pre_token.decode())
-        if len(self) < CACHED_PRE_TOKENS and len(pre_token) <= LONGEST_CACHED:
+        if len(self) < self._size and len(pre_token) <= LONGEST_CACHED:
             self[pre_token] = encoded
         return encoded
 
@@ -49,3 +73,44 @@ class WorkerCache(dict):
         coded = pre_tokens.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         return pa.array(list(map(self.__getitem__, distinct)), self._result).take(coded.indices)
+
+
+class RecentIds:
+    """The ids of the short pre-tokens that a worker met lately, in a hash table of fixed size.
+
+    A new pre-token takes its slot over, so the table follows a corpus whose words change on the
+    way. Whole keys are compared, and ``encode`` gets all of a block's misses in one call.
+    """
+
+    def __init__(
+        self, encode: Callable[[pa.Array], pa.Array], highest_id: int, slot_bits: int
+    ) -> None:
+        number = np.min_scalar_type(highest_id)
+        entry = [("front", "u8"), ("back", "u8"), ("count", number), ("ids", number, IDS_PER_SLOT)]
+        self._entries = np.zeros(1 << slot_bits, entry)
+        self._encode, self._slot_bits = encode, slot_bits
+
+    def encode_all(self, pre_tokens: pa.Array) -> pa.Array:
+        """The ids of each value of a binary column, as little-endian 32-bit numbers."""
+        coded = pre_tokens.dictionary_encode()
+        slots, fronts, backs = table_keys(*flatten(coded.dictionary), self._slot_bits)
+        found = self._entries.take(slots)
+        hit = (found["front"] == fronts) & (found["back"] == backs)
+        counts = found["count"] * hit
+        ids = found["ids"][np.arange(IDS_PER_SLOT) < counts[:, None]]
+        known = binary(ids.astype("<u4"), offsets_of(counts))
+        fresh = self._learn(coded.dictionary.filter(~hit))
+        places = np.where(hit, np.arange(len(hit)), len(hit) + np.cumsum(~hit) - 1)
+        return pa.concat_arrays([known, fresh]).take(places[coded.indices.to_numpy()])
+
+    def _learn(self, pre_tokens: pa.Array) -> pa.Array:
+        encoded = self._encode(pre_tokens)
+        (data, bounds), (ids, ends) = flatten(pre_tokens), flatten(encoded, "<u4")
+        counts = np.diff(ends)
+        fits = (np.diff(bounds) <= LONGEST_KEY) & (counts <= IDS_PER_SLOT)
+        slots, fronts, backs = (part[fits] for part in table_keys(data, bounds, self._slot_bits))
+        entries = np.zeros(len(slots), self._entries.dtype)
+        entries["front"], entries["back"], entries["count"] = fronts, backs, counts[fits]
+        entries["ids"][np.arange(IDS_PER_SLOT) < counts[fits, None]] = ids[np.repeat(fits, counts)]
+        self._entries.put(slots, entries)
+        return encoded

@@ -13,33 +13,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screenreach.llm.arrays import GOLDEN, LEADING_BYTES, binary, flatten, octets, sums
+from screenreach.llm.arrays import binary, flatten, sums
 from screenreach.llm.piece_model import PieceModel, piece_model
-from screenreach.llm.pre_tokens import WorkerCache, readable_text, split
+from screenreach.llm.pre_tokens import LONGEST_KEY, WorkerCache, readable_text, split, table_keys
 from screenreach.llm.runtime import blockwise
 
 BLOCK_BYTES = 1 << 20
 
-# The table takes 17 bytes a slot, or 4.5 MB. A key is the pre-token itself, followed by its size.
+# The table takes 17 bytes a slot, or 4.5 MB.
 SLOT_BITS = 18
-LONGEST_KEY = 15
 
 # How much text is read to guess the frequent pre-tokens. A bad guess costs time, not accuracy.
 SAMPLED_TEXTS = 4096
 SAMPLED_CHARACTERS = 4096
 
 
-def _keys(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each pre-token's slot, and the two halves of its key. A longer one matches no stored key."""
-    view, starts = octets(data), bounds[:-1]
-    sizes = np.minimum(np.diff(bounds), LONGEST_KEY + 1)
-    front = view[starts] & LEADING_BYTES[np.minimum(sizes, 8)]
-    back = view[starts + 8] & LEADING_BYTES[np.clip(sizes - 8, 0, 7)] | sizes.view(np.uint64) << 56
-    folded = front + back * GOLDEN
-    slots = (folded ^ folded >> 32) * GOLDEN >> (64 - SLOT_BITS)
-    return slots.view(np.int64), front, back
-
-
 @dataclass(frozen=True)
 class LengthTable:
     """A hash table with one pre-token per slot. Whole keys are compared, so a hit is exact."""
@@ -55,7 +43,7 @@ class LengthTable:
         bounds, _ = split(data, offsets, model.cuts)
         pre_tokens, counts = binary(data, bounds).value_counts().flatten()
         data, bounds = flatten(pre_tokens)
-        slots, fronts, backs = _keys(data, bounds)
+        slots, fronts, backs = table_keys(data, bounds, SLOT_BITS)
         ranked = np.argsort(-counts.to_numpy(), kind="stable")
         ranked = ranked[np.diff(bounds)[ranked] <= LONGEST_KEY]
         taken, firsts = np.unique(slots[ranked], return_index=True)
@@ -69,7 +57,7 @@ class LengthTable:
 
     def look_up(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The number of tokens in each pre-token, or 0 where the table lacks it."""
-        slots, fronts, backs = _keys(data, bounds)
+        slots, fronts, backs = table_keys(data, bounds, SLOT_BITS)
         hit = (self.fronts[slots] == fronts) & (self.backs[slots] == backs)
         return (self.lengths[slots] * hit).astype(np.int64)
 

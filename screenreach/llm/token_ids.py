@@ -1,7 +1,6 @@
-"""Token ids from a ``tokenizers`` file, with each distinct word encoded only once per worker."""
+"""Token ids from a ``tokenizers`` file, which each worker remembers for the words it met lately."""
 
 import json
-import re
 import string
 import struct
 from dataclasses import dataclass
@@ -9,10 +8,17 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from screenreach.llm.arrays import binary, flatten
-from screenreach.llm.pre_tokens import WorkerCache, cut_positions, split
+from screenreach.llm.pre_tokens import RecentIds, WorkerCache, cut_positions, split
+
+# With 16-bit ids a slot takes 32 bytes, and a worker's table 32 MiB.
+SLOT_BITS = 20
+
+# Words of other scripts are often too long for a slot, and have a cache behind the table.
+CACHED_OTHER_WORDS = 100_000
 
 # The text steps of word-level BPE vocabularies. They drop white space and part letters from
 # punctuation, so a text's ids are those of its words in a row. Others are given whole texts.
@@ -45,7 +51,7 @@ WORD_LEVEL_STEPS = {
 }
 
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
-_PLAIN_WORD = re.compile(rf"\s?([{_LATIN_LETTERS}]+)", re.ASCII)
+_PLAIN_WORD = rf"\A[ \t-\r]?[{_LATIN_LETTERS}]+\z"
 
 _WORD_CUTS = np.zeros((256, 256), bool)
 _WORD_CUTS[:, list(string.whitespace.encode())] = True
@@ -74,7 +80,9 @@ class TextEncoder:
         word_level = all(settings[step] == form for step, form in WORD_LEVEL_STEPS.items())
         self._words = None
         if word_level and not any(map(_hides_in_words, settings["added_tokens"])):
-            self._words = WorkerCache(self._encode_word, pa.large_binary())
+            highest_id = max(tokenizer.get_vocab().values())
+            self._words = RecentIds(self._encode_words, highest_id, SLOT_BITS)
+            self._other_words = WorkerCache(self._encode_text, pa.binary(), CACHED_OTHER_WORDS)
             self._merge = tokenizer.model.tokenize
             lowered = map(tokenizer.normalizer.normalize_str, _LATIN_LETTERS)
             spelled = [tokenizer.pre_tokenizer.pre_tokenize_str(one)[0][0] for one in lowered]
@@ -83,11 +91,22 @@ class TextEncoder:
     def _encode_text(self, text: str) -> bytes:
         return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _encode_word(self, word: str) -> bytes:
-        """The text steps treat plain letters one by one, so such a word needs only the merges."""
-        if plain := _PLAIN_WORD.fullmatch(word):
-            return _packed([token.id for token in self._merge(plain[1].translate(self._spelling))])
-        return self._encode_text(word)
+    def _encode_plain(self, words: pa.Array) -> pa.Array:
+        """The text steps treat plain letters one by one, so such words need only the merges."""
+        joined = b" ".join(words.to_numpy(zero_copy_only=False)).decode()
+        ids, ends = [], [0]
+        for tokens in map(self._merge, joined.translate(self._spelling).split()):
+            for token in tokens:
+                ids.append(token.id)
+            ends.append(len(ids))
+        return binary(np.array(ids, "<u4"), np.array(ends))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        plain = pc.match_substring_regex(words.cast(pa.string()), _PLAIN_WORD)
+        others = self._other_words.encode_all(words.filter(pc.invert(plain)))
+        encoded = pa.concat_arrays([others, self._encode_plain(words.filter(plain))])
+        plain = plain.to_numpy(zero_copy_only=False)
+        return encoded.take(np.where(plain, len(others) + np.cumsum(plain), np.cumsum(~plain)) - 1)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and each text's offset among them."""

@@ -4,14 +4,18 @@ import random
 import struct
 import zlib
 from collections import Counter
+from itertools import islice, product
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from screenreach.llm import queries
+from screenreach.llm import queries, token_ids
 from screenreach.llm.bin_completion import best_fit, pack
 from screenreach.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from screenreach.llm.runtime import tokenizer_file
+from screenreach.llm.token_ids import TextEncoder
 from tests.llm.corpora import ODD_ROWS, corpus, prose, tally
 
 
@@ -94,3 +98,26 @@ def test_job_needs_no_more_sequences_than_the_tokens_fill(spark, sample_dir):
         (*piece[:4], zlib.crc32(piece[4])) for piece in expected
     )
     assert len({row.sequence_id for row in found}) < sum(row.length for row in found) / 2048 + 2
+
+
+def test_a_worker_still_remembers_words_after_very_many_others():
+    encoder = TextEncoder(Path(tokenizer_file(queries.PACKING_TOKENIZER)).read_bytes())
+    words = map("".join, product("abcdefghij", repeat=6))
+    encoder.encode(pa.array([" ".join(islice(words, 400_000))]))
+    later = pa.array([" ".join(islice(words, 1000))])
+    first = encoder.encode(later)[0].tolist()
+    merged, merge = [], encoder._merge
+    encoder._merge = lambda word: merged.append(word) or merge(word)
+    assert encoder.encode(later)[0].tolist() == first
+    assert len(merged) < 10
+
+
+@pytest.mark.parametrize("slot_bits", [2, 12])
+def test_words_that_share_a_slot_or_outgrow_it_keep_their_ids(monkeypatch, slot_bits):
+    monkeypatch.setattr(token_ids, "SLOT_BITS", slot_bits)
+    path, draw = tokenizer_file(queries.PACKING_TOKENIZER), random.Random(3)
+    encoder, tokenizer = TextEncoder(Path(path).read_bytes()), Tokenizer.from_file(path)
+    for length in range(300):
+        text = "".join(draw.choices([*"xQé字7\0,\x0b   ", "understanding"], k=length))
+        expected = tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(pa.array([text]))[0].tolist() == expected
