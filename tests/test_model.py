@@ -13,6 +13,7 @@ from screenreach.errors import ModelError
 from screenreach.model import metrics
 from screenreach.model.boosting import ReceptivenessModel, build_matrix, fit_model, fit_trees
 from screenreach.model.folds import assign_folds
+from screenreach.model.oversampling import LabelCounts, balance
 from screenreach.model.scoring import scored_verdicts
 from screenreach.operators.triage import returning_entries
 from screenreach.plans import evaluation, lists, modelling, training
@@ -366,3 +367,15 @@ def test_calibration_lists_empty_bands_too(spark):
     )
     one_label = scored.where("label = 0")
     assert metrics.area_under_roc(one_label, metrics.measure_quality(one_label)) is None
+
+
+def test_equal_rows_are_encoded_once_and_keep_their_weight(small_folds):
+    twice, layout = small_folds.rows.union(small_folds.rows), small_folds.layout
+    given = twice, LabelCounts.of(twice), layout, replace(SMALL_MODEL, oversample=False)
+    expected = Counter(
+        (row.label, *[row.features.get(slot, 0.0) for slot in range(layout.width)])
+        for row in balance(*given).collect()
+    )
+    vector = layout.vector(F.map_entries("features"))
+    merged = balance(*given, merge_real=True).select("label", vector, "weight").collect()
+    assert bag(((label, *x), weight) for label, x, weight in merged) == bag(expected.items())
