@@ -29,16 +29,27 @@ class Quality:
     high_share: float | None
 
 
+def _weight(scored: DataFrame) -> Column:
+    return F.col("weight") if "weight" in scored.columns else F.lit(1)
+
+
 def measure_quality(
     scored: DataFrame, rules: Rules = RULES, settings: ModelSettings = MODEL_SETTINGS
 ) -> Quality:
-    """Count the rows, and the shares predicted correctly and rated high potential."""
-    prob, label = F.col("prob"), F.col("label")
+    """Count the rows, and the shares predicted correctly and rated high potential.
+
+    Here and in :func:`area_under_roc`, a row with a ``weight`` stands for that many equal rows.
+    """
+    prob, label, weight = F.col("prob"), F.col("label"), _weight(scored)
+
+    def share(holds: Column) -> Column:
+        return F.sum(weight * holds.cast("int")) / F.sum(F.when(holds.isNotNull(), weight))
+
     totals = scored.agg(
-        F.count("*"),
-        F.count_if(label == 1),
-        F.avg((prediction(prob, settings) == label).cast("double")),
-        F.avg(is_high_potential(prob, rules).cast("double")),
+        F.zeroifnull(F.sum(weight)),
+        F.zeroifnull(F.sum(F.when(label == 1, weight))),
+        share(prediction(prob, settings) == label),
+        share(is_high_potential(prob, rules)),
     )
     return Quality(*totals.first())
 
@@ -47,7 +58,8 @@ def area_under_roc(scored: DataFrame, quality: Quality) -> float | None:
     """The exact chance that a label 1 row outscores a label 0 row; None without both labels."""
     if not 0 < quality.positives < quality.rows:
         return None
-    return BinaryClassificationEvaluator(rawPredictionCol="prob", numBins=0).evaluate(scored)
+    area = BinaryClassificationEvaluator(rawPredictionCol="prob", weightCol="weight", numBins=0)
+    return area.evaluate(scored.withColumn("weight", _weight(scored)))
 
 
 def _histogram(scored: DataFrame, bucket: Column, buckets: int) -> DataFrame:

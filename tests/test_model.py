@@ -379,3 +379,14 @@ def test_equal_rows_are_encoded_once_and_keep_their_weight(small_folds):
     vector = layout.vector(F.map_entries("features"))
     merged = balance(*given, merge_real=True).select("label", vector, "weight").collect()
     assert bag(((label, *x), weight) for label, x, weight in merged) == bag(expected.items())
+
+
+def test_a_fold_is_assessed_without_scoring_equal_rows_twice(folds, model, monkeypatch):
+    seen, score = [], ReceptivenessModel.score
+    monkeypatch.setattr(
+        ReceptivenessModel, "score", lambda *call: seen.append(call[1].count()) or score(*call)
+    )
+    once = folds.assess(4, model)
+    twice = replace(folds, rows=folds.rows.union(folds.rows)).assess(4, model)
+    assert twice == pytest.approx((2 * once.train_rows, 2 * once.valid_rows, *once[2:]))
+    assert seen[:2] == seen[2:]
