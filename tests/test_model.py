@@ -390,3 +390,15 @@ def test_a_fold_is_assessed_without_scoring_equal_rows_twice(folds, model, monke
     twice = replace(folds, rows=folds.rows.union(folds.rows)).assess(4, model)
     assert twice == pytest.approx((2 * once.train_rows, 2 * once.valid_rows, *once[2:]))
     assert seen[:2] == seen[2:]
+
+
+def test_tuning_scores_equal_held_out_rows_once_a_trial(spark, small_folds, monkeypatch):
+    seen, score = [], ReceptivenessModel.score
+    monkeypatch.setattr(
+        ReceptivenessModel, "score", lambda *call: seen.append(call[1].count()) or score(*call)
+    )
+    later = small_folds.rows.withColumn("call_year", F.col("call_year") + 1000)
+    twice = replace(small_folds, rows=small_folds.rows.union(later))
+    monkeypatch.setattr(evaluation, "load_folds", lambda *call: twice)
+    evaluation.tune_model(spark, "", depths=(2,), settings=THREE_FOLDS)
+    assert len(seen) == 2 and max(seen) <= small_folds.held_out(2).count()
