@@ -79,8 +79,7 @@ class ReceptivenessModel:
 
     def vectorise(self, located: DataFrame) -> DataFrame:
         """Add the ``features`` vector to rows that have a ``district_no``."""
-        entries = F.map_entries(self.layout.features())
-        return located.withColumn("features", self.layout.vector(entries))
+        return located.withColumn("features", self.layout.row_vector())
 
     def score(self, located: DataFrame) -> DataFrame:
         """Add ``prob``, the probability of a receptive answer. Nothing is shuffled."""

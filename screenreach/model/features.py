@@ -116,6 +116,20 @@ class FeatureLayout:
         # As the argument of a function, the map is built once a row rather than once a slot.
         return array_to_vector(F.transform(F.array(F.map_from_entries(entries)), dense)[0])
 
+    def row_vector(self) -> Column:
+        """A located row's :meth:`features` as a vector, by expressions that Spark can compile."""
+
+        def zeros(count: Column | int) -> Column:
+            return F.array_repeat(F.lit(0.0), count)
+
+        district, districts = F.col("district_no"), self.vocabulary.row_count
+        marked = F.concat(zeros(district), F.lit([1.0]), zeros(districts - district - 1))
+        measures = [F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in MEASURES]
+        codes = [F.col(name).eqNullSafe(code).cast("double") for name, code in self.code_slots]
+        return array_to_vector(
+            F.concat(F.array(*measures), F.coalesce(marked, zeros(districts)), F.array(*codes))
+        )
+
     def feature_rows(self, located: DataFrame, *carried: str) -> DataFrame:
         """The matrix in long form: ``carried``, ``slot``, ``feature`` and ``feature_value``."""
         slot = F.col("slot")

@@ -21,7 +21,7 @@ from screenreach.plans.loading import load_folds, load_history
 from screenreach.settings import RULES, ModelSettings, Rules
 from screenreach.sources.tables import read_table, small_table
 from tests.examples import messy_records
-from tests.support import SMALL_MODEL, bag, configured, stated, write_tables
+from tests.support import SMALL_MODEL, bag, configured, initial_plan, stated, write_tables
 
 THREE_FOLDS = replace(SMALL_MODEL, folds=3)
 
@@ -402,3 +402,12 @@ def test_tuning_scores_equal_held_out_rows_once_a_trial(spark, small_folds, monk
     monkeypatch.setattr(evaluation, "load_folds", lambda *call: twice)
     evaluation.tune_model(spark, "", depths=(2,), settings=THREE_FOLDS)
     assert len(seen) == 2 and max(seen) <= small_folds.held_out(2).count()
+
+
+def test_rows_are_scored_on_their_training_vectors_without_building_maps(folds, model):
+    layout, columns = model.layout, ("age", "threshold", "district_no", "edu", "eco")
+    gaps = {name: F.when(F.xxhash64("id", F.lit(name)) % 4 != 0, F.col(name)) for name in columns}
+    rows = model.vectorise(folds.rows.withColumns(gaps))
+    assert "lambdafunction" not in initial_plan(rows)
+    pairs = rows.select("features", layout.vector(F.map_entries(layout.features()))).collect()
+    assert all(scored == trained for scored, trained in pairs)
