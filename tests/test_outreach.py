@@ -9,7 +9,7 @@ import pytest
 from screenreach import cli
 from screenreach.errors import InputError, ModelError, ReconciliationError
 from screenreach.incremental import RecordStore
-from screenreach.plans import lists
+from screenreach.plans import lists, outreach
 from screenreach.plans.outreach import listed_entries, run_outreach
 from screenreach.sources.csv_inputs import CsvInput
 from screenreach.sources.keyed_table import KeyedTable
@@ -212,3 +212,14 @@ def test_the_command_line_takes_settings_and_job_options(spark, worked_dir, tmp_
     assert cli.main(["outcome_forecast", worked_dir, str(tmp_path), "--years-ahead", "2"]) == 0
     forecast = spark.read.parquet(f"{tmp_path}/results/outcome_forecast")
     assert {row.years_ahead for row in forecast.collect()} == {1, 2}
+
+
+def test_a_restart_neither_parses_the_records_nor_scores_again(spark, tmp_path, monkeypatch):
+    inputs, output = write_inputs(tmp_path, WORKED), tmp_path / "lists"
+    run(spark, inputs, output, "high_potential")
+    parsed, scan = [], CsvInput.scan
+    monkeypatch.setattr(CsvInput, "scan", lambda *call: parsed.append(call[1]) or scan(*call))
+    monkeypatch.setattr(outreach, "scored_verdicts", lambda *call: pytest.fail("Scored again."))
+    routed, _ = run(spark, inputs, output)
+    assert parsed == ["invitees"]
+    assert dict(routed.select("id", "reason").collect()) == WORKED_REASONS
