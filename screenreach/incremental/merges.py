@@ -1,6 +1,6 @@
 """Merging a delivery of statements, calls or exams into the table that summarises them.
 
-A delivery is first reduced to one row per key, so only those rows meet the stored table. What is
+A delivery is first reduced to one row per key, so only those rows join the stored table. What is
 stored keeps the ``row_seq`` behind every "last" value, which lets a late row find its true place.
 """
 
@@ -14,7 +14,6 @@ from screenreach.operators.exams import (
     as_profiles,
     home_districts,
     identified_exams,
-    merge_summaries,
     summarise_exams,
 )
 from screenreach.operators.socio import clean_statements, fill_codes, last_statements
@@ -26,22 +25,10 @@ def merge_socio(socio: DataFrame, batch_no: int, output: str) -> KeyedTable:
     """Upsert raw statements into ``socio_codes``: each person's codes and the row that set them."""
     table = KeyedTable(socio.sparkSession, f"{output}/socio_codes", ("id",))
     winners = last_statements(clean_statements(socio)).withColumn("batch_no", F.lit(batch_no))
-    table.merge(batch_no, winners, last_statements)
+    table.merge(batch_no, winners, "statements")
     return table
 
 
-def _combine_years(years: DataFrame) -> DataFrame:
-    return years.groupBy("id", "call_year").agg(
-        F.max("state").alias("state"),
-        F.max("item").alias("item"),
-        F.max_by("area", "last_seq").alias("area"),
-        F.sum("call_count").alias("call_count"),
-        F.max("last_seq").alias("last_seq"),
-        F.min("first_batch").alias("first_batch"),
-        F.max("last_batch").alias("last_batch"),
-    )
-
-
 def store_homes(exams: DataFrame, output: str, rules: Rules = RULES) -> KeyedTable:
     """Store the home districts of a complete table of exams as ``homes``, unless they are there."""
     table = KeyedTable(exams.sparkSession, f"{output}/homes", ("id",))
@@ -62,15 +49,11 @@ def merge_calls(
         return table
     years = person_years(calls, homes.read(calls.where(is_missing(F.col("area")))), rules)
     stamps = [F.lit(batch_no).alias(name) for name in ("first_batch", "last_batch")]
-    table.merge(batch_no, years.select(*CALL_YEAR_COLUMNS, "last_seq", *stamps), _combine_years)
+    stamped = years.select(*CALL_YEAR_COLUMNS, "last_seq", *stamps)
+    table.merge(batch_no, stamped, "stamped_call_years")
     return table
 
 
-def _combine_people(people: DataFrame) -> DataFrame:
-    newest = [F.max(name).alias(name) for name in ("statement", "last_batch")]
-    return merge_summaries(people, ["id"], *newest)
-
-
 def merge_exams(
     exams: DataFrame, socio: DataFrame, batch_no: int, output: str, rules: Rules = RULES
 ) -> KeyedTable:
@@ -83,7 +66,7 @@ def merge_exams(
         "id", F.struct("row_seq", "edu", "eco").alias("statement")
     )
     people = summarise_exams(identified_exams(exams, rules), ["id"]).join(statements, "id", "full")
-    table.merge(batch_no, people.withColumn("last_batch", F.lit(batch_no)), _combine_people)
+    table.merge(batch_no, people.withColumn("last_batch", F.lit(batch_no)), "people")
     return table
 
 

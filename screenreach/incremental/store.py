@@ -6,7 +6,6 @@ refusal without an area starts to count as soon as the person's exam arrives.
 """
 
 from dataclasses import asdict, dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,18 +14,12 @@ from screenreach.errors import InputError
 from screenreach.incremental.merges import merge_socio
 from screenreach.operators.calls import (
     CALL_YEAR_COLUMNS,
+    identify_calls,
     logged_span,
-    merge_tallies,
-    parse_calls,
     settle_tallies,
     tally_calls,
 )
-from screenreach.operators.exams import (
-    as_profiles,
-    identified_exams,
-    merge_summaries,
-    summarise_exams,
-)
+from screenreach.operators.exams import as_profiles, identified_exams, summarise_exams
 from screenreach.operators.history import History
 from screenreach.operators.horizon import Horizon, latest_exam_year
 from screenreach.operators.socio import fill_codes
@@ -59,8 +52,7 @@ class RecordStore:
         if not self._exams.has_applied(number):
             horizon = Horizon(latest_exam_year(exams)).including(Horizon(**self._exams.facts()))
             summaries = summarise_exams(identified_exams(exams, self.rules), ["id"])
-            combine = partial(merge_summaries, keys=["id"])
-            self._exams.merge(number, summaries, combine, asdict(horizon))
+            self._exams.merge(number, summaries, "exam_summaries", asdict(horizon))
 
     def merge_socio(self, socio: DataFrame, number: int) -> None:
         """Merge a delivery of raw background statements."""
@@ -69,10 +61,10 @@ class RecordStore:
     def merge_calls(self, calls: DataFrame, number: int) -> None:
         """Merge a delivery of raw calls. Unusable ones can still stretch the log's span."""
         if not self._calls.has_applied(number):
-            logged = parse_calls(calls, self.rules).agg(*logged_span(self.rules)).first()
+            logged = identify_calls(calls).agg(*logged_span(self.rules)).first()
             horizon = Horizon(None, *logged).including(Horizon(**self._calls.facts()))
             tallies = tally_calls(calls, self.rules)
-            self._calls.merge(number, tallies, merge_tallies, asdict(horizon))
+            self._calls.merge(number, tallies, "call_tallies", asdict(horizon))
 
     def merge_folder(self, data_dir: str, number: int) -> None:
         """Merge whichever of the raw exams, statements and calls a delivered folder holds."""

@@ -3,18 +3,18 @@
 import math
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from screenreach.errors import InputError
+from screenreach.errors import InputError, SetupError
+from screenreach.operators.combiners import COMBINERS, SEQUENCE
 from screenreach.operators.joins import narrowed
 from screenreach.session import shuffle_partitions
 from screenreach.sources.folders import exists, matches, read_note, write_note
-from screenreach.sources.tables import store_table
 
 # An optional boolean column of an update; where it is true, the key leaves the table.
 REMOVED = "_removed"
@@ -33,6 +33,9 @@ class KeyedTable:
     it touches, and gives some of those with ``max_updates`` updates a new snapshot. There are as
     many buckets as the first writer had shuffle partitions. Nothing is ever deleted: folders that
     the newest note does not list are left to the storage's retention rules.
+
+    A merged batch is stored as it is, and combined with the earlier rows of its keys when they are
+    read or compacted. The note names the combiner, so every reader gets one current row per key.
     """
 
     spark: SparkSession
@@ -75,7 +78,7 @@ class KeyedTable:
         if not head["version"]:
             raise InputError(f"No batch has been applied to {self.folder} yet.")
         buckets = range(len(head["buckets"])) if wanted is None else self._touched(head, wanted)
-        return self._current(head, buckets, wanted).drop(REMOVED, "_version")
+        return self._current(head, buckets, wanted).drop(REMOVED, "_version", SEQUENCE)
 
     def _bucket(self, head: dict) -> Column:
         return F.pmod(F.xxhash64(self.keys[0]), F.lit(len(head["buckets"])))
@@ -85,22 +88,39 @@ class KeyedTable:
 
     def _current(self, head: dict, buckets: Iterable[int], wanted: DataFrame | None) -> DataFrame:
         """Lay the buckets' updates over their snapshots, which small updates never shuffle."""
+        replacing, merged = {}, {}
+        for no in buckets:
+            parts = head["buckets"][no]
+            folders = [f"{self.folder}/{part}/_bucket={no}" for part in parts]
+            cut = sum(int(part.split("-")[0]) < head.get("merged_from", math.inf) for part in parts)
+            replacing[no], merged[no] = folders[:cut], folders[cut:]
 
-        def paths(parts: slice) -> list[str]:
-            live = [(no, part) for no in buckets for part in head["buckets"][no][parts]]
-            return [f"{self.folder}/{part}/_bucket={no}" for no, part in live]
+        def paths(by_bucket: dict[int, list[str]], parts: slice = slice(None)) -> list[str]:
+            return [folder for folders in by_bucket.values() for folder in folders[parts]]
 
         def scan(folders: list[str]) -> DataFrame:
             rows = self.spark.read.schema(StructType.fromJson(head["schema"])).parquet(*folders)
             return rows if wanted is None else narrowed(rows, wanted, list(self.keys))
 
-        rows = scan(paths(slice(1)))
-        if later := paths(slice(1, None)):
+        if later := paths(replacing, slice(1, None)):
             age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
-            updates = scan(later)
+            rows, updates = scan(paths(replacing, slice(1))), scan(later)
             newest = updates.withColumn("_age", age).where("_age = 1").drop("_age")
             rows = newest.unionByName(rows.join(updates, list(self.keys), "left_anti"))
-        return rows.where(~F.col(REMOVED))
+            if added := paths(merged):
+                rows = rows.unionByName(scan(added))
+        else:
+            rows = scan(paths(replacing) + paths(merged))
+        rows = rows.where(~F.col(REMOVED))
+        if any(folders and len(head["buckets"][no]) > 1 for no, folders in merged.items()):
+            # A file has no key twice, so combining rows before the shuffle would save nothing.
+            rows = self._combined(head, rows.repartition(self.keys[0]) if wanted is None else rows)
+        return rows
+
+    def _combined(self, head: dict, rows: DataFrame) -> DataFrame:
+        combined = COMBINERS[head["combiner"]](rows.drop(REMOVED, "_version"))
+        marks = {REMOVED: F.lit(False), "_version": F.lit(head["version"])}
+        return combined.withColumns(marks).select(*rows.columns)
 
     def _to_compact(self, head: dict, rows: DataFrame) -> set[int]:
         buckets = head["buckets"]
@@ -108,18 +128,30 @@ class KeyedTable:
         longest = sorted(due and due & self._touched(head, rows), key=lambda no: -len(buckets[no]))
         return set(longest[: math.ceil(COMPACTED_SHARE * len(buckets))])
 
-    def upsert(self, batch: int, rows: DataFrame, facts: dict | None = None) -> None:
-        """Insert, replace or remove the given rows, one per key, unless the batch was applied."""
+    def upsert(
+        self, batch: int, rows: DataFrame, facts: dict | None = None, combiner: str | None = None
+    ) -> None:
+        """Insert, replace or remove the given rows, one per key, unless the batch was applied.
+
+        With a ``combiner`` they are merged instead, and so must all later batches be.
+        """
         if self.has_applied(batch):
             return
         note = self._head()
         version = note["version"] + 1
+        if combiner and "combiner" not in note:
+            note |= {"combiner": combiner, "merged_from": version}
+        if combiner != note.get("combiner"):
+            raise SetupError(f"Batches of {self.folder} must be merged as {note['combiner']}.")
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
         rows = rows.withColumn("_version", F.lit(version))
         if compacted := self._to_compact(note, rows):
             earlier = self._current(note, compacted, None)
-            rows = rows.unionByName(earlier.join(rows, list(self.keys), "left_anti"))
+            if combiner:
+                rows = self._combined(note, rows.unionByName(earlier))
+            else:
+                rows = rows.unionByName(earlier.join(rows, list(self.keys), "left_anti"))
 
         part = f"{version}-{uuid.uuid4().hex[:12]}"
         dealt = rows.withColumn("_bucket", self._bucket(note)).hint("rebalance", "_bucket")
@@ -136,22 +168,9 @@ class KeyedTable:
         note |= {"version": version, "schema": rows.schema.jsonValue(), "facts": facts or {}}
         write_note(self.spark, self._note(version), note)
 
-    def merge(
-        self,
-        batch: int,
-        rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        facts: dict | None = None,
-    ) -> None:
+    def merge(self, batch: int, rows: DataFrame, combiner: str, facts: dict | None = None) -> None:
         """Fold a batch's rows, one per key, into the stored ones, unless the batch was applied.
 
-        ``combine`` gets the new rows together with the stored rows of the same keys, and must
-        reduce them to one row per key.
+        ``combiner`` names one of ``COMBINERS``. No stored row is read, except to compact a bucket.
         """
-        if self.has_applied(batch):
-            return
-        if self.exists():
-            # As files the batch has a known size, so a small one is looked up without a shuffle.
-            rows = store_table(rows, None, "batch")
-            rows = combine(self.read(rows).unionByName(rows))
-        self.upsert(batch, rows, facts)
+        self.upsert(batch, rows, facts, combiner)

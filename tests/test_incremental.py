@@ -7,7 +7,7 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
-from screenreach.errors import InputError
+from screenreach.errors import InputError, SetupError
 from screenreach.incremental import (
     RecordStore,
     merge_calls,
@@ -177,3 +177,31 @@ def test_calls_with_an_area_need_no_home_and_a_replay_is_not_read(spark, worked_
     stored = merge_calls(unreadable, homes, 1, output).read().select(*CALL_YEAR_COLUMNS)
     assert not stored.isEmpty()
     assert bag(stored) == bag(person_years(calls, homes.read()).select(*CALL_YEAR_COLUMNS))
+
+
+def test_a_delivery_is_merged_without_reading_the_store(spark, tmp_path, monkeypatch):
+    store = RecordStore(spark, str(tmp_path))
+    store.merge_exams(raw_table(spark, "exams", [("A", "50", "臺南市東區", "1000101", "0")]), 1)
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedTable, "_current", lambda *call: pytest.fail("The store was read."))
+        for number, call in [(2, ("A", None, "3", "111", "2")), (1, ("A", "北區", "4", "111", "5"))]:
+            store.merge_calls(raw_table(spark, "calls", [call], first=number), number)
+    assert store.call_years().collect() == [("A", 111, 5, 4, "東區", 2)]
+
+
+def test_merged_rows_count_once_after_replacements_and_new_snapshots(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ("id", "call_year"), max_updates=2)
+
+    def calls(people: int, count: int):
+        figures = {"call_year": F.lit(111), "call_count": F.lit(count).cast("long")}
+        return spark.range(people).withColumns(figures)
+
+    table.upsert(1, calls(60, 100))
+    table.upsert(2, calls(30, 200))
+    for batch in (3, 4, 3, 5):
+        table.merge(batch, calls(90, 1), "call_tallies")
+    rows = KeyedTable(spark, str(tmp_path), table.keys).read()
+    assert bag(rows) == bag((key, 111, (203, 103, 3)[key // 30]) for key in range(90))
+    assert {min(parts) for parts in parts_by_bucket(rows).values()} == {1, 4, 5}
+    with pytest.raises(SetupError, match="must be merged as call_tallies"):
+        table.upsert(6, calls(1, 1))
