@@ -9,13 +9,13 @@ from screenreach.operators.exams import PROFILE_COLUMNS, as_profiles, clean_exam
 from screenreach.operators.horizon import Horizon, year_literal
 from screenreach.operators.socio import current_codes, fill_codes
 from screenreach.sources.keyed_table import KeyedTable
-from screenreach.streaming.job import StreamJob
+from screenreach.streaming.job import TOTALS_IN_TABLES, StreamJob
 
 
 class PersonProfiles(StreamJob):
     """Keeps ``profiles``: each person's screening profile, and whether they are a regular.
 
-    The state is one fixed-size exam summary per id. Regularity is measured against the newest
+    A table keeps one fixed-size exam summary per id. Regularity is measured against the newest
     exam year of all, so a batch that advances that year also republishes whoever lapses by it.
     """
 
@@ -26,8 +26,13 @@ class PersonProfiles(StreamJob):
 
     def writer(self, exams: DataFrame, socio: DataFrame) -> DataStreamWriter:
         """Set up the job over a stream of raw exams and a complete table of statements."""
-        self._require_unchanged(socio=socio)
+        self._require_unchanged(TOTALS_IN_TABLES, socio=socio)
         codes = self._lookup("codes", lambda: current_codes(socio))
+        summaries = self._keyed("summaries", "id")
+
+        def summarise(arrived: DataFrame) -> DataFrame:
+            # Exams without an id form a group too, because they can advance the year.
+            return summarise_exams(clean_exams(arrived, self.rules), ["id"])
 
         def publish(changed: DataFrame, batch: int) -> None:
             before = Horizon(**self.table.facts())
@@ -35,7 +40,8 @@ class PersonProfiles(StreamJob):
             span = year_literal(after.latest_year) - F.col("first_year")
             regular = is_regular(F.col("exam_count"), regularity_threshold(span))
 
-            people = as_profiles(changed.dropna(subset="id"))
+            summaries.merge(batch, changed.dropna(subset="id"), "exam_summaries")
+            people = as_profiles(summaries.read(changed))
             people = people.join(codes.read(changed), "id", "left")
             profiles = fill_codes(people).select("id", *PROFILE_COLUMNS, "first_year")
             if after != before and self.table.exists():
@@ -44,5 +50,4 @@ class PersonProfiles(StreamJob):
             facts = {"latest_year": after.latest_year}
             self.table.upsert(batch, profiles.withColumn("is_regular", regular), facts)
 
-        # Exams without an id form a group too, because they can advance the year.
-        return self._each_change(summarise_exams(clean_exams(exams, self.rules), ["id"]), publish)
+        return self._each_summary(exams, summarise, publish)

@@ -16,6 +16,9 @@ from screenreach.sources.folders import exists, read_note, write_note
 from screenreach.sources.keyed_table import KeyedTable
 from screenreach.sources.tables import store_table
 
+# Noted with a job's settings, so that progress whose totals lie in Spark's state store is refused.
+TOTALS_IN_TABLES = "running totals in tables"
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -53,6 +56,24 @@ class StreamJob:
 
         return self._each_batch(aggregate, update).outputMode("update")
 
+    def _each_summary(
+        self,
+        stream: DataFrame,
+        summarise: Callable[[DataFrame], DataFrame],
+        handle: Callable[[DataFrame, int], None],
+    ) -> DataStreamWriter:
+        """Hand a summary of each batch's own rows to ``handle``, which may read it several times.
+
+        Running totals have a row for everyone ever seen. So ``handle`` merges the summary into a
+        stored table, and executors hold nothing between batches.
+        """
+
+        def update(arrived: DataFrame, batch: int) -> None:
+            with cached(summarise(arrived)) as summary:
+                handle(summary, batch)
+
+        return self._each_batch(stream, update)
+
     def _lookup(self, name: str, build: Callable[[], DataFrame]) -> KeyedTable:
         """A static side by ``id``, stored at the first start for batches to read in parts."""
         table = self._keyed(f"lookups/{name}", "id")

@@ -185,3 +185,12 @@ def test_invitees_are_appended_to_their_lists_once(spark, messy_dir, feed):
     routes = dict(routing.select("row_seq", "route").collect())
     listed = OutreachLists(spark, feed.output, invitees.columns).read().select("entry.*", "route")
     assert bag(listed) == bag((str(no), *rest, routes[no]) for no, *rest in invitees.collect())
+
+
+@pytest.mark.parametrize("kind", [DoNotCall])
+def test_a_stream_holds_no_state_and_writes_one_file_a_bucket(spark, messy_dir, feed, kind):
+    calls, exams = read_tables(spark, messy_dir, "calls", "exams")
+    feed.deliver(calls, lambda stream: kind(spark, feed.output).writer(stream, exams))
+    assert not Path(feed.output, "_progress", "state").exists()
+    files = Counter(file.parent for file in Path(feed.output).rglob("*.parquet"))
+    assert set(files.values()) == {1}
