@@ -16,12 +16,12 @@ from screenreach.operators.calls import (
     is_readable,
     logged_span,
     parse_calls,
+    person_years,
     rejected,
     screen_calls,
     settle,
-    settle_tallies,
-    tally_calls,
 )
+from screenreach.operators.combiners import SEQUENCE
 from screenreach.operators.exams import home_districts
 from screenreach.operators.horizon import Horizon, is_recent, latest_exam_year, year_literal
 from screenreach.sources.keyed_table import REMOVED, KeyedTable
@@ -68,7 +68,7 @@ class CallCleaning(_CallJob):
 class CallYears(_CallJob):
     """Keeps ``call_years``, one outcome per person and year.
 
-    The state is one fixed-size tally per person-year, and a batch publishes those it changed.
+    The published table is the only state. A batch merges its own person-years into it.
     """
 
     @property
@@ -78,14 +78,15 @@ class CallYears(_CallJob):
 
     def writer(self, calls: DataFrame, exams: DataFrame) -> DataStreamWriter:
         """Set up the job over a stream of raw calls."""
-        homes = self._homes(exams)
+        homes = self._homes(exams, TOTALS_IN_TABLES)
 
-        def publish(changed: DataFrame, batch: int) -> None:
-            lacking_area = changed.where(F.col("noted_call_count") < F.col("call_count"))
-            years = settle_tallies(changed, homes.read(lacking_area))
-            self.table.upsert(batch, years.select(*CALL_YEAR_COLUMNS))
+        def publish(arrived: DataFrame, batch: int) -> None:
+            needed = homes.read(arrived.where(is_missing(F.col("area"))))
+            years = person_years(arrived, needed, self.rules)
+            changes = years.select(*CALL_YEAR_COLUMNS, F.col("last_seq").alias(SEQUENCE))
+            self.table.merge(batch, changes, "call_years")
 
-        return self._each_change(tally_calls(calls, self.rules), publish)
+        return self._each_batch(calls, publish)
 
 
 class DoNotCall(_CallJob):

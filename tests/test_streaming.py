@@ -187,7 +187,7 @@ def test_invitees_are_appended_to_their_lists_once(spark, messy_dir, feed):
     assert bag(listed) == bag((str(no), *rest, routes[no]) for no, *rest in invitees.collect())
 
 
-@pytest.mark.parametrize("kind", [DoNotCall])
+@pytest.mark.parametrize("kind", [CallYears, DoNotCall])
 def test_a_stream_holds_no_state_and_writes_one_file_a_bucket(spark, messy_dir, feed, kind):
     calls, exams = read_tables(spark, messy_dir, "calls", "exams")
     feed.deliver(calls, lambda stream: kind(spark, feed.output).writer(stream, exams))
